@@ -6,26 +6,29 @@ DataFrame aggregations over all their points. ``fitting`` makes that choice grou
 
 from tierline.operators.clustering.bands import optimal_bands
 from tierline.operators.clustering.fitting import (
-    FIT_METHODS,
+    adapt,
     fit_best_of_restarts,
-    fit_mllib,
     fit_optimal,
     fit_random,
     fit_repeatable,
+    polish,
     refit,
 )
-from tierline.operators.clustering.models import Models
+from tierline.operators.clustering.mllib import fit_mllib
+from tierline.operators.clustering.models import CENTRES, Models
 from tierline.operators.clustering.points import Points
 
 __all__ = [
-    "FIT_METHODS",
+    "CENTRES",
     "Models",
     "Points",
+    "adapt",
     "fit_best_of_restarts",
     "fit_mllib",
     "fit_optimal",
     "fit_random",
     "fit_repeatable",
     "optimal_bands",
+    "polish",
     "refit",
 ]

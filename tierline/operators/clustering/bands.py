@@ -21,7 +21,6 @@ from tierline.operators.clustering.lloyd import CENTRES_IN_ORDER
 from tierline.operators.clustering.points import Points
 from tierline.operators.joins import attach, join_null_safe, union_all
 from tierline.operators.ordered import with_preceding_totals
-from tierline.session import TASK_ROWS
 from tierline.subjects import CLUSTERS
 from tierline.workspace import materialise, materialise_counted
 
@@ -36,7 +35,7 @@ def optimal_bands(points: Points, k: int = CLUSTERS) -> DataFrame:
     and ``highest`` first coordinate in it. Of equally good splits, the one whose earlier bands are
     smallest wins. All other coordinates must rise or fall with the first.
     """
-    small, large = points.split(max(TASK_ROWS.of(points.rows.sparkSession), k))
+    small, large = points.split(points.task_limit(k))
     breaks = []
     if small:
         breaks.append(small.solve_in_tasks(partial(kernels.band_breaks, ks=[k]), "breaks", "array<double>"))

@@ -1,137 +1,103 @@
 """The ways to fit centres. They differ in where Lloyd's iteration starts."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from tierline.operators.clustering import bands, kernels, lloyd
 from tierline.operators.clustering.models import Models
 from tierline.operators.clustering.points import Points
 from tierline.operators.joins import attach, union_all
-from tierline.session import TASK_ROWS
-from tierline.subjects import CLUSTERS, SUBJECTS
-from tierline.workspace import materialise
+from tierline.subjects import CLUSTERS
 
 MAX_ITERATIONS = 300
 RESTARTS = 10
 
+# From points to rows of the group columns, ``fit`` and ``centres``.
+_Fitter = Callable[[Points], DataFrame]
+
 
 def fit_optimal(points: Points, ks: Sequence[int] = (CLUSTERS,)) -> Models:
     """The cheapest centres that points along a line can have, for each ``k``; ``fit`` holds ``k``.
 
     Nothing is random. A group with fewer than ``k`` points has a centre on each and repeats one.
     """
-    return _fit(points, max(ks), partial(kernels.band_starts, ks=ks), partial(bands.band_starts, ks=ks))
+    in_tasks = _in_tasks(partial(kernels.band_starts, ks=ks))
+    return _fit(points, max(ks), in_tasks, partial(bands.band_starts, ks=ks))
 
 
 def fit_repeatable(points: Points, k: int = CLUSTERS, max_iterations: int = MAX_ITERATIONS) -> Models:
     """Centres from a fixed start that is spread evenly over the distinct points."""
-    return _fit(points, k, partial(kernels.spread_start, k=k), partial(lloyd.spread_starts, k=k), max_iterations)
-
-
-def fit_random(
-    points: Points,
-    k: int = CLUSTERS,
-    restarts: int = RESTARTS,
-    seed: int = 0,
-    max_iterations: int = MAX_ITERATIONS,
-) -> Models:
-    """One model per independent k-means++ start.
+    in_tasks = _in_tasks(partial(kernels.spread_start, k=k), max_iterations)
+    return _fit(points, k, in_tasks, partial(lloyd.spread_starts, k=k), max_iterations)
 
-    A large group first fits each start to its condensed points, which leaves few iterations to run
-    over all of them.
-    """
-    draws = partial(kernels.random_starts, k=k, restarts=restarts, seed=seed)
-
-    def condensed_fits(large: Points) -> DataFrame:
-        return _fit_in_tasks(large.condensed(_task_limit(large, k)), draws, MAX_ITERATIONS)
 
-    return _fit(points, k, draws, condensed_fits, max_iterations)
+def fit_random(points: Points, k: int = CLUSTERS, restarts: int = RESTARTS, seed: int = 0) -> Models:
+    """One converged model per independent k-means++ start."""
+    return _fit(points, k, _in_tasks(partial(kernels.random_starts, k=k, restarts=restarts, seed=seed)))
 
 
 def fit_best_of_restarts(points: Points, k: int = CLUSTERS, restarts: int = RESTARTS, seed: int = 0) -> Models:
     """Classic k-means: the cheapest of several converged k-means++ fits."""
-    return fit_random(points, k, restarts, seed).cheapest(points)
+    starts = partial(kernels.random_starts, k=k, restarts=restarts, seed=seed)
+    return _fit(points, k, _in_tasks(starts, solver=kernels.cheapest_lloyd))
 
 
 def refit(points: Points, previous: Models, max_iterations: int = MAX_ITERATIONS) -> Models:
     """Continue from one earlier model per group, keeping its cluster numbers. Other groups get none."""
-    starts = previous.rows.withColumn("fit", F.lit(0))
-    small, large = points.split(_task_limit(points, previous.k))
-    fitted = []
-    if small:
-        started = Points(
-            attach(small.rows, starts, small.group, previous.size),
-            small.group,
-            small.dimensions,
-            small.groups,
-            small.largest_group,
-        )
-        fitted.append(_fit_in_tasks(started, kernels.stored_start, max_iterations))
-    if large:
-        large_groups = large.rows.select(*large.group).distinct()
-        own_starts = attach(starts, large_groups, large.group, large.groups, "semi")
-        fitted.append(lloyd.converge(large, own_starts, max_iterations))
-    return Models.of(union_all(fitted), points.group, points.dimensions)
 
+    def own_starts(large: Points) -> DataFrame:
+        groups = large.rows.select(*large.group).distinct()
+        return attach(previous.rows.withColumn("fit", F.lit(0)), groups, large.group, large.groups, "semi")
+
+    in_tasks = _in_tasks(kernels.stored_start, max_iterations, previous)
+    return _fit(points, previous.k, in_tasks, own_starts, max_iterations)
 
-def fit_mllib(points: Points, k: int = CLUSTERS, restarts: int = RESTARTS, seed: int = 0) -> Models:
-    """The cheapest of several MLlib fits, for comparison with models that were built there.
 
-    MLlib fits one group at a time, so this is for whole subjects only. It can return too few centres
-    and means that are off in the last digit; a refit from its result puts both right.
+def adapt(points: Points, previous: Models, iterations: int) -> Models:
+    """A few iterations from one earlier model per group, in which one centre may jump if that pays.
+
+    Small steps alone would strand a centre whose members have moved away from it.
     """
-    from pyspark.ml.clustering import KMeans
-
-    if points.groups > len(SUBJECTS):
-        raise ValueError("MLlib fits one group at a time; choose another method for many groups")
-    keys = points.rows.select(*points.group).distinct()
-    starts = []
-    for key in keys.collect():
-        rows = points.rows
-        for column in points.group:
-            rows = rows.where(F.col(column).eqNullSafe(key[column]))
-        rows = materialise(rows)
-        kmeans = KMeans(featuresCol="point", weightCol="members", k=k, maxIter=MAX_ITERATIONS)
-        fits = [kmeans.setSeed(seed + restart).fit(rows) for restart in range(restarts)]
-        centres = [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]
-        starts.append((*key, 0, centres + centres[-1:] * (k - len(centres))))
-    schema = StructType(list(keys.schema)).add("fit", IntegerType()).add("centres", ArrayType(ArrayType(DoubleType())))
-    rows = keys.sparkSession.createDataFrame(starts, schema)
-    return refit(points, Models(rows, points.group, points.dimensions, len(starts), k))
-
-
-FIT_METHODS: dict[str, Callable[[Points], Models]] = {
-    "optimal": fit_optimal,
-    "repeatable": fit_repeatable,
-    "restarts": fit_best_of_restarts,
-    "mllib": fit_mllib,
-}
+    starts = partial(kernels.jump_starts, iterations=iterations)
+    return _fit(points, previous.k, _in_tasks(starts, iterations, previous, kernels.cheapest_lloyd), None, iterations)
+
+
+def polish(points: Points, models: Models, iterations: int) -> Models:
+    """Improve models by a few passes over all points, without bringing any group into one task."""
+    return replace(models, rows=lloyd.converge(points, models, iterations))
 
 
 def _fit(
-    points: Points,
-    k: int,
-    task_starts: Callable[[kernels.Group], dict],
-    large_starts: Callable[[Points], DataFrame],
-    max_iterations: int = MAX_ITERATIONS,
+    points: Points, k: int, in_tasks: _Fitter, large_starts: _Fitter | None = None, max_iterations: int = MAX_ITERATIONS
 ) -> Models:
-    small, large = points.split(_task_limit(points, k))
-    fitted = []
-    if small:
-        fitted.append(_fit_in_tasks(small, task_starts, max_iterations))
+    """Fit small groups in tasks, and large ones by aggregation from ``large_starts``.
+
+    Without ``large_starts``, a large group starts from a fit to its condensed points, which leaves
+    few iterations to run over all of them.
+    """
+    limit = points.task_limit(k)
+    small, large = points.split(limit)
+    fitted = [in_tasks(small)] if small else []
     if large:
-        fitted.append(lloyd.converge(large, large_starts(large), max_iterations))
+        starts = large_starts(large) if large_starts else in_tasks(large.condensed(limit))
+        fitted.append(lloyd.converge(large, Models.of(starts, large.group, large.dimensions), max_iterations))
     return Models.of(union_all(fitted), points.group, points.dimensions)
 
 
-def _fit_in_tasks(points: Points, starts: Callable[[kernels.Group], dict], max_iterations: int) -> DataFrame:
-    solver = partial(kernels.lloyd, starts=starts, max_iterations=max_iterations)
-    return points.solve_in_tasks(solver, "centres", "array<array<double>>")
-
-
-def _task_limit(points: Points, k: int) -> int:
-    return max(TASK_ROWS.of(points.rows.sparkSession), k)
+def _in_tasks(
+    starts: kernels.Solver,
+    max_iterations: int = MAX_ITERATIONS,
+    previous: Models | None = None,
+    solver: Callable = kernels.lloyd,
+) -> _Fitter:
+    def fit(points: Points) -> DataFrame:
+        if previous:
+            points = replace(points, rows=attach(points.rows, previous.rows, points.group, previous.size))
+        solve = partial(solver, starts=starts, max_iterations=max_iterations)
+        return points.solve_in_tasks(solve, "centres", "array<array<double>>")
+
+    return fit

@@ -24,7 +24,10 @@ class Group(NamedTuple):
     centres: np.ndarray | None = None
 
 
-def group_task(keys: Sequence[str], solver: Callable[[Group], dict], result: str) -> Callable:
+Solver = Callable[[Group], dict[int, np.ndarray]]
+
+
+def group_task(keys: Sequence[str], solver: Solver, result: str) -> Callable:
     """Wrap a solver for ``applyInArrow``. Points are sorted first, so row order has no effect."""
 
     def solve(table):
@@ -32,16 +35,11 @@ def group_task(keys: Sequence[str], solver: Callable[[Group], dict], result: str
         order = np.lexsort(points.T[::-1])
         centres = np.array(table["centres"][0].as_py()) if "centres" in table.column_names else None
         results = solver(Group(points[order], table["members"].to_numpy()[order].astype(float), centres))
-        first_row = np.zeros(len(results), dtype=int)
-        return pa.table(
-            {
-                **{key: table[key].take(first_row) for key in keys},
-                "fit": pa.array(results.keys(), pa.int32()),
-                result: [values.tolist() for values in results.values()],
-            }
-            if results
-            else {}
-        )
+        if not results:
+            return pa.table({})
+        labels = table.select(keys).take([0] * len(results))
+        fits = labels.append_column("fit", pa.array(results.keys(), pa.int32()))
+        return fits.append_column(result, pa.array([values.tolist() for values in results.values()]))
 
     return solve
 
@@ -51,22 +49,33 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return sum((centres[:, [axis]] - points[:, axis]) ** 2 for axis in range(points.shape[1]))
 
 
-def lloyd(group: Group, starts: Callable[[Group], dict], max_iterations: int) -> dict[int, np.ndarray]:
-    """Lloyd's iteration from each start. Ties go to the first centre, and an empty cluster stays put."""
+def point_costs(group: Group, centres: np.ndarray) -> np.ndarray:
+    """What the members on each point add to the cost of a fit."""
+    return group.weights * squared_distances(group.points, centres).min(axis=0)
+
+
+def converge(group: Group, centres: np.ndarray, max_iterations: int) -> np.ndarray:
+    """Lloyd's iteration. Ties go to the first centre, and an empty cluster stays where it is."""
     masses = group.points.T * group.weights
+    for _ in range(max_iterations):
+        labels = squared_distances(group.points, centres).argmin(axis=0)
+        sizes = np.bincount(labels, group.weights, len(centres))[:, None]
+        sums = np.column_stack([np.bincount(labels, mass, len(centres)) for mass in masses])
+        moved = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return centres
 
-    def converge(centres):
-        for _ in range(max_iterations):
-            labels = squared_distances(group.points, centres).argmin(axis=0)
-            sizes = np.bincount(labels, group.weights, len(centres))[:, None]
-            sums = np.column_stack([np.bincount(labels, mass, len(centres)) for mass in masses])
-            moved = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
-            if np.array_equal(moved, centres):
-                break
-            centres = moved
-        return centres
 
-    return {fit: converge(centres) for fit, centres in starts(group).items()}
+def lloyd(group: Group, starts: Solver, max_iterations: int) -> dict[int, np.ndarray]:
+    """The centres that each start converges to."""
+    return {fit: converge(group, centres, max_iterations) for fit, centres in starts(group).items()}
+
+
+def cheapest_lloyd(group: Group, starts: Solver, max_iterations: int) -> dict[int, np.ndarray]:
+    """The cheapest centres that any of the starts converges to."""
+    return {0: min(lloyd(group, starts, max_iterations).values(), key=lambda fit: point_costs(group, fit).sum())}
 
 
 def stored_start(group: Group) -> dict[int, np.ndarray]:
@@ -74,6 +83,14 @@ def stored_start(group: Group) -> dict[int, np.ndarray]:
     return {0: group.centres}
 
 
+def jump_starts(group: Group, iterations: int) -> dict[int, np.ndarray]:
+    """The stored centres after a few steps, and the same with each in turn moved to the costliest point."""
+    settled = converge(group, group.centres, iterations)
+    costliest = group.points[point_costs(group, settled).argmax()]
+    jumps = [np.where(moves[:, None], costliest, settled) for moves in np.eye(len(settled), dtype=bool)]
+    return dict(enumerate([settled, *jumps]))
+
+
 def spread_start(group: Group, k: int) -> dict[int, np.ndarray]:
     """The middle point of each of ``k`` equally long stretches of the distinct points."""
     return {0: group.points[(2 * np.arange(k) + 1) * len(group.points) // (2 * k)]}
@@ -87,7 +104,7 @@ def random_starts(group: Group, k: int, restarts: int, seed: int) -> dict[int, n
         while len(chosen) < k:
             odds = odds if odds.any() else group.weights
             chosen.append(random.choice(len(odds), p=odds / odds.sum()))
-            odds = group.weights * squared_distances(group.points, group.points[chosen]).min(axis=0)
+            odds = point_costs(group, group.points[chosen])
         return group.points[chosen]
 
     return {restart: draw(np.random.default_rng([seed, restart])) for restart in range(restarts)}

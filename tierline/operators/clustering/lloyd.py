@@ -31,13 +31,12 @@ def spread_starts(points: Points, k: int) -> DataFrame:
     )
 
 
-def converge(points: Points, starts: DataFrame, max_iterations: int) -> DataFrame:
-    """Move the centres of every start to the means of their members until they rest.
+def converge(points: Points, models: Models, max_iterations: int) -> DataFrame:
+    """Move the centres of every model to the means of their members until they rest.
 
     One iteration is one pass over the points for all models that still move. The points stay where
     they are; only the sums per cluster are shuffled.
     """
-    models = Models.of(starts, points.group, points.dimensions)
     state = models.rows.withColumn("moving", F.lit(True))
     for _ in range(max_iterations):
         moved = _move_centres(points, replace(models, rows=state.where("moving").drop("moving")))

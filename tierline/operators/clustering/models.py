@@ -5,12 +5,15 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from tierline.functions.geometry import centre_distances
 from tierline.operators.clustering.points import Points
 from tierline.operators.joins import attach
 from tierline.workspace import materialise_measured
 
+CENTRES = ArrayType(ArrayType(DoubleType()))
+
 
 @dataclass(frozen=True)
 class Models:
@@ -86,8 +89,3 @@ class Models:
                 F.expr("sum(members * distance) AS cost"),
             )
         )
-
-    def cheapest(self, points: Points) -> "Models":
-        """Each group's model of the lowest cost."""
-        best = self.costs(points).groupBy(*self.group).agg(F.expr("min_by(centres, struct(cost, fit)) AS centres"))
-        return Models.of(best.withColumn("fit", F.lit(0)), self.group, self.dimensions)

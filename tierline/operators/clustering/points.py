@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from tierline.functions.geometry import weighted_mean
 from tierline.operators.clustering import kernels
 from tierline.operators.joins import attach
+from tierline.session import TASK_ROWS
 from tierline.workspace import materialise, materialise_measured
 
 # Tasks receive the kernels with their code, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(kernels)
 
-# The grids that `condensed` chooses from: each has cells of two thirds the width of the one before.
-_GRID_LEVELS = 48
-_GRID_RATIO = 1.5
+# `condensed` chooses among this many grids, each with four times the cells of the one before.
+_GRIDS = 52
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,10 @@ class Points:
         """Join a table of at most one row per group to every point."""
         return replace(self, rows=attach(self.rows, per_group, self.group, self.groups, how))
 
+    def task_limit(self, k: int) -> int:
+        """The most points that one task may fit ``k`` centres to."""
+        return max(TASK_ROWS.of(self.rows.sparkSession), k)
+
     def split(self, limit: int) -> tuple["Points | None", "Points | None"]:
         """The groups of at most ``limit`` points and the larger ones; ``None`` where there are none."""
         if self.largest_group <= limit:
@@ -92,16 +96,15 @@ class Points:
         widths = ", ".join(f"max(point[{axis}]) - min(point[{axis}])" for axis in axes)
         extents = materialise(self.rows.groupBy(*self.group).agg(F.expr(f"greatest({widths}, 0d) AS extent")))
         placed = self.with_group_columns(extents)
-        cell = [
-            f"floor(try_divide(point[{axis}], extent) * pow({_GRID_RATIO}d, level))" for axis in axes
-        ]
+        cell = [f"floor(try_divide(point[{axis}], extent) * resolution)" for axis in axes]
+        resolutions = ", ".join(f"{4 ** (grid / self.dimensions)}d" for grid in range(_GRIDS))
         finest = (
-            placed.rows.withColumn("level", F.expr(f"explode(sequence(0, {_GRID_LEVELS}))"))
-            .groupBy(*self.group, "level")
+            placed.rows.withColumn("resolution", F.expr(f"explode(array({resolutions}))"))
+            .groupBy(*self.group, "resolution")
             .agg(F.expr(f"approx_count_distinct(xxhash64({', '.join(cell)})) AS cells"))
-            .where(f"cells <= {limit} OR level = 0")
+            .where(f"cells <= {limit} OR resolution = 1")
             .groupBy(*self.group)
-            .agg(F.expr("max(level) AS level"))
+            .agg(F.expr("max(resolution) AS resolution"))
         )
         cells = (
             placed.with_group_columns(finest)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.operators.clustering import Points, fit_best_of_restarts, refit
+from tierline.operators.clustering import Points, fit_best_of_restarts, polish
 from tierline.schemas import MEMBER
 from tierline.subjects import CLUSTERS, SUBJECTS
-from tierline.workspace import materialise
+from tierline.workspace import materialise_counted
 
 # The search for the best start runs on about this many grid cells, and may try this many starts.
 _CELLS = 4_096
@@ -30,8 +30,9 @@ def find_personas(features: DataFrame, k: int = CLUSTERS, seed: int = 0) -> Data
     Nearly every member is a point of their own here. So the restarts run on the members condensed
     to a grid, and only the best of them is refined on all members.
     """
-    members = materialise(features.selectExpr(*MEMBER, "features AS point", "0 AS programme", "1L AS members"))
-    everyone = Points(members, ("programme",), len(SUBJECTS), groups=1, largest_group=members.count())
-    cells = Points.of(everyone.condensed(_CELLS).rows, everyone.group, everyone.dimensions, "members")
-    models = refit(everyone, fit_best_of_restarts(cells, k, _RESTARTS, seed), _FULL_PASSES)
+    members, size = materialise_counted(
+        features.selectExpr(*MEMBER, "features AS point", "0 AS programme", "1L AS members")
+    )
+    everyone = Points(members, ("programme",), len(SUBJECTS), groups=1, largest_group=size)
+    models = polish(everyone, fit_best_of_restarts(everyone.condensed(_CELLS), k, _RESTARTS, seed), _FULL_PASSES)
     return models.assign(members).selectExpr(*MEMBER, "point AS features", "cluster AS persona", "centre")

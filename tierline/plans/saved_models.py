@@ -2,18 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tierline.operators.clustering import Models, refit
+from tierline.operators.clustering import CENTRES, Models, refit
 from tierline.operators.joins import attach
 from tierline.operators.scoring import score_members
 from tierline.operators.tiers import TIERED_COLUMNS, with_tiers
 from tierline.operators.weights import Weights
 from tierline.plans.segmentation import score_histogram
-from tierline.schemas import DOUBLE, INT, schema_of
+from tierline.schemas import INT, schema_of
 from tierline.sources.tables import ParquetTable
 
-SAVED_CENTRES = schema_of(classification=INT, centres=ArrayType(ArrayType(DOUBLE)))
+SAVED_CENTRES = schema_of(classification=INT, centres=CENTRES)
 
 
 class ModelStore:

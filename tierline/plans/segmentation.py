@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.operators.clustering import FIT_METHODS, Models, Points
+from tierline.operators.clustering import Models, Points, fit_best_of_restarts, fit_mllib, fit_optimal, fit_repeatable
 from tierline.operators.histogram import SCORE_POINT, ScoreHistogram
 from tierline.operators.scoring import for_every_subject, member_freq, weigh, with_status
 from tierline.operators.tiers import TIERED_COLUMNS, range_rows, tier_summary, totals_line, with_tiers
@@ -14,6 +14,13 @@ from tierline.operators.weights import Weights
 from tierline.subjects import CLUSTERS, PROGRAMME_BRAND, PROGRAMME_SHARD
 from tierline.workspace import materialise
 
+FIT_METHODS = {
+    "optimal": fit_optimal,
+    "repeatable": fit_repeatable,
+    "restarts": fit_best_of_restarts,
+    "mllib": fit_mllib,
+}
+
 
 @dataclass(frozen=True)
 class Segmentation:

@@ -11,6 +11,7 @@ from tierline.plans.saved_models import ModelStore, warm_start
 from tierline.plans.segmentation import score_histogram, scored_population
 from tierline.schemas import SUBJECT_MEMBER
 from tierline.sources.data_folder import DataFolder
+from tierline.subjects import CLUSTERS
 from tierline.workspace import scratch_folder
 
 CENTRE_COLUMNS = ("centre[0] AS centre_freq", "centre[1] AS centre_fraction")
@@ -20,9 +21,9 @@ CENTRE_LISTS = (
 )
 
 
-def _score_points(spark: SparkSession, data_dir: str) -> Points:
+def _score_points(spark: SparkSession, data_dir: str, min_members: int = CLUSTERS) -> Points:
     data = DataFolder(spark, data_dir)
-    return score_histogram(data.activity(), data.weights()).points()
+    return score_histogram(data.activity(), data.weights()).points(min_members)
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def warm_start_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best fit and its cost for two to eight clusters per subject, to judge whether five is right."""
-    sweep = diagnostics.sweep_cluster_counts(_score_points(spark, data_dir), range(2, 9))
+    sweep = diagnostics.sweep_cluster_counts(_score_points(spark, data_dir, min_members=2), range(2, 9))
     return sweep.selectExpr("classification", "k", "members", *CENTRE_LISTS, "cost")
 
 

@@ -4,9 +4,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tierline.operators.clustering import Models, fit_optimal, refit
+from tierline.operators.clustering import CENTRES, Models, adapt, fit_optimal
 from tierline.operators.histogram import ScoreHistogram
 from tierline.operators.joins import attach, union_all
 from tierline.operators.scoring import member_freq, subject_totals, weigh, with_scores
@@ -22,7 +21,7 @@ CENTRE_LOG = schema_of(
     classification=INT,
     members=BIGINT,
     total=DOUBLE,
-    centres=ArrayType(ArrayType(DOUBLE)),
+    centres=CENTRES,
     low_cut=DOUBLE,
     high_cut=DOUBLE,
 )
@@ -75,8 +74,8 @@ class CentreStream(MemberFreqStream):
     """Adapts each subject's centres and cuts to every batch, and logs them per batch.
 
     A subject is fitted from scratch only once, when it first has enough members. After that its
-    centres are carried over to the new scale and take a few steps of Lloyd's iteration, so clusters
-    keep their numbers and the cuts move gradually.
+    centres are carried over to the new scale and take a few steps of Lloyd's iteration, in which at
+    most one of them jumps. So clusters keep their numbers and the cuts move gradually.
     """
 
     def __init__(self, spark: SparkSession, folder: str, weights: Weights, steps_per_batch: int = 10):
@@ -89,7 +88,7 @@ class CentreStream(MemberFreqStream):
             return
         histogram = ScoreHistogram(self.freq.read(), self.weights)
         points, carried = histogram.points(), self._carried_centres(histogram)
-        fitted = [refit(points, carried, self.steps_per_batch).rows] if carried.size else []
+        fitted = [adapt(points, carried, self.steps_per_batch).rows] if carried.size else []
         if carried.size < histogram.groups or not fitted:
             fitted.append(fit_optimal(points.with_group_columns(carried.rows, "anti")).rows)
         models = replace(carried, rows=union_all(fitted), size=histogram.groups, k=CLUSTERS)
