@@ -122,7 +122,7 @@ def test_condensing_keeps_every_member_and_the_mean(spark):
     cloud = [*np.random.default_rng(2).normal(size=(3000, 3)).tolist(), [1e6, 0.0, 0.0]]
     cells = points_from(spark, {1: cloud, None: [[2.0, 2.0, 2.0]] * 5}).condensed(200).rows.collect()
     own = [cell for cell in cells if cell.brandid == 1]
-    assert 30 < len(own) <= 230 and sum(cell.members for cell in own) == len(cloud)
+    assert 30 < len(own) <= 200 and sum(cell.members for cell in own) == len(cloud)
     assert np.allclose(np.average([c.point for c in own], axis=0, weights=[c.members for c in own]), np.mean(cloud, axis=0))
     assert (1, [1e6, 0.0, 0.0], 1) in cells and (None, [2.0, 2.0, 2.0], 5) in cells
 

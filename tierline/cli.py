@@ -1,0 +1,154 @@
+"""The command line: publish a run, keep a stream going, or compute a single query."""
+
+import argparse
+import inspect
+import json
+import logging
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tierline.operators.range_log import published_cuts
+from tierline.operators.weights import Weights
+from tierline.plans.publication import WRITES, Destinations, PublicationError, Sources, run_segmentation
+from tierline.plans.segmentation import FIT_METHODS
+from tierline.queries import activity, clusters, history, publishing, range_log, retention, scoring, streams, tiers
+from tierline.schemas import RANGE_LOG, conform
+from tierline.session import build_session
+from tierline.sources.tables import CatalogTable, DatabaseTable, ParquetTable, Table
+from tierline.streaming.ingest import FileIngestStream, RepeatFilterStream
+from tierline.streaming.inputs import parquet_stream, text_line_stream
+from tierline.streaming.job import WeightedStreamingJob
+from tierline.streaming.members import CentreStream, MemberFreqStream, TierStream
+from tierline.streaming.totals import DailyActivityStream, SubjectTotalsStream
+from tierline.subjects import PROGRAMME_BRAND, PROGRAMME_SHARD, SUBJECTS
+from tierline.workspace import materialise
+
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name: function
+    for module in (publishing, scoring, clusters, tiers, retention, history, range_log, activity, streams)
+    for name, function in vars(module).items()
+    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+STREAMS = {
+    "file-ingest": FileIngestStream,
+    "repeat-filter": RepeatFilterStream,
+    "daily-activity": DailyActivityStream,
+    "subject-totals": SubjectTotalsStream,
+    "member-freq": MemberFreqStream,
+    "tiers": TierStream,
+    "centres": CentreStream,
+}
+
+_TABLE_HELP = "A TABLE is catalog:NAME, parquet:PATH or database:NAME; the last needs --jdbc-url."
+
+
+class UsageError(ValueError):
+    """The arguments do not fit together."""
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit code."""
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    try:
+        return arguments.command(arguments)
+    except UsageError as error:
+        parser.error(str(error))
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tierline", description="Engagement scores and tiers on Spark.")
+    commands = parser.add_subparsers(required=True)
+
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("--jdbc-url", metavar="URL")
+    database.add_argument("--jdbc-properties", metavar="FILE", type=Path, help="a JSON object with the login")
+
+    run = commands.add_parser("run", parents=[database], epilog=_TABLE_HELP, help="score, tier and publish")
+    run.set_defaults(command=_run)
+    run.add_argument("--activity", required=True, metavar="TABLE")
+    run.add_argument("--weights", required=True, metavar="TABLE")
+    run.add_argument("--ranges", required=True, metavar="TABLE", help="the table that range rows are appended to")
+    run.add_argument("--output", required=True, metavar="FOLDER", help="for snapshots, history, totals and run state")
+    run.add_argument("--subjects", nargs="+", choices=[subject.name for subject in SUBJECTS], help="default: all")
+    run.add_argument("--method", choices=FIT_METHODS, default="optimal", help="how centres are found")
+    run.add_argument("--run-id", help="name the run, or finish the one of this name")
+    run.add_argument("--stop-after", choices=WRITES, help="leave the later writes to a restart")
+    run.add_argument("--brand", type=int, default=PROGRAMME_BRAND, help="the brand label of the range rows")
+    run.add_argument("--shard", type=int, default=PROGRAMME_SHARD, help="the shard label of the range rows")
+
+    stream = commands.add_parser("stream", parents=[database], epilog=_TABLE_HELP, help="run a streaming job")
+    stream.set_defaults(command=_stream)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--input", required=True, metavar="FOLDER", help="text files for file-ingest, else Parquet")
+    stream.add_argument("--output", required=True, metavar="FOLDER", help="for the job's tables and checkpoint")
+    stream.add_argument("--weights", metavar="TABLE")
+    stream.add_argument("--ranges", metavar="TABLE", help="the range log, for tiers")
+    stream.add_argument("--interval", help='such as "5 minutes"; without it the job stops when it has caught up')
+
+    query = commands.add_parser("query", help="compute one query over a folder of Parquet tables")
+    query.set_defaults(command=_query)
+    query.add_argument("name", choices=QUERIES, metavar="NAME")
+    query.add_argument("--data", required=True, metavar="FOLDER")
+    query.add_argument("--output", metavar="FOLDER", help="a new folder for the result; without it, show some rows")
+
+    commands.add_parser("list", help="list the queries").set_defaults(command=_list)
+    return parser
+
+
+def _run(arguments: argparse.Namespace) -> int:
+    spark = build_session()
+    sources = Sources(_table(spark, arguments, "activity"), _table(spark, arguments, "weights"))
+    destinations = Destinations.under(spark, arguments.output, _table(spark, arguments, "ranges"))
+    subjects = [subject for subject in SUBJECTS if not arguments.subjects or subject.name in arguments.subjects]
+    options = {name: getattr(arguments, name) for name in ("run_id", "method", "brand", "shard", "stop_after")}
+    try:
+        report = run_segmentation(spark, sources, destinations, subjects, **options)
+    except PublicationError as error:
+        report = error.report
+    outcome = {name: getattr(report, name) for name in ("run_id", "skipped", "done", "pending", "failed")}
+    print(json.dumps(outcome, default=str))
+    return 1 if report.failed else 0
+
+
+def _stream(arguments: argparse.Namespace) -> int:
+    spark, job, settings = build_session(), STREAMS[arguments.job], {}
+    if issubclass(job, WeightedStreamingJob):
+        settings["weights"] = Weights.from_settings(_table(spark, arguments, "weights").read())
+    if job is TierStream:
+        settings["cuts"] = materialise(published_cuts(conform(_table(spark, arguments, "ranges").read(), RANGE_LOG)))
+    source = text_line_stream if job is FileIngestStream else parquet_stream
+    query = job(spark, arguments.output, **settings).start(source(spark, arguments.input), arguments.interval)
+    query.awaitTermination()
+    return 0
+
+
+def _query(arguments: argparse.Namespace) -> int:
+    result = QUERIES[arguments.name](build_session(), arguments.data)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show()
+    return 0
+
+
+def _list(arguments: argparse.Namespace) -> int:
+    for name, function in QUERIES.items():
+        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+    return 0
+
+
+def _table(spark: SparkSession, arguments: argparse.Namespace, option: str) -> Table:
+    match (getattr(arguments, option) or "").split(":", 1):
+        case ["catalog", name]:
+            return CatalogTable(spark, name)
+        case ["parquet", path]:
+            return ParquetTable(spark, path)
+        case ["database", name] if arguments.jdbc_url:
+            properties = json.loads(arguments.jdbc_properties.read_text()) if arguments.jdbc_properties else {}
+            return DatabaseTable(spark, arguments.jdbc_url, name, properties)
+    raise UsageError(f"--{option} needs a TABLE. {_TABLE_HELP}")

@@ -16,8 +16,8 @@ from tierline.workspace import materialise, materialise_measured
 # Tasks receive the kernels with their code, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(kernels)
 
-# `condensed` chooses among this many grids, each with four times the cells of the one before.
-_GRIDS = 52
+# Doubles cannot tell apart more steps than this along one axis of a grid.
+_FINEST_GRID = 2**52
 
 
 @dataclass(frozen=True)
@@ -87,31 +87,36 @@ class Points:
         return grouped.applyInArrow(kernels.group_task(self.group, solver, result), schema)
 
     def condensed(self, limit: int) -> "Points":
-        """Merge neighbouring points until each group has about ``limit`` at most.
+        """Merge neighbouring points so that each group has at most ``limit`` of them.
 
         Every point goes into the mean of its grid cell, so no member is lost and far outliers keep
-        cells of their own. Each group takes the finest grid with few enough occupied cells.
+        cells of their own. A group starts on a grid that cannot have too many cells, and then splits
+        its occupied cells for as long as that is sure to stay within the limit.
         """
         axes = range(self.dimensions)
-        widths = ", ".join(f"max(point[{axis}]) - min(point[{axis}])" for axis in axes)
-        extents = materialise(self.rows.groupBy(*self.group).agg(F.expr(f"greatest({widths}, 0d) AS extent")))
-        placed = self.with_group_columns(extents)
-        cell = [f"floor(try_divide(point[{axis}], extent) * resolution)" for axis in axes]
-        resolutions = ", ".join(f"{4 ** (grid / self.dimensions)}d" for grid in range(_GRIDS))
-        finest = (
-            placed.rows.withColumn("resolution", F.expr(f"explode(array({resolutions}))"))
-            .groupBy(*self.group, "resolution")
-            .agg(F.expr(f"approx_count_distinct(xxhash64({', '.join(cell)})) AS cells"))
-            .where(f"cells <= {limit} OR resolution = 1")
-            .groupBy(*self.group)
-            .agg(F.expr("max(resolution) AS resolution"))
+        extent = f"greatest(0d, {', '.join(f'max(point[{axis}]) - min(point[{axis}])' for axis in axes)})"
+        cell = [f"floor(try_divide(point[{axis}] - corner[{axis}], extent) * steps) AS cell_{axis}" for axis in axes]
+        grid_key = [*self.group, "corner", "extent", "steps"]
+        grids = self.rows.groupBy(*self.group).agg(
+            F.expr(f"array({', '.join(f'min(point[{axis}])' for axis in axes)}) AS corner"),
+            F.expr(f"{extent} AS extent"),
+            F.expr(f"{int(limit ** (1 / self.dimensions)) - 1}d AS steps"),
         )
-        cells = (
-            placed.with_group_columns(finest)
-            .rows.groupBy(*self.group, *(F.expr(f"{index} AS cell_{axis}") for axis, index in enumerate(cell)))
-            .agg(
-                F.expr(f"{weighted_mean('point', 'members', self.dimensions)} AS point"),
-                F.expr("sum(members) AS members"),
+        while True:
+            cells = materialise(
+                self.with_group_columns(grids)
+                .rows.groupBy(*grid_key, *map(F.expr, cell))
+                .agg(
+                    F.expr(f"{weighted_mean('point', 'members', self.dimensions)} AS point"),
+                    F.expr("sum(members) AS members"),
+                    F.expr(f"{extent} > 0 AS merges"),
+                )
             )
-        )
-        return replace(self, rows=cells.select(*self.group, "point", "members"), largest_group=limit)
+            parts = f"if(any(merges), floor(pow({limit} / count(*), 1 / {self.dimensions})), 1)"
+            finer, measured = materialise_measured(
+                cells.groupBy(grid_key).agg(F.expr(f"least(steps * {parts}, {_FINEST_GRID}d) AS next_steps")),
+                refined="count_if(next_steps > steps)",
+            )
+            if not measured["refined"]:
+                return replace(self, rows=cells.select(*self.group, "point", "members"), largest_group=limit)
+            grids = finer.selectExpr(*self.group, "corner", "extent", "greatest(steps, next_steps) AS steps")

@@ -58,19 +58,19 @@ def silhouettes(points: Points, models: Models) -> DataFrame:
     )
 
 
-def compare_restarts(points: Points, models: Models) -> DataFrame:
-    """Number each group's models by rising cost and count the members tiered differently from the best."""
+def compare_fits(points: Points, models: Models) -> DataFrame:
+    """Give each of a group's models its ``place`` by cost, and count the members it tiers unlike the best."""
     cheapest_first = Window.partitionBy(*models.group).orderBy("cost", "fit")
     best_cuts = {f"best_{cut}": F.first(cut).over(cheapest_first) for cut in CUTS}
     ranked = materialise(
         attach(models.costs(points), cut_points(models), models.key, models.size)
-        .withColumns({"restart": F.row_number().over(cheapest_first), **best_cuts})
+        .withColumns({"place": F.row_number().over(cheapest_first), **best_cuts})
         .drop("members")
     )
     changed = tier_of("point[1]", *CUTS) != tier_of("point[1]", *best_cuts)
     return (
         attach(points.rows, ranked, models.group, models.size)
         .withColumn("changed", changed)
-        .groupBy(*models.group, "restart", "centres", "cost")
+        .groupBy(*models.key, "place", "centres", *CUTS, "cost")
         .agg(F.expr("sum(members) AS members"), F.expr("sum(if(changed, members, 0)) AS changed_members"))
     )

@@ -6,9 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.session import BROADCAST_ROWS
+from tierline.session import BROADCAST_ROWS, TASK_ROWS
+from tierline.workspace import materialise
 
-SALTS = 32
+# At most this many keys are split, each into at most this many parts. Any other key, and any part,
+# then holds no more than one in this many of the rows.
+_MOST_SPLITS = 10_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -18,21 +21,30 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int, how: str = "inner"
-) -> DataFrame:
+def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int, how: str = "inner") -> DataFrame:
     """Join a lookup table to many rows without sending all rows of one key to one task.
 
     ``lookup_rows`` is a counted or proven upper bound on the size of ``lookup``. Within the
-    broadcast limit, ``rows`` are not shuffled at all. Beyond it, each key is spread over
-    ``SALTS`` tasks, which adaptive execution can split further. The salt is a hash of the row, so a
-    task that is run again makes the same choice.
+    broadcast limit ``rows`` are not shuffled at all; beyond it, their hot keys are split.
     """
     if lookup_rows <= BROADCAST_ROWS.of(rows.sparkSession):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    salted = rows.withColumn("_salt", F.expr(f"pmod(hash(*), {SALTS})"))
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return join_null_safe(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return _join_splitting_hot_keys(rows, lookup, keys, how)
+
+
+def _join_splitting_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A shuffle join that salts each hot key by its size, and copies only those keys of the lookup."""
+    parts = f"least(ceil(count(*) / {TASK_ROWS.of(rows.sparkSession)}), {_MOST_SPLITS}) AS _parts"
+    sizes = rows.groupBy(*keys).agg(F.expr(parts)).where("_parts > 1")
+    hot = F.broadcast(materialise(sizes.orderBy(F.desc("_parts")).limit(_MOST_SPLITS)))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return join_null_safe(side, hot, keys, "left").withColumn("_salt", F.expr(salt)).drop("_parts")
+
+    # The salt is a hash of the row, so a task that is run again makes the same choice.
+    spread = salted(rows, "pmod(xxhash64(*), coalesce(_parts, 1))")
+    copies = salted(lookup, "explode(sequence(0, coalesce(_parts, 1) - 1))")
+    return join_null_safe(spread, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

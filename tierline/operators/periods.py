@@ -19,7 +19,8 @@ def latest_load_day(activity: DataFrame) -> date | None:
 
 def load_months(activity: DataFrame) -> list[date]:
     """The first day of every month in which something was loaded, oldest first."""
-    return sorted(row[0] for row in activity.select(month_of("load_time")).distinct().collect())
+    days = activity.selectExpr("CAST(load_time AS date) AS day").distinct()
+    return sorted({row.day.replace(day=1) for row in days.collect()})
 
 
 def recent_activity(activity: DataFrame, days: int = 90) -> DataFrame:

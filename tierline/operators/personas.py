@@ -8,8 +8,8 @@ from tierline.schemas import MEMBER
 from tierline.subjects import CLUSTERS, SUBJECTS
 from tierline.workspace import materialise_counted
 
-# The search for the best start runs on about this many grid cells, and may try this many starts.
-_CELLS = 4_096
+# The search for the best start runs on at most this many grid cells, and may try this many starts.
+_CELLS = 16_384
 _RESTARTS = 20
 # Starting from the best fit to the cells, a few passes over all points leave next to nothing to gain.
 _FULL_PASSES = 2

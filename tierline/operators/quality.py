@@ -1,6 +1,6 @@
 """Checks on the activity table that show what would distort a run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.schemas import MEMBER
@@ -19,6 +19,21 @@ def uncounted_rows(activity: DataFrame) -> DataFrame:
     return activity.where(f"acttype IS NULL OR acttype NOT IN ({_CODES}) OR `count` IS NULL").selectExpr("*", _VERDICT)
 
 
+def load_delays(counted: DataFrame) -> DataFrame:
+    """Per subject and calendar days from happening to load: the rows, and the ``loaded_share`` that is in by then.
+
+    Rows dated after their load have a negative delay, and undated rows are left out.
+    """
+    subject = Window.partitionBy("classification")
+    rows = F.sum("activity_rows")
+    return (
+        counted.where("act_time IS NOT NULL")
+        .groupBy("classification", F.expr("datediff(load_time, act_time) AS delay_days"))
+        .agg(F.expr("count(*) AS activity_rows"))
+        .withColumn("loaded_share", rows.over(subject.orderBy("delay_days")) / rows.over(subject))
+    )
+
+
 def screening_summary(activity: DataFrame) -> DataFrame:
     """Per verdict and code: the rows, and how many lack part of the member, are negative or are repeats.
 

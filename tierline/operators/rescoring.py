@@ -1,12 +1,12 @@
-"""The usual scores side by side with scores under another scale or other weights."""
+"""The usual scores side by side with scores under another scale, other weights or without repeats."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.operators.histogram import ScoreHistogram
-from tierline.operators.scoring import weigh, with_scores
+from tierline.operators.scoring import counted_activity, weigh, with_scores
 from tierline.operators.weights import Weights
-from tierline.schemas import SUBJECT_MEMBER
+from tierline.schemas import DELIVERED_ACTIVITY, SUBJECT_MEMBER
 
 
 def fine_scores(freq: DataFrame, histogram: ScoreHistogram, average_score: int = 1000) -> DataFrame:
@@ -24,16 +24,31 @@ def fine_scores(freq: DataFrame, histogram: ScoreHistogram, average_score: int =
 
 
 def compare_weights(activity: DataFrame, current: Weights, old: Weights) -> DataFrame:
-    """Each member's score under the current and the old weights, from a single shuffle."""
-    weighted = weigh(activity, current).withColumn("old_value", old.row_value())
+    """Each member's score beside ``old_freq`` and ``old_fraction``, which the old weights give."""
+    return _side_by_side(weigh(activity, current).withColumn("other_value", old.row_value()), current, old, "old")
+
+
+def compare_without_repeats(activity: DataFrame, weights: Weights) -> DataFrame:
+    """Each member's score beside ``distinct_freq`` and ``distinct_fraction``, which count repeats once.
+
+    A repeat equals another row in everything but ``load_time``.
+    """
+    distinct = counted_activity(activity).groupBy(DELIVERED_ACTIVITY.names).agg(F.expr("count(*) AS copies"))
+    values = {"other_value": F.col("value"), "value": F.expr("value * copies")}
+    return _side_by_side(weigh(distinct, weights).withColumns(values), weights, weights, "distinct")
+
+
+def _side_by_side(weighted: DataFrame, weights: Weights, other_weights: Weights, other: str) -> DataFrame:
+    """Score both ``value`` and ``other_value``, each against its own total, in one shuffle by member."""
     freq = weighted.groupBy(*SUBJECT_MEMBER).agg(
-        F.expr("sum(value) AS freq"), F.expr("CAST(sum(old_value) AS double) AS old_freq")
+        F.expr("sum(value) AS freq"), F.expr(f"CAST(sum(other_value) AS double) AS {other}_freq")
+    )
+    totals = weighted.groupBy("classification").agg(
+        F.expr("sum(value) AS total"), F.expr("sum(other_value) AS other_total")
     )
-    totals = weighted.groupBy("classification").agg(F.expr("sum(value) AS total"), F.expr("sum(old_value) AS old_total"))
     return (
-        with_scores(freq, totals, current)
-        .withColumn("old_fraction", old.score("old_freq", "old_total"))
-        .selectExpr(
-            *SUBJECT_MEMBER, "freq", "fraction", "old_freq", "old_fraction", "fraction - old_fraction AS fraction_change"
-        )
+        with_scores(freq, totals, weights)
+        .withColumn(f"{other}_fraction", other_weights.score(f"{other}_freq", "other_total"))
+        .select(*SUBJECT_MEMBER, "freq", "fraction", f"{other}_freq", f"{other}_fraction")
+        .withColumn("fraction_change", F.expr(f"fraction - {other}_fraction"))
     )

@@ -61,8 +61,9 @@ def with_scores(
     """
     if by and groups is None:
         raise ValueError("Scoring by further columns needs a bound on the number of groups")
-    scorable = totals.where("total != 0").where(weights.is_scorable())
-    joined = attach(freq, scorable, [*by, "classification"], groups if by else len(weights.subjects))
+    scorable = weights.is_scorable()
+    usable_totals = totals.where(scorable).where("total != 0")
+    joined = attach(freq.where(scorable), usable_totals, [*by, "classification"], groups or len(weights.subjects))
     return joined.withColumns({"freq": F.expr("CAST(freq AS double)"), "fraction": weights.score()})
 
 

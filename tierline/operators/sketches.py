@@ -1,15 +1,18 @@
 """Dashboard figures from summaries of a fixed size, which spare the shuffle of all members."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.scores import member_hash
 from tierline.operators.joins import attach
 from tierline.schemas import SUBJECT_MEMBER
+from tierline.session import session_settings
 from tierline.subjects import SUBJECTS
+from tierline.workspace import materialise
 
-# 2^14 HyperLogLog registers give a standard error of about 0.8% in 8 KB.
+# 2^14 HyperLogLog registers give a standard error of about 0.8% in 16 KB.
 _SKETCH_BITS = 14
+_SKETCHES_PER_TASK = 4_096
 # A quantile is off by at most one in this many members.
 _QUANTILE_ACCURACY = 2_000
 _HASH_BUCKETS = 4_096
@@ -46,10 +49,13 @@ def rolling_members(counted: DataFrame, days: int = 30) -> DataFrame:
 
 def _member_sketches(rows: DataFrame, keys: list[str]) -> DataFrame:
     sketch = F.hll_sketch_agg(member_hash(), _SKETCH_BITS).alias("sketch")
-    return rows.groupBy(keys).agg(F.expr("count(*) AS activity_rows"), sketch)
+    # By default a task that meets more than 128 groups of sketches falls back to sorting all its rows.
+    in_memory = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": _SKETCHES_PER_TASK}
+    with session_settings(rows.sparkSession, in_memory):
+        return materialise(rows.groupBy(keys).agg(F.expr("count(*) AS activity_rows"), sketch))
 
 
-def _merged_sketches() -> list:
+def _merged_sketches() -> list[Column]:
     return [
         F.expr("sum(activity_rows) AS activity_rows"),
         F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS members"),

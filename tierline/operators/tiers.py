@@ -1,13 +1,12 @@
 """From fitted centres to cut points, tiers and the summaries of a run."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.ranges import range_string
 from tierline.functions.scores import score_extent, tier_head_counts, tier_of
 from tierline.operators.clustering import Models
+from tierline.operators.histogram import ScoreHistogram
 from tierline.operators.joins import attach
 from tierline.schemas import MEMBER, MEMBER_TIERS
 from tierline.subjects import (
@@ -44,9 +43,10 @@ def with_given_cuts(scores: DataFrame, cuts: DataFrame) -> DataFrame:
     return attach(scores, cuts, ["classification"], len(SUBJECTS), "left").withColumn("clu_category", tier_of())
 
 
-def tier_summary(tiered: DataFrame, group: Sequence[str] = ("classification",), members: str = "1") -> DataFrame:
-    """The cuts, extreme scores and three head counts of each group. An empty tier counts 0."""
-    return tiered.groupBy(*group, *CUTS).agg(*score_extent(), *tier_head_counts(members))
+def summarise_tiers(histogram: ScoreHistogram, models: Models) -> DataFrame:
+    """The cuts, extreme scores and three head counts of each fitted group. An empty tier counts 0."""
+    tiered = with_tiers(histogram.bins(), models)
+    return tiered.groupBy(*histogram.group, *CUTS).agg(*score_extent(), *tier_head_counts("members"))
 
 
 def range_rows(summary: DataFrame, brand: int | Column = PROGRAMME_BRAND, shard: int = PROGRAMME_SHARD) -> DataFrame:

@@ -121,7 +121,8 @@ class Weights:
 
     def is_scorable(self) -> Column:
         """Whether all weights of the row's ``classification`` are usable."""
-        return F.col("classification").isin([subject.id for subject in self.scorable])
+        unusable = [subject.id for subject in self.subjects if subject not in self.scorable]
+        return ~F.col("classification").isin(unusable) if unusable else F.lit(True)
 
 
 def _binary(weights: Iterable[float], places: int = 10) -> bool:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -16,7 +16,7 @@ from tierline.operators.scoring import member_freq, weigh
 from tierline.operators.weights import Weights
 from tierline.schemas import BIGINT, MEMBER_FREQ, MEMBER_TIERS, RANGE_LOG, SUBJECT_MEMBER, conform
 from tierline.sources.keyed_table import KeyedTable
-from tierline.sources.tables import ParquetTable
+from tierline.sources.tables import ParquetTable, empty_table
 from tierline.workspace import materialise, materialise_counted, scratch_folder
 
 MERGED_FREQ = StructType([*MEMBER_FREQ, StructField("batches", BIGINT), StructField("last_month", DateType())])
@@ -117,9 +117,14 @@ def backfill_month_ends(
 ) -> DataFrame:
     """Rebuild the month-end scores of ``months``, by default all, and return the whole stored table.
 
-    Each month is a partition of its own, so the months that are not rebuilt stay unchanged.
+    Each month is a partition of its own, so the months that are not rebuilt stay unchanged. A
+    rebuilt month in which nothing can be scored any more is emptied.
     """
     table = ParquetTable(activity.sparkSession, path, MONTH_END_SCORES)
     months = load_months(activity) if months is None else months
-    table.replace_partitions(month_end_scores(activity, weights, months), "load_month")
+    written = Observation()
+    scores = month_end_scores(activity, weights, months).observe(written, F.expr("collect_set(load_month) AS months"))
+    table.replace_partitions(scores, "load_month")
+    for month in set(months) - set(written.get["months"]):
+        table.put_partition(empty_table(table.spark, MONTH_END_SCORES), "load_month", month)
     return table.read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tierline.operators.clustering import Models, Points, fit_best_of_restarts, fit_mllib, fit_optimal, fit_repeatable
 from tierline.operators.histogram import SCORE_POINT, ScoreHistogram
 from tierline.operators.scoring import for_every_subject, member_freq, weigh, with_status
-from tierline.operators.tiers import TIERED_COLUMNS, range_rows, tier_summary, totals_line, with_tiers
+from tierline.operators.tiers import TIERED_COLUMNS, range_rows, summarise_tiers, totals_line, with_tiers
 from tierline.operators.weights import Weights
 from tierline.subjects import CLUSTERS, PROGRAMME_BRAND, PROGRAMME_SHARD
 from tierline.workspace import materialise
@@ -41,7 +41,7 @@ class Segmentation:
 
     def summary(self) -> DataFrame:
         """One row per fitted group: its cuts, extreme scores and head counts. No member is read for it."""
-        return tier_summary(with_tiers(self.histogram.bins(), self.models), self.histogram.group, "members")
+        return summarise_tiers(self.histogram, self.models)
 
     def ranges(self, brand: int = PROGRAMME_BRAND, shard: int = PROGRAMME_SHARD) -> DataFrame:
         """The summary as range rows. Groups that were fitted by brand are labelled with their own brand."""

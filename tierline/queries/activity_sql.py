@@ -45,6 +45,13 @@ SELECT file_name, count(*) FILTER (status = 'ok') AS ok_lines, count(*) FILTER (
 FROM ({_JUDGED_LINES}) GROUP BY file_name
 """
 
+LOAD_DELAY_PROFILE = f"""
+SELECT DISTINCT classification, (load_time::DATE - act_time::DATE)::INT AS delay_days,
+       count(*) OVER (PARTITION BY classification, delay_days) AS activity_rows,
+       cume_dist() OVER (PARTITION BY classification ORDER BY delay_days) AS loaded_share
+FROM ({COUNTED_ACTIVITY}) WHERE act_time IS NOT NULL
+"""
+
 SPLIT_MEMBER_KEYS = f"""
 SELECT vipid, count(*) AS member_keys, count(DISTINCT [name]) AS name_count, count(DISTINCT [brandid]) AS brand_count,
        count(DISTINCT [copid]) AS company_count, sum(key_rows)::BIGINT AS activity_rows, max(key_rows) AS largest_key_rows

@@ -1,14 +1,17 @@
 """Fitted centres, and checks on how well they describe the members."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierline.operators import diagnostics, personas
-from tierline.operators.clustering import Points, fit_optimal, fit_random, fit_repeatable, optimal_bands
+from tierline.operators.clustering import Models, Points, fit_optimal, fit_random, fit_repeatable, optimal_bands
 from tierline.operators.histogram import SCORE_POINT
+from tierline.operators.joins import union_all
 from tierline.operators.periods import before_latest_month
 from tierline.operators.scoring import weigh
+from tierline.operators.tiers import CUTS
 from tierline.plans.saved_models import ModelStore, warm_start
-from tierline.plans.segmentation import score_histogram, scored_population
+from tierline.plans.segmentation import FIT_METHODS, score_histogram, scored_population
 from tierline.schemas import SUBJECT_MEMBER
 from tierline.sources.data_folder import DataFolder
 from tierline.subjects import CLUSTERS
@@ -86,8 +89,16 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 def restart_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten random starts per subject by rising cost, and how many members each tiers unlike the best."""
     points = _score_points(spark, data_dir)
-    restarts = diagnostics.compare_restarts(points, fit_random(points).in_score_order())
-    return restarts.selectExpr("classification", "restart", "members", *CENTRE_LISTS, "cost", "changed_members")
+    fits = diagnostics.compare_fits(points, fit_random(points).in_score_order())
+    return fits.selectExpr("classification", "place AS restart", "members", *CENTRE_LISTS, "cost", "changed_members")
+
+
+def fit_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cuts and cost under each built-in way to fit, and how many members it tiers unlike the cheapest."""
+    points, methods = _score_points(spark, data_dir), ("optimal", "repeatable", "restarts")
+    fits = union_all(FIT_METHODS[method](points).rows.withColumn("fit", F.lit(method)) for method in methods)
+    compared = diagnostics.compare_fits(points, Models.of(fits, points.group, points.dimensions))
+    return compared.selectExpr("classification", "fit AS method", "members", *CUTS, "cost", "changed_members")
 
 
 def engagement_personas(spark: SparkSession, data_dir: str) -> DataFrame:

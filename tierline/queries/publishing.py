@@ -8,11 +8,12 @@ from tierline.operators.clustering import fit_optimal
 from tierline.operators.history import latest_members
 from tierline.operators.joins import attach
 from tierline.operators.scoring import subject_totals, weigh
-from tierline.operators.tiers import range_rows, tier_summary, totals_line, with_tiers
+from tierline.operators.tiers import range_rows, summarise_tiers, totals_line
 from tierline.plans.brands import publish_brand_tiers
 from tierline.plans.publication import Run, new_run_id, run_segmentation
 from tierline.plans.segmentation import score_histogram, segment
 from tierline.queries import staging
+from tierline.queries.tiers import repeatable_tiers, tier_summary
 from tierline.schemas import RANGE_LOG, RANGES
 from tierline.sources.data_folder import DataFolder
 from tierline.sources.member_files import History, Snapshots
@@ -82,8 +83,7 @@ def range_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's score range and head count per tier, appended to a database table."""
     data = DataFolder(spark, data_dir)
     histogram = score_histogram(data.activity(), data.weights())
-    tiered_bins = with_tiers(histogram.bins(), fit_optimal(histogram.points()))
-    ranges = materialise(range_rows(tier_summary(tiered_bins, members="members")))
+    ranges = materialise(range_rows(summarise_tiers(histogram, fit_optimal(histogram.points()))))
     staging.range_table(spark).append(ranges.select(RANGES.names))
     return ranges
 
@@ -111,7 +111,7 @@ def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     history = History(spark, scratch_folder(spark, "history"))
     history.append(data.tier_history(), "earlier")
-    history.append(segment(data.activity(), data.weights(), "repeatable").members(), new_run_id())
+    history.append(repeatable_tiers(spark, data_dir), new_run_id())
     return history.read()
 
 
@@ -120,5 +120,5 @@ def range_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     log = ParquetTable(spark, scratch_folder(spark, "range-log"), RANGE_LOG)
     log.append(data.range_log())
-    log.append(segment(data.activity(), data.weights(), "repeatable").ranges().select(RANGES.names))
+    log.append(range_rows(tier_summary(spark, data_dir)).select(RANGES.names))
     return log.read()

@@ -2,7 +2,7 @@
 
 from tierline.queries.history_sql import LATEST_MEMBERS
 from tierline.queries.scoring_sql import MEMBER_FREQ, RUN_STATUS
-from tierline.queries.tiers_sql import HEAD_COUNTS, MEMBER_COLUMNS, REPEATABLE_TIERS
+from tierline.queries.tiers_sql import MEMBER_COLUMNS, REPEATABLE_TIERS, TIER_SUMMARY
 
 RERUN_PUBLICATION = f"""
 SELECT classification, if(status = 'ok', members, 0) AS snapshot_rows, 2 * snapshot_rows AS history_rows,
@@ -34,9 +34,7 @@ RANGE_LOG_APPEND = f"""
 SELECT * FROM range_log
 UNION ALL
 SELECT NULL, classification, 61, 47,
-       format('{{}}-{{}},{{}};{{}}-{{}},{{}};{{}}-{{}},{{}}', minimum, low, n1, low, high, n2, high, maximum, n3), maximum
-FROM (
-    SELECT classification, trunc(low_cut)::BIGINT AS low, trunc(high_cut)::BIGINT AS high,
-           min(fraction) AS minimum, max(fraction) AS maximum, {HEAD_COUNTS}
-    FROM ({REPEATABLE_TIERS}) GROUP BY ALL)
+       format('{{}}-{{}},{{}};{{}}-{{}},{{}};{{}}-{{}},{{}}', minimum, low, n1, low, high, n2, high, maximum, n3),
+       maximum
+FROM (SELECT *, trunc(low_cut)::BIGINT AS low, trunc(high_cut)::BIGINT AS high FROM ({TIER_SUMMARY}))
 """

@@ -75,6 +75,12 @@ def weight_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return rescoring.compare_weights(data.activity(), current, first)
 
 
+def repeat_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each member's score is owed to rows that were delivered more than once."""
+    data = DataFolder(spark, data_dir)
+    return rescoring.compare_without_repeats(data.timed_activity(), data.weights())
+
+
 def card_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores by card number, so that a rename or a second brand does not split one person's activity."""
     data = DataFolder(spark, data_dir)

@@ -125,6 +125,16 @@ JOIN old_freq ON now.classification = old_freq.classification AND {same_member("
 LEFT JOIN old_scores ON now.classification = old_scores.classification AND {same_member("now", "old_scores")}
 """
 
+REPEAT_INFLATION = f"""
+WITH once AS ({frequencies("(SELECT DISTINCT * EXCLUDE (load_time) FROM member_activity)")}),
+rescored AS ({scores("FROM once")})
+SELECT now.* EXCLUDE (total), once.freq AS distinct_freq, rescored.fraction AS distinct_fraction,
+       now.fraction - rescored.fraction AS fraction_change
+FROM ({MEMBER_SCORES}) AS now
+JOIN once ON now.classification = once.classification AND {same_member("now", "once")}
+LEFT JOIN rescored ON now.classification = rescored.classification AND {same_member("now", "rescored")}
+"""
+
 CARD_SCORES = f"""
 WITH cards AS (
     SELECT classification, vipid, count(*) AS member_keys, sum(freq) AS freq

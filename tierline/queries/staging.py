@@ -15,7 +15,13 @@ from tierline.sources.tables import CatalogTable, DatabaseTable, ParquetTable, T
 from tierline.workspace import scratch_folder
 
 JDBC_URL = "spark.tierline.stagingJdbcUrl"
-_EMBEDDED_DATABASE = "jdbc:derby:memory:tierline;create=true"
+
+
+def embedded_database(spark: SparkSession) -> str:
+    """The URL of an in-memory Derby database that only this process sees."""
+    # Derby would otherwise leave a log file in the working directory.
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return "jdbc:derby:memory:tierline;create=true"
 
 
 def database_table(spark: SparkSession, name: str, rows: DataFrame) -> Table:
@@ -24,7 +30,7 @@ def database_table(spark: SparkSession, name: str, rows: DataFrame) -> Table:
     Without that setting, a session in one process uses the embedded Derby that ships with Spark.
     Executors elsewhere could not see it, so a cluster gets a Parquet table in its shared folder.
     """
-    url = spark.conf.get(JDBC_URL, None) or (_EMBEDDED_DATABASE if runs_in_one_process(spark) else None)
+    url = spark.conf.get(JDBC_URL, None) or (embedded_database(spark) if runs_in_one_process(spark) else None)
     if url:
         table = DatabaseTable(spark, url, f"{name}_{uuid.uuid4().hex}")
     else:

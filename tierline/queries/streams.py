@@ -4,68 +4,63 @@ For each delivery the job is opened anew on its folder, catches up and stops, as
 run it. So every result here has been through restarts.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.operators.range_log import published_cuts
 from tierline.queries.clusters import CENTRE_LISTS
 from tierline.sources.data_folder import DataFolder
 from tierline.streaming.ingest import FileIngestStream, RepeatFilterStream
-from tierline.streaming.inputs import Replay
+from tierline.streaming.inputs import replay
 from tierline.streaming.job import StreamingJob
 from tierline.streaming.members import CentreStream, MemberFreqStream, TierStream
 from tierline.streaming.totals import DailyActivityStream, SubjectTotalsStream
 from tierline.workspace import materialise, scratch_folder
 
-_LOAD_ORDER = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', load_time)"
-
 
-def _replay(table: DataFrame, order: str, open_job: Callable[[SparkSession, str], StreamingJob]) -> DataFrame:
+def _replayed(job: type[StreamingJob], table: DataFrame, arrival: str = "load_time", **settings) -> DataFrame:
     spark = table.sparkSession
     folder = scratch_folder(spark, "stream")
-    for stream in Replay(table, order, f"{folder}/input").deliveries():
-        open_job(spark, folder).catch_up(stream)
-    return open_job(spark, folder).result()
+    for stream in replay(table, arrival, job.reads, f"{folder}/input"):
+        job(spark, folder, **settings).catch_up(stream)
+    return job(spark, folder, **settings).result()
 
 
 def stream_member_freq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's weighted activity per subject, kept up to date as activity arrives."""
     data = DataFolder(spark, data_dir)
-    return _replay(data.timed_activity(), _LOAD_ORDER, partial(MemberFreqStream, weights=data.weights()))
+    return _replayed(MemberFreqStream, data.timed_activity(), weights=data.weights())
 
 
 def stream_subject_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four subject totals, kept up to date together with their text report."""
     data = DataFolder(spark, data_dir)
-    return _replay(data.timed_activity(), _LOAD_ORDER, partial(SubjectTotalsStream, weights=data.weights()))
+    return _replayed(SubjectTotalsStream, data.timed_activity(), weights=data.weights())
 
 
 def stream_tier_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of scores and tiers under the cuts that were last published."""
     data = DataFolder(spark, data_dir)
-    job = partial(TierStream, weights=data.weights(), cuts=materialise(published_cuts(data.range_log())))
-    return _replay(data.timed_activity(), _LOAD_ORDER, job)
+    cuts = materialise(published_cuts(data.range_log()))
+    return _replayed(TierStream, data.timed_activity(), weights=data.weights(), cuts=cuts)
 
 
 def stream_centre_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's centres and cuts after every batch, adapted step by step instead of refitted."""
     data = DataFolder(spark, data_dir)
-    log = _replay(data.timed_activity(), _LOAD_ORDER, partial(CentreStream, weights=data.weights()))
+    log = _replayed(CentreStream, data.timed_activity(), weights=data.weights())
     return log.selectExpr("batch", "classification", "members", "total", *CENTRE_LISTS, "low_cut", "high_cut")
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's activity per day on which it happened, with past days corrected by late rows."""
-    return _replay(DataFolder(spark, data_dir).timed_activity(), _LOAD_ORDER, DailyActivityStream)
+    return _replayed(DailyActivityStream, DataFolder(spark, data_dir).timed_activity())
 
 
 def stream_repeat_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct activity once, so that redelivered rows do not inflate scores."""
-    return _replay(DataFolder(spark, data_dir).timed_activity(), _LOAD_ORDER, RepeatFilterStream)
+    return _replayed(RepeatFilterStream, DataFolder(spark, data_dir).timed_activity())
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger per delivered file after each of its lines was loaded or quarantined exactly once."""
-    return _replay(DataFolder(spark, data_dir).delivered_lines(), "line_id", FileIngestStream)
+    return _replayed(FileIngestStream, DataFolder(spark, data_dir).delivered_lines(), "line_id")

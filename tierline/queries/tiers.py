@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline.functions.scores import month_of
 from tierline.operators import tiers
-from tierline.operators.clustering import fit_optimal
+from tierline.operators.clustering import fit_optimal, fit_repeatable
 from tierline.operators.range_log import published_cuts
 from tierline.operators.scoring import score_members
 from tierline.operators.text_lines import OK, parse_deliveries
@@ -23,6 +23,13 @@ def repeatable_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment(data.activity(), data.weights(), "repeatable").members()
 
 
+def tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subject's repeatable cuts, extreme scores and head counts as numbers, to look at before publishing."""
+    data = DataFolder(spark, data_dir)
+    histogram = score_histogram(data.activity(), data.weights())
+    return tiers.summarise_tiers(histogram, fit_repeatable(histogram.points()))
+
+
 def monthly_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable tiers for each calendar month of activity on its own."""
     data = DataFolder(spark, data_dir)

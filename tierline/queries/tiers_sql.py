@@ -63,6 +63,11 @@ FROM ({REPEATABLE_TIERS}) GROUP BY ALL
 HEAD_COUNTS = """count(*) FILTER (clu_category = 1) AS n1, count(*) FILTER (clu_category = 2) AS n2,
     count(*) FILTER (clu_category = 3) AS n3"""
 
+TIER_SUMMARY = f"""
+SELECT classification, low_cut, high_cut, min(fraction) AS minimum, max(fraction) AS maximum, {HEAD_COUNTS}
+FROM ({REPEATABLE_TIERS}) GROUP BY ALL
+"""
+
 TIER_MIX_ROLLUP = f"""
 SELECT classification, CASE grouping(copid, brandid) WHEN 0 THEN 'brand' WHEN 1 THEN 'company' ELSE 'subject' END AS level,
        copid, brandid, {HEAD_COUNTS}, sum(freq) AS freq, min(fraction) AS minimum, max(fraction) AS maximum

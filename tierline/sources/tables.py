@@ -1,6 +1,7 @@
 """Tables that jobs read from and append to, wherever they are stored."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tierline.session import session_settings
 from tierline.sources.files import Folder
 
 
@@ -58,13 +60,15 @@ class DatabaseTable:
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A folder of Parquet files with a known schema. It reads as empty until it is first written."""
+    """A folder of Parquet files. Given a schema, it reads as empty until it is first written."""
 
     spark: SparkSession
     path: str
-    schema: StructType
+    schema: StructType | None = None
 
     def read(self) -> DataFrame:
+        if self.schema is None:
+            return self.spark.read.parquet(self.path)
         if not Folder(self.spark, self.path).exists():
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
@@ -72,6 +76,12 @@ class ParquetTable:
     def append(self, rows: DataFrame) -> None:
         rows.write.parquet(self.path, mode="append")
 
+    def put_partition(self, rows: DataFrame, column: str, value: object) -> None:
+        """Append ``rows`` as the partition ``column=value``, or put them in its place if it exists."""
+        partition = f"{column}={value}"
+        mode = "overwrite" if Folder(self.spark, self.path).exists(partition) else "append"
+        rows.drop(column).write.parquet(f"{self.path}/{partition}", mode=mode)
+
     def replace_partitions(self, rows: DataFrame, *partition_by: str) -> None:
         """Replace the partitions that ``rows`` fall in and leave all others alone."""
         partition_replacer(rows, *partition_by).parquet(self.path)
@@ -82,6 +92,11 @@ def partition_replacer(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
     return rows.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def few_partitions_unsorted(spark: SparkSession, partitions: int) -> AbstractContextManager:
+    """Within this block, a task keeps one file open per partition instead of sorting its rows first."""
+    return session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": partitions + 1})
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     columns = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]

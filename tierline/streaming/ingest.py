@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tierline.plans.loading import DeliveryStore
 from tierline.schemas import DELIVERED_ACTIVITY, FILE_LINES, conform
 from tierline.sources.tables import ParquetTable
-from tierline.streaming.job import StreamingJob
+from tierline.streaming.job import LARGE_STATE, StreamingJob
 
 
 class FileIngestStream(StreamingJob):
     """Loads delivered lines into a typed table or a quarantine, and keeps a ledger per file."""
 
+    reads = FILE_LINES.names
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -37,7 +38,8 @@ class RepeatFilterStream(StreamingJob):
     Rows are the same activity if they are equal in everything but ``load_time``.
     """
 
-    has_large_state = True
+    reads = DELIVERED_ACTIVITY.names
+    settings = LARGE_STATE
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -54,7 +56,7 @@ class RepeatFilterStream(StreamingJob):
         )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.activity.replace_partitions(rows.where("is_new").drop("is_new").withColumn("batch", F.lit(batch)), "batch")
+        self.activity.put_partition(rows.where("is_new").drop("is_new"), "batch", batch)
 
     def is_written(self, batch: int) -> bool:
         return False

@@ -1,6 +1,6 @@
 """Streams of arriving files, and the replay of a stored table as such a stream."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tierline.schemas import TIMED_ACTIVITY
 from tierline.sources.files import Folder
+from tierline.sources.tables import few_partitions_unsorted
 
 
 def parquet_stream(
@@ -24,29 +25,26 @@ def text_line_stream(spark: SparkSession, folder: str) -> DataFrame:
     return lines.selectExpr("CAST(NULL AS bigint) AS line_id", "_metadata.file_path AS file_name", "value AS line")
 
 
-class Replay:
-    """Feeds a stored table to a streaming job in several deliveries, oldest rows first.
+def replay(
+    table: DataFrame, arrival: str, columns: Sequence[str], folder: str, deliveries: int = 3
+) -> Iterator[DataFrame]:
+    """Feed a stored table to a streaming job, to give a new job its history or to try it on known data.
 
-    Use it to give a new job its history, or to try a job out on known data.
-
-    Args:
-        order: A numeric SQL expression that rises with the time a row arrived.
-        folder: A path of its own for the replay's files.
+    The rows are split into ``deliveries`` equal spans of ``arrival``, a time or a rising number.
+    Each step lets the next delivery appear in ``folder`` and yields the stream of all that have.
     """
-
-    def __init__(self, table: DataFrame, order: str, folder: str, deliveries: int = 3):
-        self._spark = table.sparkSession
-        self._schema = table.schema
-        self._folder = Folder(self._spark, folder)
-        shares = ", ".join(f"{delivery / deliveries}d" for delivery in range(1, deliveries + 1))
-        ends = table.agg(F.expr(f"percentile_approx({order}, array({shares}), 100)")).first()[0] or []
-        delivery = " + ".join(["0", *(f"CAST({order} > {end} AS int)" for end in ends[:-1])])
-        table.withColumn("delivery", F.expr(delivery)).write.partitionBy("delivery").parquet(f"{folder}/waiting")
-
-    def deliveries(self) -> Iterator[DataFrame]:
-        """Let the next delivery arrive, and yield the stream of all that have arrived so far."""
-        waiting = Folder(self._spark, f"{self._folder.path}/waiting")
-        names = [name for name in waiting.names() if name.startswith("delivery=")]
-        for number in sorted(int(name.removeprefix("delivery=")) for name in names):
-            self._folder.move(f"waiting/delivery={number}", f"arrived/{number}")
-            yield parquet_stream(self._spark, f"{self._folder.path}/arrived", self._schema)
+    spark, files = table.sparkSession, Folder(table.sparkSession, folder)
+    first, last = table.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
+        return
+    arrival_type = table.schema[arrival].dataType.simpleString()
+    ends = [first + (last - first) * number // deliveries for number in range(1, deliveries)]
+    delivery = " + ".join(["0", *(f"if({arrival} > CAST('{end}' AS {arrival_type}), 1, 0)" for end in ends)])
+    rows = table.select(*columns, F.expr(f"{delivery} AS delivery"))
+    with few_partitions_unsorted(spark, deliveries):
+        rows.write.partitionBy("delivery").parquet(f"{files.path}/waiting")
+
+    for number in range(deliveries):
+        if files.exists(f"waiting/delivery={number}"):
+            files.move(f"waiting/delivery={number}", f"arrived/{number}")
+            yield parquet_stream(spark, f"{files.path}/arrived", rows.drop("delivery").schema)

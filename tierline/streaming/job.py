@@ -1,6 +1,7 @@
 """What all streaming jobs share: their folder, their start and their protection against replays."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,12 +11,16 @@ from tierline.session import session_settings
 from tierline.sources.files import Folder
 
 # State with a row per member or per activity outgrows the heap, so it is kept on disk.
-_LARGE_STATE = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# State with a row per subject or per day is merged before the shuffle, and each partition costs a file per batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 class StreamingJob(ABC):
@@ -23,10 +28,15 @@ class StreamingJob(ABC):
 
     After a failure Spark offers the last batch again under the same id, so :meth:`write_batch` must
     be safe to repeat until :meth:`is_written` says that the batch is complete.
+
+    Attributes:
+        reads: The columns that the job needs from its stream.
+        settings: The session settings that the job's query runs under.
     """
 
+    reads: Sequence[str]
+    settings: Mapping[str, str] = {}
     output_mode = "update"
-    has_large_state = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -54,15 +64,13 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``"5 minutes"``; without one, stop when caught up."""
         writer = (
-            self.transform(stream)
+            self.transform(stream.select(*self.reads))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._write_once)
         )
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        wanted = _LARGE_STATE if self.has_large_state else {}
-        unset = {key: value for key, value in wanted.items() if self.spark.conf.get(key, None) is None}
-        with session_settings(self.spark, unset):
+        with session_settings(self.spark, self.settings):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -11,9 +11,9 @@ from tierline.operators.joins import attach, union_all
 from tierline.operators.scoring import member_freq, subject_totals, weigh, with_scores
 from tierline.operators.tiers import cut_points, with_given_cuts
 from tierline.operators.weights import Weights
-from tierline.schemas import BIGINT, DOUBLE, INT, MEMBER_FREQ, MEMBER_TIERS, SUBJECT_MEMBER, schema_of
+from tierline.schemas import ACTIVITY, BIGINT, DOUBLE, INT, MEMBER_FREQ, MEMBER_TIERS, SUBJECT_MEMBER, schema_of
 from tierline.sources.keyed_table import KeyedTable
-from tierline.streaming.job import WeightedStreamingJob
+from tierline.streaming.job import LARGE_STATE, WeightedStreamingJob
 from tierline.subjects import CLUSTERS
 
 CENTRE_LOG = schema_of(
@@ -30,7 +30,8 @@ CENTRE_LOG = schema_of(
 class MemberFreqStream(WeightedStreamingJob):
     """Keeps each member's ``freq`` per subject. A batch writes only the members that it changed."""
 
-    has_large_state = True
+    reads = ACTIVITY.names
+    settings = LARGE_STATE
 
     def __init__(self, spark: SparkSession, folder: str, weights: Weights):
         super().__init__(spark, folder, weights)

@@ -10,7 +10,7 @@ from tierline.operators.weights import Weights
 from tierline.schemas import BIGINT, DOUBLE, INT, schema_of
 from tierline.sources.keyed_table import KeyedTable
 from tierline.sources.totals_file import TotalsFile
-from tierline.streaming.job import StreamingJob, WeightedStreamingJob
+from tierline.streaming.job import SMALL_STATE, StreamingJob, WeightedStreamingJob
 
 SUBJECT_TOTALS = schema_of(classification=INT, activity_rows=BIGINT, total=DOUBLE)
 DAILY_ACTIVITY = schema_of(
@@ -24,6 +24,8 @@ LATE_HOURS = 72
 class SubjectTotalsStream(WeightedStreamingJob):
     """Keeps each subject's rows and total, and replaces the totals report after every batch."""
 
+    reads = ("acttype", "count")
+    settings = SMALL_STATE
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, folder: str, weights: Weights):
@@ -51,6 +53,9 @@ class SubjectTotalsStream(WeightedStreamingJob):
 class DailyActivityStream(StreamingJob):
     """Keeps each subject's activity per day on which it happened. Late rows correct their own day."""
 
+    reads = ("acttype", "count", "act_time", "load_time")
+    settings = SMALL_STATE
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.days = KeyedTable(spark, f"{self.folder}/days", DAILY_ACTIVITY, ["classification", "act_day"])
