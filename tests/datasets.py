@@ -154,7 +154,8 @@ def _activity(draw: random.Random, members: list[tuple], size: int) -> list[tupl
     while len(rows) < size:
         loaded = datetime(2025, draw.choice([1, 3, 4, 5]), draw.randint(1, 30), draw.choice([0, 2, 23]))
         delay = timedelta(hours=draw.choice([0, 1, 72, 73, 900, -30]), seconds=draw.choice([0, 0, 1]))
-        happened = draw.choice([None, datetime(1970, 1, 1), *[loaded - delay] * 30])
+        implausible = [datetime(1970, 1, 1), datetime(1, 1, 1), datetime(1582, 10, 10), datetime.max]
+        happened = draw.choice([None, *implausible, *[loaded - delay] * 40])
         count = draw.choice([None, 0, -3, 1, 1, 2, 3, 5, 8, 40])
         row = (*draw.choice(members), draw.choice([None, *range(-1, 13)]), count, happened)
         rows += [(*row, loaded + timedelta(hours=later)) for later in draw.choice([[0]] * 8 + [[0, 0], [0, 40]])]

@@ -18,11 +18,15 @@ def data(spark, data_dirs) -> DataFolder:
     return DataFolder(spark, data_dirs["sf0.001"])
 
 
+def parquet_options(data: DataFolder, **tables: str) -> list[str]:
+    return [f"--{option}=parquet:{data.location(table)}" for option, table in tables.items()]
+
+
 def test_a_run_can_be_stopped_and_finished_by_its_id(spark, data, tmp_path, capsys):
     (tmp_path / "login.json").write_text('{"batchsize": "10"}')
     command = [
         *("run", "--run-id", "monday", "--output", str(tmp_path)),
-        *("--activity", f"parquet:{data.location('member_activity')}"),
+        *parquet_options(data, activity="member_activity"),
         *("--weights", f"database:{staging.weight_table(data).name}", "--ranges", f"database:r{uuid.uuid4().hex}"),
         *("--jdbc-url", staging.embedded_database(spark), "--jdbc-properties", str(tmp_path / "login.json")),
     ]
@@ -33,15 +37,15 @@ def test_a_run_can_be_stopped_and_finished_by_its_id(spark, data, tmp_path, caps
 
 
 def test_a_failed_write_shows_in_the_exit_code(data, tmp_path, capsys):
-    tables = ["--activity", f"parquet:{data.location('member_activity')}", "--weights", f"parquet:{data.location('weight_config')}"]
-    assert main(["run", *tables, "--ranges", "catalog:absent.ranges", "--output", str(tmp_path), "--subjects", "game"]) == 1
+    tables = parquet_options(data, activity="member_activity", weights="weight_config")
+    assert main(["run", *tables, "--ranges=catalog:absent.ranges", f"--output={tmp_path}", "--subjects=game"]) == 1
     assert list(json.loads(capsys.readouterr().out)["failed"]) == ["ranges"]
 
 
 def test_a_stream_catches_up_and_stops(spark, data, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(data.location("member_activity"), tmp_path / "inbox")
-    tables = ["--weights", f"parquet:{data.location('weight_config')}", "--ranges", f"parquet:{data.location('range_log')}"]
+    tables = parquet_options(data, weights="weight_config", ranges="range_log")
     assert main(["stream", "tiers", "--input", f"{tmp_path}/inbox", "--output", f"{tmp_path}/job", *tables]) == 0
     stored = TierStream(spark, f"{tmp_path}/job", data.weights(), cuts=None).result()
     assert_matches_sql(stored, streams_sql.LIVE_TIERS, data.path)

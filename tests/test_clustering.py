@@ -96,6 +96,13 @@ def test_large_groups_get_the_same_result_as_in_one_task(spark, groups, solve, b
         assert_same_rows(solve(points), in_tasks)
 
 
+def test_a_band_search_of_many_passes_stays_exact_and_plannable(spark, groups, small_tasks, monkeypatch):
+    monkeypatch.setattr(kernels, "FAN_OUT", 2)
+    points = groups[None][:-1]
+    bands = optimal_bands(points_from(spark, {1: points})).orderBy("cluster").collect()
+    assert np.allclose([band.centre for band in bands], brute_force.best_centres(points, 5), rtol=1e-12)
+
+
 def test_of_equally_good_splits_the_one_with_small_early_bands_wins(spark, groups):
     bands = optimal_bands(points_from(spark, {2: groups[2], 4: groups[4]})).orderBy("cluster").collect()
     assert [(band.brandid, band.members) for band in bands] == [(2, 2), (2, 2), (2, 2), (2, 3), (2, 3)]
@@ -113,7 +120,8 @@ def test_row_order_and_partitioning_do_not_change_repeatable_centres(spark):
 def test_an_empty_cluster_keeps_its_centre_and_ties_go_to_the_lowest(spark, task_rows):
     points = points_from(spark, {1: on_line([0, 2, 4, 6], 0), 2: on_line([1, 2, 3, 4], 0)})
     start = [(1, 0, [[1.0, 0.0], [3.0, 0.0], [900.0, 9.0]])]
-    previous = Models.of(spark.createDataFrame(start, "brandid int, fit int, centres array<array<double>>"), ["brandid"], 2)
+    stored = spark.createDataFrame(start, "brandid int, fit int, centres array<array<double>>")
+    previous = Models.of(stored, ["brandid"], 2)
     with session_settings(spark, {TASK_ROWS.key: task_rows}):
         assert rows_of(refit(points, previous).rows) == [(1, 0, [[1.0, 0.0], [5.0, 0.0], [900.0, 9.0]])]
 
@@ -123,7 +131,7 @@ def test_condensing_keeps_every_member_and_the_mean(spark):
     cells = points_from(spark, {1: cloud, None: [[2.0, 2.0, 2.0]] * 5}).condensed(200).rows.collect()
     own = [cell for cell in cells if cell.brandid == 1]
     assert 30 < len(own) <= 200 and sum(cell.members for cell in own) == len(cloud)
-    assert np.allclose(np.average([c.point for c in own], axis=0, weights=[c.members for c in own]), np.mean(cloud, axis=0))
+    assert np.allclose(sum(np.array(cell.point) * cell.members for cell in own), np.sum(cloud, axis=0))
     assert (1, [1e6, 0.0, 0.0], 1) in cells and (None, [2.0, 2.0, 2.0], 5) in cells
 
 

@@ -48,12 +48,14 @@ def test_quantiles_are_scores_within_half_a_percent_of_their_place(spark, data_d
 
 
 def test_members_that_differ_only_in_which_field_is_null_are_told_apart(spark):
-    rows = [("a", 1, 5, None, 1, 1), ("a", 1, None, 5, 1, 1), (None, None, None, None, 1, 1), ("", None, None, None, 1, 1)]
+    members = [("a", 1, 5, None), ("a", 1, None, 5), (None, None, None, None), ("", None, None, None)]
+    rows = [(*member, 1, 1) for member in members]
     estimates = sketches.active_members(counted_activity(spark.createDataFrame(rows, ACTIVITY)))
     assert estimates.where("level = 'subject'").first().members == 4
 
 
 def test_a_member_exactly_on_the_share_is_heavy(spark):
-    rows = [("on", 0, 1, 1, 1, 1)] * 3 + [("under", 0, 1, 1, 1, 1)] * 2 + [("one", card, 1, 1, 1, 1) for card in range(595)]
+    rows = [("on", 0, 1, 1, 1, 1)] * 3 + [("under", 0, 1, 1, 1, 1)] * 2
+    rows += [("one", card, 1, 1, 1, 1) for card in range(595)]
     heavy = sketches.heavy_members(counted_activity(spark.createDataFrame(rows, ACTIVITY)))
     assert rows_of(heavy) == [(2, "on", 0, 1, 1, 3, 600)]

@@ -31,6 +31,7 @@ from tierline.sources.member_files import History, Snapshots
 
 ONCE = [(subject, 5, 5, 1, 1) for subject in (1, 2, 3, 4)]
 TWICE = [(subject, 5, 10, 2, 1) for subject in (1, 2, 3, 4)]
+MARKERS = ["manifest.json", "history.started", "ranges.started", *(f"{write}.done" for write in WRITES)]
 
 
 class PowerCut(BaseException):
@@ -79,7 +80,7 @@ def test_a_second_run_appends_and_touches_nothing_else(spark, sources, destinati
     assert (tmp_path / "notes.txt").read_text() == "not ours"
 
 
-@pytest.mark.parametrize("marker", ["manifest.json", "history.started", "ranges.started", *(f"{w}.done" for w in WRITES)])
+@pytest.mark.parametrize("marker", MARKERS)
 def test_a_run_that_dies_before_noting_its_progress_doubles_nothing(spark, sources, destinations, monkeypatch, marker):
     run_segmentation(spark, sources, destinations)
     write_text = Folder.write_text
@@ -113,7 +114,8 @@ def test_a_failed_write_is_reported_and_does_not_hold_back_the_others(spark, sou
     with pytest.raises(PublicationError) as failure:
         run_segmentation(spark, sources, unreachable, run_id="nightly")
     report = failure.value.report
-    assert (report.done, report.pending, list(report.failed)) == (("snapshots", "history", "totals"), ("ranges",), ["ranges"])
+    assert report.done == ("snapshots", "history", "totals")
+    assert report.pending == tuple(report.failed) == ("ranges",)
     Run(spark, destinations, "nightly").publish()
     assert_same_rows(destinations.inventory(), ONCE)
 
@@ -171,7 +173,8 @@ def test_every_value_survives_the_csv_files(spark, tmp_path):
 
 def test_brands_are_published_apart_under_their_own_labels(spark, destinations, tmp_path):
     rows = [("m", card, brand, 1, 1, card) for brand, size in ((7, 5), (None, 6), (9, 4)) for card in range(size)]
-    members = publish_brand_tiers(spark.createDataFrame(rows, ACTIVITY), Weights(WEIGHTS), str(tmp_path), destinations.ranges)
+    activity = spark.createDataFrame(rows, ACTIVITY)
+    members = publish_brand_tiers(activity, Weights(WEIGHTS), str(tmp_path), destinations.ranges)
     assert_same_rows(spark.read.parquet(str(tmp_path)).select(members.columns), members)
     assert spark.read.parquet(f"{tmp_path}/classification=2/brandid=7").count() == 5
     assert_same_rows(destinations.ranges.read().select("brandid", "maximum"), [(7, 200000), (None, 166666)])

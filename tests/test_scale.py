@@ -53,7 +53,8 @@ def test_members_and_totals_share_the_shuffle_that_removes_repeats(spark, data_d
 
 
 def test_the_recent_window_reaches_the_scan(spark, data_dirs, plan_of):
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(act_time", plan_of(scoring.recent_scores(spark, data_dirs["sf0.001"])))
+    plan = plan_of(scoring.recent_scores(spark, data_dirs["sf0.001"]))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(act_time", plan)
 
 
 def test_the_newest_ranges_are_picked_before_the_shuffle_too(spark, data_dirs, plan_of):
@@ -107,7 +108,8 @@ def test_very_long_lines_are_parsed_whole(spark):
     # A made-up name that would overflow the stack of a backtracking pattern.
     name = 'a",\n' * 200_000
     quoted = name.replace('"', '""')
-    lines = [(1, "f", HISTORY_HEADER), (2, "f", f'0,"{quoted}",1,2,3,4.0,5,1,2'), (3, "f", f'0,"{quoted},1,2,3,4,5,1,2')]
+    sound, unclosed = f'0,"{quoted}",1,2,3,4.0,5,1,2', f'0,"{quoted},1,2,3,4,5,1,2'
+    lines = [(1, "f", HISTORY_HEADER), (2, "f", sound), (3, "f", unclosed)]
     parsed = parse_history(spark.createDataFrame(lines, FILE_LINES)).select("line_id", "run_no", "name")
     assert_same_rows(parsed, [(2, 1, name), (3, 1, None)])
     delivered = spark.createDataFrame([(1, "f", f"{name}\t{'0' * 5000}7\t1\t1\t1\t1\t\\N")], FILE_LINES)

@@ -54,9 +54,10 @@ def test_a_batch_whose_writer_died_is_not_part_of_the_table(spark, tmp_path, mon
 
 def test_any_replayed_month_is_skipped_after_a_restart(spark, tmp_path):
     freq = spark.createDataFrame([(2, None, 1, None, 1, 1.5)], MEMBER_FREQ)
-    merged = [maintenance.FrequencyTable(spark, str(tmp_path)).merge_month(freq, date(2025, m, 1)) for m in (1, 3, 1, 2)]
-    assert merged == [True, True, False, True]
-    assert rows_of(maintenance.FrequencyTable(spark, str(tmp_path)).read()) == [(2, None, 1, None, 1, 4.5, 3, date(2025, 3, 1))]
+    for month, is_new in ((1, True), (3, True), (1, False), (2, True)):
+        table = maintenance.FrequencyTable(spark, str(tmp_path))
+        assert table.merge_month(freq, date(2025, month, 1)) == is_new
+    assert rows_of(table.read()) == [(2, None, 1, None, 1, 4.5, 3, date(2025, 3, 1))]
 
 
 def test_a_run_is_merged_by_insert_update_and_delete_and_only_once(spark, tmp_path):
@@ -131,7 +132,8 @@ def test_every_log_row_is_unpacked_or_quarantined(spark, data, tmp_path):
 
 def test_saving_a_model_replaces_only_its_own_subjects(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path))
-    first, second = (segment(spark.createDataFrame(rows, ACTIVITY), Weights(WEIGHTS)) for rows in (grid(), vouchers(*range(9))))
+    first = segment(spark.createDataFrame(grid(), ACTIVITY), Weights(WEIGHTS))
+    second = segment(spark.createDataFrame(vouchers(*range(9)), ACTIVITY), Weights(WEIGHTS))
     store.save(first.models)
     store.save(second.models)
     expected = first.models.rows.where("classification != 2").union(second.models.rows)
@@ -141,5 +143,5 @@ def test_saving_a_model_replaces_only_its_own_subjects(spark, tmp_path):
 def test_sql_users_find_the_input_and_the_weighted_rows_by_name(spark, data):
     scoring.weighted_activity(spark, data.path)
     assert spark.table("activity").count() == data.activity().count()
-    freq = spark.sql("SELECT classification, name, vipid, brandid, copid, sum(value) AS freq FROM weighted_activity GROUP BY ALL")
-    assert_matches_sql(freq, scoring_sql.MEMBER_FREQ, data.path)
+    sql = "SELECT classification, name, vipid, brandid, copid, sum(value) AS freq FROM weighted_activity GROUP BY ALL"
+    assert_matches_sql(spark.sql(sql), scoring_sql.MEMBER_FREQ, data.path)

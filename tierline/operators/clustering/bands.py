@@ -22,7 +22,7 @@ from tierline.operators.clustering.points import Points
 from tierline.operators.joins import attach, join_null_safe, union_all
 from tierline.operators.ordered import with_preceding_totals
 from tierline.subjects import CLUSTERS
-from tierline.workspace import materialise, materialise_counted
+from tierline.workspace import materialise_as_table, materialise_counted
 
 # Long runs of candidates are dealt out to tasks in chunks of this many.
 _CHUNK = 4096
@@ -96,7 +96,7 @@ class _BandSearch:
         )
         for bands_left in reversed(range(1, max(ks))):
             extended = self._extend(paths.where(f"fit > {bands_left}"), layers[bands_left - 1], len(ks))
-            paths = materialise(extended.unionByName(paths.where(f"fit <= {bands_left}")))
+            paths = materialise_as_table(extended.unionByName(paths.where(f"fit <= {bands_left}")))
         return paths.select(*self.group, "fit", "breaks")
 
     def _one_band(self) -> DataFrame:
@@ -139,14 +139,14 @@ class _BandSearch:
                 .repartition(*self.group, "place", "chunk")
                 .withColumn("end_place", F.expr(f"explode(sequence(chunk, least(chunk + {_CHUNK - 1}, high)))"))
             )
-            solved = materialise(
+            solved = materialise_as_table(
                 attach(candidates, self._as_ends(layer), [*self.group, "end_place"], size)
                 .withColumn("cost", F.expr(f"{self.band_cost} + rest"))
                 .groupBy(*self.group, "place")
                 .agg(F.expr("min(cost) AS cost"), F.expr("min_by(end_place, cost) AS best_end"))
             )
         priced = join_null_safe(starts, solved.drop("best_end"), [*self.group, "place"])
-        return materialise(priced.withColumn("last_place", F.expr("last_place - 1")))
+        return materialise_as_table(priced.withColumn("last_place", F.expr("last_place - 1")))
 
     def _with_search_range(self, starts: DataFrame, solved: DataFrame | None, solved_stride: int) -> DataFrame:
         """Add ``low`` and ``high``, between which each start's best end must lie."""

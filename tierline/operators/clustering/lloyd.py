@@ -37,31 +37,32 @@ def converge(points: Points, models: Models, max_iterations: int) -> DataFrame:
     One iteration is one pass over the points for all models that still move. The points stay where
     they are; only the sums per cluster are shuffled.
     """
+    cached = points.rows.select(*points.group, "point", "members").persist()
     state = models.rows.withColumn("moving", F.lit(True))
-    for _ in range(max_iterations):
-        moved = _move_centres(points, replace(models, rows=state.where("moving").drop("moving")))
-        state, measured = materialise_measured(
-            moved.unionByName(state.where("NOT moving")).hint("rebalance"), moving="count_if(moving)"
-        )
-        if not measured["moving"]:
-            break
+    try:
+        for _ in range(max_iterations):
+            moved = _move_centres(cached, replace(models, rows=state))
+            state, measured = materialise_measured(moved, moving="count_if(moving)")
+            if not measured["moving"]:
+                break
+    finally:
+        cached.unpersist()
     return state.drop("moving")
 
 
-def _move_centres(points: Points, models: Models) -> DataFrame:
-    key = [*models.key, "cluster"]
-    # Every centre joins its own cluster with no weight, so that empty clusters keep a row.
+def _move_centres(points: DataFrame, models: Models) -> DataFrame:
+    key, axes = [*models.key, "cluster"], range(models.dimensions)
+    assigned = replace(models, rows=models.rows.where("moving")).assign(points)
+    # Every centre joins its own cluster with no weight, so that it stays put if no member joins it.
     anchors = models.centres().selectExpr(*key, "centre", "centre AS point", "0L AS members")
-    axes = range(points.dimensions)
     shifts = [f"abs(centre[{axis}] - old[{axis}]) > {_REST_TOLERANCE} * abs(old[{axis}])" for axis in axes]
     return (
-        models.assign(points.rows)
-        .select(anchors.columns)
+        assigned.select(anchors.columns)
         .unionByName(anchors)
         .groupBy(key)
         .agg(
             F.expr(f"array({', '.join(f'min(centre[{axis}])' for axis in axes)}) AS old"),
-            F.expr(f"if(sum(members) > 0, {weighted_mean('point', 'members', points.dimensions)}, NULL) AS mean"),
+            F.expr(f"if(sum(members) > 0, {weighted_mean('point', 'members', models.dimensions)}, NULL) AS mean"),
         )
         .withColumn("centre", F.expr("coalesce(mean, old)"))
         .groupBy(models.key)

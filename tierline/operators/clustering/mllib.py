@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from tierline.operators.clustering.fitting import MAX_ITERATIONS, RESTARTS, refit
 from tierline.operators.clustering.models import CENTRES, Models
 from tierline.operators.clustering.points import Points
-from tierline.schemas import INT
+from tierline.schemas import INT, schema_of
 from tierline.subjects import CLUSTERS, SUBJECTS
 from tierline.workspace import materialise
 
@@ -32,5 +32,6 @@ def fit_mllib(points: Points, k: int = CLUSTERS, restarts: int = RESTARTS, seed:
         fits = (kmeans.setSeed(seed + restart).fit(vectors) for restart in range(restarts))
         centres = [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]
         starts.append((*key, 0, centres + centres[-1:] * (k - len(centres))))
-    rows = keys.sparkSession.createDataFrame(starts, StructType(list(keys.schema)).add("fit", INT).add("centres", CENTRES))
+    schema = StructType([*keys.schema, *schema_of(fit=INT, centres=CENTRES)])
+    rows = keys.sparkSession.createDataFrame(starts, schema)
     return refit(points, Models(rows, points.group, points.dimensions, len(starts), k))

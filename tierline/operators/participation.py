@@ -29,7 +29,11 @@ def code_contributions(weighted: DataFrame) -> DataFrame:
     subject_total = F.sum("value_sum").over(Window.partitionBy("classification"))
     return (
         weighted.groupBy("acttype", "classification", *MEMBER)
-        .agg(F.expr("count(*) AS activity_rows"), F.expr("sum(`count`) AS count_sum"), F.expr("sum(value) AS value_sum"))
+        .agg(
+            F.expr("count(*) AS activity_rows"),
+            F.expr("sum(`count`) AS count_sum"),
+            F.expr("sum(value) AS value_sum"),
+        )
         .groupBy("acttype", "classification")
         .agg(
             F.expr("sum(activity_rows) AS activity_rows"),

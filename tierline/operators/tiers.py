@@ -8,7 +8,7 @@ from tierline.functions.scores import score_extent, tier_head_counts, tier_of
 from tierline.operators.clustering import Models
 from tierline.operators.histogram import ScoreHistogram
 from tierline.operators.joins import attach
-from tierline.schemas import MEMBER, MEMBER_TIERS
+from tierline.schemas import MEMBER, TIERS_WITH_CUTS
 from tierline.subjects import (
     CUT_POSITIONS,
     PROGRAMME_BRAND,
@@ -20,7 +20,7 @@ from tierline.subjects import (
 )
 
 CUTS = ("low_cut", "high_cut")
-TIERED_COLUMNS = (*MEMBER_TIERS.names, *CUTS)
+TIERED_COLUMNS = tuple(TIERS_WITH_CUTS.names)
 
 
 def cut_points(models: Models) -> DataFrame:

@@ -17,7 +17,7 @@ from tierline.operators.weights import Weights
 from tierline.schemas import BIGINT, MEMBER_FREQ, MEMBER_TIERS, RANGE_LOG, SUBJECT_MEMBER, conform
 from tierline.sources.keyed_table import KeyedTable
 from tierline.sources.tables import ParquetTable, empty_table
-from tierline.workspace import materialise, materialise_counted, scratch_folder
+from tierline.workspace import materialise, materialise_as_table, materialise_counted
 
 MERGED_FREQ = StructType([*MEMBER_FREQ, StructField("batches", BIGINT), StructField("last_month", DateType())])
 MONTH_END_SCORES = StructType([StructField("load_month", DateType()), *MEMBER_FREQ, StructField("fraction", BIGINT)])
@@ -37,18 +37,19 @@ class FrequencyTable(KeyedTable):
         merged = (
             batch.unionByName(self.read())
             .groupBy(self.key)
-            .agg(F.expr("sum(freq) AS freq"), F.expr("sum(batches) AS batches"), F.expr("max(last_month) AS last_month"))
+            .agg(
+                F.expr("sum(freq) AS freq"),
+                F.expr("sum(batches) AS batches"),
+                F.expr("max(last_month) AS last_month"),
+            )
         )
         return self.replace(merged, month)
 
 
 def monthly_batches(activity: DataFrame, weights: Weights) -> list[tuple[date, DataFrame]]:
     """The member frequencies of each month of loads, oldest first, from a single pass over ``activity``."""
-    spark = activity.sparkSession
     freq = member_freq(weigh(activity, weights).withColumn("load_month", month_of("load_time")), ["load_month"])
-    staged = ParquetTable(spark, scratch_folder(spark, "monthly-freq"), freq.schema)
-    freq.write.partitionBy("load_month").parquet(staged.path)
-    stored = staged.read()
+    stored = materialise_as_table(freq, "load_month")
     months = sorted(row.load_month for row in stored.select("load_month").distinct().collect())
     return [(month, stored.where(f"load_month = DATE '{month}'")) for month in months]
 

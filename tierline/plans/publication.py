@@ -21,10 +21,10 @@ from tierline.operators.joins import union_all
 from tierline.operators.tiers import totals_line
 from tierline.operators.weights import Weights
 from tierline.plans.segmentation import Segmentation, segment
-from tierline.schemas import ACTIVITY, DOUBLE, INT, MEMBER_TIERS, RANGES, conform, schema_of
+from tierline.schemas import ACTIVITY, DOUBLE, INT, RANGES, TIERS_WITH_CUTS, conform, schema_of
 from tierline.sources.files import Folder
 from tierline.sources.member_files import History, Snapshots
-from tierline.sources.tables import Table, small_table
+from tierline.sources.tables import ParquetTable, Table, small_table
 from tierline.sources.totals_file import TotalsFile
 from tierline.subjects import PROGRAMME_BRAND, PROGRAMME_SHARD, SUBJECTS, Subject
 
@@ -158,13 +158,13 @@ class Run:
         """Store the members and, last, a manifest with the status and range row of each subject."""
         if segmentation.histogram.by:
             raise ValueError("A run publishes whole subjects, not groups within them")
-        members = f"members-{uuid.uuid4().hex}"
-        segmentation.members().write.parquet(f"{self._state.path}/{members}")
         manifest = {
-            "members": members,
+            "members": f"members-{uuid.uuid4().hex}",
             "subjects": [row.asDict() for row in segmentation.status().collect()],
             "ranges": [row.asDict() for row in segmentation.ranges(brand, shard).select(RANGES.names).collect()],
         }
+        if manifest["ranges"]:
+            self._staged(manifest).append(segmentation.members())
         self._state.write_text(_MANIFEST, json.dumps(manifest, indent=1))
 
     def publish(self, stop_after: str | None = None) -> RunReport:
@@ -204,8 +204,10 @@ class Run:
 
     @cached_property
     def _members(self) -> DataFrame:
-        schema = f"{MEMBER_TIERS.toDDL()}, low_cut double, high_cut double"
-        return self.spark.read.schema(schema).parquet(f"{self._state.path}/{self._manifest['members']}")
+        return self._staged(self._manifest).read()
+
+    def _staged(self, manifest: dict) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self._state.path}/{manifest['members']}", TIERS_WITH_CUTS)
 
     def _writes(self) -> dict[str, Callable[[], None]]:
         writes = {}

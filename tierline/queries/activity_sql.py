@@ -54,7 +54,8 @@ FROM ({COUNTED_ACTIVITY}) WHERE act_time IS NOT NULL
 
 SPLIT_MEMBER_KEYS = f"""
 SELECT vipid, count(*) AS member_keys, count(DISTINCT [name]) AS name_count, count(DISTINCT [brandid]) AS brand_count,
-       count(DISTINCT [copid]) AS company_count, sum(key_rows)::BIGINT AS activity_rows, max(key_rows) AS largest_key_rows
+       count(DISTINCT [copid]) AS company_count, sum(key_rows)::BIGINT AS activity_rows,
+       max(key_rows) AS largest_key_rows
 FROM (SELECT {MEMBER}, count(*) AS key_rows FROM member_activity WHERE vipid IS NOT NULL GROUP BY ALL)
 GROUP BY vipid HAVING count(*) > 1
 """

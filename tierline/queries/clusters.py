@@ -75,7 +75,7 @@ def warm_start_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best fit and its cost for two to eight clusters per subject, to judge whether five is right."""
+    """The best fit and its cost for two to eight clusters per subject, to see whether five is right."""
     sweep = diagnostics.sweep_cluster_counts(_score_points(spark, data_dir, min_members=2), range(2, 9))
     return sweep.selectExpr("classification", "k", "members", *CENTRE_LISTS, "cost")
 

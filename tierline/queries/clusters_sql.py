@@ -53,7 +53,8 @@ def lloyd(scored: str, group: str = "classification", start: str | None = None)
 REPEATABLE_CENTRES = lloyd(MEMBER_SCORES)
 
 _EARLIER_ACTIVITY = """(
-    SELECT * FROM member_activity WHERE load_time < (SELECT date_trunc('month', max(load_time)) FROM member_activity))"""
+    SELECT * FROM member_activity
+    WHERE load_time < (SELECT date_trunc('month', max(load_time)) FROM member_activity))"""
 
 WARM_START_CENTRES = f"""
 WITH earlier AS MATERIALIZED ({lloyd(scores(frequencies(_EARLIER_ACTIVITY)))})

@@ -66,10 +66,12 @@ WITH placed AS (
            run_no = max(run_no) OVER (PARTITION BY classification) AS is_latest
     FROM (SELECT DISTINCT * FROM tier_history)),
 marked AS (
-    SELECT *, (lag(place) OVER member = place - 1 AND lag(clu_category) OVER member = clu_category) IS NOT TRUE AS begins
+    SELECT *,
+           (lag(place) OVER member = place - 1 AND lag(clu_category) OVER member = clu_category) IS NOT TRUE AS begins
     FROM placed WINDOW member AS (PARTITION BY classification, {MEMBER} ORDER BY run_no)),
 numbered AS (
-    SELECT *, count(*) FILTER (begins) OVER (PARTITION BY classification, {MEMBER} ORDER BY run_no) AS spell FROM marked)
+    SELECT *, count(*) FILTER (begins) OVER (PARTITION BY classification, {MEMBER} ORDER BY run_no) AS spell
+    FROM marked)
 SELECT classification, {MEMBER}, min(run_no) AS first_run, max(run_no) AS last_run, clu_category,
        count(*) AS runs, bool_or(is_latest) AS is_current
 FROM numbered GROUP BY classification, {MEMBER}, clu_category, spell

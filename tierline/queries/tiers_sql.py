@@ -69,7 +69,8 @@ FROM ({REPEATABLE_TIERS}) GROUP BY ALL
 """
 
 TIER_MIX_ROLLUP = f"""
-SELECT classification, CASE grouping(copid, brandid) WHEN 0 THEN 'brand' WHEN 1 THEN 'company' ELSE 'subject' END AS level,
+SELECT classification,
+       CASE grouping(copid, brandid) WHEN 0 THEN 'brand' WHEN 1 THEN 'company' ELSE 'subject' END AS level,
        copid, brandid, {HEAD_COUNTS}, sum(freq) AS freq, min(fraction) AS minimum, max(fraction) AS maximum
 FROM ({REPEATABLE_TIERS}) GROUP BY classification, ROLLUP (copid, brandid)
 """

@@ -39,6 +39,7 @@ FILE_LINES = schema_of(line_id=BIGINT, file_name=STRING, line=STRING)
 
 MEMBER_FREQ = schema_of(classification=INT, **MEMBER_COLUMNS, freq=DOUBLE)
 MEMBER_TIERS = schema_of(**MEMBER_COLUMNS, freq=DOUBLE, fraction=BIGINT, clu_category=INT, classification=INT)
+TIERS_WITH_CUTS = StructType([*MEMBER_TIERS, *schema_of(low_cut=DOUBLE, high_cut=DOUBLE)])
 TIER_HISTORY = StructType([StructField("run_no", INT), *MEMBER_TIERS])
 RANGES = schema_of(acttype=INT, brandid=INT, shardingid=INT, rang=STRING, maximum=BIGINT)
 RANGE_LOG = StructType([StructField("id", BIGINT), *RANGES])

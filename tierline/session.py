@@ -22,7 +22,7 @@ class Limit:
 # The most rows that a lookup table may have to be broadcast.
 BROADCAST_ROWS = Limit("spark.tierline.broadcastRows", 250_000)
 # The most pre-aggregated rows of one group that a single task may cluster or put in order.
-TASK_ROWS = Limit("spark.tierline.taskRows", 50_000)
+TASK_ROWS = Limit("spark.tierline.taskRows", 200_000)
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

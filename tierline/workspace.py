@@ -44,6 +44,17 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise_as_table(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder.
+
+    A checkpoint keeps the planner's size estimate, while a table has a real size. That matters in
+    loops that join a result to itself: the estimate is squared each time, until planning stalls.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialise_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialise ``rows`` and evaluate the named SQL aggregates over them in the same pass."""
     observation = Observation()
