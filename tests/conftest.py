@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -6,6 +8,9 @@ import pytest
 from tests import datasets
 from tierline import build_session
 from tierline.session import BROADCAST_ROWS, TASK_ROWS, session_settings
+from tierline.workspace import materialise
+
+QUERY_INPUTS = ("sf0.01", "awkward", "unscorable", "empty")
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +19,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": (folder / "shared").as_uri(),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # Times are wall-clock, so a zone with daylight saving must make no difference.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -32,6 +38,28 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
     return provided | built
 
 
+@pytest.fixture(params=QUERY_INPUTS)
+def data_dir(request, data_dirs) -> str:
+    """Each of the folders that every query is tested on."""
+    return data_dirs[request.param]
+
+
+@pytest.fixture(scope="session")
+def result_of(spark, data_dirs):
+    """A query's result on one of those folders. The first request runs it on all of them side by side."""
+    folders = [data_dirs[name] for name in QUERY_INPUTS]
+
+    def compute(query, folder):
+        return materialise(query(spark.newSession(), folder))
+
+    @cache
+    def runs(query):
+        with ThreadPoolExecutor() as threads:
+            return {folder: threads.submit(compute, query, folder) for folder in folders}
+
+    return lambda query, folder: runs(query)[folder].result()
+
+
 @pytest.fixture
 def no_shortcuts(spark):
     """Treat small inputs as too large to broadcast or to handle in one task."""

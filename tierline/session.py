@@ -27,6 +27,8 @@ TASK_ROWS = Limit("spark.tierline.taskRows", 200_000)
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run has more generated classes than the default cache holds, and streams use them again every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
