@@ -1,7 +1,6 @@
 """The command line."""
 
 import json
-import shutil
 import uuid
 
 import pytest
@@ -43,12 +42,13 @@ def test_a_failed_write_shows_in_the_exit_code(data, tmp_path, capsys):
 
 
 def test_a_stream_catches_up_and_stops(spark, data, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    shutil.copy(data.location("member_activity"), tmp_path / "inbox")
+    data.timed_activity().repartition(2, "load_time").write.parquet(f"{tmp_path}/inbox")
     tables = parquet_options(data, weights="weight_config", ranges="range_log")
-    assert main(["stream", "tiers", "--input", f"{tmp_path}/inbox", "--output", f"{tmp_path}/job", *tables]) == 0
-    stored = TierStream(spark, f"{tmp_path}/job", data.weights(), cuts=None).result()
-    assert_matches_sql(stored, streams_sql.LIVE_TIERS, data.path)
+    folders = [f"--input={tmp_path}/inbox", f"--output={tmp_path}/job"]
+    assert main(["stream", "tiers", *folders, *tables, "--batch-bytes=1"]) == 0
+    job = TierStream(spark, f"{tmp_path}/job", data.weights(), cuts=None)
+    assert job.tiers.batches == ["0", "1"]
+    assert_matches_sql(job.result(), streams_sql.LIVE_TIERS, data.path)
 
 
 def test_a_query_is_written_as_parquet(spark, data, tmp_path):

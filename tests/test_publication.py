@@ -1,11 +1,13 @@
 """Runs publish each thing once, however they are interrupted."""
 
 import csv
+import shutil
 import uuid
 from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.datasets import ODD_NAMES, WEIGHTS, grid, settings_of, vouchers
@@ -97,6 +99,22 @@ def test_a_run_that_dies_before_noting_its_progress_doubles_nothing(spark, sourc
     assert_same_rows(destinations.inventory(), TWICE)
 
 
+def test_files_left_by_a_dead_append_are_not_picked_up_by_the_next(spark, sources, destinations, tmp_path):
+    run_segmentation(spark, sources, destinations, run_id="first")
+    # What a finished task leaves behind when its job dies before committing.
+    leftover = tmp_path / "history/_temporary/0/task_202601010000_0001_m_000000/subject=2/run=first"
+    shutil.copytree(tmp_path / "snapshots/subject=2", leftover)
+    run_segmentation(spark, sources, destinations, run_id="second")
+    assert_same_rows(destinations.inventory(), TWICE)
+
+
+def test_a_run_whose_staged_members_are_lost_does_not_pass_for_published(spark, sources, destinations, tmp_path):
+    run_segmentation(spark, sources, destinations, run_id="first", stop_after="snapshots")
+    shutil.copytree(tmp_path / "runs/first", tmp_path / "runs/second", ignore=shutil.ignore_patterns("members-*"))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        Run(spark, destinations, "second").publish()
+
+
 def test_a_restart_publishes_the_staged_fit_and_a_finished_run_stays_as_it_is(spark, sources, destinations, tmp_path):
     stopped = run_segmentation(spark, sources, destinations, run_id="nightly", stop_after="history")
     assert (stopped.done, stopped.pending) == (WRITES[:2], WRITES[2:])

@@ -89,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--weights", metavar="TABLE")
     stream.add_argument("--ranges", metavar="TABLE", help="the range log, for tiers")
     stream.add_argument("--interval", help='such as "5 minutes"; without it the job stops when it has caught up')
+    stream.add_argument("--batch-bytes", type=int, metavar="N", help="about how much input one batch may take")
 
     query = commands.add_parser("query", help="compute one query over a folder of Parquet tables")
     query.set_defaults(command=_query)
@@ -122,8 +123,8 @@ def _stream(arguments: argparse.Namespace) -> int:
     if job is TierStream:
         settings["cuts"] = materialise(published_cuts(conform(_table(spark, arguments, "ranges").read(), RANGE_LOG)))
     source = text_line_stream if job is FileIngestStream else parquet_stream
-    query = job(spark, arguments.output, **settings).start(source(spark, arguments.input), arguments.interval)
-    query.awaitTermination()
+    stream = source(spark, arguments.input, batch_bytes=arguments.batch_bytes)
+    job(spark, arguments.output, **settings).start(stream, arguments.interval).awaitTermination()
     return 0
 
 

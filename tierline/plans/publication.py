@@ -24,7 +24,7 @@ from tierline.plans.segmentation import Segmentation, segment
 from tierline.schemas import ACTIVITY, DOUBLE, INT, RANGES, TIERS_WITH_CUTS, conform, schema_of
 from tierline.sources.files import Folder
 from tierline.sources.member_files import History, Snapshots
-from tierline.sources.tables import ParquetTable, Table, small_table
+from tierline.sources.tables import Table, empty_table, small_table
 from tierline.sources.totals_file import TotalsFile
 from tierline.subjects import PROGRAMME_BRAND, PROGRAMME_SHARD, SUBJECTS, Subject
 
@@ -141,7 +141,11 @@ def run_segmentation(
 
 
 class Run:
-    """The stored state of one run. Only one process at a time may work on it."""
+    """The stored state of one run.
+
+    Runs into the same destinations must take turns: finish a stopped run before starting the next,
+    or it will put its older snapshots over the newer ones.
+    """
 
     def __init__(self, spark: SparkSession, destinations: Destinations, run_id: str):
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", run_id):
@@ -164,7 +168,7 @@ class Run:
             "ranges": [row.asDict() for row in segmentation.ranges(brand, shard).select(RANGES.names).collect()],
         }
         if manifest["ranges"]:
-            self._staged(manifest).append(segmentation.members())
+            segmentation.members().write.parquet(f"{self._state.path}/{manifest['members']}")
         self._state.write_text(_MANIFEST, json.dumps(manifest, indent=1))
 
     def publish(self, stop_after: str | None = None) -> RunReport:
@@ -204,10 +208,9 @@ class Run:
 
     @cached_property
     def _members(self) -> DataFrame:
-        return self._staged(self._manifest).read()
-
-    def _staged(self, manifest: dict) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self._state.path}/{manifest['members']}", TIERS_WITH_CUTS)
+        if not self._manifest["ranges"]:
+            return empty_table(self.spark, TIERS_WITH_CUTS)
+        return self.spark.read.schema(TIERS_WITH_CUTS).parquet(f"{self._state.path}/{self._manifest['members']}")
 
     def _writes(self) -> dict[str, Callable[[], None]]:
         writes = {}
@@ -233,13 +236,14 @@ class Run:
         The rows carry no run id, so the run notes how many equal rows the table held before its
         first attempt. Finding more of them later means that the append went through.
         """
-        table, rows = self.destinations.ranges, small_table(self.spark, self._manifest["ranges"], RANGES)
-        if self._state.exists("ranges.started"):
-            if self._count_own_ranges() >= int(self._state.read_text("ranges.started")) + len(self._manifest["ranges"]):
-                return
-        else:
+        table, records = self.destinations.ranges, self._manifest["ranges"]
+        rows = small_table(self.spark, records, RANGES)
+        if not self._state.exists("ranges.started"):
+            # Appending nothing creates the table if it is absent, so that it can be counted.
             table.append(rows.limit(0))
             self._state.write_text("ranges.started", str(self._count_own_ranges()))
+        elif self._count_own_ranges() - int(self._state.read_text("ranges.started")) >= len(records):
+            return
         table.append(rows.coalesce(1))
 
     def _count_own_ranges(self) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tierline.schemas import MEMBER_TIERS
 from tierline.sources.files import Folder
-from tierline.sources.tables import empty_table, partition_replacer
+from tierline.sources.tables import appender, empty_table, partition_replacer
 
 # RFC 4180: quotes are doubled, and backslashes and outer spaces are ordinary text.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
@@ -55,8 +55,7 @@ class History(MemberFiles):
 
     def append(self, members: DataFrame, run_id: str) -> None:
         """Add a run in files of its own. A subject's history is created if it is absent."""
-        writer = self._by_run(members, run_id).write.partitionBy("subject", "run").mode("append")
-        writer.options(**_WRITE_OPTIONS).csv(self.path)
+        appender(self._by_run(members, run_id), "subject", "run").options(**_WRITE_OPTIONS).csv(self.path)
 
     def rewrite_run(self, members: DataFrame, run_id: str) -> None:
         """Add a run in place of whatever an interrupted attempt to append it has left."""

@@ -1,7 +1,7 @@
 """Tables that jobs read from and append to, wherever they are stored."""
 
+import secrets
 from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tierline.session import session_settings
 from tierline.sources.files import Folder
 
 
@@ -74,7 +73,7 @@ class ParquetTable:
         return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
-        rows.write.parquet(self.path, mode="append")
+        appender(rows).parquet(self.path)
 
     def put_partition(self, rows: DataFrame, column: str, value: object) -> None:
         """Append ``rows`` as the partition ``column=value``, or put them in its place if it exists."""
@@ -87,16 +86,21 @@ class ParquetTable:
         partition_replacer(rows, *partition_by).parquet(self.path)
 
 
+def appender(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+    """A writer that adds its own files and no others.
+
+    All appends to a folder normally share one work folder, and commit whatever a dead one left there.
+    An attempt id of its own gives this writer another.
+    """
+    attempt = secrets.randbits(30) + 1
+    return rows.write.partitionBy(*partition_by).mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def partition_replacer(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
     """A writer that replaces only the partitions it has rows for, so it is safe to run again."""
     return rows.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-def few_partitions_unsorted(spark: SparkSession, partitions: int) -> AbstractContextManager:
-    """Within this block, a task keeps one file open per partition instead of sorting its rows first."""
-    return session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": partitions + 1})
-
-
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     columns = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]

@@ -4,24 +4,28 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tierline.schemas import TIMED_ACTIVITY
 from tierline.sources.files import Folder
-from tierline.sources.tables import few_partitions_unsorted
+
+
+def _file_reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
 def parquet_stream(
-    spark: SparkSession, folder: str, schema: StructType = TIMED_ACTIVITY, bytes_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType = TIMED_ACTIVITY, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The rows of Parquet files as they appear anywhere below ``folder``."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader).parquet(folder)
+    """The rows of Parquet files as they appear anywhere below ``folder``, about ``batch_bytes`` at a time."""
+    return _file_reader(spark, batch_bytes).schema(schema).parquet(folder)
 
 
-def text_line_stream(spark: SparkSession, folder: str) -> DataFrame:
+def text_line_stream(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """The lines of text files as they appear anywhere below ``folder``. Such lines have no ``line_id``."""
-    lines = spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True)
+    lines = _file_reader(spark, batch_bytes).text(folder, lineSep="\n")
     return lines.selectExpr("CAST(NULL AS bigint) AS line_id", "_metadata.file_path AS file_name", "value AS line")
 
 
@@ -41,8 +45,7 @@ def replay(
     ends = [first + (last - first) * number // deliveries for number in range(1, deliveries)]
     delivery = " + ".join(["0", *(f"if({arrival} > CAST('{end}' AS {arrival_type}), 1, 0)" for end in ends)])
     rows = table.select(*columns, F.expr(f"{delivery} AS delivery"))
-    with few_partitions_unsorted(spark, deliveries):
-        rows.write.partitionBy("delivery").parquet(f"{files.path}/waiting")
+    rows.write.partitionBy("delivery").parquet(f"{files.path}/waiting")
 
     for number in range(deliveries):
         if files.exists(f"waiting/delivery={number}"):
