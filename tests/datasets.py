@@ -65,11 +65,12 @@ def vouchers(*counts: int) -> list[tuple]:
 
 
 def awkward() -> dict[str, list[tuple]]:
-    """Nulls in every column, repeats, reversals, odd names, a dominant account and a negative score weight."""
+    """Nulls in every column, repeats, reversals, odd names, a dominant account, and unusual weights."""
     draw = random.Random(7)
     members = _members(draw)
     older = [(1, 1, 1, 3.0), (2, 4, 5, -1.0), (3, 2, 1, 0.0), (4, None, 1, 9.0), (5, 4, None, None), (6, 2, 2, None)]
-    weights = {pair: weight for pair, weight in (WEIGHTS | {(3, 1): -0.5}).items() if pair != (4, 3)}
+    weights = WEIGHTS | {(1, 1): 0.3, (3, 1): -0.5, (4, 1): 2.137}
+    del weights[4, 3]
     return {
         "member_activity": _activity(draw, members, 1500) + _activity(draw, [("kiosk", 1, 61, 1)], 750),
         "weight_config": older + settings_of(weights),

@@ -16,6 +16,11 @@ def same_member(left: str, right: str) -> str:
     return " AND ".join(f"{left}.{column} IS NOT DISTINCT FROM {right}.{column}" for column in MEMBER.split(", "))
 
 
+def exact_sum(column: str, over: str = "") -> str:
+    """A sum that does not depend on row order, for values of up to twelve decimal places."""
+    return f"(sum({column}::DECIMAL(38, 12)) {over})::VARCHAR::DOUBLE"
+
+
 def weights_by(pick: str) -> str:
     """The nine weights, where the aggregate ``pick`` chooses among a pair's entries by id."""
     return f"""
@@ -51,7 +56,8 @@ def weighted_rows(activity: str = "member_activity", weights: str = RESOLVED_WEI
 
 def frequencies(activity: str = "member_activity", group: str = "classification", weights=RESOLVED_WEIGHTS) -> str:
     """Each member's summed value within ``group``."""
-    return f"SELECT {group}, {MEMBER}, sum(value) AS freq FROM ({weighted_rows(activity, weights)}) GROUP BY ALL"
+    rows = weighted_rows(activity, weights)
+    return f"SELECT {group}, {MEMBER}, {exact_sum('value')} AS freq FROM ({rows}) GROUP BY ALL"
 
 
 def scores(freq: str, group: str = "classification", weights: str = RESOLVED_WEIGHTS) -> str:
@@ -60,7 +66,7 @@ def scores(freq: str, group: str = "classification", weights: str = RESOLVED_WEI
     SELECT *, trunc(freq / total * (CASE WHEN classification IN (2, 3) THEN 1e6 ELSE 1e7 END) * score_weight)::BIGINT
               AS fraction
     FROM (
-        SELECT summed.*, sum(freq) OVER (PARTITION BY {group}) AS total,
+        SELECT summed.*, {exact_sum("freq", f"OVER (PARTITION BY {group})")} AS total,
                CASE WHEN classification IN (2, 3) THEN weight ELSE 1 END AS score_weight
         FROM ({freq}) AS summed JOIN ({weights}) ON subject = classification AND type = 1)
     WHERE total != 0 AND score_weight IS NOT NULL
@@ -162,7 +168,7 @@ WINDOW subject AS (PARTITION BY classification), so_far AS (PARTITION BY classif
 OPINION_LEADERS = f"""
 SELECT *, rank() OVER (PARTITION BY brandid ORDER BY freq DESC) AS brand_rank
 FROM (
-    SELECT {MEMBER}, sum(value) AS freq,
+    SELECT {MEMBER}, {exact_sum("value")} AS freq,
            coalesce(sum(count) FILTER (acttype = 9), 0)::BIGINT AS reviews,
            coalesce(sum(count) FILTER (acttype = 11), 0)::BIGINT AS referrals
     FROM ({WEIGHTED_ACTIVITY}) WHERE classification = 1 GROUP BY ALL)
