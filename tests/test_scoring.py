@@ -122,10 +122,11 @@ def test_review_rows_are_rounded_one_by_one(activity, weight, freq):
     assert column(scores, "freq") == [freq, 1.0]
 
 
-def test_decimal_weights_give_the_same_tiers_in_any_row_order(spark, activity):
+@pytest.mark.parametrize("divisor", [1000, 7000])
+def test_decimal_weights_give_the_same_tiers_in_any_row_order(spark, activity, divisor):
     draw = random.Random(1)
     rows = [("m", draw.randrange(40), 1, 1, draw.randrange(12), draw.randint(-2, 30)) for _ in range(3000)]
-    weights = Weights({pair: draw.randint(1, 999) / 1000 for pair in WEIGHTS})
+    weights = Weights({pair: draw.randint(1, 999) / divisor for pair in WEIGHTS})
     first = set(rows_of(segment(activity(rows), weights, "repeatable").members()))
     with session_settings(spark, {"spark.sql.shuffle.partitions": 5, "spark.sql.adaptive.enabled": False}):
         assert set(rows_of(segment(activity(rows[::-1]).repartition(7), weights, "repeatable").members())) == first

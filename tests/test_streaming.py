@@ -11,10 +11,11 @@ from tests.datasets import WEIGHTS
 from tierline import DataFolder, Weights
 from tierline.operators.range_log import published_cuts
 from tierline.queries import activity_sql, publishing_sql, scoring_sql, streams_sql
+from tierline.streaming.centres import CentreStream
 from tierline.streaming.ingest import FileIngestStream, RepeatFilterStream
 from tierline.streaming.inputs import replay, text_line_stream
 from tierline.streaming.job import LARGE_STATE, SMALL_STATE, WeightedStreamingJob
-from tierline.streaming.members import CentreStream, MemberFreqStream, TierStream
+from tierline.streaming.members import MemberFreqStream, TierStream
 from tierline.streaming.totals import DailyActivityStream, SubjectTotalsStream
 
 SQL_OF = {
@@ -65,11 +66,19 @@ def test_crashes_and_arrival_order_change_nothing(data, tmp_path, job):
     assert_matches_sql(run_with_crashes(job, data, tmp_path).result(), SQL_OF[job], data.path)
 
 
-def test_crashes_do_not_change_the_centres(data, tmp_path):
+def test_crashes_change_neither_the_centres_nor_the_histogram_under_them(data, tmp_path):
     for stream in in_random_order(CentreStream, data, tmp_path / "calm"):
         calm = opened(CentreStream, data, tmp_path / "calm")
         calm.catch_up(stream)
-    assert_same_rows(run_with_crashes(CentreStream, data, tmp_path / "rough").result(), calm.result())
+    rough = run_with_crashes(CentreStream, data, tmp_path / "rough")
+    assert_same_rows(rough.result(), calm.result())
+    bins = f"SELECT classification, freq, count(*) AS members FROM ({scoring_sql.MEMBER_FREQ}) GROUP BY ALL"
+    assert_matches_sql(rough.bins.read(), bins, data.path)
+
+
+def test_centres_refuse_weights_whose_sums_would_drift(spark, tmp_path):
+    with pytest.raises(ValueError, match="sum exactly"):
+        CentreStream(spark, str(tmp_path), Weights({(4, 1): 1e-30}))
 
 
 def test_the_totals_report_follows_every_batch(data, tmp_path):

@@ -17,10 +17,11 @@ from tierline.queries import activity, clusters, history, publishing, range_log,
 from tierline.schemas import RANGE_LOG, conform
 from tierline.session import build_session
 from tierline.sources.tables import CatalogTable, DatabaseTable, ParquetTable, Table
+from tierline.streaming.centres import CentreStream
 from tierline.streaming.ingest import FileIngestStream, RepeatFilterStream
 from tierline.streaming.inputs import parquet_stream, text_line_stream
 from tierline.streaming.job import WeightedStreamingJob
-from tierline.streaming.members import CentreStream, MemberFreqStream, TierStream
+from tierline.streaming.members import MemberFreqStream, TierStream
 from tierline.streaming.totals import DailyActivityStream, SubjectTotalsStream
 from tierline.subjects import PROGRAMME_BRAND, PROGRAMME_SHARD, SUBJECTS
 from tierline.workspace import materialise
@@ -53,7 +54,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
     parser = _parser()
     arguments = parser.parse_args(argv)
-    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tierline").setLevel(logging.INFO)
     try:
         return arguments.command(arguments)
     except UsageError as error:

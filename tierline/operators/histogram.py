@@ -28,17 +28,20 @@ class ScoreHistogram:
         groups, largest_group, bin_count: The number of groups, and of bins in the largest and in all.
     """
 
-    def __init__(self, freq: DataFrame, weights: Weights, by: Sequence[str] = ()):
+    def __init__(self, freq: DataFrame, weights: Weights, by: Sequence[str] = (), members: str = "1"):
+        """Count the rows of ``freq``, each of which stands for the SQL expression ``members``."""
         self.weights = weights
         self.by = tuple(by)
         self.group = (*by, "classification")
         activity_rows = "activity_rows" if "activity_rows" in freq.columns else "CAST(NULL AS bigint)"
+        # Multiplying a decimal of the widest type costs it places, even by 1.
+        freq_sum = "exact_freq" if members == "1" else f"exact_freq * {members}"
         self._bins = materialise(
             freq.withColumnRenamed("freq", "exact_freq")
             .groupBy(*self.group, F.expr("CAST(exact_freq AS double) AS freq"))
             .agg(
-                F.expr("count(*) AS members"),
-                F.expr("sum(exact_freq) AS freq_sum"),
+                F.expr(f"sum({members}) AS members"),
+                F.expr(f"sum({freq_sum}) AS freq_sum"),
                 F.expr(f"sum({activity_rows}) AS activity_rows"),
             )
         )

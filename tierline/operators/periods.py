@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.scores import month_of
+from tierline.operators.histogram import ScoreHistogram
 from tierline.operators.scoring import member_freq, weigh, with_scores
 from tierline.operators.weights import Weights
-from tierline.schemas import SUBJECT_MEMBER
+from tierline.schemas import MEMBER, SUBJECT_MEMBER
+from tierline.workspace import materialise
 
 
 def latest_load_day(activity: DataFrame) -> date | None:
@@ -37,10 +39,20 @@ def recent_activity(activity: DataFrame, days: int = 90) -> DataFrame:
     )
 
 
-def before_latest_month(activity: DataFrame) -> DataFrame:
-    """The rows that were loaded before the calendar month of the newest load."""
-    today = latest_load_day(activity)
-    return activity if today is None else activity.where(f"load_time < TIMESTAMP_NTZ '{today.replace(day=1)}'")
+def histograms_around_latest_month(activity: DataFrame, weights: Weights) -> tuple[ScoreHistogram, ScoreHistogram]:
+    """The scores before the calendar month of the newest load and after it, from one shuffle by member."""
+    month = (latest_load_day(activity) or date.min).replace(day=1)
+    sums = materialise(
+        weigh(activity, weights)
+        .groupBy(*SUBJECT_MEMBER)
+        .agg(
+            F.expr("sum(value) AS freq"),
+            F.expr(f"sum(if(load_time < TIMESTAMP_NTZ '{month}', value, NULL)) AS earlier_freq"),
+        )
+        .drop(*MEMBER)
+    )
+    earlier = sums.where("earlier_freq IS NOT NULL").selectExpr("classification", "earlier_freq AS freq")
+    return ScoreHistogram(earlier, weights), ScoreHistogram(sums, weights)
 
 
 def month_end_scores(activity: DataFrame, weights: Weights, months: Sequence[date]) -> DataFrame:

@@ -68,12 +68,16 @@ def with_scores(
 
 
 def score_members(activity: DataFrame, weights: Weights) -> DataFrame:
-    """One row per subject and member, with ``freq``, ``total`` and ``fraction``.
+    """One row per subject and member, with ``freq``, ``total`` and ``fraction``."""
+    return score_weighted(weigh(activity, weights), weights)
 
-    The totals come from a scan of their own that reads only ``acttype`` and ``count``. That is far
-    cheaper than storing the members or reading their shuffle twice.
+
+def score_weighted(weighted: DataFrame, weights: Weights) -> DataFrame:
+    """Member scores from rows that have a ``value``, be it that of one activity or an earlier sum.
+
+    The totals come from a scan of their own that skips the member columns. That is far cheaper than
+    storing the members or reading their shuffle twice.
     """
-    weighted = weigh(activity, weights)
     scores = with_scores(member_freq(weighted), subject_totals(weighted), weights)
     return scores.select(*SUBJECT_MEMBER, "freq", "total", "fraction")
 

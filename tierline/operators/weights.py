@@ -1,7 +1,8 @@
 """From a settings table with missing and repeated entries to the weights that scoring uses."""
 
 import json
-from collections.abc import Iterable, Mapping
+import math
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -96,14 +97,24 @@ class Weights:
         """The subjects whose score weight is usable too."""
         return [subject for subject in self.weighable if self.weight(subject, subject.score_weight_type) is not None]
 
+    @property
+    def code_weights(self) -> dict[int, float]:
+        """The weight of every activity code that can be weighted."""
+        return {code: weight for subject in self.weighable for code, weight in self.row_weights(subject).items()}
+
+    @property
+    def sums_exactly(self) -> bool:
+        """False only for weights that span more digits than a decimal holds, such as 1e-30 beside 1."""
+        return _exact_types(self.code_weights.values()) is not None
+
     def row_value(self) -> Column:
         """``count`` times the weight of ``acttype``; null for subjects that cannot be weighted.
 
         The type is chosen so that sums are exact and therefore the same in any order: double for
         weights such as 0.25, decimal for weights such as 0.1.
         """
-        weights = {code: weight for subject in self.weighable for code, weight in self.row_weights(subject).items()}
-        count_type, weight_type = _exact_types(list(weights.values()))
+        weights = self.code_weights
+        count_type, weight_type = _exact_types(weights.values()) or ("double", "double")
         product = F.expr(f"CAST(`count` AS {count_type})") * lookup("acttype", weights, weight_type)
         value = product
         for subject in self.weighable:
@@ -130,12 +141,13 @@ def _binary(weights: Iterable[float], places: int = 10) -> bool:
     return all(weight % 2**-places == 0 for weight in weights)
 
 
-def _exact_types(weights: list[float]) -> tuple[str, str]:
-    """The types for counts and weights. Weights that no one decimal type holds fall back to double."""
-    if not _binary(weights):
-        spelled = [Decimal(str(weight)) for weight in weights]
-        places = max(-number.as_tuple().exponent for number in spelled)
-        digits = places + max(max(number.adjusted() + 1, 0) for number in spelled)
-        if digits <= _WEIGHT_DIGITS:
-            return "decimal(19, 0)", f"decimal({digits}, {places})"
-    return "double", "double"
+def _exact_types(weights: Collection[float]) -> tuple[str, str] | None:
+    """Types for counts and weights in which sums are exact; ``None`` if no one type holds all weights."""
+    if _binary(weights):
+        return "double", "double"
+    spelled = [Decimal(str(weight)) for weight in weights]
+    whole_digits = max(0, *(number.adjusted() + 1 for number in spelled))
+    places = min(max(-number.as_tuple().exponent for number in spelled), _WEIGHT_DIGITS - whole_digits)
+    if places > 0 and all(math.isclose(round(weight, places), weight, rel_tol=1e-13) for weight in weights):
+        return "decimal(19, 0)", f"decimal({whole_digits + places}, {places})"
+    return None

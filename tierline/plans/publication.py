@@ -170,6 +170,7 @@ class Run:
         if manifest["ranges"]:
             segmentation.members().write.parquet(f"{self._state.path}/{manifest['members']}")
         self._state.write_text(_MANIFEST, json.dumps(manifest, indent=1))
+        log.info("Run %s staged %d tiered subjects", self.run_id, len(manifest["ranges"]))
 
     def publish(self, stop_after: str | None = None) -> RunReport:
         """Make the writes that are not done yet. One that fails does not hold back the others."""
@@ -180,26 +181,27 @@ class Run:
         for subject, reason in skipped.items():
             log.warning("Run %s skips subject %s: %s", self.run_id, subject, reason)
 
-        writes, done, failed = self._writes(), [], {}
-        for name, write in writes.items():
-            if not self._state.exists(f"{name}.done"):
-                if name not in allowed:
-                    continue
-                try:
-                    write()
-                except Exception as error:
-                    log.error("Run %s could not write %s: %s", self.run_id, name, error)
-                    failed[name] = error
-                    continue
+        writes, failed = self._writes(), {}
+        for name in (name for name in writes if name in allowed and not self._is_done(name)):
+            try:
+                writes[name]()
+            except Exception as error:
+                log.error("Run %s could not write %s: %s", self.run_id, name, error)
+                failed[name] = error
+            else:
                 self._state.write_text(f"{name}.done")
-            done.append(name)
+                log.info("Run %s wrote %s", self.run_id, name)
 
+        done = tuple(filter(self._is_done, writes))
         pending = tuple(name for name in writes if name not in done)
-        report = RunReport(self.run_id, self._members, skipped, tuple(done), pending, failed)
+        report = RunReport(self.run_id, self._members, skipped, done, pending, failed)
         if failed:
             raise PublicationError(report) from next(iter(failed.values()))
         return report
 
+    def _is_done(self, write: str) -> bool:
+        return self._state.exists(f"{write}.done")
+
     @cached_property
     def _manifest(self) -> dict:
         if not self.is_staged():

@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.operators.clustering import CENTRES, Models, refit
+from tierline.operators.clustering import CENTRES, Models, Points, refit
 from tierline.operators.joins import attach
-from tierline.operators.scoring import score_members
 from tierline.operators.tiers import TIERED_COLUMNS, with_tiers
-from tierline.operators.weights import Weights
-from tierline.plans.segmentation import score_histogram
 from tierline.schemas import INT, schema_of
 from tierline.sources.tables import ParquetTable
 
@@ -28,15 +25,12 @@ class ModelStore:
     def load(self) -> Models:
         return Models.of(self._table.read().withColumn("fit", F.lit(0)), ["classification"], dimensions=2)
 
+    def tier(self, scores: DataFrame) -> DataFrame:
+        """Tier scored members by the saved centres, without fitting. Subjects without any give no rows."""
+        return with_tiers(scores, self.load()).select(*TIERED_COLUMNS)
 
-def tier_with_saved_model(activity: DataFrame, weights: Weights, store: ModelStore) -> DataFrame:
-    """Score the members of ``activity`` and tier them by the saved centres, without fitting."""
-    return with_tiers(score_members(activity, weights), store.load()).select(*TIERED_COLUMNS)
-
-
-def warm_start(activity: DataFrame, weights: Weights, store: ModelStore) -> DataFrame:
-    """Refit from the saved centres: one row per cluster with ``centre``, ``members`` and ``previous``."""
-    points = score_histogram(activity, weights).points()
-    saved = store.load()
-    previous = saved.centres().withColumnRenamed("centre", "previous")
-    return attach(refit(points, saved).profile(points), previous, [*saved.key, "cluster"], saved.size * saved.k)
+    def warm_start(self, points: Points) -> DataFrame:
+        """Refit from the saved centres: one row per cluster with ``centre``, ``members`` and ``previous``."""
+        saved = self.load()
+        previous = saved.centres().withColumnRenamed("centre", "previous")
+        return attach(refit(points, saved).profile(points), previous, [*saved.key, "cluster"], saved.size * saved.k)

@@ -7,10 +7,10 @@ from tierline.operators import diagnostics, personas
 from tierline.operators.clustering import Models, Points, fit_optimal, fit_random, fit_repeatable, optimal_bands
 from tierline.operators.histogram import SCORE_POINT
 from tierline.operators.joins import union_all
-from tierline.operators.periods import before_latest_month
+from tierline.operators.periods import histograms_around_latest_month
 from tierline.operators.scoring import weigh
 from tierline.operators.tiers import CUTS
-from tierline.plans.saved_models import ModelStore, warm_start
+from tierline.plans.saved_models import ModelStore
 from tierline.plans.segmentation import FIT_METHODS, score_histogram, scored_population
 from tierline.schemas import SUBJECT_MEMBER
 from tierline.sources.data_folder import DataFolder
@@ -61,10 +61,10 @@ def optimal_score_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def warm_start_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres before the latest month of loads, and where a refit from their stored copy takes them."""
     data = DataFolder(spark, data_dir)
-    activity, weights = data.timed_activity(), data.weights()
+    earlier, current = histograms_around_latest_month(data.timed_activity(), data.weights())
     store = ModelStore(spark, scratch_folder(spark, "centres"))
-    store.save(fit_repeatable(score_histogram(before_latest_month(activity), weights).points()))
-    return warm_start(activity, weights, store).selectExpr(
+    store.save(fit_repeatable(earlier.points()))
+    return store.warm_start(current.points()).selectExpr(
         "classification",
         "cluster",
         *CENTRE_COLUMNS,

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tierline.operators.range_log import published_cuts
 from tierline.queries.clusters import CENTRE_LISTS
 from tierline.sources.data_folder import DataFolder
+from tierline.streaming.centres import CentreStream
 from tierline.streaming.ingest import FileIngestStream, RepeatFilterStream
 from tierline.streaming.inputs import replay
 from tierline.streaming.job import StreamingJob
-from tierline.streaming.members import CentreStream, MemberFreqStream, TierStream
+from tierline.streaming.members import MemberFreqStream, TierStream
 from tierline.streaming.totals import DailyActivityStream, SubjectTotalsStream
 from tierline.workspace import materialise, scratch_folder
 

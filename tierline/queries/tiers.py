@@ -6,10 +6,11 @@ from tierline.functions.scores import month_of
 from tierline.operators import tiers
 from tierline.operators.clustering import fit_optimal, fit_repeatable
 from tierline.operators.range_log import published_cuts
-from tierline.operators.scoring import score_members
+from tierline.operators.scoring import score_members, score_weighted, weigh
 from tierline.operators.text_lines import OK, parse_deliveries
-from tierline.plans.saved_models import ModelStore, tier_with_saved_model
-from tierline.plans.segmentation import score_histogram, segment
+from tierline.plans.saved_models import ModelStore
+from tierline.plans.segmentation import score_histogram, scored_population, segment
+from tierline.schemas import SUBJECT_MEMBER
 from tierline.sources.data_folder import DataFolder
 from tierline.workspace import materialise, scratch_folder
 
@@ -53,11 +54,13 @@ def tiers_from_published_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save centres fitted to the loaded activity, then tier it with the new deliveries under that model."""
     data = DataFolder(spark, data_dir)
-    activity, weights = data.activity(), data.weights()
-    store = ModelStore(spark, scratch_folder(spark, "centres"))
-    store.save(fit_optimal(score_histogram(activity, weights).points()))
-    delivered = parse_deliveries(data.delivered_lines()).where(f"status = '{OK}'").select(activity.columns)
-    return tier_with_saved_model(activity.unionByName(materialise(delivered)), weights, store)
+    weights, store = data.weights(), ModelStore(spark, scratch_folder(spark, "centres"))
+    freq, histogram = scored_population(data.activity(), weights)
+    store.save(fit_optimal(histogram.points()))
+
+    loaded = freq.selectExpr(*SUBJECT_MEMBER, "freq AS value")
+    delivered = weigh(parse_deliveries(data.delivered_lines()).where(f"status = '{OK}'"), weights)
+    return store.tier(score_weighted(loaded.unionByName(materialise(delivered.select(loaded.columns))), weights))
 
 
 def member_engagement_profile(spark: SparkSession, data_dir: str) -> DataFrame:

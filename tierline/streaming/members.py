@@ -1,30 +1,13 @@
-"""Streaming jobs that keep a row per member: frequencies, tiers, and centres that follow them."""
-
-from dataclasses import replace
+"""Streaming jobs that keep a row per member: frequencies and tiers."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tierline.operators.clustering import CENTRES, Models, adapt, fit_optimal
-from tierline.operators.histogram import ScoreHistogram
-from tierline.operators.joins import attach, union_all
 from tierline.operators.scoring import member_freq, subject_totals, weigh, with_scores
-from tierline.operators.tiers import cut_points, with_given_cuts
+from tierline.operators.tiers import with_given_cuts
 from tierline.operators.weights import Weights
-from tierline.schemas import ACTIVITY, BIGINT, DOUBLE, INT, MEMBER_FREQ, MEMBER_TIERS, SUBJECT_MEMBER, schema_of
+from tierline.schemas import ACTIVITY, MEMBER_FREQ, MEMBER_TIERS, SUBJECT_MEMBER
 from tierline.sources.keyed_table import KeyedTable
 from tierline.streaming.job import LARGE_STATE, WeightedStreamingJob
-from tierline.subjects import CLUSTERS
-
-CENTRE_LOG = schema_of(
-    batch=BIGINT,
-    classification=INT,
-    members=BIGINT,
-    total=DOUBLE,
-    centres=CENTRES,
-    low_cut=DOUBLE,
-    high_cut=DOUBLE,
-)
 
 
 class MemberFreqStream(WeightedStreamingJob):
@@ -69,43 +52,3 @@ class TierStream(MemberFreqStream):
 
     def result(self) -> DataFrame:
         return self.tiers.read()
-
-
-class CentreStream(MemberFreqStream):
-    """Adapts each subject's centres and cuts to every batch, and logs them per batch.
-
-    A subject is fitted from scratch only once, when it first has enough members. After that its
-    centres are carried over to the new scale and take a few steps of Lloyd's iteration, in which at
-    most one of them jumps. So clusters keep their numbers and the cuts move gradually.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, weights: Weights, steps_per_batch: int = 10):
-        super().__init__(spark, folder, weights)
-        self.steps_per_batch = steps_per_batch
-        self.log = KeyedTable(spark, f"{self.folder}/centres", CENTRE_LOG, ["batch", "classification"])
-
-    def after_batch(self, batch: int) -> None:
-        if self.log.has_applied(batch):
-            return
-        histogram = ScoreHistogram(self.freq.read(), self.weights)
-        points, carried = histogram.points(), self._carried_centres(histogram)
-        fitted = [adapt(points, carried, self.steps_per_batch).rows] if carried.size else []
-        if carried.size < histogram.groups or not fitted:
-            fitted.append(fit_optimal(points.with_group_columns(carried.rows, "anti")).rows)
-        models = replace(carried, rows=union_all(fitted), size=histogram.groups, k=CLUSTERS)
-        with_cuts = attach(models.rows, cut_points(models), models.key, models.size)
-        entries = attach(with_cuts, histogram.sizes, models.group, histogram.groups)
-        self.log.upsert(entries.withColumn("batch", F.lit(batch)), batch)
-
-    def _carried_centres(self, histogram: ScoreHistogram) -> Models:
-        """The last centres, moved so that each keeps its place relative to the average member."""
-        last = self.log.read().groupBy("classification").agg(F.expr("max_by(struct(*), batch) AS last"))
-        dilution = "last.members / members"
-        carried = f"centre -> array(centre[0] * total / last.total * {dilution}, centre[1] * {dilution})"
-        rows = attach(last, histogram.sizes, histogram.group, histogram.groups).selectExpr(
-            "classification", "0 AS fit", f"transform(last.centres, {carried}) AS centres"
-        )
-        return Models.of(rows, histogram.group, dimensions=2)
-
-    def result(self) -> DataFrame:
-        return self.log.read()
