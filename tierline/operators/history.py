@@ -66,41 +66,31 @@ def latest_members(history: DataFrame) -> DataFrame:
 
 def spells(history: DataFrame) -> DataFrame:
     """The longest stretches of a subject's consecutive runs that a member spent in one tier."""
-    # While a member stays in a tier, the subject's run count and the member's own rise together.
-    same_tier = Window.partitionBy(*SUBJECT_MEMBER, "clu_category").orderBy("run_no")
+    # A spell reaches from one change to the member's next, so only the changes are put in order.
+    changes = Window.partitionBy(*SUBJECT_MEMBER).orderBy("step")
     return (
-        _presences(history)
-        .withColumn("spell", F.col("run_place") - F.row_number().over(same_tier))
-        .groupBy(*SUBJECT_MEMBER, "clu_category", "spell")
-        .agg(
-            F.expr("min(run_no) AS first_run"),
-            F.expr("max(run_no) AS last_run"),
-            F.expr("count(*) AS runs"),
-            F.expr("any(next_run IS NULL) AS is_current"),
+        _steps(history)
+        .where("from_tier IS DISTINCT FROM to_tier")
+        .withColumn("ending", F.lead(F.struct("step", "from_run", "to_run")).over(changes))
+        .where("to_tier IS NOT NULL")
+        .selectExpr(
+            *SUBJECT_MEMBER,
+            "to_run AS first_run",
+            "ending.from_run AS last_run",
+            "to_tier AS clu_category",
+            "CAST(ending.step - step AS bigint) AS runs",
+            "ending.to_run IS NULL AS is_current",
         )
-        .select(*SUBJECT_MEMBER, "first_run", "last_run", "clu_category", "runs", "is_current")
     )
 
 
 def transitions(history: DataFrame) -> DataFrame:
     """How many members went from each tier to each tier between two runs. Tier 0 means absent."""
-    member = Window.partitionBy(*SUBJECT_MEMBER).orderBy("run_no")
-    neighbours = {
-        "seen_before": F.lag("run_no").over(member),
-        "seen_next": F.lead("run_no").over(member),
-        "tier_next": F.lead("clu_category").over(member),
-    }
-    # A row accounts for the step out of its run, and for the step into it if the member was absent.
-    steps = f"""stack(2,
-        run_no, next_run, clu_category, if(seen_next = next_run, tier_next, {ABSENT}),
-        if(seen_before = previous_run, NULL, previous_run), run_no, {ABSENT}, clu_category
-    ) AS (from_run, to_run, from_tier, to_tier)"""
     same_origin = Window.partitionBy("classification", "from_run", "from_tier")
     return (
-        _presences(history)
-        .withColumns(neighbours)
-        .selectExpr("classification", steps)
+        _steps(history)
         .where("from_run IS NOT NULL AND to_run IS NOT NULL")
+        .fillna(ABSENT, ["from_tier", "to_tier"])
         .groupBy("classification", "from_run", "to_run", "from_tier", "to_tier")
         .agg(F.expr("count(*) AS members"))
         .withColumn("share", F.col("members") / F.sum("members").over(same_origin))
@@ -112,17 +102,27 @@ def _with_latest_run(rows: DataFrame, history: DataFrame) -> DataFrame:
     return attach(rows, latest, ["classification"], subjects)
 
 
-def _presences(history: DataFrame) -> DataFrame:
-    """One row per subject, member and run, with that run's place and neighbours among the subject's runs.
+def _steps(history: DataFrame) -> DataFrame:
+    """One row per member and ``step`` from one of the subject's runs to the next, with the tier at both ends.
 
-    Copies are merged before any window, so a member's window holds one row per run at most.
+    A tier is null where the member is absent, and a run is null before the first and after the last.
+    Every history row joins the step into its run and the step out of it, which also merges copies.
     """
+    # This window holds one row per run, however many members there are.
     in_order = Window.partitionBy("classification").orderBy("run_no")
-    places = {
-        "run_place": F.row_number().over(in_order),
+    neighbours = {
+        "place": F.row_number().over(in_order),
         "previous_run": F.lag("run_no").over(in_order),
         "next_run": F.lead("run_no").over(in_order),
     }
-    runs, run_count = materialise_counted(history.select("classification", "run_no").distinct().withColumns(places))
-    presences = history.select(*SUBJECT_MEMBER, "run_no", "clu_category").distinct()
-    return attach(presences, runs, ["classification", "run_no"], run_count)
+    runs, run_count = materialise_counted(history.select("classification", "run_no").distinct().withColumns(neighbours))
+    both_steps = """stack(2,
+        place - 1, previous_run, run_no, NULL, clu_category,
+        place, run_no, next_run, clu_category, NULL
+    ) AS (step, from_run, to_run, from_tier, to_tier)"""
+    return (
+        attach(history, runs, ["classification", "run_no"], run_count)
+        .selectExpr(*SUBJECT_MEMBER, both_steps)
+        .groupBy(*SUBJECT_MEMBER, "step", "from_run", "to_run")
+        .agg(F.expr("max(from_tier) AS from_tier"), F.expr("max(to_tier) AS to_tier"))
+    )

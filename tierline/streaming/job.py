@@ -70,7 +70,7 @@ class StreamingJob(ABC):
             .foreachBatch(self._write_once)
         )
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with session_settings(self.spark, self.settings):
+        with session_settings(stream.sparkSession, self.settings):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
