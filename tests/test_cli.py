@@ -5,10 +5,13 @@ import uuid
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, run_sql
 from tierline import DataFolder
-from tierline.cli import QUERIES, main
-from tierline.queries import scoring_sql, staging, streams_sql
+from tierline.cli import main
+from tierline.cli.queries import QUERIES
+from tierline.plans.loading import DeliveryStore
+from tierline.plans.maintenance import MONTH_END_SCORES, CompactedHistory, CurrentRanges, FrequencyTable
+from tierline.queries import activity_sql, history_sql, range_log_sql, scoring_sql, staging, streams_sql
 from tierline.streaming.members import TierStream
 
 
@@ -41,6 +44,49 @@ def test_a_failed_write_shows_in_the_exit_code(data, tmp_path, capsys):
     assert list(json.loads(capsys.readouterr().out)["failed"]) == ["ranges"]
 
 
+def test_brands_get_one_range_row_per_published_group(spark, data, tmp_path):
+    tables = parquet_options(data, activity="member_activity", weights="weight_config")
+    assert main(["run-brands", *tables, f"--ranges=parquet:{tmp_path}/ranges", f"--output={tmp_path}/members"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/ranges").count() == len(list(tmp_path.glob("members/*/brandid=*"))) > 0
+
+
+def test_months_are_merged_one_by_one_and_only_once(spark, data_dirs, tmp_path, capsys):
+    data = DataFolder(spark, data_dirs["unscorable"])
+    tables = parquet_options(data, activity="member_activity", weights="weight_config")
+    for month in ("2025-03", "2025-05", "2025-03"):
+        assert main(["merge-freq", *tables, f"--output={tmp_path}", f"--month={month}"]) == 0
+    assert capsys.readouterr().out.splitlines() == ["merged", "merged", "already merged"]
+    assert_matches_sql(FrequencyTable(spark, str(tmp_path)).read(), history_sql.FREQ_INCREMENTAL_MERGE, data.path)
+
+
+def test_chosen_months_are_backfilled(spark, data, tmp_path):
+    tables = parquet_options(data, activity="member_activity", weights="weight_config")
+    assert main(["backfill", *tables, f"--output={tmp_path}", "--months", "2025-02", "2025-07"]) == 0
+    sql = f"FROM ({scoring_sql.MONTH_END_BACKFILL}) WHERE month(load_month) IN (2, 7)"
+    assert_matches_sql(spark.read.parquet(str(tmp_path)).select(MONTH_END_SCORES.names), sql, data.path)
+
+
+def test_inputs_are_screened_and_loaded(spark, data, tmp_path, capsys):
+    assert main(["screen", *parquet_options(data, activity="member_activity"), f"--output={tmp_path}/aside"]) == 0
+    assert "unused_type" in capsys.readouterr().out
+    assert main(["load", *parquet_options(data, lines="activity_drops"), f"--output={tmp_path}/new"]) == 0
+    assert_matches_sql(DeliveryStore(spark, f"{tmp_path}/new").ledger.read(), activity_sql.FILE_LEDGER, data.path)
+
+
+def test_what_earlier_runs_left_is_imported_compacted_and_merged(spark, data, tmp_path):
+    assert main(["import-history", *parquet_options(data, lines="history_lines"), f"--output={tmp_path}"]) == 0
+    valid = run_sql(f"FROM ({history_sql.HISTORY_IMPORT}) WHERE valid", data.path)
+    assert spark.read.parquet(f"{tmp_path}/history").count() == valid.num_rows
+
+    assert main(["compact-history", *parquet_options(data, history="tier_history"), f"--output={tmp_path}/last"]) == 0
+    compacted = CompactedHistory(spark, f"{tmp_path}/last")
+    assert_matches_sql(compacted.read(), history_sql.HISTORY_COMPACTION, data.path)
+
+    assert main(["merge-ranges", *parquet_options(data, ranges="range_log"), f"--output={tmp_path}/cuts"]) == 0
+    cuts = CurrentRanges(spark, f"{tmp_path}/cuts").read().drop("previous_id")
+    assert_matches_sql(cuts, range_log_sql.CURRENT_RANGES, data.path)
+
+
 def test_a_stream_catches_up_and_stops(spark, data, tmp_path):
     data.timed_activity().repartition(2, "load_time").write.parquet(f"{tmp_path}/inbox")
     tables = parquet_options(data, weights="weight_config", ranges="range_log")

@@ -82,11 +82,11 @@ def test_the_range_log_can_be_merged_in_any_order_and_again(spark, data, tmp_pat
             assert_matches_sql(table.read().drop("previous_id"), range_log_sql.CURRENT_RANGES, data.path)
 
 
-def test_compaction_replaces_the_table_and_ignores_a_repeated_run(data, tmp_path):
-    stored = data.tier_history()
-    maintenance.compact_history(stored.where("run_no < 5"), str(tmp_path))
-    again = maintenance.compact_history(stored.union(stored.where("run_no = 8")), str(tmp_path))
-    assert_same_rows(again, history.compact(stored))
+def test_compaction_replaces_the_table_and_ignores_a_repeated_run(spark, data, tmp_path):
+    stored, table = data.tier_history(), maintenance.CompactedHistory(spark, str(tmp_path))
+    table.rebuild(stored.where("run_no < 5"))
+    table.rebuild(stored.union(stored.where("run_no = 8")))
+    assert_same_rows(table.read(), history.compact(stored))
 
 
 def test_rebuilding_a_month_leaves_the_other_months_unchanged(data, tmp_path):

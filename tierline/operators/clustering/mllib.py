@@ -3,7 +3,6 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tierline.operators.clustering.fitting import MAX_ITERATIONS, RESTARTS, refit
 from tierline.operators.clustering.models import CENTRES, Models
@@ -32,6 +31,5 @@ def fit_mllib(points: Points, k: int = CLUSTERS, restarts: int = RESTARTS, seed:
         fits = (kmeans.setSeed(seed + restart).fit(vectors) for restart in range(restarts))
         centres = [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]
         starts.append((*key, 0, centres + centres[-1:] * (k - len(centres))))
-    schema = StructType([*keys.schema, *schema_of(fit=INT, centres=CENTRES)])
-    rows = keys.sparkSession.createDataFrame(starts, schema)
+    rows = keys.sparkSession.createDataFrame(starts, schema_of(keys.schema, fit=INT, centres=CENTRES))
     return refit(points, Models(rows, points.group, points.dimensions, len(starts), k))

@@ -25,6 +25,12 @@ def load_months(activity: DataFrame) -> list[date]:
     return sorted({row.day.replace(day=1) for row in days.collect()})
 
 
+def loaded_in_month(activity: DataFrame, month: date) -> DataFrame:
+    """The rows that were loaded in the month that begins on the day ``month``."""
+    start = f"TIMESTAMP_NTZ '{month}'"
+    return activity.where(f"load_time >= {start} AND load_time < {start} + INTERVAL 1 MONTH")
+
+
 def recent_activity(activity: DataFrame, days: int = 90) -> DataFrame:
     """The rows that happened in the ``days`` that end with the day of the newest load.
 

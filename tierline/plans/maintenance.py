@@ -5,7 +5,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from tierline.functions.scores import month_of
 from tierline.operators import history
@@ -14,13 +13,26 @@ from tierline.operators.periods import load_months, month_end_scores
 from tierline.operators.range_log import CURRENT_RANGES, LABELS, newest_ranges
 from tierline.operators.scoring import member_freq, weigh
 from tierline.operators.weights import Weights
-from tierline.schemas import BIGINT, MEMBER_FREQ, MEMBER_TIERS, RANGE_LOG, SUBJECT_MEMBER, conform
+from tierline.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    INT,
+    MEMBER_FREQ,
+    MEMBER_TIERS,
+    RANGE_LOG,
+    SUBJECT_MEMBER,
+    TIER_HISTORY,
+    conform,
+    schema_of,
+)
 from tierline.sources.keyed_table import KeyedTable
 from tierline.sources.tables import ParquetTable, empty_table
 from tierline.workspace import materialise, materialise_as_table, materialise_counted
 
-MERGED_FREQ = StructType([*MEMBER_FREQ, StructField("batches", BIGINT), StructField("last_month", DateType())])
-MONTH_END_SCORES = StructType([StructField("load_month", DateType()), *MEMBER_FREQ, StructField("fraction", BIGINT)])
+MERGED_FREQ = schema_of(MEMBER_FREQ, batches=BIGINT, last_month=DATE)
+MONTH_END_SCORES = schema_of(schema_of(load_month=DATE), MEMBER_FREQ, fraction=BIGINT)
+COMPACTED_HISTORY = schema_of(MEMBER_TIERS, first_run=INT, last_run=INT, runs=BIGINT, is_current=BOOLEAN)
 
 
 class FrequencyTable(KeyedTable):
@@ -105,12 +117,15 @@ class CurrentRanges(KeyedTable):
         self.replace(newest_ranges(conform(log, RANGE_LOG), self.read()), len(self.batches))
 
 
-def compact_history(tier_history: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with the last known row of each subject and member, and return it."""
-    compacted = history.compact(tier_history)
-    table = KeyedTable(tier_history.sparkSession, path, compacted.schema, SUBJECT_MEMBER)
-    table.replace(compacted, len(table.batches))
-    return table.read()
+class CompactedHistory(KeyedTable):
+    """The last known row of every subject and member, with the span and number of its runs."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, COMPACTED_HISTORY, SUBJECT_MEMBER)
+
+    def rebuild(self, tier_history: DataFrame) -> None:
+        """Replace the table with the compaction of ``tier_history``."""
+        self.replace(history.compact(conform(tier_history, TIER_HISTORY)), len(self.batches))
 
 
 def backfill_month_ends(

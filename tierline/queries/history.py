@@ -24,7 +24,9 @@ def history_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history reduced to a stored table of each member's last known row per subject."""
-    return maintenance.compact_history(DataFolder(spark, data_dir).tier_history(), scratch_folder(spark, "compacted"))
+    table = maintenance.CompactedHistory(spark, scratch_folder(spark, "compacted"))
+    table.rebuild(DataFolder(spark, data_dir).tier_history())
+    return table.read()
 
 
 def tier_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
+    BooleanType,
     ByteType,
     DataType,
+    DateType,
     DecimalType,
     DoubleType,
     FloatType,
@@ -17,12 +19,14 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-INT, BIGINT, DOUBLE, STRING, TIME = IntegerType(), LongType(), DoubleType(), StringType(), TimestampNTZType()
+BOOLEAN, INT, BIGINT, DOUBLE = BooleanType(), IntegerType(), LongType(), DoubleType()
+STRING, DATE, TIME = StringType(), DateType(), TimestampNTZType()
 
 
-def schema_of(**columns: DataType) -> StructType:
-    """A schema of nullable columns, in the order given."""
-    return StructType([StructField(name, data_type) for name, data_type in columns.items()])
+def schema_of(*schemas: StructType, **columns: DataType) -> StructType:
+    """The columns of ``schemas`` and then the named ones, which are nullable."""
+    inherited = [field for schema in schemas for field in schema]
+    return StructType([*inherited, *(StructField(name, data_type) for name, data_type in columns.items())])
 
 
 # A member is all four of these columns together. Nulls equal each other and text is compared exactly.
@@ -31,18 +35,18 @@ MEMBER = tuple(MEMBER_COLUMNS)
 SUBJECT_MEMBER = ("classification", *MEMBER)
 
 ACTIVITY = schema_of(**MEMBER_COLUMNS, acttype=INT, count=BIGINT)
-DELIVERED_ACTIVITY = StructType([*ACTIVITY, StructField("act_time", TIME)])
-TIMED_ACTIVITY = StructType([*DELIVERED_ACTIVITY, StructField("load_time", TIME)])
+DELIVERED_ACTIVITY = schema_of(ACTIVITY, act_time=TIME)
+TIMED_ACTIVITY = schema_of(DELIVERED_ACTIVITY, load_time=TIME)
 WEIGHTS = schema_of(subject=INT, type=INT, weight=DOUBLE)
-WEIGHT_SETTINGS = StructType([StructField("id", BIGINT), *WEIGHTS])
+WEIGHT_SETTINGS = schema_of(schema_of(id=BIGINT), WEIGHTS)
 FILE_LINES = schema_of(line_id=BIGINT, file_name=STRING, line=STRING)
 
 MEMBER_FREQ = schema_of(classification=INT, **MEMBER_COLUMNS, freq=DOUBLE)
 MEMBER_TIERS = schema_of(**MEMBER_COLUMNS, freq=DOUBLE, fraction=BIGINT, clu_category=INT, classification=INT)
-TIERS_WITH_CUTS = StructType([*MEMBER_TIERS, *schema_of(low_cut=DOUBLE, high_cut=DOUBLE)])
-TIER_HISTORY = StructType([StructField("run_no", INT), *MEMBER_TIERS])
+TIERS_WITH_CUTS = schema_of(MEMBER_TIERS, low_cut=DOUBLE, high_cut=DOUBLE)
+TIER_HISTORY = schema_of(schema_of(run_no=INT), MEMBER_TIERS)
 RANGES = schema_of(acttype=INT, brandid=INT, shardingid=INT, rang=STRING, maximum=BIGINT)
-RANGE_LOG = StructType([StructField("id", BIGINT), *RANGES])
+RANGE_LOG = schema_of(schema_of(id=BIGINT), RANGES)
 
 # The stored types that each wanted type is also read from.
 _ALSO_ACCEPTED = {

@@ -39,7 +39,7 @@ _SETTINGS_LOCK = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with this library's defaults. Under ``spark-submit``, leave ``master`` out."""
+    """The running session, or a new one with this library's defaults. ``spark-submit`` sets ``master`` itself."""
     builder = SparkSession.builder.appName("tierline").config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

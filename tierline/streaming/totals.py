@@ -2,20 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from tierline.operators.scoring import counted_activity, for_every_subject, weigh
 from tierline.operators.tiers import totals_line
 from tierline.operators.weights import Weights
-from tierline.schemas import BIGINT, DOUBLE, INT, schema_of
+from tierline.schemas import BIGINT, DATE, DOUBLE, INT, schema_of
 from tierline.sources.keyed_table import KeyedTable
 from tierline.sources.totals_file import TotalsFile
 from tierline.streaming.job import SMALL_STATE, StreamingJob, WeightedStreamingJob
 
 SUBJECT_TOTALS = schema_of(classification=INT, activity_rows=BIGINT, total=DOUBLE)
-DAILY_ACTIVITY = schema_of(
-    classification=INT, act_day=DateType(), activity_rows=BIGINT, count_sum=BIGINT, late_rows=BIGINT
-)
+DAILY_ACTIVITY = schema_of(classification=INT, act_day=DATE, activity_rows=BIGINT, count_sum=BIGINT, late_rows=BIGINT)
 
 # A row is late if it is loaded more than this many hours after it happened.
 LATE_HOURS = 72
