@@ -45,7 +45,8 @@ def replay(
     ends = [first + (last - first) * number // deliveries for number in range(1, deliveries)]
     delivery = " + ".join(["0", *(f"if({arrival} > CAST('{end}' AS {arrival_type}), 1, 0)" for end in ends)])
     rows = table.select(*columns, F.expr(f"{delivery} AS delivery"))
-    rows.write.partitionBy("delivery").parquet(f"{files.path}/waiting")
+    # A delivery lies in few files, and small row groups let many tasks share each of them.
+    rows.write.partitionBy("delivery").option("parquet.block.size", 4 * 2**20).parquet(f"{files.path}/waiting")
 
     for number in range(deliveries):
         if files.exists(f"waiting/delivery={number}"):
