@@ -10,7 +10,7 @@ from tests.datasets import WEIGHTS, grid, settings_of, vouchers
 from tierline import GAME, SUBJECTS, VOUCHER, SchemaError, Subject, Weights, score_members, segment
 from tierline.operators.joins import union_all
 from tierline.operators.scoring import subject_status
-from tierline.schemas import ACTIVITY, WEIGHT_SETTINGS, conform
+from tierline.schemas import ACTIVITY, TIERS_WITH_CUTS, WEIGHT_SETTINGS, conform
 from tierline.session import session_settings
 
 STANDARD = Weights(WEIGHTS)
@@ -168,6 +168,14 @@ def test_column_case_and_narrow_types_are_accepted(spark):
     assert conform(spark.createDataFrame([("a", 1, 2, 3, 4, 5, "x")], stored), ACTIVITY).schema == ACTIVITY
 
 
+def test_tables_are_checked_and_renamed_on_their_way_into_a_fit(activity):
+    shouted = activity(grid()).toDF(*(name.upper() for name in ACTIVITY.names)).withColumn("region", F.lit("north"))
+    assert segment(shouted, STANDARD, by=["region"]).members().columns == ["region", *TIERS_WITH_CUTS.names]
+    for job in (segment, score_members):
+        with pytest.raises(SchemaError, match="count is string"):
+            job(shouted.withColumn("count", F.lit("3")), STANDARD)
+
+
 def test_all_schema_problems_are_reported_at_once(activity):
     table = activity(grid()).drop("copid").withColumn("count", F.lit(1.5)).select("*", F.col("name").alias("NAME"))
     with pytest.raises(SchemaError, match="name is ambiguous; column copid is missing; column count is double"):

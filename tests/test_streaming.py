@@ -113,6 +113,8 @@ def test_a_running_job_loads_text_files_as_they_appear(spark, tmp_path):
         for name, text in (("monday.tsv", sound + "torn\n"), ("tuesday.tsv", sound * 2)):
             (tmp_path / name).write_bytes(text.encode())
             (tmp_path / name).rename(inbox / name)
+            # The first wait can be ended by a trigger that listed the folder just before the file arrived.
+            query.processAllAvailable()
             query.processAllAvailable()
     finally:
         query.stop()

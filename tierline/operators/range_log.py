@@ -14,7 +14,7 @@ CURRENT_RANGES = schema_of(
 )
 
 
-def judge_ranges(log: DataFrame) -> DataFrame:
+def parse_ranges(log: DataFrame) -> DataFrame:
     """Add the nine ``numbers`` of each range string, and ``well_formed``: three segments whose bounds meet."""
     # Exploding a one-element array keeps later filters from parsing the string again for each use.
     parsed = log.withColumn("numbers", F.explode(F.array(range_numbers("rang"))))
@@ -28,7 +28,7 @@ def unpack_ranges(log: DataFrame) -> DataFrame:
         for place, tier in enumerate(TIERS)
     )
     return (
-        judge_ranges(log)
+        parse_ranges(log)
         .where("well_formed")
         .selectExpr("id", *LABELS, f"stack({len(TIERS)}, {segments}) AS (tier, low, high, members)")
         .select("id", "tier", *LABELS, "low", "high", "members")
@@ -37,7 +37,7 @@ def unpack_ranges(log: DataFrame) -> DataFrame:
 
 def malformed_ranges(log: DataFrame) -> DataFrame:
     """The log rows whose range string is null or not well-formed."""
-    return judge_ranges(log).where("NOT well_formed").select(log.columns)
+    return parse_ranges(log).where("NOT well_formed").select(log.columns)
 
 
 def newest_ranges(log: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def newest_ranges(log: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     log rows can be merged into it in any order and any number of times.
     """
     entries = (
-        judge_ranges(log)
+        parse_ranges(log)
         .where("well_formed")
         .selectExpr(
             *LABELS,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierline.functions.scores import subject_of
 from tierline.operators.joins import attach
 from tierline.operators.weights import Weights
-from tierline.schemas import SUBJECT_MEMBER
+from tierline.schemas import ACTIVITY, SUBJECT_MEMBER, conform
 from tierline.subjects import CLUSTERS, SUBJECTS, Subject
 
 
@@ -69,7 +69,7 @@ def with_scores(
 
 def score_members(activity: DataFrame, weights: Weights) -> DataFrame:
     """One row per subject and member, with ``freq``, ``total`` and ``fraction``."""
-    return score_weighted(weigh(activity, weights), weights)
+    return score_weighted(weigh(conform(activity, ACTIVITY), weights), weights)
 
 
 def score_weighted(weighted: DataFrame, weights: Weights) -> DataFrame:

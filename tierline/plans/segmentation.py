@@ -11,6 +11,7 @@ from tierline.operators.histogram import SCORE_POINT, ScoreHistogram
 from tierline.operators.scoring import for_every_subject, member_freq, weigh, with_status
 from tierline.operators.tiers import TIERED_COLUMNS, range_rows, summarise_tiers, totals_line, with_tiers
 from tierline.operators.weights import Weights
+from tierline.schemas import ACTIVITY, conform
 from tierline.subjects import CLUSTERS, PROGRAMME_BRAND, PROGRAMME_SHARD
 from tierline.workspace import materialise
 
@@ -76,7 +77,7 @@ def segment(
     """
     if method not in FIT_METHODS:
         raise ValueError(f"Unknown method {method!r}; choose from {', '.join(FIT_METHODS)}")
-    freq, histogram = scored_population(activity, weights, by)
+    freq, histogram = scored_population(conform(activity, ACTIVITY, keep=by), weights, by)
     points = histogram.points() if outlier_share is None else _points_without_outliers(histogram, outlier_share)
     return Segmentation(freq, histogram, FIT_METHODS[method](points), outlier_share)
 

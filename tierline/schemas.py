@@ -1,5 +1,7 @@
 """The tables that jobs read and write, and the check that inputs pass on the way in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
@@ -61,11 +63,11 @@ class SchemaError(ValueError):
     """An input lacks a needed column or holds it in a type that cannot be used."""
 
 
-def conform(table: DataFrame, schema: StructType) -> DataFrame:
+def conform(table: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Select the columns of ``schema`` under their usual names and types, or refuse the table.
 
     The case of column names does not matter, narrower number types are widened, and other columns
-    are dropped. All problems are reported at once, before any data is read.
+    than those in ``keep`` are dropped. All problems are reported at once, before any data is read.
     """
     problems, columns = [], []
     stored = table.schema.fields
@@ -80,7 +82,7 @@ def conform(table: DataFrame, schema: StructType) -> DataFrame:
             columns.append(f"CAST(`{matches[0].name}` AS {wanted_type}) AS `{wanted.name}`")
     if problems:
         raise SchemaError("; ".join(problems))
-    return table.selectExpr(*columns)
+    return table.selectExpr(*columns, *(f"`{name}`" for name in keep if name not in schema.names))
 
 
 def _readable_as(stored: DataType, wanted: DataType) -> bool:

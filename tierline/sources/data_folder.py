@@ -19,7 +19,7 @@ class DataFolder:
     path: str
 
     def location(self, table: str) -> str:
-        return f"{self.path.rstrip('/')}/{table}.parquet"
+        return f"{self.path}/{table}.parquet"
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return schemas.conform(self.spark.read.parquet(self.location(table)), schema)
