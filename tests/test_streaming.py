@@ -103,6 +103,14 @@ def test_jobs_leave_the_session_settings_as_they_found_them(spark, data, tmp_pat
     assert {key: spark.conf.get(key, None) for key in before} == before
 
 
+def test_the_first_start_fixes_the_number_of_state_partitions(data, tmp_path):
+    for stream, partitions in zip(in_random_order(MemberFreqStream, data, tmp_path), (2, None, 5)):
+        job = opened(MemberFreqStream, data, tmp_path)
+        job.catch_up(stream, partitions)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
+    assert_matches_sql(job.result(), SQL_OF[MemberFreqStream], data.path)
+
+
 def test_a_running_job_loads_text_files_as_they_appear(spark, tmp_path):
     inbox, job = tmp_path / "inbox", FileIngestStream(spark, str(tmp_path / "job"))
     inbox.mkdir()

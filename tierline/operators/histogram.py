@@ -25,7 +25,8 @@ class ScoreHistogram:
     Attributes:
         group: The columns that name a group.
         sizes: One row per group: ``activity_rows``, ``members``, ``total`` and its number of ``bins``.
-        groups, largest_group, bin_count: The number of groups, and of bins in the largest and in all.
+        groups, largest_group: The number of groups, and of bins in the largest.
+        bin_count, member_count: The number of bins and of members in all groups together.
     """
 
     def __init__(self, freq: DataFrame, weights: Weights, by: Sequence[str] = (), members: str = "1"):
@@ -51,10 +52,13 @@ class ScoreHistogram:
             F.expr("CAST(sum(freq_sum) AS double) AS total"),
             F.expr("count(*) AS bins"),
         )
-        self.sizes, measured = materialise_measured(sizes, groups="count(*)", largest="max(bins)", bins="sum(bins)")
+        self.sizes, measured = materialise_measured(
+            sizes, groups="count(*)", largest="max(bins)", bins="sum(bins)", members="sum(members)"
+        )
         self.groups = measured["groups"]
         self.largest_group = measured["largest"] or 0
         self.bin_count = measured["bins"] or 0
+        self.member_count = measured["members"] or 0
 
     def score(self, freq: DataFrame) -> DataFrame:
         """Add ``total``, ``group_members`` and ``fraction`` to the rows of groups that can be scored."""

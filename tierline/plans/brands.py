@@ -6,6 +6,7 @@ from tierline.functions.scores import member_hash
 from tierline.operators.weights import Weights
 from tierline.plans.segmentation import segment
 from tierline.schemas import RANGES
+from tierline.session import partitions_for
 from tierline.sources.tables import Table, partition_replacer
 
 
@@ -19,7 +20,7 @@ def publish_brand_tiers(activity: DataFrame, weights: Weights, members_path: str
     members = segmentation.members()
     layout = ("classification", "brandid")
     # Ranges of the member hash give a small brand one file and spread a large one over many tasks.
-    tasks = int(activity.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = partitions_for(activity.sparkSession, segmentation.histogram.member_count)
     partition_replacer(members.repartitionByRange(tasks, *layout, member_hash()), *layout).parquet(members_path)
     ranges.append(segmentation.ranges().select(RANGES.names))
     return members

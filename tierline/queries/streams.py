@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline.operators.range_log import published_cuts
 from tierline.queries.clusters import CENTRE_LISTS
+from tierline.session import partitions_for
 from tierline.sources.data_folder import DataFolder
 from tierline.streaming.centres import CentreStream
 from tierline.streaming.ingest import FileIngestStream, RepeatFilterStream
@@ -20,9 +21,9 @@ from tierline.workspace import materialise, scratch_folder
 
 def _replayed(job: type[StreamingJob], table: DataFrame, arrival: str = "load_time", **settings) -> DataFrame:
     spark = table.sparkSession
-    folder = scratch_folder(spark, "stream")
+    folder, partitions = scratch_folder(spark, "stream"), partitions_for(spark, table.count())
     for stream in replay(table, arrival, job.reads, f"{folder}/input"):
-        job(spark, folder, **settings).catch_up(stream)
+        job(spark, folder, **settings).catch_up(stream, partitions)
     return job(spark, folder, **settings).result()
 
 

@@ -25,6 +25,8 @@ BROADCAST_ROWS = Limit("spark.tierline.broadcastRows", 250_000)
 # The most pre-aggregated rows of one group that a single task may cluster or put in order.
 TASK_ROWS = Limit("spark.tierline.taskRows", 200_000)
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -49,6 +51,12 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """The session's shuffle partitions, or fewer for few rows. For shuffles that Spark cannot shrink itself."""
+    enough = max(spark.sparkContext.defaultParallelism, rows // TASK_ROWS.of(spark))
+    return min(int(spark.conf.get(SHUFFLE_PARTITIONS)), enough)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply runtime settings for the length of a block, then put the earlier values back."""

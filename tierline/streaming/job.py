@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tierline.operators.weights import Weights
-from tierline.session import session_settings
+from tierline.session import SHUFFLE_PARTITIONS, session_settings
 from tierline.sources.files import Folder
 
 # State with a row per member or per activity outgrows the heap, so it is kept on disk.
@@ -20,7 +20,7 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # State with a row per subject or per day is merged before the shuffle, and each partition costs a file per batch.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+SMALL_STATE = {SHUFFLE_PARTITIONS: "4"}
 
 
 class StreamingJob(ABC):
@@ -61,8 +61,12 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it is now."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``, such as ``"5 minutes"``; without one, stop when caught up."""
+    def start(self, stream: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Run a batch every ``interval``, such as ``"5 minutes"``; without one, stop when caught up.
+
+        Large state is split into ``partitions``, by default the session's shuffle partitions. The
+        first start fixes that number for good.
+        """
         writer = (
             self.transform(stream.select(*self.reads))
             .writeStream.outputMode(self.output_mode)
@@ -70,12 +74,13 @@ class StreamingJob(ABC):
             .foreachBatch(self._write_once)
         )
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with session_settings(stream.sparkSession, self.settings):
+        sizing = {SHUFFLE_PARTITIONS: partitions} if partitions else {}
+        with session_settings(stream.sparkSession, {**sizing, **self.settings}):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
 
     def _write_once(self, rows: DataFrame, batch: int) -> None:
         if self.is_written(batch):
