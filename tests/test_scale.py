@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
-from tierline import DataFolder
+from tests.datasets import WEIGHTS, grid
+from tierline import DataFolder, Weights, segment
 from tierline.operators.joins import attach, join_null_safe
 from tierline.operators.ordered import with_preceding_totals
 from tierline.operators.range_log import newest_ranges
 from tierline.operators.text_lines import HISTORY_HEADER, parse_deliveries, parse_history
 from tierline.queries import activity, clusters, history, scoring, tiers
-from tierline.schemas import FILE_LINES
+from tierline.schemas import ACTIVITY, FILE_LINES
 from tierline.session import session_settings
 from tierline.workspace import CHECKPOINT_DIR, shared_folder
 
@@ -116,6 +117,28 @@ def test_very_long_lines_are_parsed_whole(spark):
     assert rows_of(parse_deliveries(delivered).select("name", "vipid")) == [(name, 7)]
 
 
+def test_a_fit_outlives_the_executors_that_computed_it(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    result = segment(spark.createDataFrame(grid(), ACTIVITY).mapInArrow(counted, ACTIVITY), Weights(WEIGHTS))
+    members, ranges = rows_of(result.members()), rows_of(result.ranges())
+
+    # What is lost with an executor: its shuffle output and whatever it had cached.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+    assert_same_rows(result.members(), members)
+    assert_same_rows(result.ranges(), ranges)
+    assert rows_read.value == len(grid())
+
+
 def cluster_session(settings: dict) -> SimpleNamespace:
     folders = []
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=folders.append)

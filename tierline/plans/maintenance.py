@@ -42,7 +42,10 @@ class FrequencyTable(KeyedTable):
         super().__init__(spark, path, MERGED_FREQ, SUBJECT_MEMBER)
 
     def merge_month(self, freq: DataFrame, month: date) -> bool:
-        """Add the member frequencies of one month of loads. A month that is already in is skipped."""
+        """Add the member frequencies of one month of loads. A month that is already in is skipped.
+
+        Merged months keep the weights they were summed under; after a change, build a new table.
+        """
         batch = freq.selectExpr(
             *SUBJECT_MEMBER, "CAST(freq AS double) AS freq", "1L AS batches", f"DATE '{month}' AS last_month"
         )
