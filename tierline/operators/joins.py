@@ -21,7 +21,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int, how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    lookup_rows: int,
+    how: str = "inner",
+    key_rows: str | None = None,
+) -> DataFrame:
     """Join a lookup table to many rows without sending all rows of one key to one task.
 
     ``lookup_rows`` is a counted or proven upper bound on the size of ``lookup``. Within the
@@ -29,13 +36,23 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows:
     """
     if lookup_rows <= BROADCAST_ROWS.of(rows.sparkSession):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    return _join_splitting_hot_keys(rows, lookup, keys, how)
+    return join_splitting_hot_keys(rows, lookup, keys, how, key_rows)
 
 
-def _join_splitting_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that salts each hot key by its size, and copies only those keys of the lookup."""
-    parts = f"least(ceil(count(*) / {TASK_ROWS.of(rows.sparkSession)}), {_MOST_SPLITS}) AS _parts"
-    sizes = rows.groupBy(*keys).agg(F.expr(parts)).where("_parts > 1")
+def join_splitting_hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", key_rows: str | None = None
+) -> DataFrame:
+    """A shuffle join that salts each hot key by its size, and copies only those keys of the lookup.
+
+    If ``lookup`` has one row per key and a column that tells how many of ``rows`` have that key,
+    naming it as ``key_rows`` saves the pass that counts them.
+    """
+    if key_rows:
+        counted = lookup.select(*keys, F.col(key_rows).alias("_rows"))
+    else:
+        counted = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
+    parts = f"least(ceil(_rows / {TASK_ROWS.of(rows.sparkSession)}), {_MOST_SPLITS}) AS _parts"
+    sizes = counted.select(*keys, F.expr(parts)).where("_parts > 1")
     hot = F.broadcast(materialise(sizes.orderBy(F.desc("_parts")).limit(_MOST_SPLITS)))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:

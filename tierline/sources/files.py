@@ -16,6 +16,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self, name: str) -> str:
+        """The full address of an entry, with its file system."""
+        return self._files.makeQualified(self._at(name)).toUri().toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder has an entry of this name or, without a name, exists itself."""
         return self._files.exists(self._at(name))
@@ -34,11 +38,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str = "") -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a new file. Readers see either all of it or no file."""
-        draft = f".draft-{uuid.uuid4().hex}" if text else name
+        draft = f".draft-{uuid.uuid4().hex}" if content else name
         stream = self._files.create(self._at(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if draft != name:
