@@ -154,7 +154,7 @@ class _Lattice(NamedTuple):
         costs[:, 0] = np.where(imitates & ~repeats, np.where(inside, _LITERAL_COST, _TRAILING_COST), 0)
         separates = each(SEPARATORS.__contains__, bool) & inside
         costs[separates, 1] = np.where(spaced, _SPACING_COST, _SEPARATOR_COST)[separates]
-        doubles = repeats & (is_letter | np.isfinite(costs[:, 2]))
+        doubles = (repeats | echoes & np.roll(separates, 1)) & (is_letter | np.isfinite(costs[:, 2]))
         costs[doubles, 1] = np.where(stretched, _STRETCHED_COST, _DOUBLED_COST)[doubles]
         # Numbers and rows of signs are no disguise.
         span = np.cumsum(is_end) - is_end

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tierline.llm import batches
 from tierline.llm.batches import to_numpy
-from tierline.llm.tables import store, store_counted
+from tierline.llm.tables import once, store, store_counted
 from tierline.operators.joins import join_splitting_hot_keys
 from tierline.session import TASK_ROWS
 from tierline.sources.files import Folder
@@ -84,7 +84,7 @@ class DigestArray:
         if not self.files:
             return rows.withColumn("found", F.array().cast(f"array<struct<{_ENTRY}>>"))
         probe = F.arrow_udf(_LocalCopy(self.files, self.shard_count).probe, f"array<struct<{_ENTRY}>>")
-        return rows.withColumn("found", probe(F.transform(keys, lambda key: F.struct(F.xxhash64(key), key))))
+        return rows.withColumn("found", once(probe(F.transform(keys, lambda key: F.struct(F.xxhash64(key), key)))))
 
     def _look_up_by_shard(self, rows: DataFrame) -> DataFrame:
         """Send the distinct keys to their shards instead, in portions that fit a task."""

@@ -44,9 +44,9 @@ NOTICES = (
     Template("apache-2.0", "Licensed under the [Apache License], [Version 2.0]"),
     Template("apache-2.0", "under the [Apache License 2.0]"),
     Template("mit", "under the [MIT License]"),
-    Template("mit", "[Permission is hereby granted], [free of charge], to any person obtaining a copy of this software"),
-    Template("bsd", "[Redistribution and use] in [source and binary forms], with or without modification, are permitted"),
-    Template("isc", "[Permission to use, copy, modify], and/or distribute this software for any purpose [with or without fee]"),
+    Template("mit", "[Permission is hereby granted], [free of charge], to any person obtaining a copy"),
+    Template("bsd", "[Redistribution and use] in [source and binary forms], with or without modification"),
+    Template("isc", "[distribute this software] for any purpose [with or without fee] is hereby granted"),
     Template("mpl-2.0", "subject to the terms of the [Mozilla Public License], v. [2.0]"),
     Template("unlicense", "This is [free and unencumbered software] released into the [public domain]"),
     Template("cc0-1.0", "[CC0 1.0] Universal"),

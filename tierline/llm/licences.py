@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.licence_templates import TEMPLATES, Template
+from tierline.llm.tables import once
 from tierline.llm.words import ascii_lower
 
 # A word of a text whose A-Z are in lower case: a-z, digits and everything beyond ASCII.
@@ -63,7 +64,7 @@ def scan_licences(
     keyed = F.filter(placements, lambda placement: _has_key_phrases(template_of(placement), _start(placement)))
     measured = F.transform(keyed, lambda placement: _match(template_of(placement), placement))
     similar = F.filter(measured, lambda match: match.similarity >= min_similarity)
-    verified = docs.select("doc_id", _once(split).alias("words")).withColumn("verified", _once(similar))
+    verified = docs.select("doc_id", once(split).alias("words")).withColumn("verified", once(similar))
     scores = F.transform("matches", lambda match: F.when(match.is_mention, MENTION_SCORE).otherwise(match.similarity))
     matches = F.transform(F.filter("verified", is_first_alignment), lambda match: match.dropFields("placement"))
     return verified.select("doc_id", F.size("words").cast("long").alias("n_words"), matches.alias("matches")).select(
@@ -73,11 +74,6 @@ def scan_licences(
     )
 
 
-def _once(value: Column) -> Column:
-    """The value by way of a generator, so that no later filter can have it computed again inside a lambda."""
-    return F.explode(F.array(value))
-
-
 def _literal(value: object, ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), ddl)
 
@@ -159,10 +155,11 @@ def _has_key_phrases(template: Column, start: Column) -> Column:
 def _match(template: Column, placement: Column) -> Column:
     near = _words_near(template, _start(placement))
     in_place = F.filter(template.words, lambda posting: F.array_contains(near(posting.place, 1), posting.word))
+    similarity = F.aggregate(in_place, F.lit(0.0), lambda total, posting: total + posting.weight)
     return F.struct(
         template.label.alias("label"),
         F.greatest(_start(placement), F.lit(0)).cast("long").alias("start"),
         template.is_mention.alias("is_mention"),
-        F.round(F.aggregate(in_place, F.lit(0.0), lambda total, posting: total + posting.weight), 6).alias("similarity"),
+        F.round(similarity, 6).alias("similarity"),
         placement.alias("placement"),
     )

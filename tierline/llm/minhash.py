@@ -2,8 +2,8 @@
 
 Plain banding computes fresh minhashes for every table. Here a document gets m small *collections*
 of minhashes, and every pair of collections is the key of one table (Andoni and Indyk, 2006). That
-gives m(m - 1)/2 tables for the price of m: at a similarity of 0.8, 435 tables of ten minhashes
-each come from 150 minhashes instead of 4,350.
+gives m(m - 1)/2 tables for the price of m: at a similarity of 0.8, 465 tables of ten minhashes
+each come from 155 minhashes instead of 4,650.
 """
 
 from collections.abc import Callable, Sequence
@@ -186,7 +186,8 @@ def _grouped(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
     components = Candidates.find(_table_keys(contents), fetch, minhash.max_distance).components(minhash.matcher)
     groups, size = copy_groups(contents, components, F.col("first"))
-    return attach(signed, groups, ["digest"], size, "left").withColumn("group_first", F.coalesce("group_first", own_key))
+    grouped = attach(signed, groups, ["digest"], size, "left", "copies")
+    return grouped.withColumn("group_first", F.coalesce("group_first", own_key))
 
 
 def _table_keys(contents: DataFrame) -> DataFrame:

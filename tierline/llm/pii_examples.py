@@ -38,7 +38,8 @@ class _Writer(random.Random):
         self.shuffle(passages)
         pieces = [self.choice(["", f"{self.prose()} "])]
         for passage in passages:
-            pieces += [*passage, self.choice([" ", " ", ", ", ". ", "\n"]), self.prose(), self.choice([" ", ". ", "\n"])]
+            pieces += [*passage, self.choice([" ", " ", ", ", ". ", "\n"])]
+            pieces += [self.prose(), self.choice([" ", ". ", "\n"])]
         return pieces[: self.choice([None, -3])]
 
     def person(self) -> tuple[list[_Piece], list[_Piece]]:

@@ -1,6 +1,6 @@
 """Intermediate tables, and joins back to the documents that they were derived from."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierline.operators.joins import attach
@@ -26,6 +26,11 @@ def store_counted(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame
     return stored, observation.get["measure"] or 0
 
 
+def once(value: Column) -> Column:
+    """The value by way of a generator, so that the optimizer cannot move it into the lambdas that use it."""
+    return F.explode(F.array(value))
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """The document key and ``text``, with all original columns packed in ``document`` so that none can clash."""
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", F.struct("*").alias("document"))
