@@ -84,7 +84,8 @@ class DigestArray:
         if not self.files:
             return rows.withColumn("found", F.array().cast(f"array<struct<{_ENTRY}>>"))
         probe = F.arrow_udf(_LocalCopy(self.files, self.shard_count).probe, f"array<struct<{_ENTRY}>>")
-        return rows.withColumn("found", once(probe(F.transform(keys, lambda key: F.struct(F.xxhash64(key), key)))))
+        asked = rows.withColumn("found", once(F.transform(keys, lambda key: F.struct(F.xxhash64(key), key))))
+        return asked.withColumn("found", probe("found"))
 
     def _look_up_by_shard(self, rows: DataFrame) -> DataFrame:
         """Send the distinct keys to their shards instead, in portions that fit a task."""

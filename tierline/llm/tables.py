@@ -27,7 +27,7 @@ def store_counted(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame
 
 
 def once(value: Column) -> Column:
-    """The value by way of a generator, so that the optimizer cannot move it into the lambdas that use it."""
+    """The value by way of a generator, so that the optimizer cannot move it into the expressions that use it."""
     return F.explode(F.array(value))
 
 
