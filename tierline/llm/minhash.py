@@ -23,7 +23,7 @@ from tierline.llm.candidates import Candidates, text_load
 from tierline.llm.components import copy_groups
 from tierline.llm.tables import DOCUMENT_KEY, keyed, store, store_counted, without
 from tierline.llm.words import HASH_BASE, Words, digest_strings, odd_numbers, window_hashes
-from tierline.operators.joins import attach
+from tierline.operators.joins import attach, join_splitting_hot_keys
 
 # Shingles are hashed this many at a time, which keeps the matrix of hash values in the processor's cache.
 _SHINGLES_AT_ONCE = 1024
@@ -197,10 +197,10 @@ def _table_keys(contents: DataFrame) -> DataFrame:
     pairs are formed. Most texts then need no table at all.
     """
     halves = contents.selectExpr("id", "explode(collections) AS half")
-    common, size = store_counted(halves.groupBy("half").agg(F.expr("count(*) AS texts")).where("texts > 1"))
+    common = store(halves.groupBy("half").agg(F.expr("count(*) AS texts")).where("texts > 1"))
     pairs = "transform(halves, (a, place) -> transform(slice(halves, 1, place), b -> xxhash64(a, b)))"
     return (
-        attach(halves, common, ["half"], size, "semi", "texts")
+        join_splitting_hot_keys(halves, common, ["half"], "semi", "texts")
         .groupBy("id")
         .agg(F.expr("sort_array(collect_list(half)) AS halves"))
         .where("size(halves) > 1")
