@@ -102,7 +102,7 @@ class Candidates:
             .where("NOT lives_here")
             .selectExpr("leader AS id", "home AS tile")
         )
-        return self.items.withColumn("tile", F.col("home")).unionByName(self._with_items(*store_counted(away)))
+        return self.items.withColumn("tile", F.col("home")).unionByName(self._with_items(store(away)))
 
     def visitors(self, labelled: DataFrame) -> DataFrame | None:
         """The items that must meet those of another home, once per such pair of homes, its ``tile``.
@@ -127,11 +127,11 @@ class Candidates:
             .selectExpr("id", "component", "xxhash64(least(home, host), greatest(home, host)) AS tile")
             .distinct()
         )
-        return self._with_items(visits, size) if size else None
+        return self._with_items(visits) if size else None
 
-    def _with_items(self, visits: DataFrame, size: int) -> DataFrame:
+    def _with_items(self, visits: DataFrame) -> DataFrame:
         """Join each visit to its item. Payloads have no bound on their size, so they are never broadcast."""
-        return join_splitting_hot_keys(visits, self.items if size else self.items.limit(0), ["id"])
+        return join_splitting_hot_keys(visits, self.items, ["id"])
 
 
 def _promising(memberships: DataFrame, max_distance: int) -> DataFrame:

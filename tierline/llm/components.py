@@ -1,10 +1,15 @@
 """Connected components of a graph that never leaves the cluster."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.tables import store, store_counted
 from tierline.operators.joins import attach
+from tierline.session import TASK_ROWS
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,35 +19,50 @@ def connected_components(links: DataFrame) -> DataFrame:
     or twice the same id are ignored.
 
     Every link points from its larger to its smaller end. A node is settled if it only has links
-    coming in, or only one going out. Each pass moves the ends at unsettled nodes to their smallest
-    neighbours (connect, shortcut and alter; Liu and Tarjan, 2019). The links never multiply, and a
-    path of n nodes takes about log n passes.
+    coming in, or only one going out; in groups of copies nearly all are from the start. Each pass
+    gives the others a smaller parent, by merging as many of their links as fit a task, and moves the
+    ends of all links to these parents (connect, shortcut and alter; Liu and Tarjan, 2019). Even if
+    no task can merge anything, a path of n nodes takes about log n passes.
     """
     left, right = links.columns
     ordered = links.select(F.greatest(left, right).alias("id"), F.least(left, right).alias("component"))
     links = store(ordered.where("id > component").distinct())
     while True:
-        unsettled, count = store_counted(_unsettled_nodes(links))
+        unsettled, count = store_counted(_unsettled_nodes(links), "sum(outgoing)")
         if not count:
             return links
-        links = store(_move_ends(links, unsettled, count))
+        tasks = -(-count // TASK_ROWS.of(links.sparkSession))
+        dealt = attach(links, unsettled, ["id"], count, "semi").repartition(tasks)
+        roots = dealt.mapInArrow(_local_roots, "id long, component long")
+        parents = store(roots.groupBy("id").agg(F.expr("min(component) AS component")))
+        links = store(_move_ends(links.unionByName(parents), parents, 2 * count))
 
 
 def _unsettled_nodes(links: DataFrame) -> DataFrame:
     return (
-        links.selectExpr("stack(2, id, component, component, NULL) AS (node, smaller)")
-        .groupBy("node")
-        .agg(
-            F.expr("min(smaller) AS parent"),
-            F.expr("min(smaller) < max(smaller) OR count(smaller) BETWEEN 1 AND count(*) - 1 AS unsettled"),
-        )
-        .where("unsettled")
+        links.selectExpr("stack(2, id, true, component, false) AS (id, goes_out)")
+        .groupBy("id")
+        .agg(F.expr("count_if(goes_out) AS outgoing"), F.expr("count(*) AS ends"))
+        .where("outgoing > 0 AND ends > 1")
     )
 
 
-def _move_ends(links: DataFrame, unsettled: DataFrame, count: int) -> DataFrame:
+def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The components of one task's links, by hooking roots onto smaller ones and jumping pointers."""
+    ends = np.concatenate([np.empty((0, 2), np.int64), *(np.column_stack(batch.columns) for batch in batches)])
+    nodes, ends = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while not np.array_equal(roots[roots], roots):
+            roots = roots[roots]
+        ends = roots[ends]
+    yield pa.record_batch({"id": nodes, "component": nodes[roots]}).filter(nodes != nodes[roots])
+
+
+def _move_ends(links: DataFrame, parents: DataFrame, count: int) -> DataFrame:
     for end in ("id", "component"):
-        links = attach(links, unsettled.selectExpr(f"node AS {end}", f"parent AS {end}_parent"), [end], count, "left")
+        links = attach(links, parents.toDF(end, f"{end}_parent"), [end], count, "left")
     return (
         # A node keeps the link to its own parent, so that it stays in the graph.
         links.selectExpr("if(id_parent < component, id_parent, id) AS a", "coalesce(component_parent, component) AS b")
