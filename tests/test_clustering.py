@@ -1,6 +1,7 @@
 """The clustering methods, in tasks and as DataFrame aggregations."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -12,9 +13,13 @@ from tests.comparing import assert_same_rows, rows_of
 from tierline.operators.clustering import (
     Models,
     Points,
+    adapt,
+    bands,
     fit_best_of_restarts,
+    fit_by_aggregation,
     fit_mllib,
     fit_optimal,
+    fit_random,
     fit_repeatable,
     kernels,
     optimal_bands,
@@ -27,6 +32,9 @@ def on_line(freqs, slope: float) -> list[tuple]:
     return [(float(freq), float(int(freq * slope))) for freq in freqs]
 
 
+LARGE_AND_CLOSE = on_line([10**9 + gap for gap in (4, 7, 8, 16, 36, 48, 51, 54)], 62_500 / (10**9 + 28))
+
+
 def points_from(spark, groups: dict) -> Points:
     rows = [(group, list(point)) for group, points in groups.items() for point in points]
     return Points.of(spark.createDataFrame(rows, "brandid int, point array<double>"), ["brandid"], len(rows[0][1]))
@@ -39,7 +47,7 @@ def group_of(points) -> kernels.Group:
 
 @pytest.fixture(scope="module")
 def groups() -> dict:
-    """A null group with a giant, a falling line, exact ties, a flat score and too few distinct points."""
+    """A null group with a giant, a falling line, exact ties, a flat score, too few points and large close ones."""
     draw = random.Random(3)
     return {
         None: on_line([int(draw.expovariate(0.02)) / 4 - 3 for _ in range(300)] + [10**12], 7.3),
@@ -47,6 +55,7 @@ def groups() -> dict:
         2: on_line(range(12), 2),
         3: on_line([draw.randint(0, 30) for _ in range(50)], 0),
         4: on_line([1, 1, 2, 2, 2, 9], 10),
+        5: LARGE_AND_CLOSE,
     }
 
 
@@ -86,8 +95,10 @@ def test_a_giant_does_not_blur_the_bands_of_the_others(groups):
         (optimal_bands, 0),
         (lambda points: fit_optimal(points, [2, 3]).centres(), BROADCAST_ROWS.default),
         (lambda points: fit_repeatable(points).profile(points), BROADCAST_ROWS.default),
+        (lambda points: fit_random(points).centres(), BROADCAST_ROWS.default),
+        (lambda points: adapt(points, fit_repeatable(points, max_iterations=1), 2).centres(), BROADCAST_ROWS.default),
     ],
-    ids=["bands", "optimal", "repeatable"],
+    ids=["bands", "optimal", "repeatable", "random", "adapted"],
 )
 def test_large_groups_get_the_same_result_as_in_one_task(spark, groups, solve, broadcast_rows):
     points = points_from(spark, groups)
@@ -97,15 +108,15 @@ def test_large_groups_get_the_same_result_as_in_one_task(spark, groups, solve, b
 
 
 def test_a_band_search_of_many_passes_stays_exact_and_plannable(spark, groups, small_tasks, monkeypatch):
-    monkeypatch.setattr(kernels, "FAN_OUT", 2)
+    monkeypatch.setattr(bands, "_FAN_OUT", 2)
     points = groups[None][:-1]
-    bands = optimal_bands(points_from(spark, {1: points})).orderBy("cluster").collect()
-    assert np.allclose([band.centre for band in bands], brute_force.best_centres(points, 5), rtol=1e-12)
+    found = optimal_bands(points_from(spark, {1: points})).orderBy("cluster").collect()
+    assert np.allclose([band.centre for band in found], brute_force.best_centres(points, 5), rtol=1e-12)
 
 
 def test_of_equally_good_splits_the_one_with_small_early_bands_wins(spark, groups):
-    bands = optimal_bands(points_from(spark, {2: groups[2], 4: groups[4]})).orderBy("cluster").collect()
-    assert [(band.brandid, band.members) for band in bands] == [(2, 2), (2, 2), (2, 2), (2, 3), (2, 3)]
+    found = optimal_bands(points_from(spark, {2: groups[2], 4: groups[4]})).orderBy("cluster").collect()
+    assert [(band.brandid, band.members) for band in found] == [(2, 2), (2, 2), (2, 2), (2, 3), (2, 3)]
 
 
 def test_row_order_and_partitioning_do_not_change_repeatable_centres(spark):
@@ -126,13 +137,19 @@ def test_an_empty_cluster_keeps_its_centre_and_ties_go_to_the_lowest(spark, task
         assert rows_of(refit(points, previous).rows) == [(1, 0, [[1.0, 0.0], [5.0, 0.0], [900.0, 9.0]])]
 
 
-def test_condensing_keeps_every_member_and_the_mean(spark):
-    cloud = [*np.random.default_rng(2).normal(size=(3000, 3)).tolist(), [1e6, 0.0, 0.0]]
-    cells = points_from(spark, {1: cloud, None: [[2.0, 2.0, 2.0]] * 5}).condensed(200).rows.collect()
-    own = [cell for cell in cells if cell.brandid == 1]
-    assert 30 < len(own) <= 200 and sum(cell.members for cell in own) == len(cloud)
-    assert np.allclose(sum(np.array(cell.point) * cell.members for cell in own), np.sum(cloud, axis=0))
-    assert (1, [1e6, 0.0, 0.0], 1) in cells and (None, [2.0, 2.0, 2.0], 5) in cells
+@pytest.mark.parametrize("task_rows", [5, 100])
+def test_large_values_close_together_get_their_best_fit(spark, task_rows):
+    points = points_from(spark, {1: LARGE_AND_CLOSE})
+    with session_settings(spark, {TASK_ROWS.key: task_rows}):
+        assert fit_optimal(points).costs(points).first().cost == pytest.approx(13.17, abs=0.01)
+
+
+def test_sums_in_tasks_and_by_aggregation_agree_to_the_last_bit(spark):
+    cloud = np.random.default_rng(2).lognormal(size=(150, 3)) + np.repeat(np.arange(3) * 30.1, 50)[:, None]
+    points = points_from(spark, {1: cloud.tolist()})
+    in_tasks = rows_of(fit_best_of_restarts(points, k=3, restarts=2).rows)
+    scattered = replace(points, rows=points.rows.repartition(7))
+    assert rows_of(fit_by_aggregation(scattered, k=3, restarts=2).rows) == in_tasks
 
 
 def test_restarts_on_a_large_group_end_converged_on_all_its_points(spark):

@@ -8,10 +8,10 @@ from tierline.operators.clustering.bands import optimal_bands
 from tierline.operators.clustering.fitting import (
     adapt,
     fit_best_of_restarts,
+    fit_by_aggregation,
     fit_optimal,
     fit_random,
     fit_repeatable,
-    polish,
     refit,
 )
 from tierline.operators.clustering.mllib import fit_mllib
@@ -24,11 +24,11 @@ __all__ = [
     "Points",
     "adapt",
     "fit_best_of_restarts",
+    "fit_by_aggregation",
     "fit_mllib",
     "fit_optimal",
     "fit_random",
     "fit_repeatable",
     "optimal_bands",
-    "polish",
     "refit",
 ]

@@ -17,15 +17,18 @@ from pyspark.sql import functions as F
 
 from tierline.functions.geometry import weighted_mean
 from tierline.operators.clustering import kernels
-from tierline.operators.clustering.lloyd import CENTRES_IN_ORDER
+from tierline.operators.clustering.models import CENTRES_IN_ORDER
 from tierline.operators.clustering.points import Points
+from tierline.operators.clustering.starts import numbered
 from tierline.operators.joins import attach, join_null_safe, union_all
 from tierline.operators.ordered import with_preceding_totals
 from tierline.subjects import CLUSTERS
-from tierline.workspace import materialise_as_table, materialise_counted
+from tierline.workspace import materialise, materialise_as_table, materialise_counted
 
 # Long runs of candidates are dealt out to tasks in chunks of this many.
 _CHUNK = 4096
+# A pass here costs several jobs, so passes are fewer and wider than in a task.
+_FAN_OUT = 64
 
 
 def optimal_bands(points: Points, k: int = CLUSTERS) -> DataFrame:
@@ -67,8 +70,8 @@ class _BandSearch:
     """The dynamic programme as joins and aggregations over all large groups together.
 
     Its tables have one row per group and point: the point's zero-based ``place``, its first
-    coordinate as ``edge``, and ``sums``, the running members, squared lengths and coordinates up to
-    it. The cost of any band follows from the ``sums`` at its two ends.
+    coordinate as ``edge``, and ``sums``, the running members, squared offsets and offsets from the
+    group's middle point. The cost of any band follows from the ``sums`` at its two ends.
     """
 
     def __init__(self, points: Points):
@@ -77,8 +80,8 @@ class _BandSearch:
         axes = range(points.dimensions)
         self.moments = [
             "CAST(members AS double)",
-            f"members * ({' + '.join(f'point[{axis}] * point[{axis}]' for axis in axes)})",
-            *(f"members * point[{axis}]" for axis in axes),
+            f"members * ({' + '.join(f'offset[{axis}] * offset[{axis}]' for axis in axes)})",
+            *(f"members * offset[{axis}]" for axis in axes),
         ]
         members, squares, *totals = (f"(end_sums[{i}] - sums[{i}])" for i in range(len(self.moments)))
         spread = f"{squares} - ({' + '.join(f'{total} * {total}' for total in totals)}) / {members}"
@@ -101,23 +104,22 @@ class _BandSearch:
 
     def _one_band(self) -> DataFrame:
         """The first layer: the ``cost`` of one band from each point to the end of its group."""
-        # Sums run outward from zero, so a huge outlier cannot swamp those of ordinary points.
-        sides = self.points.rows.selectExpr("*", "point[0] AS edge", "point[0] < 0 AS negative")
-        names = [f"moment_{i}" for i in range(len(self.moments))]
-        totals = {"nearer": "1", **dict(zip(names, self.moments))}
-        running = with_preceding_totals(
-            sides, [*self.group, "negative"], [F.abs("edge")], totals, self.points.largest_group
-        )
-        sums = [f"if(negative, -({name} + {totals[name]}), {name})" for name in names]
-        ends = sides.groupBy(self.group).agg(
-            F.expr("count_if(negative) AS negatives"),
-            F.expr("count(*) AS end_place"),
-            F.expr(f"array({', '.join(f'sum(if(negative, 0d, {moment}))' for moment in self.moments)}) AS end_sums"),
+        # Sums run outward from the middle, so neither large values nor a huge outlier can swamp small gaps.
+        placed = materialise(numbered(self.points))
+        middles = placed.where("place = size div 2").selectExpr(*self.group, "point AS middle")
+        offsets = ", ".join(f"point[{axis}] - middle[{axis}]" for axis in range(self.points.dimensions))
+        sides = attach(placed, middles, self.group, self.points.groups).selectExpr(
+            "*", "point[0] AS edge", f"array({offsets}) AS offset", "place < size div 2 AS below", "size AS end_place"
         )
+        totals = {f"moment_{i}": moment for i, moment in enumerate(self.moments)}
+        outward = [F.expr("abs(place - size div 2)")]
+        running = with_preceding_totals(sides, [*self.group, "below"], outward, totals, self.points.largest_group)
+        sums = ", ".join(f"if(below, -({name} + {moment}), {name})" for name, moment in totals.items())
+        end_sums = ", ".join(f"sum(if(below, 0d, {moment}))" for moment in self.moments)
+        ends = sides.groupBy(self.group).agg(F.expr(f"array({end_sums}) AS end_sums"))
         return (
             attach(running, ends, self.group, self.points.groups)
-            .withColumn("place", F.expr("negatives + if(negative, -nearer - 1, nearer)"))
-            .withColumn("sums", F.expr(f"array({', '.join(sums)})"))
+            .withColumn("sums", F.expr(f"array({sums})"))
             .selectExpr(
                 *self.group, "place", "edge", "sums", "end_place - 1 AS last_place", f"{self.band_cost} AS cost"
             )
@@ -132,9 +134,9 @@ class _BandSearch:
         """The next layer: one more band in front of those that ``layer`` has priced."""
         starts = layer.where("place < last_place").drop("cost")
         solved = None
-        for stride in kernels.search_strides(self.points.largest_group):
+        for stride in kernels.search_strides(self.points.largest_group, _FAN_OUT):
             candidates = (
-                self._with_search_range(starts.where(f"place % {stride} = 0"), solved, stride * kernels.FAN_OUT)
+                self._with_search_range(starts.where(f"place % {stride} = 0"), solved, stride * _FAN_OUT)
                 .withColumn("chunk", F.expr(f"explode(sequence(low, high, {_CHUNK}))"))
                 .repartition(*self.group, "place", "chunk")
                 .withColumn("end_place", F.expr(f"explode(sequence(chunk, least(chunk + {_CHUNK - 1}, high)))"))

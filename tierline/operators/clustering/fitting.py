@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.operators.clustering import bands, kernels, lloyd
+from tierline.operators.clustering import bands, kernels, lloyd, starts
 from tierline.operators.clustering.models import Models
 from tierline.operators.clustering.points import Points
 from tierline.operators.joins import attach, union_all
@@ -26,35 +26,42 @@ def fit_optimal(points: Points, ks: Sequence[int] = (CLUSTERS,)) -> Models:
     Nothing is random. A group with fewer than ``k`` points has a centre on each and repeats one.
     """
     in_tasks = _in_tasks(partial(kernels.band_starts, ks=ks))
-    return _fit(points, max(ks), in_tasks, partial(bands.band_starts, ks=ks))
+    return _fit(points, max(ks), in_tasks, _by_aggregation(partial(bands.band_starts, ks=ks)))
 
 
 def fit_repeatable(points: Points, k: int = CLUSTERS, max_iterations: int = MAX_ITERATIONS) -> Models:
     """Centres from a fixed start that is spread evenly over the distinct points."""
     in_tasks = _in_tasks(partial(kernels.spread_start, k=k), max_iterations)
-    return _fit(points, k, in_tasks, partial(lloyd.spread_starts, k=k), max_iterations)
+    return _fit(points, k, in_tasks, _by_aggregation(partial(starts.spread_starts, k=k), max_iterations))
 
 
 def fit_random(points: Points, k: int = CLUSTERS, restarts: int = RESTARTS, seed: int = 0) -> Models:
     """One converged model per independent k-means++ start."""
-    return _fit(points, k, _in_tasks(partial(kernels.random_starts, k=k, restarts=restarts, seed=seed)))
+    drawn = starts.random_starts(points, k, restarts, seed)
+
+    def in_tasks(small: Points) -> DataFrame:
+        rows = attach(small.rows, drawn.rows.withColumnRenamed("fit", "start"), small.group, drawn.size)
+        per_start = replace(small, rows=rows, group=(*small.group, "start"), groups=drawn.size)
+        return _in_tasks(kernels.stored_start)(per_start).selectExpr(*small.group, "start AS fit", "centres")
+
+    return _fit(points, k, in_tasks, _by_aggregation(drawn.of_groups))
 
 
 def fit_best_of_restarts(points: Points, k: int = CLUSTERS, restarts: int = RESTARTS, seed: int = 0) -> Models:
     """Classic k-means: the cheapest of several converged k-means++ fits."""
-    starts = partial(kernels.random_starts, k=k, restarts=restarts, seed=seed)
-    return _fit(points, k, _in_tasks(starts, solver=kernels.cheapest_lloyd))
+    return fit_random(points, k, restarts, seed).cheapest(points)
 
 
-def refit(points: Points, previous: Models, max_iterations: int = MAX_ITERATIONS) -> Models:
-    """Continue from one earlier model per group, keeping its cluster numbers. Other groups get none."""
+def fit_by_aggregation(points: Points, k: int = CLUSTERS, restarts: int = RESTARTS, seed: int = 0) -> Models:
+    """The centres of ``fit_best_of_restarts``, without ever bringing a group's points into one task."""
+    return lloyd.converge(points, starts.random_starts(points, k, restarts, seed), MAX_ITERATIONS).cheapest(points)
 
-    def own_starts(large: Points) -> DataFrame:
-        groups = large.rows.select(*large.group).distinct()
-        return attach(previous.rows.withColumn("fit", F.lit(0)), groups, large.group, large.groups, "semi")
 
+def refit(points: Points, previous: Models, max_iterations: int = MAX_ITERATIONS) -> Models:
+    """Continue from one earlier model per group, keeping its cluster numbers. Other groups get none."""
+    previous = replace(previous, rows=previous.rows.withColumn("fit", F.lit(0)))
     in_tasks = _in_tasks(kernels.stored_start, max_iterations, previous)
-    return _fit(points, previous.k, in_tasks, own_starts, max_iterations)
+    return _fit(points, previous.k, in_tasks, _by_aggregation(previous.of_groups, max_iterations))
 
 
 def adapt(points: Points, previous: Models, iterations: int) -> Models:
@@ -62,34 +69,31 @@ def adapt(points: Points, previous: Models, iterations: int) -> Models:
 
     Small steps alone would strand a centre whose members have moved away from it.
     """
-    starts = partial(kernels.jump_starts, iterations=iterations)
-    return _fit(points, previous.k, _in_tasks(starts, iterations, previous, kernels.cheapest_lloyd), None, iterations)
-
 
-def polish(points: Points, models: Models, iterations: int) -> Models:
-    """Improve models by a few passes over all points, without bringing any group into one task."""
-    return replace(models, rows=lloyd.converge(points, models, iterations))
+    def by_aggregation(large: Points) -> DataFrame:
+        settled = lloyd.converge(large, replace(previous, rows=previous.of_groups(large)), iterations)
+        return lloyd.converge(large, starts.jump_starts(large, settled), iterations).cheapest(large).rows
 
+    jumps = partial(kernels.jump_starts, iterations=iterations)
+    return _fit(points, previous.k, _in_tasks(jumps, iterations, previous, kernels.cheapest_lloyd), by_aggregation)
 
-def _fit(
-    points: Points, k: int, in_tasks: _Fitter, large_starts: _Fitter | None = None, max_iterations: int = MAX_ITERATIONS
-) -> Models:
-    """Fit small groups in tasks, and large ones by aggregation from ``large_starts``.
 
-    Without ``large_starts``, a large group starts from a fit to its condensed points, which leaves
-    few iterations to run over all of them.
-    """
-    limit = points.task_limit(k)
-    small, large = points.split(limit)
-    fitted = [in_tasks(small)] if small else []
-    if large:
-        starts = large_starts(large) if large_starts else in_tasks(large.condensed(limit))
-        fitted.append(lloyd.converge(large, Models.of(starts, large.group, large.dimensions), max_iterations))
+def _fit(points: Points, k: int, in_tasks: _Fitter, by_aggregation: _Fitter) -> Models:
+    """Fit small groups in tasks and large ones by aggregation. Both take the same steps from the same starts."""
+    small, large = points.split(points.task_limit(k))
+    fitted = [fitter(part) for fitter, part in ((in_tasks, small), (by_aggregation, large)) if part]
     return Models.of(union_all(fitted), points.group, points.dimensions)
 
 
+def _by_aggregation(start: _Fitter, max_iterations: int = MAX_ITERATIONS) -> _Fitter:
+    def fit(points: Points) -> DataFrame:
+        return lloyd.converge(points, Models.of(start(points), points.group, points.dimensions), max_iterations).rows
+
+    return fit
+
+
 def _in_tasks(
-    starts: kernels.Solver,
+    start: kernels.Solver,
     max_iterations: int = MAX_ITERATIONS,
     previous: Models | None = None,
     solver: Callable = kernels.lloyd,
@@ -97,7 +101,7 @@ def _in_tasks(
     def fit(points: Points) -> DataFrame:
         if previous:
             points = replace(points, rows=attach(points.rows, previous.rows, points.group, previous.size))
-        solve = partial(solver, starts=starts, max_iterations=max_iterations)
+        solve = partial(solver, starts=start, max_iterations=max_iterations)
         return points.solve_in_tasks(solve, "centres", "array<array<double>>")
 
     return fit

@@ -12,8 +12,10 @@ import pyarrow as pa
 
 # Each pass of the band search solves this many times as many starts as the pass before.
 FAN_OUT = 8
-# Splits whose costs differ by less than this share are equally good.
+# Splits or fits whose costs differ by less than this share are equally good.
 COST_TOLERANCE = 1e-12
+# The number of parts that a mass is split into for summing.
+MASS_PARTS = 3
 
 
 class Group(NamedTuple):
@@ -54,13 +56,27 @@ def point_costs(group: Group, centres: np.ndarray) -> np.ndarray:
     return group.weights * squared_distances(group.points, centres).min(axis=0)
 
 
+def mass_parts(masses: np.ndarray) -> list[np.ndarray]:
+    """Split numbers into parts that add up without rounding, and so alike in any order (Demmel and Nguyen, 2013).
+
+    Adding and subtracting a bound on the whole sum rounds every number to the same coarse grid.
+    What is left over is split again on a finer one.
+    """
+    room, parts = 4.0 * len(masses), []
+    grid = np.abs(masses).max() * room
+    for _ in range(MASS_PARTS):
+        parts.append(masses + grid - grid)
+        masses, grid = masses - parts[-1], grid * room / 2**52
+    return parts
+
+
 def converge(group: Group, centres: np.ndarray, max_iterations: int) -> np.ndarray:
     """Lloyd's iteration. Ties go to the first centre, and an empty cluster stays where it is."""
-    masses = group.points.T * group.weights
+    masses = [mass_parts(axis) for axis in group.points.T * group.weights]
     for _ in range(max_iterations):
         labels = squared_distances(group.points, centres).argmin(axis=0)
         sizes = np.bincount(labels, group.weights, len(centres))[:, None]
-        sums = np.column_stack([np.bincount(labels, mass, len(centres)) for mass in masses])
+        sums = np.column_stack([sum(np.bincount(labels, part, len(centres)) for part in axis) for axis in masses])
         moved = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
         if np.array_equal(moved, centres):
             break
@@ -74,8 +90,10 @@ def lloyd(group: Group, starts: Solver, max_iterations: int) -> dict[int, np.nda
 
 
 def cheapest_lloyd(group: Group, starts: Solver, max_iterations: int) -> dict[int, np.ndarray]:
-    """The cheapest centres that any of the starts converges to."""
-    return {0: min(lloyd(group, starts, max_iterations).values(), key=lambda fit: point_costs(group, fit).sum())}
+    """The cheapest centres that any of the starts converges to; the first of equally good ones."""
+    fits = list(lloyd(group, starts, max_iterations).values())
+    costs = np.array([point_costs(group, centres).sum() for centres in fits])
+    return {0: fits[np.argmax(costs <= costs.min() * (1 + COST_TOLERANCE))]}
 
 
 def stored_start(group: Group) -> dict[int, np.ndarray]:
@@ -96,20 +114,6 @@ def spread_start(group: Group, k: int) -> dict[int, np.ndarray]:
     return {0: group.points[(2 * np.arange(k) + 1) * len(group.points) // (2 * k)]}
 
 
-def random_starts(group: Group, k: int, restarts: int, seed: int) -> dict[int, np.ndarray]:
-    """Independent k-means++ draws over the members (Arthur and Vassilvitskii, 2007)."""
-
-    def draw(random):
-        chosen, odds = [], group.weights
-        while len(chosen) < k:
-            odds = odds if odds.any() else group.weights
-            chosen.append(random.choice(len(odds), p=odds / odds.sum()))
-            odds = point_costs(group, group.points[chosen])
-        return group.points[chosen]
-
-    return {restart: draw(np.random.default_rng([seed, restart])) for restart in range(restarts)}
-
-
 def band_starts(group: Group, ks: Iterable[int]) -> dict[int, np.ndarray]:
     """For each ``k``, the means of the best bands. With too few points, the last one is repeated."""
     masses = group.points * group.weights[:, None]
@@ -125,11 +129,11 @@ def band_breaks(group: Group, ks: Iterable[int]) -> dict[int, np.ndarray]:
     return {k: group.points[firsts, 0] for k, firsts in _best_bands(group, ks).items()}
 
 
-def search_strides(starts: int) -> list[int]:
+def search_strides(starts: int, fan_out: int) -> list[int]:
     """Falling powers of the fan-out: each pass solves the starts that are multiples of its stride."""
     strides = [1]
-    while strides[0] * FAN_OUT < starts:
-        strides.insert(0, strides[0] * FAN_OUT)
+    while strides[0] * fan_out < starts:
+        strides.insert(0, strides[0] * fan_out)
     return strides
 
 
@@ -178,7 +182,7 @@ def _add_band(cost: Callable, rest: np.ndarray) -> np.ndarray:
     last = len(rest) - 1
     best_end = np.full(last + 1, last)
     best_end[0] = 1
-    for stride in search_strides(last):
+    for stride in search_strides(last, FAN_OUT):
         starts = np.arange(0, last, stride)
         solved = starts - starts % (stride * FAN_OUT)
         low = np.maximum(best_end[solved], starts + 1)

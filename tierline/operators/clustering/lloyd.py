@@ -1,70 +1,68 @@
-"""Lloyd's iteration as DataFrame aggregations, for groups that are too large for one task."""
+"""Lloyd's iteration as DataFrame aggregations. It takes exactly the steps of ``kernels.converge``."""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.geometry import weighted_mean
-from tierline.operators.clustering.models import Models
+from tierline.operators.clustering.kernels import MASS_PARTS
+from tierline.operators.clustering.models import CENTRES_IN_ORDER, Models
 from tierline.operators.clustering.points import Points
-from tierline.operators.ordered import with_preceding_totals
-from tierline.workspace import materialise_measured
+from tierline.session import TASK_ROWS
+from tierline.workspace import materialise, materialise_measured
 
-# Partial sums meet in no fixed order, so a centre at rest can still change in its last digits.
-_REST_TOLERANCE = 1e-13
 
-# An aggregate over one model's rows of ``cluster`` and ``centre``, of which there are only k.
-CENTRES_IN_ORDER = "array_sort(collect_list(struct(cluster, centre))).centre"
-
-
-def spread_starts(points: Points, k: int) -> DataFrame:
-    """Start each group at the middle points of ``k`` equally long stretches of its sorted points."""
-    sized = points.with_group_columns(points.rows.groupBy(*points.group).agg(F.expr("count(*) AS size")))
-    numbered = with_preceding_totals(sized.rows, points.group, ["point"], {"place": "1"}, points.largest_group)
-    return (
-        numbered.withColumn("cluster", F.expr(f"explode(sequence(0, {k - 1}))"))
-        .where(f"place = ((2 * cluster + 1) * size) div {2 * k}")
-        .withColumnRenamed("point", "centre")
-        .groupBy(*points.group)
-        .agg(F.expr("0 AS fit"), F.expr(f"{CENTRES_IN_ORDER} AS centres"))
-    )
-
-
-def converge(points: Points, models: Models, max_iterations: int) -> DataFrame:
-    """Move the centres of every model to the means of their members until they rest.
+def converge(points: Points, models: Models, max_iterations: int) -> Models:
+    """Move the centres of every model to the means of their members until none of them moves.
 
     One iteration is one pass over the points for all models that still move. The points stay where
-    they are; only the sums per cluster are shuffled.
+    they are; only the sums per cluster are shuffled. Those sums do not depend on the order of their
+    terms, so a centre rests as soon as its members stay.
     """
-    cached = points.rows.select(*points.group, "point", "members").persist()
+    masses = materialise(_with_mass_parts(points))
     state = models.rows.withColumn("moving", F.lit(True))
-    try:
-        for _ in range(max_iterations):
-            moved = _move_centres(cached, replace(models, rows=state))
-            state, measured = materialise_measured(moved, moving="count_if(moving)")
-            if not measured["moving"]:
-                break
-    finally:
-        cached.unpersist()
-    return state.drop("moving")
+    for _ in range(max_iterations):
+        moved = _move_centres(masses, replace(models, rows=state))
+        state, measured = materialise_measured(moved, moving="count_if(moving)")
+        if not measured["moving"]:
+            break
+    return replace(models, rows=state.drop("moving"))
+
+
+def _with_mass_parts(points: Points) -> DataFrame:
+    """Add ``parts``: for one axis after another, the parts that ``kernels.mass_parts`` splits a mass into."""
+    masses = [f"point[{axis}] * members" for axis in range(points.dimensions)]
+    peaks = F.array(*(F.expr(f"max(abs({mass}))") for mass in masses))
+    extents = points.rows.groupBy(*points.group).agg(F.expr("4d * count(*) AS room"), peaks.alias("peaks"))
+    parts = []
+    for axis, rest in enumerate(masses):
+        grid = f"peaks[{axis}] * room"
+        for _ in range(MASS_PARTS):
+            parts.append(f"({rest} + {grid} - {grid})")
+            rest, grid = f"({rest} - {parts[-1]})", f"{grid} * room / {2**52}d"
+    columns = [*points.group, "point", "members", f"array({', '.join(parts)}) AS parts"]
+    return points.with_group_columns(extents).rows.selectExpr(*columns)
 
 
 def _move_centres(points: DataFrame, models: Models) -> DataFrame:
     key, axes = [*models.key, "cluster"], range(models.dimensions)
     assigned = replace(models, rows=models.rows.where("moving")).assign(points)
     # Every centre joins its own cluster with no weight, so that it stays put if no member joins it.
-    anchors = models.centres().selectExpr(*key, "centre", "centre AS point", "0L AS members")
-    shifts = [f"abs(centre[{axis}] - old[{axis}]) > {_REST_TOLERANCE} * abs(old[{axis}])" for axis in axes]
-    return (
-        assigned.select(anchors.columns)
-        .unionByName(anchors)
+    anchors = models.centres().selectExpr(*key, "centre", "0L AS members", "CAST(NULL AS array<double>) AS parts")
+    totals = [" + ".join(f"sum(parts[{axis * MASS_PARTS + part}])" for part in range(MASS_PARTS)) for axis in axes]
+    mean = f"array({', '.join(f'({total}) / sum(members)' for total in totals)})"
+    clusters = (
+        assigned.select(*key, "centre", "members", "parts")
+        .union(anchors)
         .groupBy(key)
         .agg(
             F.expr(f"array({', '.join(f'min(centre[{axis}])' for axis in axes)}) AS old"),
-            F.expr(f"if(sum(members) > 0, {weighted_mean('point', 'members', models.dimensions)}, NULL) AS mean"),
+            F.expr(f"if(sum(members) > 0, {mean}, NULL) AS mean"),
         )
         .withColumn("centre", F.expr("coalesce(mean, old)"))
-        .groupBy(models.key)
-        .agg(F.expr(f"{CENTRES_IN_ORDER} AS centres"), F.expr(f"any({' OR '.join(shifts)}) AS moving"))
     )
+    # The centres of a few models need no second shuffle to meet.
+    if models.size * models.k <= TASK_ROWS.of(points.sparkSession):
+        clusters = clusters.coalesce(1)
+    moving = F.expr("any(centre != old) AS moving")
+    return clusters.groupBy(models.key).agg(F.expr(f"{CENTRES_IN_ORDER} AS centres"), moving)

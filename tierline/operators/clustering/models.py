@@ -3,16 +3,19 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from tierline.functions.geometry import centre_distances
+from tierline.operators.clustering.kernels import COST_TOLERANCE
 from tierline.operators.clustering.points import Points
 from tierline.operators.joins import attach
 from tierline.workspace import materialise_measured
 
 CENTRES = ArrayType(ArrayType(DoubleType()))
+# An aggregate over one model's rows of ``cluster`` and ``centre``, of which there are only k.
+CENTRES_IN_ORDER = "array_sort(collect_list(struct(cluster, centre))).centre"
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,10 @@ class Models:
         """The columns that name one model."""
         return [*self.group, "fit"]
 
+    def of_groups(self, points: Points) -> DataFrame:
+        """The rows of the models whose group has points."""
+        return attach(self.rows, points.rows.select(*self.group).distinct(), self.group, points.groups, "semi")
+
     def in_score_order(self) -> "Models":
         """Renumber the clusters by rising last coordinate, which is the score, then by the others."""
         ordered = "transform(array_sort(transform(centres, centre -> reverse(centre))), centre -> reverse(centre))"
@@ -89,3 +96,14 @@ class Models:
                 F.expr("sum(members * distance) AS cost"),
             )
         )
+
+    def cheapest(self, points: Points) -> "Models":
+        """Each group's model of least cost, as ``fit`` 0; the first of equally good ones."""
+        rows = (
+            self.costs(points)
+            .withColumn("least_cost", F.min("cost").over(Window.partitionBy(*self.group)))
+            .where(f"cost <= least_cost * (1 + {COST_TOLERANCE})")
+            .groupBy(*self.group)
+            .agg(F.expr("0 AS fit"), F.expr("min_by(centres, fit) AS centres"))
+        )
+        return Models.of(rows, self.group, self.dimensions)

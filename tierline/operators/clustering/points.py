@@ -7,18 +7,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.geometry import weighted_mean
 from tierline.operators.clustering import kernels
 from tierline.operators.joins import attach
+from tierline.schemas import INT
 from tierline.session import TASK_ROWS
 from tierline.workspace import materialise, materialise_measured
 
 # Tasks receive the kernels with their code, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(kernels)
 
-# Doubles cannot tell apart more steps than this along one axis of a grid.
-_FINEST_GRID = 2**52
-
 
 @dataclass(frozen=True)
 class Points:
@@ -77,46 +74,14 @@ class Points:
     def solve_in_tasks(self, solver: Callable, result: str, result_type: str) -> DataFrame:
         """Run a solver from ``kernels`` on each group, giving the ``group`` columns, ``fit`` and ``result``.
 
-        Only for points that ``split`` or ``condensed`` has shown to fit one task per group.
+        Only for points that ``split`` has shown to fit one task per group.
         """
         keys = [f"`{name}` {self.rows.schema[name].dataType.simpleString()}" for name in self.group]
         schema = ", ".join([*keys, "fit int", f"{result} {result_type}"])
         # The rows are few and the work on them is not, so they must not be merged into one task.
         tasks = max(1, min(self.groups, self.rows.sparkSession.sparkContext.defaultParallelism))
-        grouped = self.rows.repartition(tasks, *self.group).groupBy(*self.group)
-        return grouped.applyInArrow(kernels.group_task(self.group, solver, result), schema)
-
-    def condensed(self, limit: int) -> "Points":
-        """Merge neighbouring points so that each group has at most ``limit`` of them.
-
-        Every point goes into the mean of its grid cell, so no member is lost and far outliers keep
-        cells of their own. A group starts on a grid that cannot have too many cells, and then splits
-        its occupied cells for as long as that is sure to stay within the limit.
-        """
-        axes = range(self.dimensions)
-        extent = f"greatest(0d, {', '.join(f'max(point[{axis}]) - min(point[{axis}])' for axis in axes)})"
-        cell = [f"floor(try_divide(point[{axis}] - corner[{axis}], extent) * steps) AS cell_{axis}" for axis in axes]
-        grid_key = [*self.group, "corner", "extent", "steps"]
-        grids = self.rows.groupBy(*self.group).agg(
-            F.expr(f"array({', '.join(f'min(point[{axis}])' for axis in axes)}) AS corner"),
-            F.expr(f"{extent} AS extent"),
-            F.expr(f"{int(limit ** (1 / self.dimensions)) - 1}d AS steps"),
-        )
-        while True:
-            cells = materialise(
-                self.with_group_columns(grids)
-                .rows.groupBy(*grid_key, *map(F.expr, cell))
-                .agg(
-                    F.expr(f"{weighted_mean('point', 'members', self.dimensions)} AS point"),
-                    F.expr("sum(members) AS members"),
-                    F.expr(f"{extent} > 0 AS merges"),
-                )
-            )
-            parts = f"if(any(merges), floor(pow({limit} / count(*), 1 / {self.dimensions})), 1)"
-            finer, measured = materialise_measured(
-                cells.groupBy(grid_key).agg(F.expr(f"least(steps * {parts}, {_FINEST_GRID}d) AS next_steps")),
-                refined="count_if(next_steps > steps)",
-            )
-            if not measured["refined"]:
-                return replace(self, rows=cells.select(*self.group, "point", "members"), largest_group=limit)
-            grids = finer.selectExpr(*self.group, "corner", "extent", "greatest(steps, next_steps) AS steps")
+        # Groups are mostly numbered 1, 2, 3 and so on, which deals them out more evenly than a hash does.
+        numbers = [name if self.rows.schema[name].dataType == INT else f"hash({name})" for name in self.group]
+        task = f"CAST(pmod({' + '.join(f'coalesce({number}, 0L)' for number in numbers)}, {tasks}) AS int)"
+        dealt = self.rows.withColumn("task", F.expr(task)).repartitionById(tasks, "task")
+        return dealt.groupBy("task", *self.group).applyInArrow(kernels.group_task(self.group, solver, result), schema)

@@ -3,16 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.operators.clustering import Points, fit_best_of_restarts, polish
+from tierline.operators.clustering import Points, fit_by_aggregation
 from tierline.schemas import MEMBER
 from tierline.subjects import CLUSTERS, SUBJECTS
-from tierline.workspace import materialise_counted
-
-# The search for the best start runs on at most this many grid cells, and may try this many starts.
-_CELLS = 16_384
-_RESTARTS = 20
-# Starting from the best fit to the cells, a few passes over all points leave next to nothing to gain.
-_FULL_PASSES = 2
+from tierline.workspace import materialise
 
 
 def engagement_features(weighted: DataFrame) -> DataFrame:
@@ -27,12 +21,9 @@ def engagement_features(weighted: DataFrame) -> DataFrame:
 def find_personas(features: DataFrame, k: int = CLUSTERS, seed: int = 0) -> DataFrame:
     """Add each member's ``persona``, the nearest of ``k`` fitted centres, and that ``centre``.
 
-    Nearly every member is a point of their own here. So the restarts run on the members condensed
-    to a grid, and only the best of them is refined on all members.
+    Nearly every member is a point of their own here, so the points stay spread over the cluster.
+    All restarts share each pass over them, until every one has come to rest.
     """
-    members, size = materialise_counted(
-        features.selectExpr(*MEMBER, "features AS point", "0 AS programme", "1L AS members")
-    )
-    everyone = Points(members, ("programme",), len(SUBJECTS), groups=1, largest_group=size)
-    models = polish(everyone, fit_best_of_restarts(everyone.condensed(_CELLS), k, _RESTARTS, seed), _FULL_PASSES)
+    members = materialise(features.selectExpr(*MEMBER, "features AS point", "0 AS programme"))
+    models = fit_by_aggregation(Points.of(members, ["programme"], len(SUBJECTS)), k, seed=seed)
     return models.assign(members).selectExpr(*MEMBER, "point AS features", "cluster AS persona", "centre")

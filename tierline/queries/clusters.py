@@ -94,7 +94,7 @@ def restart_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cuts and cost under each built-in way to fit, and how many members it tiers unlike the cheapest."""
+    """The cuts and cost of the optimal, repeatable and restarted fits, and whom each tiers unlike the cheapest."""
     points, methods = _score_points(spark, data_dir), ("optimal", "repeatable", "restarts")
     fits = union_all(FIT_METHODS[method](points).rows.withColumn("fit", F.lit(method)) for method in methods)
     compared = diagnostics.compare_fits(points, Models.of(fits, points.group, points.dimensions))
