@@ -69,7 +69,7 @@ def awkward() -> dict[str, list[tuple]]:
     draw = random.Random(7)
     members = _members(draw)
     older = [(1, 1, 1, 3.0), (2, 4, 5, -1.0), (3, 2, 1, 0.0), (4, None, 1, 9.0), (5, 4, None, None), (6, 2, 2, None)]
-    weights = WEIGHTS | {(1, 1): 0.3, (3, 1): -0.5, (4, 1): 2.137}
+    weights = WEIGHTS | {(1, 1): 0.3, (3, 1): -0.5, (4, 1): 2.137, (4, 2): 0.0123457}
     del weights[4, 3]
     return {
         "member_activity": _activity(draw, members, 1500) + _activity(draw, [("kiosk", 1, 61, 1)], 750),

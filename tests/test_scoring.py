@@ -9,6 +9,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.datasets import WEIGHTS, grid, settings_of, vouchers
 from tierline import GAME, SUBJECTS, VOUCHER, SchemaError, Subject, Weights, score_members, segment
 from tierline.operators.joins import union_all
+from tierline.operators.rescoring import compare_without_repeats
 from tierline.operators.scoring import subject_status
 from tierline.schemas import ACTIVITY, TIERS_WITH_CUTS, WEIGHT_SETTINGS, conform
 from tierline.session import session_settings
@@ -137,6 +138,33 @@ def test_reversals_under_a_decimal_weight_cancel_exactly(activity):
     assert subject_status(rows, Weights({(4, 1): 0.1}, (GAME,))).first().status == "zero_total"
 
 
+def test_a_large_weight_in_one_subject_leaves_the_sums_of_another_exact(activity):
+    rows = activity([("m", card, 1, 1, 4, count) for card, count in enumerate([1, 1, 5, -7, 0])])
+    statuses = subject_status(rows, Weights({(4, 1): 1 / 3, (1, 2): 100_000.0}))
+    assert statuses.where(f"classification = {GAME.id}").first().status == "zero_total"
+
+
+def test_a_score_that_overflows_skips_only_its_own_subject(activity):
+    rows, weights = activity(grid()), Weights(WEIGHTS | {(2, 1): 1e15})
+    result = segment(rows, weights)
+    assert ranges_of(result) == {subject: line for subject, line in GRID_RANGES.items() if subject != VOUCHER.id}
+    assert result.members().count() == 15
+    assert result.status().where("status != 'ok'").collect() == [(2, "score_overflow", 5, 5, 60.0)]
+    assert_same_rows(subject_status(rows, weights), result.status())
+
+
+@pytest.mark.parametrize("weight", [0.0123457, 1 / 3], ids=["7 places", "16 places"])
+def test_only_repeats_inflate_a_score(activity, weight):
+    weights = Weights({(4, 1): weight, (1, 1): weight})
+    rows = [("m", card, 1, 1, code, card) for card in range(1, 7) for code in (4, 9)]
+    for repeats in ([], rows[:3] * 2):
+        delivered = activity(rows + repeats).withColumn("act_time", F.lit(None))
+        compared = compare_without_repeats(delivered, weights)
+        for name in ("freq", "fraction"):
+            assert column(compared, name) == column(score_members(delivered, weights), name)
+        assert any(column(compared, "fraction_change")) == bool(repeats)
+
+
 def test_the_largest_counts_do_not_overflow(activity):
     rows = activity([("m", 1, 1, 1, code, 2**63 - 1) for code in (1, 1, 4, 4)])
     for weight in (0.5, 0.123456789012345):

@@ -28,8 +28,12 @@ def share_score(freq: str, total: str, scale: Column, score_weight: Column) -> C
     The order is part of the definition, because each step is rounded to a double: 41 of 80 at a
     scale of one million scores 512499.
     """
-    share = F.expr(f"try_divide(CAST({freq} AS double), CAST({total} AS double))")
-    return (share * scale * score_weight).cast("bigint")
+    return scaled_share(freq, total, scale, score_weight).cast("bigint")
+
+
+def scaled_share(freq: str, total: str, scale: Column, score_weight: Column) -> Column:
+    """A score before it is truncated."""
+    return F.expr(f"try_divide(CAST({freq} AS double), CAST({total} AS double))") * scale * score_weight
 
 
 def tier_of(score: str = "fraction", low_cut: str = "low_cut", high_cut: str = "high_cut") -> Column:

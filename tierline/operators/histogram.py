@@ -24,19 +24,19 @@ class ScoreHistogram:
 
     Attributes:
         group: The columns that name a group.
-        sizes: One row per group: ``activity_rows``, ``members``, ``total`` and its number of ``bins``.
+        sizes: One row per group: ``activity_rows``, ``members``, ``total``, its number of ``bins``,
+            and ``peak``, the largest absolute ``freq``.
         groups, largest_group: The number of groups, and of bins in the largest.
         bin_count, member_count: The number of bins and of members in all groups together.
     """
 
-    def __init__(self, freq: DataFrame, weights: Weights, by: Sequence[str] = (), members: str = "1"):
-        """Count the rows of ``freq``, each of which stands for the SQL expression ``members``."""
+    def __init__(self, freq: DataFrame, weights: Weights, by: Sequence[str] = ()):
+        """Count the rows of ``freq``. Each is a member, or a bin with its ``members`` and their ``freq_sum``."""
         self.weights = weights
         self.by = tuple(by)
         self.group = (*by, "classification")
         activity_rows = "activity_rows" if "activity_rows" in freq.columns else "CAST(NULL AS bigint)"
-        # Multiplying a decimal of the widest type costs it places, even by 1.
-        freq_sum = "exact_freq" if members == "1" else f"exact_freq * {members}"
+        members, freq_sum = ("members", "freq_sum") if "freq_sum" in freq.columns else ("1", "exact_freq")
         self._bins = materialise(
             freq.withColumnRenamed("freq", "exact_freq")
             .groupBy(*self.group, F.expr("CAST(exact_freq AS double) AS freq"))
@@ -50,6 +50,7 @@ class ScoreHistogram:
             F.expr("sum(activity_rows) AS activity_rows"),
             F.expr("sum(members) AS members"),
             F.expr("CAST(sum(freq_sum) AS double) AS total"),
+            F.expr("max(abs(freq)) AS peak"),
             F.expr("count(*) AS bins"),
         )
         self.sizes, measured = materialise_measured(
@@ -62,7 +63,8 @@ class ScoreHistogram:
 
     def score(self, freq: DataFrame) -> DataFrame:
         """Add ``total``, ``group_members`` and ``fraction`` to the rows of groups that can be scored."""
-        totals = self.sizes.selectExpr(*self.group, "total", "members AS group_members")
+        in_range = self.sizes.where(~self.weights.score_overflows("peak"))
+        totals = in_range.selectExpr(*self.group, "total", "members AS group_members")
         return with_scores(freq, totals, self.weights, self.by, self.groups)
 
     def bins(self) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tierline.operators.histogram import ScoreHistogram
 from tierline.operators.joins import attach
 from tierline.operators.ordered import with_preceding_totals
+from tierline.operators.scoring import member_freq, with_scores
+from tierline.operators.weights import Weights
 from tierline.schemas import MEMBER, SUBJECT_MEMBER
 from tierline.subjects import REVIEW
 from tierline.workspace import materialise, materialise_counted
@@ -14,10 +16,18 @@ from tierline.workspace import materialise, materialise_counted
 ORDER_REVIEW, REFERRAL = 9, 11
 
 
-def first_members(members: DataFrame) -> DataFrame:
-    """Each subject's first row in the order of the member key, with nulls last."""
+def first_members(weighted: DataFrame, weights: Weights) -> DataFrame:
+    """The score of each subject's first member in the order of the member key, with nulls last.
+
+    One pass finds those keys and the totals, and a second sums only their rows, so no member is shuffled.
+    """
     order = ", ".join(f"{column} IS NULL, {column}" for column in MEMBER)
-    return members.groupBy("classification").agg(F.expr(f"min_by(struct(*), struct({order})) AS row")).select("row.*")
+    firsts = weighted.groupBy("classification").agg(
+        F.expr(f"min(struct({order})) AS first"), F.expr("CAST(sum(value) AS double) AS total")
+    )
+    firsts = materialise(firsts.select("classification", *(f"first.{column}" for column in MEMBER), "total"))
+    freq = member_freq(attach(weighted, firsts, SUBJECT_MEMBER, len(weights.subjects), "semi"))
+    return with_scores(freq, firsts.drop(*MEMBER), weights).select(*SUBJECT_MEMBER, "freq", "fraction")
 
 
 def rank_members(freq: DataFrame, histogram: ScoreHistogram) -> DataFrame:

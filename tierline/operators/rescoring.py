@@ -33,9 +33,12 @@ def compare_without_repeats(activity: DataFrame, weights: Weights) -> DataFrame:
 
     A repeat equals another row in everything but ``load_time``.
     """
-    distinct = counted_activity(activity).groupBy(DELIVERED_ACTIVITY.names).agg(F.expr("count(*) AS copies"))
-    values = {"other_value": F.col("value"), "value": F.expr("value * copies")}
-    return _side_by_side(weigh(distinct, weights).withColumns(values), weights, weights, "distinct")
+    distinct = weigh(counted_activity(activity).select(DELIVERED_ACTIVITY.names).distinct(), weights)
+    # Multiplying a value by its copies would cost a wide decimal its places, so every row is summed as it came.
+    both = weigh(activity, weights).unionByName(
+        distinct.withColumnRenamed("value", "other_value"), allowMissingColumns=True
+    )
+    return _side_by_side(both, weights, weights, "distinct")
 
 
 def _side_by_side(weighted: DataFrame, weights: Weights, other_weights: Weights, other: str) -> DataFrame:

@@ -7,7 +7,7 @@ turned into scores.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.scores import subject_of
@@ -36,13 +36,13 @@ def weigh(activity: DataFrame, weights: Weights, keep_unweighable: bool = False)
     return counted_activity(activity, subjects).withColumn("value", weights.row_value())
 
 
-def member_freq(weighted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each member's summed value, ``freq``, and number of ``activity_rows`` per subject.
+def member_freq(weighted: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
+    """Each member's summed value, ``freq``, number of ``activity_rows`` and ``extra`` aggregates per subject.
 
     Rows are summed before the shuffle, so even the busiest member sends one row per input task.
     """
     return weighted.groupBy(*dict.fromkeys([*by, *SUBJECT_MEMBER])).agg(
-        F.expr("sum(value) AS freq"), F.expr("count(*) AS activity_rows")
+        F.expr("sum(value) AS freq"), F.expr("count(*) AS activity_rows"), *extra
     )
 
 
@@ -98,6 +98,7 @@ def subject_status(activity: DataFrame, weights: Weights) -> DataFrame:
             F.expr("sum(activity_rows) AS activity_rows"),
             F.expr("count(*) AS members"),
             F.expr("CAST(sum(freq) AS double) AS total"),
+            F.expr("max(abs(freq)) AS peak"),
         )
     )
     return with_status(for_every_subject(sizes, weights.subjects), weights)
@@ -110,6 +111,7 @@ def with_status(sizes: DataFrame, weights: Weights, by: Sequence[str] = ()) -> D
         .when(~weights.is_scorable(), "bad_weight")
         .when(F.expr("total = 0"), "zero_total")
         .when(F.expr(f"members < {CLUSTERS}"), "too_few_members")
+        .when(weights.score_overflows("peak"), "score_overflow")
         .otherwise("ok")
     )
     counts = ["activity_rows", "members"]

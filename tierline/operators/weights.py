@@ -1,20 +1,27 @@
 """From a settings table with missing and repeated entries to the weights that scoring uses."""
 
 import json
+import logging
 import math
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, DoubleType
 
-from tierline.functions.scores import lookup, share_score
+from tierline.functions.scores import lookup, scaled_share, share_score
 from tierline.schemas import WEIGHT_SETTINGS, WEIGHTS, conform
 from tierline.subjects import SUBJECTS, Subject
 
-# A count has up to 19 digits, which leaves 18 for the weight in an exact decimal product.
-_WEIGHT_DIGITS = 18
+log = logging.getLogger(__name__)
+
+# A decimal has 38 digits. A count takes up to 19, which leaves 18 places for a weight in an exact product.
+_DIGITS, _MOST_PLACES = 38, 18
+# Sums keep room for counts that add up to a number of this many digits, at the largest weight.
+_COUNT_SUM_DIGITS = 14
 
 
 def resolve_weights(settings: DataFrame, subjects: Iterable[Subject] = SUBJECTS, oldest: bool = False) -> DataFrame:
@@ -102,33 +109,52 @@ class Weights:
         """The weight of every activity code that can be weighted."""
         return {code: weight for subject in self.weighable for code, weight in self.row_weights(subject).items()}
 
-    @property
-    def sums_exactly(self) -> bool:
-        """False only for weights that span more digits than a decimal holds, such as 1e-30 beside 1."""
-        return _exact_types(self.code_weights.values()) is not None
-
-    def row_value(self) -> Column:
-        """``count`` times the weight of ``acttype``; null for subjects that cannot be weighted.
+    @cached_property
+    def sum_type(self) -> DataType:
+        """The type in which weighted values add up exactly, and therefore alike in any order.
 
-        The type is chosen so that sums are exact and therefore the same in any order: double for
-        weights such as 0.25, decimal for weights such as 0.1.
+        That is double for weights such as 0.25, and decimal for weights such as 0.1. Weights that
+        no decimal holds side by side, such as 1e-30 and 1, get doubles and a warning.
         """
-        weights = self.code_weights
-        count_type, weight_type = _exact_types(weights.values()) or ("double", "double")
-        product = F.expr(f"CAST(`count` AS {count_type})") * lookup("acttype", weights, weight_type)
-        value = product
-        for subject in self.weighable:
-            if subject.decimals is not None and not _binary(self.row_weights(subject).values(), subject.decimals):
-                of_subject = F.col("acttype").isin(list(subject.codes))
-                value = F.when(of_subject, F.round(product, subject.decimals)).otherwise(value)
-        return value
+        weights = self.code_weights.values()
+        if _binary(weights):
+            return DoubleType()
+        if places := _decimal_places(weights):
+            return DecimalType(_DIGITS, places)
+        log.warning("Weights %s span too many digits; the last digits of sums can vary", sorted(set(weights)))
+        return DoubleType()
+
+    def row_value(self) -> Column:
+        """``count`` times the weight of ``acttype``, in ``sum_type``; null for subjects that cannot be weighted."""
+        sum_type = self.sum_type.simpleString()
+        branches = [
+            f"WHEN {code} THEN CAST({self._product(weight, subject.decimals)} AS {sum_type})"
+            for subject in self.weighable
+            for code, weight in self.row_weights(subject).items()
+        ]
+        return F.expr(f"CASE acttype {' '.join(branches)} END" if branches else f"CAST(NULL AS {sum_type})")
+
+    def _product(self, weight: float, decimals: int | None) -> str:
+        """Each weight is a literal of its own width, so that a large one costs the others no places."""
+        if isinstance(self.sum_type, DecimalType):
+            product = f"CAST(`count` AS decimal(19, 0)) * {Decimal(str(round(weight, self.sum_type.scale))):f}BD"
+        else:
+            product = f"CAST(`count` AS double) * {weight!r}d"
+        return product if decimals is None or _binary([weight], decimals) else f"round({product}, {decimals})"
 
     def score(self, freq: str = "freq", total: str = "total", scale: Column | None = None) -> Column:
         """The score of ``freq`` in the row's ``classification``, at its own scale unless one is given."""
-        if scale is None:
-            scale = lookup("classification", {subject.id: subject.scale for subject in self.subjects}, "double")
+        own_scale, score_weight = self._score_factors()
+        return share_score(freq, total, own_scale if scale is None else scale, score_weight)
+
+    def score_overflows(self, freq: str, total: str = "total") -> Column:
+        """Whether the score of ``freq`` is beyond the range of a bigint."""
+        return F.abs(scaled_share(freq, total, *self._score_factors())) >= float(2**63)
+
+    def _score_factors(self) -> tuple[Column, Column]:
+        scales = {subject.id: subject.scale for subject in self.subjects}
         score_weights = {subject.id: self.weight(subject, subject.score_weight_type) for subject in self.subjects}
-        return share_score(freq, total, scale, lookup("classification", score_weights, "double"))
+        return lookup("classification", scales, "double"), lookup("classification", score_weights, "double")
 
     def is_scorable(self) -> Column:
         """Whether all weights of the row's ``classification`` are usable."""
@@ -141,13 +167,11 @@ def _binary(weights: Iterable[float], places: int = 10) -> bool:
     return all(weight % 2**-places == 0 for weight in weights)
 
 
-def _exact_types(weights: Collection[float]) -> tuple[str, str] | None:
-    """Types for counts and weights in which sums are exact; ``None`` if no one type holds all weights."""
-    if _binary(weights):
-        return "double", "double"
+def _decimal_places(weights: Collection[float]) -> int | None:
+    """The places of a decimal that holds the sums under all weights; ``None`` if there is none."""
     spelled = [Decimal(str(weight)) for weight in weights]
     whole_digits = max(0, *(number.adjusted() + 1 for number in spelled))
-    places = min(max(-number.as_tuple().exponent for number in spelled), _WEIGHT_DIGITS - whole_digits)
-    if places > 0 and all(math.isclose(round(weight, places), weight, rel_tol=1e-13) for weight in weights):
-        return "decimal(19, 0)", f"decimal({whole_digits + places}, {places})"
-    return None
+    wanted = max(-number.as_tuple().exponent for number in spelled)
+    places = min(wanted, _MOST_PLACES, _DIGITS - _COUNT_SUM_DIGITS - whole_digits)
+    fits = places > 0 and all(math.isclose(round(weight, places), weight, rel_tol=1e-13) for weight in weights)
+    return places if fits else None

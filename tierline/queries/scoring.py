@@ -40,7 +40,9 @@ def member_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first scored member of each subject, to see at a glance that there is something to publish."""
-    return ranking.first_members(member_scores(spark, data_dir).drop("total"))
+    data = DataFolder(spark, data_dir)
+    weights = data.weights()
+    return ranking.first_members(scoring.weigh(data.activity(), weights), weights)
 
 
 def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
