@@ -15,7 +15,7 @@ from tierline.plans.saved_models import ModelStore
 from tierline.queries import activity_sql, range_log_sql, scoring, scoring_sql
 from tierline.schemas import ACTIVITY, BIGINT, MEMBER_FREQ, MEMBER_TIERS, STRING, schema_of
 from tierline.sources.files import Folder
-from tierline.sources.keyed_table import KeyedTable
+from tierline.sources.keyed_table import KeyedTable, StreamTable
 
 PAIRS = schema_of(key=STRING, value=BIGINT)
 
@@ -60,6 +60,30 @@ def test_any_replayed_month_is_skipped_after_a_restart(spark, tmp_path):
     assert rows_of(table.read()) == [(2, None, 1, None, 1, 4.5, 3, date(2025, 3, 1))]
 
 
+def test_a_month_stores_only_its_own_members_and_sums_stay_exact_through_a_compaction(spark, tmp_path):
+    def freq_of(members: int, freq: str):
+        columns = ["4 AS classification", "'m' AS name", "id AS vipid", "1 AS brandid", "1 AS copid"]
+        return spark.range(members).selectExpr(*columns, f"CAST({freq} AS decimal(38, 1)) AS freq")
+
+    table = maintenance.FrequencyTable(spark, str(tmp_path))
+    table.merge_month(freq_of(100, "0.1"), date(2025, 1, 1))
+    for month in range(2, 12):
+        table.merge_month(freq_of(1, "0.1" if month < 11 else "-1"), date(2025, month, 1))
+    written = [spark.read.parquet(str(version)).count() for version in sorted(tmp_path.glob("[0-9]*"))]
+    assert written == [100, *[1] * 8, 100, 1]
+    assert rows_of(table.read().where("vipid = 0").select("freq", "batches")) == [(0.0, 11)]
+
+
+def test_a_stream_keeps_few_versions_and_removes_only_its_own(spark, tmp_path):
+    for batches in (range(20), range(20, 24)):
+        table = StreamTable(spark, str(tmp_path), PAIRS, ["key"])
+        for batch in batches:
+            table.replace(spark.sql(f"SELECT 'a' AS key, {batch} AS value"), batch)
+    reopened = StreamTable(spark, str(tmp_path), PAIRS, ["key"])
+    assert (rows_of(reopened.read()), reopened.batches) == ([("a", 23)], ["18", "19", "22", "23"])
+    assert len(list(tmp_path.glob("[0-9]*"))) == 4
+
+
 def test_a_run_is_merged_by_insert_update_and_delete_and_only_once(spark, tmp_path):
     def members(*rows):
         return spark.createDataFrame([(name, 1, None, 1, 1.0, 1, *rest) for name, *rest in rows], MEMBER_TIERS)

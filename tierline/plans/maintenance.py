@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tierline.functions.scores import month_of
 from tierline.operators import history
@@ -34,31 +35,37 @@ MERGED_FREQ = schema_of(MEMBER_FREQ, batches=BIGINT, last_month=DATE)
 MONTH_END_SCORES = schema_of(schema_of(load_month=DATE), MEMBER_FREQ, fraction=BIGINT)
 COMPACTED_HISTORY = schema_of(MEMBER_TIERS, first_run=INT, last_run=INT, runs=BIGINT, is_current=BOOLEAN)
 
+# It has the places of any sum that weights can give.
+_WIDEST_DECIMAL = DecimalType(38, 18)
+
 
 class FrequencyTable(KeyedTable):
-    """Each member's ``freq`` per subject, with the number of monthly ``batches`` behind it and the last one."""
+    """Each member's ``freq`` per subject, with the number of monthly ``batches`` behind it and the last one.
+
+    A batch stores only what it adds. Reading sums that up, and so does a compaction now and then.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, MERGED_FREQ, SUBJECT_MEMBER)
+        super().__init__(spark, path, schema_of(MERGED_FREQ, decimal_freq=_WIDEST_DECIMAL), SUBJECT_MEMBER)
 
     def merge_month(self, freq: DataFrame, month: date) -> bool:
         """Add the member frequencies of one month of loads. A month that is already in is skipped.
 
         Merged months keep the weights they were summed under; after a change, build a new table.
         """
-        batch = freq.selectExpr(
-            *SUBJECT_MEMBER, "CAST(freq AS double) AS freq", "1L AS batches", f"DATE '{month}' AS last_month"
-        )
-        merged = (
-            batch.unionByName(self.read())
-            .groupBy(self.key)
-            .agg(
-                F.expr("sum(freq) AS freq"),
-                F.expr("sum(batches) AS batches"),
-                F.expr("max(last_month) AS last_month"),
-            )
-        )
-        return self.replace(merged, month)
+        is_decimal = isinstance(freq.schema["freq"].dataType, DecimalType)
+        decimal_freq = F.when(F.lit(is_decimal), F.col("freq").try_cast(_WIDEST_DECIMAL))
+        # Sums that came as decimals and as doubles are kept apart, so that both stay exact.
+        parts = {"decimal_freq": decimal_freq, "freq": F.when(decimal_freq.isNull(), F.col("freq").cast("double"))}
+        return self.upsert(freq.withColumns({**parts, "batches": F.lit(1), "last_month": F.lit(month)}), month)
+
+    def read(self) -> DataFrame:
+        whole = F.expr("coalesce(freq, 0d) + coalesce(CAST(decimal_freq AS double), 0d)")
+        return super().read().withColumn("freq", whole).drop("decimal_freq")
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        sums = [F.expr(f"sum({column}) AS {column}") for column in ("freq", "decimal_freq", "batches")]
+        return versions.groupBy(self.key).agg(*sums, F.expr("max(last_month) AS last_month"))
 
 
 def monthly_batches(activity: DataFrame, weights: Weights) -> list[tuple[date, DataFrame]]:

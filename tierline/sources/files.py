@@ -10,6 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -43,11 +44,7 @@ class Folder:
     def write_bytes(self, name: str, content: bytes) -> None:
         """Create a new file. Readers see either all of it or no file."""
         draft = f".draft-{uuid.uuid4().hex}" if content else name
-        stream = self._files.create(self._at(draft), False)
-        try:
-            stream.write(bytearray(content))
-        finally:
-            stream.close()
+        self._create(draft, content)
         if draft != name:
             self.move(draft, name)
 
@@ -57,3 +54,24 @@ class Folder:
         self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(self._at(name), target):
             raise OSError(f"Cannot move {name} to {new_name} in {self.path}")
+
+    def replace_text(self, name: str, text: str) -> None:
+        """Create or replace a file. The old one stays in place until the new one is complete."""
+        draft = f".draft-{uuid.uuid4().hex}"
+        self._create(draft, text.encode())
+        overwrite = self._gateway.new_array(getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename"), 1)
+        overwrite[0] = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename").OVERWRITE
+        context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+        files = context.getFileContext(self._files.getUri(), self._files.getConf())
+        files.rename(self._at(draft), self._at(name), overwrite)
+
+    def remove(self, name: str) -> None:
+        """Delete an entry that the caller has made itself."""
+        self._files.delete(self._at(name), True)
+
+    def _create(self, name: str, content: bytes) -> None:
+        stream = self._files.create(self._at(name), False)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
