@@ -1,19 +1,23 @@
 """Streaming results do not depend on batch boundaries, arrival order or crashes."""
 
+import os
+import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.datasets import WEIGHTS
-from tierline import DataFolder, Weights
+from tests.datasets import WEIGHTS, vouchers
+from tierline import DataFolder, Weights, score_members
 from tierline.operators.range_log import published_cuts
 from tierline.queries import activity_sql, publishing_sql, scoring_sql, streams_sql
+from tierline.schemas import ACTIVITY
 from tierline.streaming.centres import CentreStream
 from tierline.streaming.ingest import FileIngestStream, RepeatFilterStream
-from tierline.streaming.inputs import replay, text_line_stream
+from tierline.streaming.inputs import parquet_stream, replay, text_line_stream
 from tierline.streaming.job import LARGE_STATE, SMALL_STATE, WeightedStreamingJob
 from tierline.streaming.members import MemberFreqStream, TierStream
 from tierline.streaming.totals import DailyActivityStream, SubjectTotalsStream
@@ -73,12 +77,73 @@ def test_crashes_change_neither_the_centres_nor_the_histogram_under_them(data, t
     rough = run_with_crashes(CentreStream, data, tmp_path / "rough")
     assert_same_rows(rough.result(), calm.result())
     bins = f"SELECT classification, freq, count(*) AS members FROM ({scoring_sql.MEMBER_FREQ}) GROUP BY ALL"
-    assert_matches_sql(rough.bins.read(), bins, data.path)
+    assert_matches_sql(rough.bins.read().drop("freq_sum"), bins, data.path)
 
 
-def test_centres_refuse_weights_whose_sums_would_drift(spark, tmp_path):
-    with pytest.raises(ValueError, match="sum exactly"):
-        CentreStream(spark, str(tmp_path), Weights({(4, 1): 1e-30}))
+def one_row_per_batch(spark, folder: Path, rows: list[tuple]):
+    for row in rows:
+        spark.createDataFrame([row], ACTIVITY).repartition(1).write.parquet(str(folder), mode="append")
+    return parquet_stream(spark, str(folder), ACTIVITY, batch_bytes=1)
+
+
+@pytest.mark.parametrize("weights", [{(4, 1): 1 / 3, (1, 2): 100_000.0}, {(4, 1): 1e-30, (4, 2): 0.1}], ids=str)
+def test_centres_follow_the_members_under_any_finite_weights(data, tmp_path, weights):
+    job = CentreStream(data.spark, str(tmp_path), Weights(weights))
+    for stream in in_random_order(CentreStream, data, tmp_path):
+        job.catch_up(stream)
+    members = job.members().selectExpr("classification", "CAST(freq AS double) AS freq")
+    assert set(rows_of(job.bins.read().drop("freq_sum"))) == set(rows_of(members.groupBy(members.columns).count()))
+    scores = score_members(data.activity(), job.weights)
+    assert_same_rows(
+        job.result().where("batch = 2").select("classification", "total", "members"),
+        scores.groupBy("classification", "total").count(),
+    )
+
+
+def test_reversals_in_later_batches_cancel_exactly(spark, tmp_path):
+    rows = [*(("m", card, 1, 1, 4, count) for card, count in enumerate([1, 2, -3])), *vouchers(5)]
+    cuts = spark.createDataFrame([(2, 1.0, 2.0)], "classification int, low_cut double, high_cut double")
+    job = TierStream(spark, f"{tmp_path}/job", Weights({(4, 1): 0.1, (2, 1): 1.0}), cuts)
+    job.catch_up(one_row_per_batch(spark, tmp_path / "inbox", rows), partitions=2)
+    assert rows_of(job.result()) == [("m0", 0, 61, 1, 5.0, 1_000_000, 3, 2)]
+    assert len(list(tmp_path.glob("job/tiers/[0-9]*"))) == 2
+
+
+@pytest.mark.parametrize("is_text", [True, False], ids=["text", "parquet"])
+def test_files_dated_long_ago_are_loaded_once_by_a_running_job_and_after_a_restart(spark, tmp_path, is_text):
+    inbox, draft = tmp_path / "inbox", tmp_path / "draft"
+    inbox.mkdir()
+
+    def deliver(days_ago: int) -> None:
+        if is_text:
+            draft.write_text("m\t1\t1\t1\t1\t5\t\\N\n")
+        else:
+            pq.write_table(spark.createDataFrame(vouchers(5), ACTIVITY).toArrow(), draft)
+        os.utime(draft, (time.time(), time.time() - days_ago * 86_400))
+        draft.rename(inbox / f"{days_ago}-days-ago")
+
+    def job_and_stream():
+        if is_text:
+            return FileIngestStream(spark, f"{tmp_path}/job"), text_line_stream(spark, str(inbox))
+        return MemberFreqStream(spark, f"{tmp_path}/job", Weights(WEIGHTS)), parquet_stream(spark, str(inbox), ACTIVITY)
+
+    def counted(job) -> float:
+        return sum(row[-1] for row in job.result().collect())
+
+    job, stream = job_and_stream()
+    query = job.start(stream, interval="100 milliseconds", partitions=2)
+    try:
+        for days_ago in (0, 60):
+            deliver(days_ago)
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert counted(job) == 10
+    deliver(61)
+    job, stream = job_and_stream()
+    job.catch_up(stream)
+    assert counted(job) == 15
 
 
 def test_the_totals_report_follows_every_batch(data, tmp_path):

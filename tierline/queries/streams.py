@@ -4,7 +4,7 @@ For each delivery the job is opened anew on its folder, catches up and stops, as
 run it. So every result here has been through restarts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tierline.operators.range_log import published_cuts
 from tierline.queries.clusters import CENTRE_LISTS
@@ -21,9 +21,9 @@ from tierline.workspace import materialise, scratch_folder
 
 def _replayed(job: type[StreamingJob], table: DataFrame, arrival: str = "load_time", **settings) -> DataFrame:
     spark = table.sparkSession
-    folder, partitions = scratch_folder(spark, "stream"), partitions_for(spark, table.count())
-    for stream in replay(table, arrival, job.reads, f"{folder}/input"):
-        job(spark, folder, **settings).catch_up(stream, partitions)
+    folder, size = scratch_folder(spark, "stream"), Observation()
+    for stream in replay(table, arrival, job.reads, f"{folder}/input", size=size):
+        job(spark, folder, **settings).catch_up(stream, partitions_for(spark, size.get["rows"]))
     return job(spark, folder, **settings).result()
 
 

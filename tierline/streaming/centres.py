@@ -8,65 +8,57 @@ from pyspark.sql import functions as F
 from tierline.operators.clustering import CENTRES, Models, adapt, fit_optimal
 from tierline.operators.histogram import ScoreHistogram
 from tierline.operators.joins import attach, union_all
-from tierline.operators.scoring import member_freq, weigh
 from tierline.operators.tiers import cut_points
 from tierline.operators.weights import Weights
-from tierline.schemas import ACTIVITY, BIGINT, DOUBLE, INT, SUBJECT_MEMBER, schema_of
-from tierline.sources.keyed_table import KeyedTable
-from tierline.streaming.job import LARGE_STATE, WeightedStreamingJob
+from tierline.schemas import BIGINT, DOUBLE, INT, SUBJECT_MEMBER, schema_of
+from tierline.sources.keyed_table import StreamTable
+from tierline.streaming.members import MemberFreqStream
 from tierline.subjects import CLUSTERS
+from tierline.workspace import materialise_counted
 
-BINS = schema_of(classification=INT, freq=DOUBLE, members=BIGINT)
 CENTRE_LOG = schema_of(
     batch=BIGINT, classification=INT, members=BIGINT, total=DOUBLE, centres=CENTRES, low_cut=DOUBLE, high_cut=DOUBLE
 )
 
 
-class CentreStream(WeightedStreamingJob):
+class CentreStream(MemberFreqStream):
     """Adapts each subject's centres and cuts to every batch, and logs them per batch.
 
-    A batch moves the members it touches from one bin of the stored histogram to another, so its
-    cost does not depend on the members it leaves alone. A subject is fitted from scratch only once,
-    when it first has enough members. After that its centres are carried over to the new scale and
-    take a few steps of Lloyd's iteration, in which at most one of them jumps.
+    A batch moves the members it touches from the histogram bin of their stored ``freq`` to that of
+    their new one. A subject is fitted from scratch only once, when it first has enough members.
+    After that its centres are carried over to the new scale and take a few steps of Lloyd's
+    iteration, in which at most one of them jumps.
     """
 
-    reads = ACTIVITY.names
-    settings = LARGE_STATE
-
     def __init__(self, spark: SparkSession, folder: str, weights: Weights, steps_per_batch: int = 10):
-        if not weights.sums_exactly:
-            raise ValueError("Members can only be traced between bins under weights that sum exactly")
         super().__init__(spark, folder, weights)
         self.steps_per_batch = steps_per_batch
-        self.bins = KeyedTable(spark, f"{self.folder}/bins", BINS, ["classification", "freq"])
-        self.log = KeyedTable(spark, f"{self.folder}/centres", CENTRE_LOG, ["batch", "classification"])
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        # The state gives only a member's new sums. The batch's own rows tell what they were before.
-        weighted = weigh(stream, self.weights).select(*SUBJECT_MEMBER, "value")
-        return member_freq(weighted).unionByName(weighted, allowMissingColumns=True)
+        bins = schema_of(classification=INT, freq=DOUBLE, members=BIGINT, freq_sum=self.weights.sum_type)
+        self.bins = StreamTable(spark, f"{self.folder}/bins", bins, ["classification", "freq"])
+        self.log = StreamTable(spark, f"{self.folder}/centres", CENTRE_LOG, ["batch", "classification"])
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        moves = (
-            rows.groupBy(*SUBJECT_MEMBER)
-            .agg(
-                F.expr("CAST(max(freq) AS double) AS new_freq"),
-                F.expr("CAST(sum(coalesce(freq, -value)) AS double) AS old_freq"),
-                F.expr("max(activity_rows) > count(value) AS was_known"),
-            )
-            .selectExpr("classification", "stack(2, new_freq, 1L, old_freq, if(was_known, -1L, 0L)) AS (freq, members)")
+        sums, size = materialise_counted(rows)
+        arrivals = sums.where("NOT is_total")
+        departures = attach(self.members(), arrivals.select(*SUBJECT_MEMBER), SUBJECT_MEMBER, size, "semi")
+        in_bin = ("classification", "CAST(freq AS double) AS freq")
+        moves = [
+            arrivals.selectExpr(*in_bin, "1L AS members", "freq AS freq_sum"),
+            departures.selectExpr(*in_bin, "-1L AS members", "-freq AS freq_sum"),
+        ]
+        bins = (
+            union_all([*moves, self.bins.read()])
+            .groupBy(self.bins.key)
+            .agg(F.expr("sum(members) AS members"), F.expr("sum(freq_sum) AS freq_sum"))
         )
-        bins = moves.unionByName(self.bins.read()).groupBy(self.bins.key).agg(F.expr("sum(members) AS members"))
+        # The bins come first, since they need the members as they were before the batch.
         self.bins.replace(bins.where("members > 0"), batch)
-
-    def is_written(self, batch: int) -> bool:
-        return self.bins.has_applied(batch)
+        super().write_batch(sums, batch)
 
     def after_batch(self, batch: int) -> None:
         if self.log.has_applied(batch):
             return
-        histogram = ScoreHistogram(self.bins.read(), self.weights, members="members")
+        histogram = ScoreHistogram(self.bins.read(), self.weights)
         points, carried = histogram.points(), self._carried_centres(histogram)
         fitted = [adapt(points, carried, self.steps_per_batch).rows] if carried.size else []
         if carried.size < histogram.groups or not fitted:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -10,9 +10,12 @@ from pyspark.sql.types import StructType
 from tierline.schemas import TIMED_ACTIVITY
 from tierline.sources.files import Folder
 
+# Spark skips files that are a week older than the newest one it has seen, unless it is told to wait longer.
+_MAX_FILE_AGE = "36500d"
+
 
 def _file_reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE)
     return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
@@ -30,12 +33,18 @@ def text_line_stream(spark: SparkSession, folder: str, batch_bytes: int | None =
 
 
 def replay(
-    table: DataFrame, arrival: str, columns: Sequence[str], folder: str, deliveries: int = 3
+    table: DataFrame,
+    arrival: str,
+    columns: Sequence[str],
+    folder: str,
+    deliveries: int = 3,
+    size: Observation | None = None,
 ) -> Iterator[DataFrame]:
     """Feed a stored table to a streaming job, to give a new job its history or to try it on known data.
 
     The rows are split into ``deliveries`` equal spans of ``arrival``, a time or a rising number.
     Each step lets the next delivery appear in ``folder`` and yields the stream of all that have.
+    From the first step on, ``size`` knows the number of ``rows`` in the whole table.
     """
     spark, files = table.sparkSession, Folder(table.sparkSession, folder)
     first, last = table.agg(F.min(arrival), F.max(arrival)).first()
@@ -45,6 +54,7 @@ def replay(
     ends = [first + (last - first) * number // deliveries for number in range(1, deliveries)]
     delivery = " + ".join(["0", *(f"if({arrival} > CAST('{end}' AS {arrival_type}), 1, 0)" for end in ends)])
     rows = table.select(*columns, F.expr(f"{delivery} AS delivery"))
+    rows = rows.observe(size or Observation(), F.expr("count(*) AS rows"))
     # A delivery lies in few files, and small row groups let many tasks share each of them.
     rows.write.partitionBy("delivery").option("parquet.block.size", 4 * 2**20).parquet(f"{files.path}/waiting")
 

@@ -1,54 +1,64 @@
 """Streaming jobs that keep a row per member: frequencies and tiers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierline.operators.scoring import member_freq, subject_totals, weigh, with_scores
+from tierline.operators.scoring import weigh, with_scores
 from tierline.operators.tiers import with_given_cuts
 from tierline.operators.weights import Weights
-from tierline.schemas import ACTIVITY, MEMBER_FREQ, MEMBER_TIERS, SUBJECT_MEMBER
-from tierline.sources.keyed_table import KeyedTable
+from tierline.schemas import ACTIVITY, BOOLEAN, MEMBER_FREQ, MEMBER_TIERS, SUBJECT_MEMBER, conform, schema_of
+from tierline.sources.keyed_table import StreamTable
 from tierline.streaming.job import LARGE_STATE, WeightedStreamingJob
 
 
 class MemberFreqStream(WeightedStreamingJob):
-    """Keeps each member's ``freq`` per subject. A batch writes only the members that it changed."""
+    """Keeps each member's ``freq`` per subject. A batch writes only the members that it changed.
+
+    ``sums`` also holds each subject's running total, as a row marked ``is_total``. All sums keep the
+    exact type of the weights, so they equal those of a batch run.
+    """
 
     reads = ACTIVITY.names
     settings = LARGE_STATE
 
     def __init__(self, spark: SparkSession, folder: str, weights: Weights):
         super().__init__(spark, folder, weights)
-        self.freq = KeyedTable(spark, f"{self.folder}/freq", MEMBER_FREQ, SUBJECT_MEMBER)
+        schema = schema_of(MEMBER_FREQ[:-1], is_total=BOOLEAN, freq=self.weights.sum_type)
+        self.sums = StreamTable(spark, f"{self.folder}/freq", schema, [*SUBJECT_MEMBER, "is_total"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return member_freq(weigh(stream, self.weights)).select(MEMBER_FREQ.names)
+        levels = weigh(stream, self.weights).groupingSets([SUBJECT_MEMBER, ["classification"]], *SUBJECT_MEMBER)
+        return levels.agg(F.expr("grouping_id() > 0 AS is_total"), F.expr("sum(value) AS freq"))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.freq.upsert(rows, batch)
+        self.sums.upsert(rows, batch)
 
     def is_written(self, batch: int) -> bool:
-        return self.freq.has_applied(batch)
+        return self.sums.has_applied(batch)
+
+    def members(self) -> DataFrame:
+        """Each member's exact ``freq``."""
+        return self.sums.read().where("NOT is_total").drop("is_total")
 
     def result(self) -> DataFrame:
-        return self.freq.read()
+        return conform(self.members(), MEMBER_FREQ)
 
 
 class TierStream(MemberFreqStream):
     """Keeps every member's score and tier under given ``cuts``, at most one row per subject.
 
     A score is a share of a total that every batch moves, so members without new rows are rescored
-    too. That reads the stored frequencies, never the earlier activity.
+    too. That reads the stored frequencies once, and never the earlier activity.
     """
 
     def __init__(self, spark: SparkSession, folder: str, weights: Weights, cuts: DataFrame):
         super().__init__(spark, folder, weights)
         self.cuts = cuts
-        self.tiers = KeyedTable(spark, f"{self.folder}/tiers", MEMBER_TIERS, SUBJECT_MEMBER)
+        self.tiers = StreamTable(spark, f"{self.folder}/tiers", MEMBER_TIERS, SUBJECT_MEMBER)
 
     def after_batch(self, batch: int) -> None:
-        freq = self.freq.read()
-        scores = with_scores(freq, subject_totals(freq, "freq"), self.weights)
-        self.tiers.replace(with_given_cuts(scores, self.cuts), batch)
+        totals = self.sums.read().where("is_total").selectExpr("classification", "freq AS total")
+        self.tiers.replace(with_given_cuts(with_scores(self.members(), totals, self.weights), self.cuts), batch)
 
     def result(self) -> DataFrame:
         return self.tiers.read()

@@ -7,7 +7,7 @@ from tierline.operators.scoring import counted_activity, for_every_subject, weig
 from tierline.operators.tiers import totals_line
 from tierline.operators.weights import Weights
 from tierline.schemas import BIGINT, DATE, DOUBLE, INT, schema_of
-from tierline.sources.keyed_table import KeyedTable
+from tierline.sources.keyed_table import StreamTable
 from tierline.sources.totals_file import TotalsFile
 from tierline.streaming.job import SMALL_STATE, StreamingJob, WeightedStreamingJob
 
@@ -27,7 +27,7 @@ class SubjectTotalsStream(WeightedStreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, weights: Weights):
         super().__init__(spark, folder, weights)
-        self.totals = KeyedTable(spark, f"{self.folder}/subjects", SUBJECT_TOTALS, ["classification"])
+        self.totals = StreamTable(spark, f"{self.folder}/subjects", SUBJECT_TOTALS, ["classification"])
         self.report = TotalsFile(spark, self.folder)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ class DailyActivityStream(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.days = KeyedTable(spark, f"{self.folder}/days", DAILY_ACTIVITY, ["classification", "act_day"])
+        self.days = StreamTable(spark, f"{self.folder}/days", DAILY_ACTIVITY, ["classification", "act_day"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
