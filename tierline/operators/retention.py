@@ -1,15 +1,20 @@
-"""Whom to nudge and whom to win back."""
+"""Whom to nudge and whom to win back.
+
+A row's ``act_time`` is believed if it lies in the five years up to its ``load_time``. A missing
+time, one in the future and a placeholder such as 1970 are all taken to be the ``load_time``.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.scores import month_of
-from tierline.operators.joins import join_null_safe
 from tierline.schemas import SUBJECT_MEMBER
 from tierline.subjects import TIERS
 
+_HAPPENED = "if(act_time BETWEEN load_time - INTERVAL 5 YEARS AND load_time, act_time, load_time)"
+
 
 def distance_to_next_tier(tiered: DataFrame) -> DataFrame:
     """For members below the top tier: the lowest score that lifts them, the tier it gives and the gap to it.
@@ -30,32 +35,29 @@ def distance_to_next_tier(tiered: DataFrame) -> DataFrame:
     )
 
 
-def idle_members(tiered: DataFrame, counted: DataFrame, today: date | None, idle_days: int = 60) -> DataFrame:
-    """The members above the lowest tier who did nothing in the subject for ``idle_days`` up to ``today``.
+def last_active() -> Column:
+    """An aggregate over a member's rows: the day of the last sign of life, which is a positive count."""
+    return F.expr(f"CAST(max(if(`count` > 0, {_HAPPENED}, NULL)) AS date) AS last_active")
 
-    Only positive counts are signs of life. A row cannot have happened after it was loaded, so a
-    later or missing ``act_time`` is taken to be the ``load_time``.
-    """
-    last_seen = (
-        counted.where("`count` > 0")
-        .groupBy(*SUBJECT_MEMBER)
-        .agg(F.expr("CAST(max(least(act_time, load_time)) AS date) AS last_active"))
-        .withColumn("idle_days", F.datediff(F.lit(today), "last_active"))
-        .where(f"idle_days >= {idle_days}")
+
+def idle_members(tiered: DataFrame, today: date | None, idle_days: int = 60) -> DataFrame:
+    """The members above the lowest tier whose ``last_active`` day is ``idle_days`` or more before ``today``."""
+    return (
+        tiered.withColumn("idle_days", F.datediff(F.lit(today), "last_active"))
+        .where(f"clu_category > {TIERS[0]} AND idle_days >= {idle_days}")
+        .select(*SUBJECT_MEMBER, "fraction", "clu_category", "last_active", "idle_days")
     )
-    valued = tiered.where(f"clu_category > {TIERS[0]}").select(*SUBJECT_MEMBER, "fraction", "clu_category")
-    return join_null_safe(valued, last_seen, SUBJECT_MEMBER)
 
 
 def cohort_activity(counted: DataFrame) -> DataFrame:
     """Of the members who were first active in a month, how many were active in each later month.
 
-    Only dated rows with a positive count are activity. Windows here hold one row per month.
+    Only rows with a positive count are activity. Windows here hold one row per month.
     """
     cohort = Window.partitionBy("classification", "cohort_month")
     return (
-        counted.where("`count` > 0 AND act_time IS NOT NULL")
-        .select(*SUBJECT_MEMBER, month_of("act_time").alias("month"))
+        counted.where("`count` > 0")
+        .select(*SUBJECT_MEMBER, month_of(_HAPPENED).alias("month"))
         .distinct()
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy(*SUBJECT_MEMBER)))
         .withColumn("months_later", F.expr("CAST(months_between(month, cohort_month) AS int)"))

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.operators import retention
+from tierline.operators.clustering import fit_repeatable
+from tierline.operators.histogram import ScoreHistogram
 from tierline.operators.periods import latest_load_day
-from tierline.operators.scoring import counted_activity
+from tierline.operators.scoring import counted_activity, member_freq, weigh
+from tierline.operators.tiers import with_tiers
 from tierline.queries.tiers import repeatable_tiers
 from tierline.sources.data_folder import DataFolder
+from tierline.workspace import materialise
 
 
 def tier_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,9 +20,12 @@ def tier_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lapsed_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members whose middle or high tier rests on old activity: nothing in the subject for 60 days."""
-    activity = DataFolder(spark, data_dir).timed_activity()
-    tiered = repeatable_tiers(spark, data_dir)
-    return retention.idle_members(tiered, counted_activity(activity), latest_load_day(activity))
+    data = DataFolder(spark, data_dir)
+    activity, weights = data.timed_activity(), data.weights()
+    freq = materialise(member_freq(weigh(activity, weights), extra=[retention.last_active()]))
+    histogram = ScoreHistogram(freq, weights)
+    tiered = with_tiers(histogram.score(freq), fit_repeatable(histogram.points()))
+    return retention.idle_members(tiered, latest_load_day(activity))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

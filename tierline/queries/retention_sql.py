@@ -13,10 +13,16 @@ FROM thresholds WHERE next_tier > clu_category
 QUALIFY row_number() OVER (PARTITION BY classification, {MEMBER} ORDER BY next_score, next_tier DESC) = 1
 """
 
+SIGNS_OF_LIFE = f"""
+SELECT *, CASE WHEN act_time IS NULL OR act_time > load_time OR act_time < load_time - INTERVAL 5 YEAR THEN load_time
+               ELSE act_time END AS happened
+FROM ({COUNTED_ACTIVITY}) WHERE count > 0
+"""
+
 LAPSED_MEMBERS = f"""
 WITH seen AS (
-    SELECT classification, {MEMBER}, max(if(act_time <= load_time, act_time, load_time))::DATE AS last_active
-    FROM ({COUNTED_ACTIVITY}) WHERE count > 0 GROUP BY ALL)
+    SELECT classification, {MEMBER}, max(happened)::DATE AS last_active
+    FROM ({SIGNS_OF_LIFE}) GROUP BY ALL)
 SELECT seen.* EXCLUDE (last_active), fraction, clu_category, last_active,
        ((SELECT max(load_time)::DATE FROM member_activity) - last_active)::INT AS idle_days
 FROM ({REPEATABLE_TIERS}) AS tiered
@@ -26,10 +32,10 @@ WHERE clu_category > 1 AND idle_days >= 60
 
 COHORT_RETENTION = f"""
 WITH active AS (
-    SELECT *, date_trunc('month', min(act_time) OVER (PARTITION BY classification, {MEMBER}))::DATE AS cohort_month
-    FROM ({COUNTED_ACTIVITY}) WHERE count > 0 AND act_time IS NOT NULL),
+    SELECT *, date_trunc('month', min(happened) OVER (PARTITION BY classification, {MEMBER}))::DATE AS cohort_month
+    FROM ({SIGNS_OF_LIFE})),
 months AS (
-    SELECT classification, cohort_month, date_diff('month', cohort_month, act_time)::INT AS months_later,
+    SELECT classification, cohort_month, date_diff('month', cohort_month, happened)::INT AS months_later,
            count(DISTINCT ({MEMBER})) AS members
     FROM active GROUP BY ALL)
 SELECT *, members / first(members) OVER (PARTITION BY classification, cohort_month ORDER BY months_later) AS share
