@@ -7,7 +7,7 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.datasets import ODD_NAMES, WEIGHTS, grid, settings_of, vouchers
@@ -40,6 +40,10 @@ class PowerCut(BaseException):
     """Ends a run on the spot, like the death of its process."""
 
 
+def cut_the_power(*_):
+    raise PowerCut
+
+
 def sources_of(spark, rows) -> Sources:
     activity = CatalogTable(spark, f"activity_{uuid.uuid4().hex}")
     activity.append(spark.createDataFrame(rows, ACTIVITY))
@@ -138,6 +142,23 @@ def test_a_failed_write_is_reported_and_does_not_hold_back_the_others(spark, sou
     assert_same_rows(destinations.inventory(), ONCE)
 
 
+def test_an_older_run_that_is_finished_late_leaves_newer_snapshots_and_totals(spark, sources, destinations, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(PowerCut):
+        patch.setattr(Snapshots, "replace", cut_the_power)
+        run_segmentation(spark, sources, destinations, run_id="older")
+    run_segmentation(spark, sources_of(spark, vouchers(*range(7))), destinations, run_id="newer")
+    assert Run(spark, destinations, "older").publish().done == WRITES
+    assert_same_rows(destinations.inventory(), [(2, 7, 12, 2, 1), *(row for row in ONCE if row[0] != 2)])
+    assert rows_of(destinations.totals.read()) == [("2100.0000============",)]
+
+
+def test_a_failed_write_leaves_the_previous_totals_readable(spark, destinations):
+    destinations.totals.replace(spark.sql("SELECT 'old' AS value"))
+    with pytest.raises(PySparkException, match="no new line"):
+        destinations.totals.replace(spark.sql("SELECT CAST(raise_error('no new line') AS string) AS value"))
+    assert rows_of(destinations.totals.read()) == [("old",)]
+
+
 def test_skipped_subjects_are_reported_and_keep_their_snapshots(spark, sources, destinations):
     run_segmentation(spark, sources, destinations)
     report = run_segmentation(spark, sources_of(spark, [*vouchers(*range(7)), ("m", 1, 1, 1, 0, 1)]), destinations)

@@ -143,8 +143,8 @@ def run_segmentation(
 class Run:
     """The stored state of one run.
 
-    Runs into the same destinations must take turns: finish a stopped run before starting the next,
-    or it will put its older snapshots over the newer ones.
+    Runs into the same destinations must not write at the same time. A run that is finished after a
+    later one adds its history and range rows, but leaves that run's snapshots and totals in place.
     """
 
     def __init__(self, spark: SparkSession, destinations: Destinations, run_id: str):
@@ -163,6 +163,7 @@ class Run:
         if segmentation.histogram.by:
             raise ValueError("A run publishes whole subjects, not groups within them")
         manifest = {
+            "staged_at": datetime.now(UTC).isoformat(timespec="microseconds"),
             "members": f"members-{uuid.uuid4().hex}",
             "subjects": [row.asDict() for row in segmentation.status().collect()],
             "ranges": [row.asDict() for row in segmentation.ranges(brand, shard).select(RANGES.names).collect()],
@@ -223,7 +224,18 @@ class Run:
         return writes
 
     def _write_snapshots(self) -> None:
-        self.destinations.snapshots.replace(self._members)
+        subjects = [row["acttype"] for row in self._manifest["ranges"] if self._claim(f"snapshot-{row['acttype']}")]
+        if subjects:
+            self.destinations.snapshots.replace(self._members.where(F.col("classification").isin(subjects)))
+
+    def _claim(self, output: str) -> bool:
+        """Note this run as the latest to replace ``output``, unless one that was staged later has done so."""
+        claims, staged_at = Folder(self.spark, f"{self.destinations.runs}/_latest"), self._manifest.get("staged_at", "")
+        if claims.exists(output) and claims.read_text(output) > staged_at:
+            log.warning("Run %s leaves %s to a later run", self.run_id, output)
+            return False
+        claims.replace_text(output, staged_at)
+        return True
 
     def _write_history(self) -> None:
         if self._state.exists("history.started"):
@@ -257,4 +269,5 @@ class Run:
 
     def _write_totals(self) -> None:
         totals = small_table(self.spark, self._manifest["subjects"], schema_of(classification=INT, total=DOUBLE))
-        self.destinations.totals.replace(totals_line(totals.coalesce(1)))
+        if self._claim("totals"):
+            self.destinations.totals.replace(totals_line(totals.coalesce(1)))

@@ -4,10 +4,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline.sources.files import Folder
+
+_FILE = "totals.txt"
+
 
 @dataclass(frozen=True)
 class TotalsFile:
-    """The report lies in ``folder/totals``; nothing else in ``folder`` is touched."""
+    """The report is ``folder/totals/totals.txt``; nothing else in ``folder`` is touched."""
 
     spark: SparkSession
     folder: str
@@ -17,9 +21,10 @@ class TotalsFile:
         return f"{self.folder.rstrip('/')}/totals"
 
     def replace(self, report: DataFrame) -> None:
-        """Write the ``value`` of the one-row ``report`` in place of the previous line."""
-        report.select("value").write.mode("overwrite").text(self.path)
+        """Write the ``value`` of the one-row ``report``. The previous line stays until the new one is complete."""
+        (line,) = report.select("value").collect()
+        Folder(self.spark, self.path).replace_text(_FILE, f"{line.value}\n")
 
     def read(self) -> DataFrame:
         """One row per line, as ``value``."""
-        return self.spark.read.text(self.path)
+        return self.spark.read.text(f"{self.path}/{_FILE}")
