@@ -26,6 +26,9 @@ def model(spark):
     # Many copies of one toxic text must not make its other words toxic.
     docs += [(doc_id, "zebra quartz idiot") for doc_id in range(600, 630)]
     labels += [(doc_id, 1) for doc_id in range(600, 630)]
+    # This insult never stands alone, so no label needs it to be explained.
+    docs += [(doc_id, f"scum {' '.join(prose.choices(INSULTS, k=3))}") for doc_id in range(630, 690)]
+    labels += [(doc_id, 1) for doc_id in range(630, 690)]
     docs += [(None, "you"), (700, None), (701, "good"), (701, "book")]
     labels += [(None, 1), (0, None), (700, 0), (701, 1), (999, 1), labels[5]]
     return fit_toxicity(table(spark, docs), table(spark, labels, LABELS))
@@ -62,7 +65,7 @@ def test_a_text_is_restored_alike_whatever_stands_beside_it(model, texts):
 
 def test_scores_and_filter_on_odd_rows(spark, model):
     filler = " ".join(HARMLESS * 10_000)
-    toxic = [(1, "you 1d10t"), (1, "you 1d10t"), (None, "l o s e r"), (2, f"{filler} m0r0n")]
+    toxic = [(1, "you 1d10t"), (1, "you 1d10t"), (None, "l o s e r"), (2, f"{filler} m0r0n"), (7, "scum")]
     clean = [(1, "you are good"), (3, None), (4, ""), (5, filler), (6, "zebra quartz"), (None, "a1" * 50_000)]
     docs = table(spark, toxic + clean)
     verdicts = [(row.doc_id, row.score >= 0.5) for row in score_toxicity(docs, model).collect() if 0 < row.score < 1]

@@ -17,8 +17,10 @@ from tierline.llm.batches import to_numpy
 from tierline.llm.words import Words, join_with_spaces, plain
 
 _BEGINNINGS = range(4, 9)
-# A term must make the labels this much likelier, in nats. Chance does so for about one term in 20,000.
-_LEAST_GAIN = 10.0
+# Each text brings about this many new terms that could fit the labels by chance.
+_CHANCE_TERMS_PER_TEXT = 20
+# More telling words than this in one text are the mark of copies, whose rare words all look telling.
+_MOST_INDEPENDENT_WORDS = 10
 # A word starts out with the chance of its term, which counts as much as this many documents.
 _PRIOR_DOCUMENTS = 3.0
 _EM_STEPS = 50
@@ -85,7 +87,9 @@ def fit_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     words = Words.split(cases["evidence"].combine_chunks())
     texts = cases["count"].to_numpy()
     positives = texts * cases["positive"].to_numpy()
-    return _weigh_words(_choose_terms(words, texts, positives), words, texts, positives)
+    chosen = _choose_terms(words, texts, positives)
+    start = Lexicon(chosen.chances | _evident_words(words, texts, positives), chosen.background)
+    return _weigh_words(start, words, texts, positives)
 
 
 def _terms(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -124,6 +128,35 @@ def _log_likelihood(positives: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return sum(part * np.log(np.maximum(part, 1) / np.maximum(texts, 1)) for part in (positives, texts - positives))
 
 
+def _least_gain(texts: np.ndarray) -> float:
+    """The gain that the best of the terms without any bearing can be expected to have."""
+    return float(np.log(_CHANCE_TERMS_PER_TEXT * (texts.sum() + 1)))
+
+
+def _gains(hits: np.ndarray, seen: np.ndarray, positives: int, texts: int) -> np.ndarray:
+    """How much likelier each term makes the labels, if it is ``seen`` in some texts of which ``hits`` are positive."""
+    split = _log_likelihood(hits, seen) + _log_likelihood(positives - hits, texts - seen)
+    telling = (2 * hits > seen) & (hits * texts > seen * positives)
+    return np.where(telling, split - _log_likelihood(positives, texts), 0)
+
+
+def _evident_words(words: Words, texts: np.ndarray, positives: np.ndarray) -> dict[str, float]:
+    """The words that many unrelated positive texts share, even if each of those has other such words too."""
+    case, word, size = batches.owners(words.offsets), words.codes, len(words.vocabulary)
+    misses = np.bincount(word, (texts - positives)[case], size)
+
+    def stands_out(hits: np.ndarray, least_gain: float) -> np.ndarray:
+        return _gains(hits, hits + misses, positives.sum(), texts.sum()) >= least_gain
+
+    telling = stands_out(np.bincount(word, positives[case], size), _least_gain(texts))
+    unrelated = (positives > 0) & (np.bincount(case, telling[word], len(texts)) <= _MOST_INDEPENDENT_WORDS)
+    hits = np.bincount(word, unrelated[case], size)
+    # A few copies can still pass for unrelated texts, so the bar is higher here.
+    evident = stands_out(hits, 1.5 * _least_gain(texts))
+    chances = (hits + 0.5) / (hits + misses + 1)
+    return dict(zip(words.vocabulary.filter(evident).to_pylist(), chances[evident].tolist()))
+
+
 def _choose_terms(words: Words, texts: np.ndarray, positives: np.ndarray) -> Lexicon:
     """Take the term that best explains the texts which no term explains yet, until none is worth it.
 
@@ -134,10 +167,8 @@ def _choose_terms(words: Words, texts: np.ndarray, positives: np.ndarray) -> Lex
     while True:
         all_texts, all_positives = texts[unexplained].sum(), positives[unexplained].sum()
         seen, hits = (np.bincount(term, counts[case], len(terms)) for counts in (texts, positives))
-        split = _log_likelihood(hits, seen) + _log_likelihood(all_positives - hits, all_texts - seen)
-        telling = (2 * hits > seen) & (hits * all_texts > seen * all_positives)
-        gains = np.where(telling, split - _log_likelihood(all_positives, all_texts), 0)
-        if gains.max(initial=0) < _LEAST_GAIN:
+        gains = _gains(hits, seen, all_positives, all_texts)
+        if gains.max(initial=0) < _least_gain(texts):
             # Without any labels, a text is taken to be clean.
             return Lexicon(chances, float((all_positives + 0.1) / (all_texts + 1)))
         best = gains.argmax()
