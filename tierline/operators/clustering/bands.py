@@ -22,6 +22,7 @@ from tierline.operators.clustering.points import Points
 from tierline.operators.clustering.starts import numbered
 from tierline.operators.joins import attach, join_null_safe, union_all
 from tierline.operators.ordered import with_preceding_totals
+from tierline.session import BROADCAST_ROWS
 from tierline.subjects import CLUSTERS
 from tierline.workspace import materialise, materialise_as_table, materialise_counted
 
@@ -135,14 +136,17 @@ class _BandSearch:
         starts = layer.where("place < last_place").drop("cost")
         solved = None
         for stride in kernels.search_strides(self.points.largest_group, _FAN_OUT):
-            candidates = (
+            chunks = (
                 self._with_search_range(starts.where(f"place % {stride} = 0"), solved, stride * _FAN_OUT)
                 .withColumn("chunk", F.expr(f"explode(sequence(low, high, {_CHUNK}))"))
                 .repartition(*self.group, "place", "chunk")
-                .withColumn("end_place", F.expr(f"explode(sequence(chunk, least(chunk + {_CHUNK - 1}, high)))"))
             )
+            # A join that cannot broadcast reads its rows twice, the first time to find the hot keys.
+            if size > BROADCAST_ROWS.of(layer.sparkSession):
+                chunks = materialise(chunks)
+            ends = F.expr(f"explode(sequence(chunk, least(chunk + {_CHUNK - 1}, high)))")
             solved = materialise_as_table(
-                attach(candidates, self._as_ends(layer), [*self.group, "end_place"], size)
+                attach(chunks.withColumn("end_place", ends), self._as_ends(layer), [*self.group, "end_place"], size)
                 .withColumn("cost", F.expr(f"{self.band_cost} + rest"))
                 .groupBy(*self.group, "place")
                 .agg(F.expr("min(cost) AS cost"), F.expr("min_by(end_place, cost) AS best_end"))

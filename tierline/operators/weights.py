@@ -90,6 +90,10 @@ class Weights:
         """One weight of a subject. Whatever has no weight type weighs 1."""
         return 1.0 if weight_type is None else self.values.get((subject.id, weight_type), 0.0)
 
+    def score_weight(self, subject: Subject) -> float | None:
+        """What a subject's scores are multiplied by."""
+        return self.weight(subject, subject.score_weight_type)
+
     def row_weights(self, subject: Subject) -> dict[int, float | None]:
         """The weight of each of a subject's activity codes."""
         return {code: self.weight(subject, weight_type) for code, weight_type in subject.codes.items()}
@@ -102,7 +106,7 @@ class Weights:
     @property
     def scorable(self) -> list[Subject]:
         """The subjects whose score weight is usable too."""
-        return [subject for subject in self.weighable if self.weight(subject, subject.score_weight_type) is not None]
+        return [subject for subject in self.weighable if self.score_weight(subject) is not None]
 
     @property
     def code_weights(self) -> dict[int, float]:
@@ -153,7 +157,7 @@ class Weights:
 
     def _score_factors(self) -> tuple[Column, Column]:
         scales = {subject.id: subject.scale for subject in self.subjects}
-        score_weights = {subject.id: self.weight(subject, subject.score_weight_type) for subject in self.subjects}
+        score_weights = {subject.id: self.score_weight(subject) for subject in self.subjects}
         return lookup("classification", scales, "double"), lookup("classification", score_weights, "double")
 
     def is_scorable(self) -> Column:

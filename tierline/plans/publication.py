@@ -14,13 +14,14 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.functions.scores import lookup, share_score, tier_of
 from tierline.operators.joins import union_all
-from tierline.operators.tiers import totals_line
+from tierline.operators.tiers import CUTS, totals_line
 from tierline.operators.weights import Weights
-from tierline.plans.segmentation import Segmentation, segment
+from tierline.plans.segmentation import segment
 from tierline.schemas import ACTIVITY, DOUBLE, INT, RANGES, TIERS_WITH_CUTS, conform, schema_of
 from tierline.sources.files import Folder
 from tierline.sources.member_files import History, Snapshots
@@ -136,7 +137,7 @@ def run_segmentation(
     if not run.is_staged():
         activity = conform(sources.activity.read(), ACTIVITY)
         weights = Weights.from_settings(sources.weights.read(), subjects)
-        run.stage(segment(activity, weights, method), brand, shard)
+        run.stage(activity, weights, method, brand, shard)
     return run.publish(stop_after)
 
 
@@ -158,18 +159,26 @@ class Run:
     def is_staged(self) -> bool:
         return self._state.exists(_MANIFEST)
 
-    def stage(self, segmentation: Segmentation, brand: int = PROGRAMME_BRAND, shard: int = PROGRAMME_SHARD) -> None:
-        """Store the members and, last, a manifest with the status and range row of each subject."""
-        if segmentation.histogram.by:
-            raise ValueError("A run publishes whole subjects, not groups within them")
+    def stage(self, activity: DataFrame, weights: Weights, method: str, brand: int, shard: int) -> None:
+        """Store the member frequencies, fit them and, last, write a manifest of what follows for each subject.
+
+        Scores and tiers follow from a member's ``freq`` and the manifest, so members are stored only once.
+        """
+        members = f"members-{uuid.uuid4().hex}"
+
+        def store(freq: DataFrame) -> DataFrame:
+            freq.write.parquet(f"{self._state.path}/{members}")
+            return self.spark.read.schema(freq.schema).parquet(f"{self._state.path}/{members}")
+
+        segmentation = segment(activity, weights, method, store=store)
         manifest = {
             "staged_at": datetime.now(UTC).isoformat(timespec="microseconds"),
-            "members": f"members-{uuid.uuid4().hex}",
+            "members": members,
+            "member_schema": segmentation.freq.schema.toDDL(),
+            "score_factors": [[own.id, own.scale, weights.score_weight(own)] for own in weights.subjects],
             "subjects": [row.asDict() for row in segmentation.status().collect()],
-            "ranges": [row.asDict() for row in segmentation.ranges(brand, shard).select(RANGES.names).collect()],
+            "ranges": [row.asDict() for row in segmentation.ranges(brand, shard).collect()],
         }
-        if manifest["ranges"]:
-            segmentation.members().write.parquet(f"{self._state.path}/{manifest['members']}")
         self._state.write_text(_MANIFEST, json.dumps(manifest, indent=1))
         log.info("Run %s staged %d tiered subjects", self.run_id, len(manifest["ranges"]))
 
@@ -213,7 +222,23 @@ class Run:
     def _members(self) -> DataFrame:
         if not self._manifest["ranges"]:
             return empty_table(self.spark, TIERS_WITH_CUTS)
-        return self.spark.read.schema(TIERS_WITH_CUTS).parquet(f"{self._state.path}/{self._manifest['members']}")
+
+        def per_subject(values: Iterable[tuple[int, float | None]]) -> Column:
+            return lookup("classification", dict(values), "double")
+
+        manifest = self._manifest
+        subjects, *factors = zip(*manifest["score_factors"])
+        cuts = {cut: per_subject((row["acttype"], row[cut]) for row in manifest["ranges"]) for cut in CUTS}
+        total = per_subject((row["classification"], row["total"]) for row in manifest["subjects"])
+        return (
+            self.spark.read.schema(manifest["member_schema"])
+            .parquet(f"{self._state.path}/{manifest['members']}")
+            .where(F.col("classification").isin([row["acttype"] for row in manifest["ranges"]]))
+            .withColumns({"freq": F.expr("CAST(freq AS double)"), "total": total, **cuts})
+            .withColumn("fraction", share_score("freq", "total", *(per_subject(zip(subjects, own)) for own in factors)))
+            .withColumn("clu_category", tier_of())
+            .select(TIERS_WITH_CUTS.names)
+        )
 
     def _writes(self) -> dict[str, Callable[[], None]]:
         writes = {}

@@ -1,6 +1,6 @@
 """The central job: score members, fit centres and place every member in one of three tiers."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -64,6 +64,7 @@ def segment(
     method: str = "optimal",
     by: Sequence[str] = (),
     outlier_share: float | None = None,
+    store: Callable[[DataFrame], DataFrame] = materialise,
 ) -> Segmentation:
     """Score and tier the members of all subjects in ``weights``, with one scan and one shuffle of ``activity``.
 
@@ -74,19 +75,20 @@ def segment(
         method: How centres are found: ``optimal``, ``repeatable``, ``restarts`` or ``mllib``.
         by: Columns of ``activity`` whose values each get their own totals, centres and cuts.
         outlier_share: Members above this share of their group's total are tiered but not fitted.
+        store: Computes the member frequencies once and returns their stored copy.
     """
     if method not in FIT_METHODS:
         raise ValueError(f"Unknown method {method!r}; choose from {', '.join(FIT_METHODS)}")
-    freq, histogram = scored_population(conform(activity, ACTIVITY, keep=by), weights, by)
+    freq, histogram = scored_population(conform(activity, ACTIVITY, keep=by), weights, by, store)
     points = histogram.points() if outlier_share is None else _points_without_outliers(histogram, outlier_share)
     return Segmentation(freq, histogram, FIT_METHODS[method](points), outlier_share)
 
 
 def scored_population(
-    activity: DataFrame, weights: Weights, by: Sequence[str] = ()
+    activity: DataFrame, weights: Weights, by: Sequence[str] = (), store: Callable[[DataFrame], DataFrame] = materialise
 ) -> tuple[DataFrame, ScoreHistogram]:
     """The stored member frequencies and their histogram, for jobs that return a row per member."""
-    freq = materialise(member_freq(weigh(activity, weights, keep_unweighable=True), by))
+    freq = store(member_freq(weigh(activity, weights, keep_unweighable=True), by))
     return freq, ScoreHistogram(freq, weights, by)
 
 
