@@ -26,7 +26,7 @@ def reshared_targets(sizes: dict, weights: dict) -> dict:
 @pytest.mark.parametrize("limits", ["spark", "no_shortcuts"])
 def test_targets_are_reshared_and_met(spark, request, limits):
     request.getfixturevalue(limits)
-    counts = dict(zip(["", "B", "a", "b", "c", "d", "é", "\uffff", "😀", None], [1, 3000, 9, 560, 40, 2000, 3, 700, 50, 5]))
+    counts = {"": 1, "B": 3000, "a": 9, "b": 560, "c": 40, "d": 2000, "é": 3, "\uffff": 700, "😀": 50, None: 5}
     sources = [source for source, count in counts.items() for _ in range(count)]
     docs = table(spark, [(doc_id, "two\twords ", source) for doc_id, source in enumerate(sources)], SCHEMA)
     sizes = {source: 2 * count for source, count in counts.items()}

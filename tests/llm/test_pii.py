@@ -14,7 +14,7 @@ from tests.llm.corpora import Prose, own_rows, table
 from tierline.llm import SkipChainTagger, mask_personal_data, queries, skip_chain
 from tierline.llm.pii import default_tagger
 from tierline.llm.pii_examples import made_up_examples
-from tierline.llm.pii_patterns import pattern_spans
+from tierline.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 
 FILLER = Prose(1).text(2000)
 PIECES = [*"a@.+-_ (é0", "b.c", "1.2", "255", "256", "4111", "1111", "4111111111111111", "+49 30", "12345"]
@@ -80,7 +80,8 @@ def test_accuracy_on_unseen_examples():
     found = missed = invented = 0
     for text, spans in made_up_examples(300, seed=99):
         covered = {place for _, start, end in pattern_spans(text) for place in range(start, end)}
-        truth, guess = {(kind, text[start:end]) for kind, start, end in spans if start not in covered}, set(tagged(text))
+        truth = {(kind, text[start:end]) for kind, start, end in spans if start not in covered}
+        guess = set(tagged(text))
         found, missed, invented = found + len(truth & guess), missed + len(truth - guess), invented + len(guess - truth)
     assert found / (found + missed) > 0.9 and found / (found + invented) > 0.9
 
@@ -91,8 +92,8 @@ def test_messages_come_close_to_exact_marginals_on_a_loop():
     graph = skip_chain._Graph(np.arange(4), np.array([0, 1, 2, 0]), np.array([1, 2, 3, 3]), np.arange(4))
     exact = np.zeros((4, 5))
     for labels in map(np.array, product(range(5), repeat=4)):
-        energy = scores[graph.nodes, labels].sum() + pairwise[graph.kinds, labels[graph.left], labels[graph.right]].sum()
-        exact[graph.nodes, labels] += np.exp(energy)
+        on_edges = pairwise[graph.kinds, labels[graph.left], labels[graph.right]]
+        exact[graph.nodes, labels] += np.exp(scores[graph.nodes, labels].sum() + on_edges.sum())
     marginals, _ = SkipChainTagger(scores, pairwise)._marginals(scores, graph)
     assert marginals == pytest.approx(exact / exact[0].sum(), abs=0.01)
 
@@ -111,7 +112,7 @@ def test_spans_checksums_and_masks_on_odd_rows(spark, tmp_path):
     docs = table(spark, [row for row, *_ in cases])
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     expected = [
-        (row[0], *map(base.count, ("email", "ip", "card", "phone")), hashlib.sha256(base.encode()).hexdigest(), base + more)
+        (row[0], *map(base.count, PATTERN_KINDS), hashlib.sha256(base.encode()).hexdigest(), base + more)
         for row, base, more, _ in cases
     ]
     assert_same_rows(queries.personal_data(spark, str(tmp_path)), expected)

@@ -31,7 +31,7 @@ def model(spark):
     labels += [(doc_id, 1) for doc_id in range(630, 690)]
     docs += [(None, "you"), (700, None), (701, "good"), (701, "book")]
     labels += [(None, 1), (0, None), (700, 0), (701, 1), (999, 1), labels[5]]
-    return fit_toxicity(table(spark, docs), table(spark, labels, LABELS))
+    return fit_toxicity(table(spark, docs * 2), table(spark, labels, LABELS))
 
 
 @pytest.mark.parametrize(

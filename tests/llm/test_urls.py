@@ -44,7 +44,8 @@ def test_verdicts_equal_brute_force(spark, small_tasks, sizes):
 
     rules = [(host(["a", "b", "ab"]), path(), prose.choice(["allow", "block"])) for _ in range(80)]
     urls = [f"http://{host(['a', 'B', 'ab', 'É', ''])}{path()}{prose.choice(['', '?/a', '#/a'])}" for _ in range(400)]
-    urls += [None, "", "a/a", "://", "x://a://b/", "http://a:80/", "http://a/\n", f"http://{'b.' * 50_000}a/{'a' * 99_999}"]
+    urls += [None, "", "a/a", "://", "x://a://b/", "http://a:80/", "http://a/\n"]
+    urls += [f"http://{'b.' * 50_000}a/{'a' * 99_999}"]
     rows = [*enumerate(urls), (None, "http://a/"), (0, urls[0])]
     unusable = [(None, "/", "block"), ("", "", "block"), ("a", "/a/a/a", None), ("b", "/a/a/a", "maybe")]
     given = spark.createDataFrame([*rules, *unusable, ("A.B.A", None, "block")], RULES)

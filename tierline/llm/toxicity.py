@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.batches import per_text
+from tierline.llm.batches import per_text, whole_text
 from tierline.llm.deobfuscation import CharacterModel
 from tierline.llm.lexicon import Lexicon, fit_lexicon
 from tierline.llm.tables import store, store_counted
@@ -32,21 +32,25 @@ def fit_toxicity(
     """Learn spelling from all of ``docs``, and toxic words from those that ``labels`` mark as ``toxic`` or not.
 
     The lexicon is fitted on at most ``training_rows`` documents, chosen by a hash of their id, and
-    on at most ``max_terms`` suspect terms. Labels with a null are ignored, as are those whose id
-    names no document or several. An id with conflicting labels counts as toxic. Without any usable
-    label, every text scores 0.1.
+    on at most ``max_terms`` suspect terms. Repeated rows count once, and an id with conflicting labels
+    counts as toxic. Labels with a null are ignored, as are those whose id names no text or different
+    ones. Without any usable label, every text scores 0.1.
     """
-    marks = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"), F.lit(0).alias("documents"))
     sample, size = store_counted(
-        marks.unionByName(docs.selectExpr("doc_id", "CAST(NULL AS int) AS toxic", "1 AS documents"))
+        labels.where("toxic IS NOT NULL")
         .groupBy("doc_id")
-        .agg(F.expr("max(toxic) > 0 AS positive"), F.expr("sum(documents) AS documents"))
-        .where("doc_id IS NOT NULL AND positive IS NOT NULL AND documents = 1")
+        .agg(F.expr("any(CAST(toxic AS boolean)) AS positive"))
+        .join(docs.select("doc_id").distinct(), "doc_id")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(training_rows)
     )
+    labelled = (
+        attach(docs.select("doc_id", whole_text().alias("text")), sample, ["doc_id"], size)
+        .groupBy("doc_id", "positive")
+        .agg(F.expr("first(text) AS text"), F.expr("min(xxhash64(text)) = max(xxhash64(text)) AS is_one_text"))
+        .where("is_one_text")
+    )
     spelling = CharacterModel.fit(docs)
-    labelled = attach(docs.select("doc_id", "text"), sample, ["doc_id"], size)
     examples = store(labelled.select("positive", per_text(spelling.restore, "string").alias("text")))
     return ToxicityModel(spelling, fit_lexicon(examples, max_terms))
 
