@@ -14,7 +14,7 @@ KINDS = tuple(dict.fromkeys([*PATTERN_KINDS, *LABELS[1:]]))
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}))
 _SPANS_DDL = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
-_DEFAULT_EXAMPLES = 1500
+_DEFAULT_EXAMPLES = 2000
 
 
 @cache

@@ -34,9 +34,10 @@ class _Writer(random.Random):
         story = self.choice([self.person, self.person, self.mailbox, self.secret, self.phone, self.id_number])
         announcement, repeats = story()
         passages = [announcement, *([self.choice(repeats)] for _ in range(self.choice([0, 0, 1, 2, 4])))]
-        passages += [[self.look_alike()] for _ in range(2)]
+        passages += [[self.look_alike()] for _ in range(3)]
         self.shuffle(passages)
-        pieces = [self.choice(["", f"{self.prose()} "])]
+        opening = self.choice([str.capitalize, str.capitalize, str.lower, str.upper])(self.prose())
+        pieces = [self.choice(["", *[f"{opening} "] * 5])]
         for passage in passages:
             pieces += [*passage, self.choice([" ", " ", ", ", ". ", "\n"])]
             pieces += [self.prose(), self.choice([" ", ". ", "\n"])]
@@ -86,6 +87,7 @@ class _Writer(random.Random):
         """Cue words that announce nothing, and names, codes and numbers that are nobody's."""
         cue, common = self.cased(self.choice(list(CUES))), self.cue("common")
         noun = self.cue(self.choice(["address", "greeting", "closing", "role", "secret", "phone", "id_number"]))
+        number = self.choice("- .").join(map(self.digits, self.choices([1, 2, 2, 3, 4, 4, 9], k=self.randint(1, 4))))
         return self.choice(
             [
                 f"{cue}{self.choice([' ', ' ', ', ', ': ', ' is ', '. '])}{self.choice([common, self.word()])}",
@@ -93,16 +95,20 @@ class _Writer(random.Random):
                 f"{self.choice([noun, noun.title()])}{self.choice(['. ', '.\n', '! ', ' | '])}{self.word().title()}",
                 f"{cue.upper()}{self.choice(['!! ', ' | ', '. '])}{self.word().upper()}",
                 " ".join(self.word().title() for _ in range(self.randint(1, 5))),
-                self.choice("- .").join(self.digits(self.randint(1, 5)) for _ in range(self.randint(1, 4))),
+                number,
                 f"{cue} {self.digits(self.randint(1, 2))}",
-                self.choice([self.code(), self.word().upper(), f"{self.word()[:2]}{self.digits(1)}"]),
+                f"{self.choice([common, self.word()])} {self.cue('link')} {self.choice([number, number, self.code()])}",
+                f"{self.cue('greeting').title()} {common.title()}",
+                self.choice([self.code(), self.word().upper(), self.word()[:2] + self.digits(1)]),
                 self.choice([f"{common}@{self.word()}.example", f"192.0.2.{self.digits(2)}", "4111 1111 1111 1111"]),
             ]
         )
 
     def prose(self) -> str:
-        words = [self.choice([self.cue("common"), self.cue("link"), self.word(), self.word()]) for _ in range(4)]
-        return self.choice([words[0], " ".join(words[:3]), f"{words[0]}. {words[1].title()} {words[2]}"])
+        first, second, third = (self.choice([self.cue("common"), self.cue("link"), self.word()]) for _ in range(3))
+        stop, pause = self.choice([". ", ".\n", "! ", " | ", " ", ", "]), self.choice([" ", " ", ", ", ". ", "\n"])
+        next_sentence = f"{first}{stop}{self.choice([second, self.word()]).title()}{pause}{third}"
+        return self.choice([first, f"{first} {second} {third}", next_sentence, next_sentence])
 
     def cue(self, kind: str) -> str:
         return self.choice(CUES[kind].split())

@@ -57,6 +57,7 @@ _FEATURES = (
     (("gap", 0), ("shape", 0)),
     (("gap", 1), ("shape", 0)),
     (("cue", -1), ("gap", 0)),
+    (("cue", -1), ("cue", 0)),
     (("cue", -1), ("shape", -1)),
     (("cue", -1), ("gap", 0), ("shape", 0)),
     (("cue", -2), ("cue", -1), ("shape", 0)),
