@@ -142,7 +142,7 @@ def test_a_failed_write_is_reported_and_does_not_hold_back_the_others(spark, sou
     assert_same_rows(destinations.inventory(), ONCE)
 
 
-def test_an_older_run_that_is_finished_late_leaves_newer_snapshots_and_totals(spark, sources, destinations, monkeypatch):
+def test_an_older_run_finished_late_leaves_newer_snapshots_and_totals(spark, sources, destinations, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(PowerCut):
         patch.setattr(Snapshots, "replace", cut_the_power)
         run_segmentation(spark, sources, destinations, run_id="older")
