@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tierline.operators.joins import join_null_safe
 from tierline.session import TASK_ROWS
@@ -40,11 +41,19 @@ def with_preceding_totals(
     within_slice = _sum_earlier_rows(sliced, slice_key, order, totals)
     return (
         join_null_safe(within_slice, offsets, slice_key)
-        .withColumns({name: F.expr(f"{offset[name]} + {name}") for name in totals})
+        .withColumns({name: exact_addition(within_slice, name, offset[name]) for name in totals})
         .drop("_slice", *offset.values())
     )
 
 
+def exact_addition(rows: DataFrame, column: str, other: str) -> Column:
+    """A column of ``rows`` plus another of its type. A plain ``+`` would cost the widest decimals a place."""
+    kind = rows.schema[column].dataType
+    if isinstance(kind, DecimalType):
+        kind = DecimalType(37, kind.scale)
+    return F.col(column).cast(kind) + F.col(other).cast(kind)
+
+
 def _sum_earlier_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], totals: Mapping[str, str]
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tierline.operators.histogram import ScoreHistogram
 from tierline.operators.joins import attach
-from tierline.operators.ordered import with_preceding_totals
+from tierline.operators.ordered import exact_addition, with_preceding_totals
 from tierline.operators.scoring import member_freq, with_scores
 from tierline.operators.weights import Weights
 from tierline.schemas import MEMBER, SUBJECT_MEMBER
@@ -59,13 +59,14 @@ def cumulative_scores(histogram: ScoreHistogram) -> DataFrame:
         .agg(F.expr("sum(members) AS members"), F.expr("sum(freq_sum) AS freq"))
     )
     totals = {"members_below": "members", "freq_below": "freq"}
-    return with_preceding_totals(scores, histogram.group, ["fraction"], totals, histogram.largest_group).selectExpr(
+    running = with_preceding_totals(scores, histogram.group, ["fraction"], totals, histogram.largest_group)
+    return running.withColumn("freq_so_far", exact_addition(running, "freq", "freq_below")).selectExpr(
         *histogram.group,
         "fraction",
         "members",
         "CAST(freq AS double) AS freq",
         "(members_below + members) / group_members AS member_share",
-        "CAST(freq_below + freq AS double) / total AS freq_share",
+        "CAST(freq_so_far AS double) / total AS freq_share",
     )
 
 
