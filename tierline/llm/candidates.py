@@ -22,6 +22,7 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,7 +89,7 @@ class Candidates:
 
         at_home = self._homes_with_leaders().selectExpr("*", "id AS component", "id AS side")
         components = connected_components(links_in(at_home))
-        visitors = self.visitors(with_component(self.items.drop("payload"), components))
+        visitors = self.visitors(with_component(self.items, components))
         if visitors is None:
             return components
         further, found = store_counted(links_in(visitors.withColumn("side", F.col("home"))))
@@ -102,7 +103,9 @@ class Candidates:
             .where("NOT lives_here")
             .selectExpr("leader AS id", "home AS tile")
         )
-        return self.items.withColumn("tile", F.col("home")).unionByName(self._with_items(store(away)))
+        # Payloads have no bound on their size, so they are never broadcast.
+        leaders = join_splitting_hot_keys(store(away), self.items, ["id"])
+        return self.items.withColumn("tile", F.col("home")).unionByName(leaders)
 
     def visitors(self, labelled: DataFrame) -> DataFrame | None:
         """The items that must meet those of another home, once per such pair of homes, its ``tile``.
@@ -120,18 +123,17 @@ class Candidates:
         )
         if not size:
             return None
-        blocks = _block_pairs(attach(members, mixed, ["bucket"], size))
+        parties = members.groupBy("bucket", "home").agg(F.expr("collect_list(struct(id, component, sketch)) AS party"))
+        blocks = _block_pairs(attach(parties, mixed, ["bucket"], size))
         invite = partial(_visits, max_distance=self.max_distance)
+        # Two homes meet in many buckets, so their guest lists are merged before any guest becomes a row.
         visits, size = store_counted(
-            map_groups(blocks, "tile", invite, "id long, component long, home long, host long")
-            .selectExpr("id", "component", "xxhash64(least(home, host), greatest(home, host)) AS tile")
-            .distinct()
+            map_groups(blocks, "tile", invite, "home long, host long, guests array<long>")
+            .groupBy(F.expr("xxhash64(least(home, host), greatest(home, host)) AS tile"))
+            .agg(F.expr("array_distinct(flatten(collect_list(guests))) AS guests"))
+            .selectExpr("tile", "explode(guests) AS id")
         )
-        return self._with_items(visits) if size else None
-
-    def _with_items(self, visits: DataFrame) -> DataFrame:
-        """Join each visit to its item. Payloads have no bound on their size, so they are never broadcast."""
-        return join_splitting_hot_keys(visits, self.items, ["id"])
+        return join_splitting_hot_keys(visits, labelled, ["id"]) if size else None
 
 
 def _promising(memberships: DataFrame, max_distance: int) -> DataFrame:
@@ -165,20 +167,22 @@ def _with_hubs(memberships: DataFrame) -> DataFrame:
     return store(attach(memberships, buckets.select("bucket", "hub", "hub_rank"), ["bucket"], size))
 
 
-def _block_pairs(members: DataFrame) -> DataFrame:
-    """Send each member to one ``tile`` per pair of blocks. Blocks of the largest component never meet each other."""
+def _block_pairs(parties: DataFrame) -> DataFrame:
+    """Send each ``party``, a home's members in a bucket, to one ``tile`` per pair of blocks.
+
+    Members of the bucket's largest component have blocks of their own, which never meet each other.
+    """
     return (
-        members.selectExpr("*", f"ceil((size - core_size) / {_BLOCK}) AS loose", f"ceil(core_size / {_BLOCK}) AS firm")
+        parties.selectExpr("*", f"ceil((size - core_size) / {_BLOCK}) AS loose", f"ceil(core_size / {_BLOCK}) AS firm")
+        .withColumn("in_core", F.expr("explode(array_distinct(transform(party, member -> member.component = core)))"))
+        .withColumn("party", F.expr("filter(party, member -> (member.component = core) = in_core)"))
         .selectExpr(
             "*",
-            "if(component = core, loose + pmod(home, firm), pmod(home, loose)) AS block",
-            "explode(sequence(0, if(component = core, loose, loose + firm) - 1)) AS other",
-        )
-        .selectExpr(
-            "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile",
-            "if(block = other, id, block) AS side",
-            *("id", "sketch", "home", "component"),
+            "if(in_core, loose + pmod(home, firm), pmod(home, loose)) AS block",
+            "explode(sequence(0, if(in_core, loose, loose + firm) - 1)) AS other",
         )
+        .withColumn("tile", F.expr("xxhash64(bucket, least(block, other), greatest(block, other))"))
+        .select("tile", "block", "other", "home", "party")
     )
 
 
@@ -199,20 +203,24 @@ def _close_pairs(
         yield left, left + gap
 
 
-def _sketches(batch: pa.RecordBatch) -> np.ndarray:
-    return lists_as_rows(batch["sketch"]).view(np.uint64)
+def _as_words(sketches: pa.Array) -> np.ndarray:
+    return lists_as_rows(sketches).view(np.uint64)
 
 
 def _with_partners(batch: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
     has_partner = np.zeros(len(batch), bool)
-    for left, right in _close_pairs(to_numpy(batch["bucket"]), _sketches(batch), max_distance):
+    for left, right in _close_pairs(to_numpy(batch["bucket"]), _as_words(batch["sketch"]), max_distance):
         has_partner[left] = has_partner[right] = True
     return batch.select(["bucket", "id"]).filter(has_partner)
 
 
 def _visits(batch: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
-    tiles, sides, components, homes = (to_numpy(batch[name]) for name in ("tile", "side", "component", "home"))
-    sketches, guests, hosts = _sketches(batch), [], []
+    """For each ``home`` and other home, its ``host``, the ``guests`` that have an unconnected partner there."""
+    members, party = batch["party"].flatten(), to_numpy(pc.list_parent_indices(batch["party"]))
+    tiles, blocks, others, homes = (to_numpy(batch[name])[party] for name in ("tile", "block", "other", "home"))
+    ids, components = to_numpy(members.field("id")), to_numpy(members.field("component"))
+    sides = np.where(blocks == others, ids, blocks)
+    sketches, guests, hosts = _as_words(members.field("sketch")), [], []
     for start, end in pairwise(group_bounds(tiles)):
         own = slice(start, end)
         names, home = np.unique(homes[own], return_inverse=True)
@@ -223,14 +231,16 @@ def _visits(batch: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
         guest, host = np.nonzero(invited)
         guests.append(guest + start)
         hosts.append(names[host])
-    visitors = batch.select(["id", "component", "home"]).take(np.concatenate(guests))
-    return visitors.append_column("host", pa.array(np.concatenate(hosts)))
+    guests = np.concatenate(guests)
+    visits = pa.table({"home": homes[guests], "host": np.concatenate(hosts), "id": ids[guests]})
+    lists = visits.group_by(["home", "host"], use_threads=False).aggregate([("id", "distinct")])
+    return pa.record_batch([column.combine_chunks() for column in lists.columns], ["home", "host", "guests"])
 
 
 def _spanning_links(batch: pa.RecordBatch, matcher: Matcher, max_distance: int) -> pa.RecordBatch:
     """Merge the components of each tile, testing only pairs that are still apart. Gives at most one link per row."""
     tiles, sides, before = (to_numpy(batch[name]) for name in ("tile", "side", "component"))
-    sketches, payloads, after = _sketches(batch), batch["payload"], before.copy()
+    sketches, payloads, after = _as_words(batch["sketch"]), batch["payload"], before.copy()
     for start, end in pairwise(group_bounds(tiles)):
         own = slice(start, end)
         matches, labels = matcher(payloads[own].to_pylist()), after[own]
