@@ -52,13 +52,13 @@ class Candidates:
     """The items that may have a match.
 
     Attributes:
-        memberships: ``bucket`` and ``id``.
         items: One row per ``id``, with ``sketch``, ``payload``, ``leader`` and ``home``.
+        buckets: One row per ``id``, with its ``buckets``.
         max_distance: The most bits in which close sketches differ.
     """
 
-    memberships: DataFrame
     items: DataFrame
+    buckets: DataFrame
     max_distance: int
 
     @classmethod
@@ -70,14 +70,13 @@ class Candidates:
         ``fetch`` gets rows with a unique ``id`` and their number. It adds ``sketch``, ``payload``
         and ``load``, the share of a home that the item takes up.
         """
-        shared = _with_hubs(store(_promising(memberships, max_distance)))
-        items = store(fetch(*store_counted(shared.groupBy("id").agg(F.expr("max_by(hub, hub_rank) AS leader")))))
+        followers, size = store_counted(_followers(store(_promising(memberships, max_distance))))
+        items = store(fetch(followers.drop("buckets"), size))
         followings = items.groupBy("leader").agg(F.expr("ceil(sum(load)) AS homes"), F.expr("count(*) AS followers"))
         large, size = store_counted(followings.where("homes > 1"))
-        housed = attach(items, large, ["leader"], size, "left", "followers").selectExpr(
-            "id", "sketch", "payload", "leader", "xxhash64(leader, pmod(xxhash64(id), coalesce(homes, 1))) AS home"
-        )
-        return cls(shared.select("bucket", "id"), housed, max_distance)
+        home = F.expr("xxhash64(leader, pmod(xxhash64(id), coalesce(homes, 1))) AS home")
+        sized = attach(items, large, ["leader"], size, "left", "followers")
+        return cls(sized.select("id", "sketch", "payload", "leader", home), followers.drop("leader"), max_distance)
 
     def components(self, matcher: Matcher) -> DataFrame:
         """The connected components of the matches, as ``connected_components`` gives them."""
@@ -113,7 +112,7 @@ class Candidates:
         ``labelled`` are the items with a ``component``; those in the same one need not meet. The
         result is ``None`` if no items must.
         """
-        members = self.memberships.join(labelled.select("id", "sketch", "home", "component"), "id")
+        members = labelled.join(self.buckets, "id").withColumn("bucket", F.explode("buckets"))
         mixed, size = store_counted(
             members.groupBy("bucket", "component")
             .agg(F.expr("count(*) AS part"))
@@ -144,15 +143,24 @@ def _promising(memberships: DataFrame, max_distance: int) -> DataFrame:
         .agg(F.expr(f"count(*) * {_SPOT_CHECK} AS crowd"))
         .where(f"crowd >= {_BLOCK}")
     )
-    quiet, busy = (attach(memberships, crowded, ["bucket"], size, how, "crowd") for how in ("anti", "semi"))
-    screened = map_groups(quiet, "bucket", partial(_with_partners, max_distance=max_distance), "bucket long, id long")
-    return screened.unionByName(busy.select("bucket", "id"))
+    # Each member of a crowded bucket is a group of its own here, so that the bucket is spread over all tasks.
+    routed = attach(memberships, crowded, ["bucket"], size, "left", "crowd").selectExpr(
+        "if(crowd IS NULL, bucket, xxhash64(bucket, id)) AS route",
+        "if(crowd IS NULL, NULL, bucket) AS crowded_bucket",
+        "id",
+        "sketch",
+    )
+    return map_groups(routed, "route", partial(_with_partners, max_distance=max_distance), "bucket long, id long")
+
 
+def _followers(memberships: DataFrame) -> DataFrame:
+    """Each item's ``buckets``, and its ``leader``: the item in any of them that is in the most buckets.
 
-def _with_hubs(memberships: DataFrame) -> DataFrame:
-    """Add each bucket's ``hub``, its member with the most buckets. Of buckets with the same members, one stays."""
+    Of several buckets with the same members, only one is listed.
+    """
     rank = F.shiftleft(F.count("*").over(Window.partitionBy("id")), 32) + F.hash("id")
-    buckets, size = store_counted(
+    alike = Window.partitionBy("hub", "size", "roster")
+    hubs = store(
         memberships.withColumn("rank", rank)
         .groupBy("bucket")
         .agg(
@@ -161,10 +169,14 @@ def _with_hubs(memberships: DataFrame) -> DataFrame:
             F.expr("count(*) AS size"),
             F.expr("bit_xor(xxhash64(id)) AS roster"),
         )
-        .groupBy("hub", "hub_rank", "size", "roster")
-        .agg(F.expr("min(bucket) AS bucket"))
+        .withColumn("is_listed", F.col("bucket") == F.min("bucket").over(alike))
+        .drop("roster")
+    )
+    return (
+        join_splitting_hot_keys(memberships, hubs, ["bucket"], key_rows="size")
+        .groupBy("id")
+        .agg(F.expr("max_by(hub, hub_rank) AS leader"), F.expr("collect_list(if(is_listed, bucket, NULL)) AS buckets"))
     )
-    return store(attach(memberships, buckets.select("bucket", "hub", "hub_rank"), ["bucket"], size))
 
 
 def _block_pairs(parties: DataFrame) -> DataFrame:
@@ -208,10 +220,11 @@ def _as_words(sketches: pa.Array) -> np.ndarray:
 
 
 def _with_partners(batch: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
-    has_partner = np.zeros(len(batch), bool)
-    for left, right in _close_pairs(to_numpy(batch["bucket"]), _as_words(batch["sketch"]), max_distance):
-        has_partner[left] = has_partner[right] = True
-    return batch.select(["bucket", "id"]).filter(has_partner)
+    stays = to_numpy(batch["crowded_bucket"].is_valid())
+    for left, right in _close_pairs(to_numpy(batch["route"]), _as_words(batch["sketch"]), max_distance):
+        stays[left] = stays[right] = True
+    buckets = pc.coalesce(batch["crowded_bucket"], batch["route"])
+    return pa.record_batch({"bucket": buckets, "id": batch["id"]}).filter(stays)
 
 
 def _visits(batch: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
