@@ -37,7 +37,7 @@ def test_targets_are_reshared_and_met(spark, request, limits):
         assert (row.size, row.source_size, row.target) == (2, sizes[row.source], pytest.approx(targets[row.source]))
         assert abs(row.copies - targets[row.source] / sizes[row.source]) < 1 and row.copies <= 3
         taken[row.source] += row.size * row.copies
-    assert all(abs(taken[source] - targets[source]) <= 4 * counts[source] ** 0.5 for source in counts)
+    assert all(abs(taken[source] - targets[source]) <= 1 + 0.3 * counts[source] ** 0.5 for source in counts)
 
 
 def test_the_mix_follows_its_plan_on_odd_rows(spark):

@@ -10,6 +10,9 @@ from tierline.llm.tables import store, store_counted
 from tierline.operators.joins import attach, join_null_safe
 from tierline.operators.ordered import with_preceding_totals
 
+_DRAW = f"shiftrightunsigned(xxhash64(ticket, seed), 11) / {2**53}d"
+_COPIES = f"floor(rate) + if({_DRAW} < rate - floor(rate), 1, 0)"
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -20,15 +23,18 @@ class Mixture:
         max_repeats: No source gives more than this many times its size. What it cannot give is
             shared among the others by weight.
         seed: Another seed gives the extra copies to other documents.
+        seeds_tried: A few long documents can take a small source far from its target. So of this many
+            seeds, each source uses the one that comes closest.
     """
 
     share: float = 1.0
     max_repeats: int = 3
     seed: int = 0
+    seeds_tried: int = 16
 
     def __post_init__(self):
-        if self.share < 0 or self.max_repeats < 1:
-            raise ValueError("share must not be negative, and max_repeats must be at least 1")
+        if self.share < 0 or min(self.max_repeats, self.seeds_tried) < 1:
+            raise ValueError("share must not be negative; max_repeats and seeds_tried must be at least 1")
 
 
 def word_count(text: str = "text") -> Column:
@@ -48,8 +54,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture())
     """For each row of ``docs``, how often the mix takes it.
 
     The columns are ``doc_id``, ``source``, ``size``, the source's ``source_size``, ``target`` and
-    ``rate``, and ``copies``: the whole part of the rate, plus one if a hash of the id and text falls
-    below its fraction. So reruns agree, and so do repeated rows.
+    ``rate``, and ``copies``: the whole part of the rate, plus one if a seeded hash of the id and text
+    falls below its fraction. So reruns agree, and so do repeated rows.
 
     ``weights`` has ``source`` and ``weight``. Null is a source like any other. Weights given twice
     add up; a source with none, or none that is positive and finite, is left out of the mix, as is
@@ -66,23 +72,29 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture(
 
 
 def _planned(docs: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFrame:
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id", "text"), 11) / float(2**53)
-    sized = docs.select(
-        "doc_id", "source", word_count().alias("size"), draw.alias("draw"), F.struct("*").alias("document")
-    )
+    ticket = F.xxhash64(F.lit(mixture.seed), "doc_id", "text").alias("ticket")
+    sized = docs.select("doc_id", "source", word_count().alias("size"), ticket, F.struct("*").alias("document"))
+    tickets = store(sized.select("source", "size", "ticket"))
     usable = weights.select("source", F.col("weight").cast("double")).where("weight > 0 AND weight < double('inf')")
     sources, count = store_counted(
         join_null_safe(
-            sized.groupBy("source").agg(F.expr("sum(size) AS source_size")),
+            tickets.groupBy("source").agg(F.expr("sum(size) AS source_size")),
             usable.groupBy("source").agg(F.expr("sum(weight) AS weight")),
             ["source"],
             "left",
         )
     )
-    return attach(sized, _rates(sources, count, mixture), ["source"], count).selectExpr(
-        *("doc_id", "source", "size", "source_size", "target", "rate"),
-        "floor(rate) + if(draw < rate - floor(rate), 1, 0) AS copies",
-        "document",
+    rates = _rates(sources, count, mixture)
+    seeded = store(
+        attach(tickets, rates, ["source"], count)
+        .withColumn("seed", F.expr(f"explode(sequence(1, {mixture.seeds_tried}))"))
+        .groupBy(*rates.columns, "seed")
+        .agg(F.expr(f"sum(size * ({_COPIES})) AS taken"))
+        .groupBy(*rates.columns)
+        .agg(F.expr("min(struct(abs(taken - target), seed)).seed AS seed"))
+    )
+    return attach(sized, seeded, ["source"], count).selectExpr(
+        "doc_id", "source", "size", "source_size", "target", "rate", f"{_COPIES} AS copies", "document"
     )
 
 
