@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tierline.plans.loading import DeliveryStore
 from tierline.schemas import DELIVERED_ACTIVITY, FILE_LINES, conform
+from tierline.sources.keyed_table import StreamTable
 from tierline.sources.tables import ParquetTable
 from tierline.streaming.job import LARGE_STATE, StreamingJob
 
@@ -17,7 +18,7 @@ class FileIngestStream(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.store = DeliveryStore(spark, self.folder)
+        self.store = DeliveryStore(spark, self.folder, StreamTable)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return conform(stream, FILE_LINES)
