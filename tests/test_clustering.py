@@ -1,7 +1,6 @@
 """The clustering methods, in tasks and as DataFrame aggregations."""
 
 import random
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -16,7 +15,6 @@ from tierline.operators.clustering import (
     adapt,
     bands,
     fit_best_of_restarts,
-    fit_by_aggregation,
     fit_mllib,
     fit_optimal,
     fit_random,
@@ -148,8 +146,8 @@ def test_sums_in_tasks_and_by_aggregation_agree_to_the_last_bit(spark):
     cloud = np.random.default_rng(2).lognormal(size=(150, 3)) + np.repeat(np.arange(3) * 30.1, 50)[:, None]
     points = points_from(spark, {1: cloud.tolist()})
     in_tasks = rows_of(fit_best_of_restarts(points, k=3, restarts=2).rows)
-    scattered = replace(points, rows=points.rows.repartition(7))
-    assert rows_of(fit_by_aggregation(scattered, k=3, restarts=2).rows) == in_tasks
+    with session_settings(spark, {TASK_ROWS.key: 8, "spark.sql.adaptive.enabled": False}):
+        assert rows_of(fit_best_of_restarts(points, k=3, restarts=2).rows) == in_tasks
 
 
 def test_restarts_on_a_large_group_end_converged_on_all_its_points(spark):

@@ -8,7 +8,6 @@ from tierline.operators.clustering.bands import optimal_bands
 from tierline.operators.clustering.fitting import (
     adapt,
     fit_best_of_restarts,
-    fit_by_aggregation,
     fit_optimal,
     fit_random,
     fit_repeatable,
@@ -24,7 +23,6 @@ __all__ = [
     "Points",
     "adapt",
     "fit_best_of_restarts",
-    "fit_by_aggregation",
     "fit_mllib",
     "fit_optimal",
     "fit_random",

@@ -52,11 +52,6 @@ def fit_best_of_restarts(points: Points, k: int = CLUSTERS, restarts: int = REST
     return fit_random(points, k, restarts, seed).cheapest(points)
 
 
-def fit_by_aggregation(points: Points, k: int = CLUSTERS, restarts: int = RESTARTS, seed: int = 0) -> Models:
-    """The centres of ``fit_best_of_restarts``, without ever bringing a group's points into one task."""
-    return lloyd.converge(points, starts.random_starts(points, k, restarts, seed), MAX_ITERATIONS).cheapest(points)
-
-
 def refit(points: Points, previous: Models, max_iterations: int = MAX_ITERATIONS) -> Models:
     """Continue from one earlier model per group, keeping its cluster numbers. Other groups get none."""
     previous = replace(previous, rows=previous.rows.withColumn("fit", F.lit(0)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.operators.clustering import Points, fit_by_aggregation
+from tierline.operators.clustering import Points, fit_best_of_restarts
 from tierline.schemas import MEMBER
 from tierline.subjects import CLUSTERS, SUBJECTS
 from tierline.workspace import materialise
@@ -21,9 +21,9 @@ def engagement_features(weighted: DataFrame) -> DataFrame:
 def find_personas(features: DataFrame, k: int = CLUSTERS, seed: int = 0) -> DataFrame:
     """Add each member's ``persona``, the nearest of ``k`` fitted centres, and that ``centre``.
 
-    Nearly every member is a point of their own here, so the points stay spread over the cluster.
-    All restarts share each pass over them, until every one has come to rest.
+    Starts are drawn from all distinct points, and every restart runs until it rests: side by side in
+    tasks while the points are few, and otherwise in shared passes over the cluster.
     """
     members = materialise(features.selectExpr(*MEMBER, "features AS point", "0 AS programme"))
-    models = fit_by_aggregation(Points.of(members, ["programme"], len(SUBJECTS)), k, seed=seed)
+    models = fit_best_of_restarts(Points.of(members, ["programme"], len(SUBJECTS)), k, seed=seed)
     return models.assign(members).selectExpr(*MEMBER, "point AS features", "cluster AS persona", "centre")
