@@ -83,11 +83,19 @@ def text_runs(texts: pa.Array, budget: int = CHUNK_BYTES) -> Iterator[slice]:
     return runs(to_numpy(pc.binary_length(texts)), budget)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A Python worker outlives its task, and would keep its peak for all later ones."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: str | Column = "text") -> Column:
     """The column that ``function`` computes from chunks of texts, one value per text."""
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[run]) for run in text_runs(texts)])
+        values = pa.concat_arrays([function(texts[run]) for run in text_runs(texts)])
+        release_memory()
+        return values
 
     return F.arrow_udf(in_chunks, result_type)(whole_text(text))
 
@@ -96,7 +104,8 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
     """The rows that ``function`` makes from chunks of ``rows``, which have a ``text``."""
 
     def in_chunks(batches):
-        return (function(batch[run]) for batch in batches for run in text_runs(batch["text"]))
+        yield from (function(batch[run]) for batch in batches for run in text_runs(batch["text"]))
+        release_memory()
 
     return rows.withColumn("text", whole_text()).mapInArrow(in_chunks, schema)
 
@@ -119,6 +128,7 @@ def map_groups(
                 yield function(batch[:last_group])
             unfinished = [batch[last_group:]]
         yield from map(function, unfinished)
+        release_memory()
 
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(whole_groups, schema)
 

@@ -9,7 +9,7 @@ each come from 155 minhashes instead of 4,650.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cache, cached_property, reduce
+from functools import cached_property, reduce
 from itertools import count, pairwise
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.batches import ddl, distinct, map_texts, rows_as_lists, whole_text
+from tierline.llm.batches import ddl, distinct, map_texts, offsets_of, ranges, rows_as_lists, to_numpy, whole_text
 from tierline.llm.candidates import Candidates, text_load
 from tierline.llm.components import copy_groups
 from tierline.llm.tables import DOCUMENT_KEY, keyed, store, store_counted, without
@@ -99,33 +99,33 @@ class MinHash:
             .append_column("sketch", rows_as_lists(sketches.view(np.int64)))
         )
 
-    def shingles(self, text: str) -> set[tuple[bytes, ...]]:
-        """A text's full set."""
-        words = text.encode().lower().split()
-        return set(zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words))))))
-
     def matcher(self, texts: Sequence[str]) -> Callable[[int, int], bool]:
-        """An exact test of the similarity of two of ``texts``.
-
-        Sets are held as their difference from the first one. Among near copies that is small, and
-        two sets differ exactly where these differences do.
-        """
+        """An exact test of the similarity of two of ``texts``, which all have words."""
         least, whole = Fraction(str(self.threshold)).as_integer_ratio()
-        base = self.shingles(texts[0])
-
-        @cache
-        def described(position: int) -> tuple[int, set]:
-            shingles = self.shingles(texts[position])
-            return len(shingles), shingles ^ base
+        numbers, offsets = _numbered_shingles(Words.split(pc.ascii_lower(pa.array(texts))), self.shingle_words)
+        sets = [distinct(numbers[start:end]) for start, end in pairwise(offsets.tolist())]
+        in_left = np.zeros(len(numbers), bool)
 
         def matches(left: int, right: int) -> bool:
-            (left_size, left_odd), (right_size, right_odd) = described(left), described(right)
-            unshared = len(left_odd) + len(right_odd) - 2 * len(left_odd & right_odd)
-            return whole * (left_size + right_size - unshared) >= least * (left_size + right_size + unshared)
+            in_left[sets[left]] = True
+            shared = int(np.count_nonzero(in_left[sets[right]]))
+            in_left[sets[left]] = False
+            return whole * shared >= least * (len(sets[left]) + len(sets[right]) - shared)
 
         return matches
 
 
+def _numbered_shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number the shingles of some texts so that exactly the equal ones share a number; and where each text's start."""
+    counts = np.maximum(np.diff(words.offsets) - width + 1, 1)
+    starts, ends = ranges(words.offsets[:-1], counts), np.repeat(words.offsets[1:], counts)
+    numbers = words.codes[starts].astype(np.int64)
+    for shift in range(1, width):
+        following = np.where(starts + shift < ends, words.codes.take(starts + shift, mode="clip") + 1, 0)
+        numbers = to_numpy(pa.array(numbers << 32 | following).dictionary_encode().indices).astype(np.int64)
+    return numbers, offsets_of(counts)
+
+
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 

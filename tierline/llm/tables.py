@@ -10,12 +10,16 @@ from tierline.workspace import materialise_as_table
 # Ids can be null or repeated, so a document is known by its id together with a hash of its text.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held outside the heap on both sides of a Python worker's socket.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, and free the shuffle files that led to them."""
-    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with session_settings(rows.sparkSession, _WHILE_STORING):
         return materialise_as_table(rows)
 
 

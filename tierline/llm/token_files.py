@@ -25,7 +25,7 @@ from tierline.operators.joins import attach
 from tierline.operators.ordered import with_preceding_totals
 
 # Larger chunks than usual, since each is compared with all the words that the encoder remembers.
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -81,6 +81,7 @@ def write_token_files(
                 written = offsets[-1]
                 columns = {"offset": offsets[:-1], "n_tokens": np.diff(offsets), "ids": ids}
                 yield pa.record_batch({"doc_id": batch["doc_id"][run], "shard": batch["shard"][run], **columns})
+                batches.release_memory()
 
     # The input partition breaks the remaining ties, so that even a flood of equal rows is split.
     order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
@@ -121,6 +122,7 @@ def ids_checksum(ids: str = "ids") -> Column:
     """The CRC-32 of a list of ids as little-endian unsigned 32-bit integers."""
 
     def checksums(column: pa.Array) -> pa.Array:
+        batches.release_memory()
         values = to_numpy(column.values).astype("<i4", copy=False)
         bounds = pairwise(to_numpy(column.offsets).tolist())
         return pa.array([zlib.crc32(values[start:end]) for start, end in bounds], pa.int64())
