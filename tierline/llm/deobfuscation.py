@@ -59,7 +59,7 @@ _NOTHING = -1
 _READINGS = 2 + max(map(len, LOOKALIKES.values()))
 # No word is longer than this. Longer runs without a space are decoded in pieces, to bound the steps of a search.
 _LONGEST_PIECE = 96
-_CHARACTERS_AT_ONCE = 65_536
+_CHARACTERS_AT_ONCE = 32_768
 
 
 @dataclass(frozen=True, eq=False)
@@ -83,13 +83,14 @@ class CharacterModel:
         """The likeliest plain spelling of each text, in lower case and with single spaces."""
         spans, offsets = _spans(pc.utf8_lower(texts))
         encoded = spans.dictionary_encode()
-        return join_with_spaces(self._decode(encoded.dictionary).take(encoded.indices), offsets)
+        doubtful = pa.array(_may_be_disguised(encoded.dictionary))
+        restored = pc.replace_with_mask(encoded.dictionary, doubtful, self._decode(encoded.dictionary.filter(doubtful)))
+        return join_with_spaces(restored.take(encoded.indices), offsets)
 
     def _decode(self, spans: pa.Array) -> pa.Array:
         restored = []
         for run in batches.text_runs(spans, _CHARACTERS_AT_ONCE):
-            points = _code_points("\n".join(to_numpy(spans[run])) + "\n")
-            read = self._cheapest_reading(_Lattice.of(points))
+            read = self._cheapest_reading(_Lattice.of(_as_lines(spans[run])))
             restored += read[read != _NOTHING].tobytes().decode("utf-32-le").split("\n")[:-1]
         return pa.array(restored, pa.string())
 
@@ -181,6 +182,19 @@ def _spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return join_with_spaces(words, starts), np.searchsorted(starts, offsets)
 
 
+def _may_be_disguised(spans: pa.Array) -> np.ndarray:
+    """Whether each span has a repeat, a lookalike or an inner separator. All others have only one reading."""
+    written = _as_lines(spans)
+    after = np.roll(written, -1)
+    imitates, separates = (np.isin(written, list(map(ord, signs)), kind="table") for signs in (LOOKALIKES, SEPARATORS))
+    signs = np.flatnonzero((written == after) | imitates | separates & (after != ord("\n")))
+    return np.bincount(np.searchsorted(np.flatnonzero(written == ord("\n")), signs), minlength=len(spans)) > 0
+
+
+def _as_lines(spans: pa.Array) -> np.ndarray:
+    return _code_points("\n".join([*to_numpy(spans), ""]))
+
+
 def _readings(character: str, code: Callable[[str], int]) -> list[int]:
     readings = [code(character), _NOTHING, *map(code, LOOKALIKES.get(character, ""))]
     return readings + [_NOTHING] * (_READINGS - len(readings))
