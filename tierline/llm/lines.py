@@ -21,7 +21,7 @@ from tierline.llm.batches import to_numpy, whole_text
 from tierline.llm.candidates import Candidates, text_load
 from tierline.llm.components import copy_groups
 from tierline.llm.edit_distance import within_distance
-from tierline.llm.tables import DOCUMENT_KEY, keyed, store, store_counted
+from tierline.llm.tables import DOCUMENT_KEY, keyed, store
 from tierline.llm.words import (
     HASH_BASE,
     digest_strings,
@@ -31,7 +31,7 @@ from tierline.llm.words import (
     split_at_spaces,
     utf8_bytes,
 )
-from tierline.operators.joins import attach
+from tierline.operators.joins import attach, join_splitting_hot_keys
 
 # The 64-bit words at the head of a fingerprint that serve as its sketch.
 _SKETCH_WORDS = 2
@@ -195,15 +195,15 @@ def dedup_lines(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
         return found.select(*wanted.columns, "sketch", payload.alias("payload"), text_load("line").alias("load"))
 
     candidates = Candidates.find(_blocks(contents, simhash.block_bytes), fetch, simhash.max_distance)
-    groups, size = copy_groups(contents, candidates.components(simhash.matcher), F.col("first"))
-    removals, removed = store_counted(
-        attach(lines, groups, ["digest"], size, key_rows="copies")
+    groups, _ = copy_groups(contents, candidates.components(simhash.matcher), F.col("first"))
+    # Most documents lose a line, so neither of these lookups is small enough to be worth a broadcast.
+    removals = store(
+        join_splitting_hot_keys(lines, groups, ["digest"], key_rows="copies")
         .where(place != F.col("group_first"))
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.expr("sort_array(collect_set(line_no)) AS removed_lines")),
-        "sum(size(removed_lines))",
+        .agg(F.expr("sort_array(collect_set(line_no)) AS removed_lines"))
     )
-    return _without_lines(attach(texts, removals, DOCUMENT_KEY, removed, "left"))
+    return _without_lines(join_splitting_hot_keys(texts, removals, DOCUMENT_KEY, "left"))
 
 
 def _blocks(contents: DataFrame, width: int) -> DataFrame:
