@@ -37,9 +37,9 @@ from tierline.operators.joins import attach, join_splitting_hot_keys
 _SKETCH_WORDS = 2
 # Lines are hashed this many bytes at a time, which keeps their features in the processor's cache.
 _BYTES_AT_ONCE = 32_768
-# Votes are counted in the eight bytes of a word side by side; a byte counts up to 255.
-_LOW_BITS = np.uint64(0x0101010101010101)
-_MOST_VOTES = 255
+# Votes are counted side by side in a word: up to 15 in each half byte, then up to 255 in each byte.
+_SLOTS, _GROUPS_PER_STRETCH = 15, 17
+_LOW_BITS, _LOW_HALVES = np.uint64(0x1111111111111111), np.uint64(0x0F0F0F0F0F0F0F0F)
 
 
 @dataclass(frozen=True)
@@ -94,11 +94,13 @@ class SimHash:
         multipliers = odd_numbers(words.max(initial=_SKETCH_WORDS), self.seed)
         bits = np.zeros((len(lines), 8 * len(multipliers)), np.uint8)
         by_size = np.argsort(sizes)
-        data, offsets = utf8_bytes(pc.binary_join_element_wise(" ", lines.take(by_size), "  ", ""))
+        # A line has a space on each side, and room for its features in whole groups of slots.
+        padding = pc.binary_repeat(" ", 2 + -(sizes[by_size] + 3) % _SLOTS)
+        data, offsets = utf8_bytes(pc.binary_join_element_wise(" ", lines.take(by_size), padding, ""))
         for run in batches.runs(sizes[by_size], _BYTES_AT_ONCE):
-            needed = words[by_size[run.start]]
-            features = _distinct_grams(data, offsets[run.start : run.stop + 1])
-            bits[by_size[run], : 8 * needed] = _majority_bits(*features, multipliers[:needed])
+            needed, own = words[by_size[run.start]], offsets[run.start : run.stop + 1]
+            features = _distinct_grams(data[own[0] : own[-1]], own - own[0], sizes[by_size[run]])
+            bits[by_size[run], : 8 * needed] = _majority_bits(*features, np.diff(own) // _SLOTS, multipliers[:needed])
         used = np.arange(bits.shape[1]) < widths[:, None]
         buffers = [None, pa.py_buffer(batches.offsets_of(widths).astype(np.int32)), pa.py_buffer(bits[used])]
         sketches = batches.rows_as_lists(bits.view(np.int64)[:, :_SKETCH_WORDS])
@@ -124,35 +126,43 @@ def normalise(lines: pa.Array) -> pa.Array:
     return join_with_spaces(*split_at_spaces(plain(lines)))
 
 
-def _distinct_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each distinct run of four bytes in each line, and where each line's hashes start."""
-    grams = np.ndarray(len(data) - 3, "<u4", data, strides=1)
-    counts = np.diff(offsets) - 3
-    line_marks = np.arange(len(offsets), dtype=np.uint64) << 32
-    keys = batches.distinct(np.repeat(line_marks[:-1], counts) | grams[batches.ranges(offsets[:-1], counts)])
-    hashes = (keys & 0xFFFFFFFF) * HASH_BASE
-    return hashes ^ (hashes >> 32), np.searchsorted(keys, line_marks)
+def _distinct_grams(data: np.ndarray, offsets: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In each line's slots, a hash for each distinct run of four bytes and otherwise 0; and how many each has."""
+    room = np.diff(offsets)
+    keys = np.repeat(np.arange(len(sizes), dtype=np.uint64) << 32, room)
+    keys[:-3] |= np.ndarray(len(data) - 3, "<u4", data, strides=1)
+    keys[batches.ranges(offsets[:-1] + sizes, room - sizes)] = np.repeat(keys[offsets[:-1]], room - sizes)
+    keys.sort()
+    is_new = batches.firsts(keys)
+    hashes = (keys.astype(np.uint32) * is_new).astype(np.uint64)
+    hashes *= HASH_BASE
+    hashes ^= hashes >> 32
+    return hashes, np.add.reduceat(is_new, offsets[:-1], dtype=np.int32)
 
 
-def _majority_bits(features: np.ndarray, offsets: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+def _majority_bits(features: np.ndarray, counts: np.ndarray, groups: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     """Per line, eight bytes for each multiplier. A bit is set if most of the line's features vote for it."""
-    counts = np.diff(offsets)
-    stretches = -(-counts // _MOST_VOTES)
+    stretches = -(-groups // _GROUPS_PER_STRETCH)
     first_stretch = batches.offsets_of(stretches)[:-1]
-    starts = np.repeat(offsets[:-1], stretches) + _MOST_VOTES * batches.ranges(np.zeros_like(counts), stretches)
-    lanes = np.empty((len(starts), len(multipliers), 8), np.uint64)
+    within = _GROUPS_PER_STRETCH * batches.ranges(np.zeros_like(groups), stretches)
+    starts = np.repeat(batches.offsets_of(groups)[:-1], stretches) + within
+    features = features.reshape(-1, _SLOTS).T.copy()
+    hashes, scratch = np.empty_like(features), np.empty_like(features)
+    halves = np.empty((len(multipliers), 4, features.shape[1]), np.uint64)
     for word, multiplier in enumerate(multipliers):
-        hashes = features * multiplier
-        hashes ^= hashes >> 32
-        for bit in range(8):
-            lanes[:, word, bit] = np.add.reduceat(hashes & _LOW_BITS, starts)
+        np.multiply(features, multiplier, out=hashes)
+        hashes ^= np.right_shift(hashes, 32, out=scratch)
+        for bit in range(4):
+            np.bitwise_and(hashes, _LOW_BITS, out=scratch).sum(axis=0, out=halves[word, bit])
             hashes >>= 1
+    widened = np.concatenate([halves & _LOW_HALVES, (halves >> 4) & _LOW_HALVES], axis=1)
+    lanes = np.add.reduceat(widened, starts, axis=2).transpose(2, 0, 1).copy()
     partial = lanes.view(np.uint8).reshape(len(starts), -1)
     votes = partial[first_stretch].astype(np.int32)
     for stretch in range(1, stretches.max()):
         longer = stretches > stretch
         votes[longer] += partial[first_stretch[longer] + stretch]
-    return np.packbits(votes > (counts // 2).astype(np.int32)[:, None], axis=1)
+    return np.packbits(votes > counts[:, None] // 2, axis=1)
 
 
 def dedup_lines(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
