@@ -1,4 +1,4 @@
-"""Worked examples of cohorts."""
+"""Worked examples of cohorts and backtests."""
 
 from datetime import date, datetime
 
@@ -28,3 +28,15 @@ def test_implausible_times_count_in_the_month_of_their_load(spark, tmp_path):
 
 def test_placeholders_form_no_cohort(spark, data_dirs):
     assert retention.cohort_retention(spark, data_dirs["sf0.1"]).where("year(cohort_month) < 2024").isEmpty()
+
+
+def test_a_backtest_fits_earlier_loads_and_measures_later_ones(spark, tmp_path):
+    last_earlier, first_later, newest = datetime(2025, 10, 2, 23), datetime(2025, 10, 3), datetime(2025, 12, 31, 5)
+    earlier = [(*row, newest, last_earlier) for row in datasets.vouchers(1, 2, 3, 10, 50)]
+    later_counts = {0: 0, 1: 3, 4: 7, 9: 900}
+    later = [(f"m{card}", card, 61, 1, 1, count, None, first_later) for card, count in later_counts.items()]
+    only_later = [(f"m{card}", card, 61, 1, 7, card, None, newest) for card in range(1, 7)]
+    weights = datasets.settings_of(datasets.WEIGHTS)
+    folder = datasets.write(tmp_path, member_activity=earlier + later + only_later, weight_config=weights)
+    expected = [(2, 0, 1, 1, 900.0, None), (2, 1, 3, 2, 3.0, 0.5), (2, 2, 1, 0, 0.0, 0.0), (2, 3, 1, 1, 7.0, 3.5)]
+    assert_same_rows(retention.tier_backtest(spark, folder), expected)

@@ -2,6 +2,8 @@
 
 from tierline.operators.scoring import score_members
 from tierline.operators.weights import Weights
+from tierline.plans.backtest import backtest_tiers
+from tierline.plans.erasure import erase_cards
 from tierline.plans.publication import Destinations, PublicationError, Run, RunReport, Sources, run_segmentation
 from tierline.plans.segmentation import Segmentation, segment
 from tierline.schemas import SchemaError
@@ -29,7 +31,9 @@ __all__ = [
     "Sources",
     "Subject",
     "Weights",
+    "backtest_tiers",
     "build_session",
+    "erase_cards",
     "run_segmentation",
     "score_members",
     "segment",

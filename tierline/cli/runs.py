@@ -1,11 +1,12 @@
-"""Commands that tier members and publish the result."""
+"""Commands that tier members, publish the result and erase members from it."""
 
 import json
 from argparse import Namespace
 
 from tierline.cli.options import add_job, rows, table, weights
 from tierline.plans.brands import publish_brand_tiers
-from tierline.plans.publication import WRITES, Destinations, PublicationError, Sources, run_segmentation
+from tierline.plans.erasure import erase_cards
+from tierline.plans.publication import WRITES, Destinations, PublicationError, Sources, member_stores, run_segmentation
 from tierline.plans.segmentation import FIT_METHODS
 from tierline.schemas import ACTIVITY
 from tierline.session import build_session
@@ -22,6 +23,7 @@ def add_commands(commands) -> None:
     parser.add_argument("--shard", type=int, default=PROGRAMME_SHARD, help="the shard label of the range rows")
 
     add_job(commands, "run-brands", run_brands, ["activity", "weights", "ranges"])
+    add_job(commands, "erase", erase, ["cards"])
 
 
 def run(arguments: Namespace) -> int:
@@ -44,3 +46,9 @@ def run_brands(arguments: Namespace) -> None:
     """Tier members within their own brand; publish members and range rows per brand."""
     activity = rows(arguments, "activity", ACTIVITY)
     publish_brand_tiers(activity, weights(arguments), arguments.output, table(arguments, "ranges"))
+
+
+def erase(arguments: Namespace) -> None:
+    """Erase the cards in a table's vipid column from the snapshots, history and staged runs in a folder."""
+    erased = erase_cards(table(arguments, "cards").read(), member_stores(build_session(), arguments.output))
+    print(json.dumps({"erased_rows": erased}))

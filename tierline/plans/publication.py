@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.scores import lookup, share_score, tier_of
-from tierline.operators.joins import union_all
+from tierline.operators.joins import attach, union_all
 from tierline.operators.tiers import CUTS, totals_line
 from tierline.operators.weights import Weights
 from tierline.plans.segmentation import segment
-from tierline.schemas import ACTIVITY, DOUBLE, INT, RANGES, TIERS_WITH_CUTS, conform, schema_of
+from tierline.schemas import ACTIVITY, DOUBLE, INT, RANGES, STRING, TIERS_WITH_CUTS, conform, schema_of
 from tierline.sources.files import Folder
-from tierline.sources.member_files import History, Snapshots
+from tierline.sources.member_files import History, MemberStore, Snapshots, StagedMembers
 from tierline.sources.tables import Table, empty_table, small_table
 from tierline.sources.totals_file import TotalsFile
 from tierline.subjects import PROGRAMME_BRAND, PROGRAMME_SHARD, SUBJECTS, Subject
@@ -33,6 +33,8 @@ log = logging.getLogger(__name__)
 
 WRITES = ("snapshots", "history", "ranges", "totals")
 _MANIFEST = "manifest.json"
+_STAGED_PREFIX = "members-"
+_STATUS = schema_of(classification=INT, status=STRING, total=DOUBLE)
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,15 @@ class Destinations:
         )
 
 
+def member_stores(spark: SparkSession, folder: str) -> list[MemberStore]:
+    """Everything that names members in the folder of :meth:`Destinations.under`, with what runs have staged."""
+    runs = [Folder(spark, f"{folder}/runs/{run_id}") for run_id in Folder(spark, f"{folder}/runs").names()]
+    staged = [f"{run.path}/{name}" for run in runs for name in run.names() if name.startswith(_STAGED_PREFIX)]
+    filled = [path for path in staged if any(name.endswith(".parquet") for name in Folder(spark, path).names())]
+    published = [Snapshots(spark, f"{folder}/snapshots"), History(spark, f"{folder}/history")]
+    return [*(StagedMembers(spark, path) for path in filled), *published]
+
+
 @dataclass(frozen=True)
 class RunReport:
     """What became of a run.
@@ -164,7 +175,7 @@ class Run:
 
         Scores and tiers follow from a member's ``freq`` and the manifest, so members are stored only once.
         """
-        members = f"members-{uuid.uuid4().hex}"
+        members = f"{_STAGED_PREFIX}{uuid.uuid4().hex}"
 
         def store(freq: DataFrame) -> DataFrame:
             freq.write.parquet(f"{self._state.path}/{members}")
@@ -209,6 +220,20 @@ class Run:
             raise PublicationError(report) from next(iter(failed.values()))
         return report
 
+    def outcome(self) -> DataFrame:
+        """Each subject's ``status`` and ``total`` in this run, beside what the destinations now hold for it.
+
+        That is its ``snapshot_rows``, ``history_rows`` and ``range_rows``, and the ``maximum`` score in
+        its snapshot, which for a skipped subject is still that of an earlier run.
+        """
+        counts = ["snapshot_rows", "history_rows", "range_rows"]
+        maximums = self.destinations.snapshots.read().groupBy("classification").agg(F.max("fraction").alias("maximum"))
+        subjects = small_table(self.spark, self._manifest["subjects"], _STATUS)
+        is_own = F.col("classification").isin([row["classification"] for row in self._manifest["subjects"]])
+        for held in (self.destinations.inventory(), maximums):
+            subjects = attach(subjects, held.where(is_own), ["classification"], len(SUBJECTS), "left")
+        return subjects.fillna(0, counts).select(*_STATUS.names, *counts, "maximum")
+
     def _is_done(self, write: str) -> bool:
         return self._state.exists(f"{write}.done")
 
@@ -293,6 +318,6 @@ class Run:
         return stored.where(F.concat_ws(" ", *RANGES.names).isin(own)).count()
 
     def _write_totals(self) -> None:
-        totals = small_table(self.spark, self._manifest["subjects"], schema_of(classification=INT, total=DOUBLE))
+        totals = small_table(self.spark, self._manifest["subjects"], _STATUS)
         if self._claim("totals"):
             self.destinations.totals.replace(totals_line(totals.coalesce(1)))

@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierline.operators.clustering import fit_optimal
 from tierline.operators.history import latest_members
-from tierline.operators.joins import attach
+from tierline.operators.joins import attach, union_all
 from tierline.operators.scoring import subject_totals, weigh
 from tierline.operators.tiers import range_rows, summarise_tiers, totals_line
 from tierline.plans.brands import publish_brand_tiers
+from tierline.plans.erasure import departed_cards, erase_cards
 from tierline.plans.publication import Run, new_run_id, run_segmentation
 from tierline.plans.segmentation import score_histogram, segment
 from tierline.queries import staging
@@ -122,3 +124,15 @@ def range_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     log.append(data.range_log())
     log.append(range_rows(tier_summary(spark, data_dir)).select(RANGES.names))
     return log.read()
+
+
+def member_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All snapshots and histories after the cards that have no activity any more were erased from them."""
+    data = DataFolder(spark, data_dir)
+    earlier, folder = data.tier_history(), scratch_folder(spark, "published")
+    snapshots, history = Snapshots(spark, f"{folder}/snapshots"), History(spark, f"{folder}/history")
+    snapshots.replace(latest_members(earlier))
+    history.append(earlier, "earlier")
+    stores = {"snapshot": snapshots, "history": history}
+    erase_cards(departed_cards(earlier, data.activity()), stores.values())
+    return union_all(store.read().select(F.lit(name).alias("store"), "*") for name, store in stores.items())

@@ -38,3 +38,10 @@ SELECT NULL, classification, 61, 47,
        maximum
 FROM (SELECT *, trunc(low_cut)::BIGINT AS low, trunc(high_cut)::BIGINT AS high FROM ({TIER_SUMMARY}))
 """
+
+MEMBER_ERASURE = f"""
+FROM (SELECT 'history' AS store, {MEMBER_COLUMNS} FROM tier_history
+      UNION ALL
+      SELECT 'snapshot', {MEMBER_COLUMNS} FROM ({LATEST_MEMBERS}))
+WHERE vipid IS NULL OR vipid IN (SELECT vipid FROM member_activity)
+"""

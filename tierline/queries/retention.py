@@ -8,6 +8,7 @@ from tierline.operators.histogram import ScoreHistogram
 from tierline.operators.periods import latest_load_day
 from tierline.operators.scoring import counted_activity, member_freq, weigh
 from tierline.operators.tiers import with_tiers
+from tierline.plans.backtest import backtest_tiers
 from tierline.queries.tiers import repeatable_tiers
 from tierline.sources.data_folder import DataFolder
 from tierline.workspace import materialise
@@ -31,3 +32,9 @@ def lapsed_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's newcomers to a subject who are active in each later month."""
     return retention.cohort_activity(counted_activity(DataFolder(spark, data_dir).timed_activity()))
+
+
+def tier_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tiers of 90 days ago and what each has done since, to see whether tiers foretell engagement."""
+    data = DataFolder(spark, data_dir)
+    return backtest_tiers(data.timed_activity(), data.weights())

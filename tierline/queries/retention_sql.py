@@ -1,7 +1,7 @@
 """The results of ``retention`` in plain DuckDB SQL."""
 
-from tierline.queries.scoring_sql import COUNTED_ACTIVITY, MEMBER, same_member
-from tierline.queries.tiers_sql import REPEATABLE_TIERS
+from tierline.queries.scoring_sql import COUNTED_ACTIVITY, MEMBER, exact_sum, frequencies, same_member, scores
+from tierline.queries.tiers_sql import REPEATABLE_TIERS, cuts
 
 TIER_HEADROOM = f"""
 WITH thresholds AS (
@@ -41,3 +41,23 @@ months AS (
 SELECT *, members / first(members) OVER (PARTITION BY classification, cohort_month ORDER BY months_later) AS share
 FROM months
 """
+
+_IS_LATER = "load_time::DATE >= (SELECT max(load_time)::DATE - 89 FROM member_activity)"
+
+TIER_BACKTEST = f"""
+WITH scored AS MATERIALIZED ({scores(frequencies(f"(FROM member_activity WHERE NOT {_IS_LATER})"))}),
+tiered AS MATERIALIZED (
+    SELECT *, CASE WHEN fraction <= low_cut THEN 1 WHEN fraction >= high_cut THEN 3 ELSE 2 END AS tier
+    FROM scored JOIN ({cuts("FROM scored")}) USING (classification)),
+outcomes AS (
+    SELECT coalesce(tiered.classification, later.classification) AS classification, coalesce(tier, 0) AS clu_category,
+           later.freq
+    FROM tiered FULL JOIN ({frequencies(f"(FROM member_activity WHERE {_IS_LATER})")}) AS later
+    ON tiered.classification = later.classification AND {same_member("tiered", "later")}),
+usual AS (
+    SELECT classification, {exact_sum("freq")} / count(*) AS ratio FROM outcomes WHERE clu_category > 0 GROUP BY ALL)
+SELECT classification, clu_category, count(*) AS members, count(freq) AS active_members,
+       coalesce({exact_sum("freq")}, 0) AS later_freq,
+       CASE WHEN clu_category > 0 AND ratio != 0 THEN later_freq / members / ratio END AS lift
+FROM outcomes JOIN usual USING (classification) GROUP BY classification, clu_category, ratio
+"""

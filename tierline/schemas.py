@@ -41,6 +41,7 @@ DELIVERED_ACTIVITY = schema_of(ACTIVITY, act_time=TIME)
 TIMED_ACTIVITY = schema_of(DELIVERED_ACTIVITY, load_time=TIME)
 WEIGHTS = schema_of(subject=INT, type=INT, weight=DOUBLE)
 WEIGHT_SETTINGS = schema_of(schema_of(id=BIGINT), WEIGHTS)
+CARDS = schema_of(vipid=BIGINT)
 FILE_LINES = schema_of(line_id=BIGINT, file_name=STRING, line=STRING)
 
 MEMBER_FREQ = schema_of(classification=INT, **MEMBER_COLUMNS, freq=DOUBLE)

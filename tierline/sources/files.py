@@ -1,6 +1,8 @@
 """Small control files, on whichever Hadoop-compatible file system a path names."""
 
+import posixpath
 import uuid
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,10 @@ class Folder:
         """The full address of an entry, with its file system."""
         return self._files.makeQualified(self._at(name)).toUri().toString()
 
+    def name_of(self, uri: str) -> str:
+        """The name that leads from this folder to the entry with a full address."""
+        return unquote(posixpath.relpath(urlsplit(uri).path, urlsplit(self.uri("")).path))
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder has an entry of this name or, without a name, exists itself."""
         return self._files.exists(self._at(name))
@@ -32,9 +38,12 @@ class Folder:
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._at("")))
 
     def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
         stream = self._files.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -56,9 +65,16 @@ class Folder:
             raise OSError(f"Cannot move {name} to {new_name} in {self.path}")
 
     def replace_text(self, name: str, text: str) -> None:
+        self.replace_bytes(name, text.encode())
+
+    def replace_bytes(self, name: str, content: bytes) -> None:
         """Create or replace a file. The old one stays in place until the new one is complete."""
         draft = f".draft-{uuid.uuid4().hex}"
-        self._create(draft, text.encode())
+        self._create(draft, content)
+        self.replace(draft, name)
+
+    def replace(self, draft: str, name: str) -> None:
+        """Make the finished file ``draft`` the new content of ``name``."""
         overwrite = self._gateway.new_array(getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename"), 1)
         overwrite[0] = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename").OVERWRITE
         context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")

@@ -1,9 +1,10 @@
-"""Member rows as UTF-8 CSV files with a header, in one folder per subject."""
+"""Member rows in files: published as UTF-8 CSV with a header in one folder per subject, staged as Parquet."""
 
 import uuid
 from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.schemas import MEMBER_TIERS
@@ -12,13 +13,37 @@ from tierline.sources.tables import appender, empty_table, partition_replacer
 
 # RFC 4180: quotes are doubled, and backslashes and outer spaces are ordinary text.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
-_WRITE_OPTIONS = {
-    **_DIALECT,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    # Names can hold line breaks, so a file is always read by one task and has to stay small.
-    "maxRecordsPerFile": 2_000_000,
-}
+_VERBATIM = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Names can hold line breaks, so a file is always read by one task and has to stay small.
+_WRITE_OPTIONS = {**_VERBATIM, "maxRecordsPerFile": 2_000_000}
+_FILE = "_metadata.file_path AS file"
+
+
+class MemberStore(Protocol):
+    """A folder of member rows whose files can be written again one by one."""
+
+    spark: SparkSession
+    path: str
+
+    def read_with_files(self) -> DataFrame:
+        """All rows, each with the address of its ``file``."""
+
+    def save(self, writer: DataFrameWriter, path: str) -> None:
+        """Write rows to another folder, in the format of this one."""
+
+
+@dataclass(frozen=True)
+class StagedMembers:
+    """The member frequencies that a run keeps in order to publish them."""
+
+    spark: SparkSession
+    path: str
+
+    def read_with_files(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).selectExpr("*", _FILE)
+
+    def save(self, writer: DataFrameWriter, path: str) -> None:
+        writer.parquet(path)
 
 
 @dataclass(frozen=True)
@@ -32,9 +57,15 @@ class MemberFiles:
         """The rows of all subjects."""
         if not Folder(self.spark, self.path).exists():
             return empty_table(self.spark, MEMBER_TIERS)
+        return self.read_with_files().drop("file")
+
+    def read_with_files(self) -> DataFrame:
         # Spark reads both an empty field and the text of `nullValue` as null, so no name may equal it.
         reader = self.spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
-        return reader.schema(MEMBER_TIERS).csv(self.path).select(MEMBER_TIERS.names)
+        return reader.schema(MEMBER_TIERS).csv(self.path).selectExpr(*MEMBER_TIERS.names, _FILE)
+
+    def save(self, writer: DataFrameWriter, path: str) -> None:
+        writer.options(**_VERBATIM).csv(path)
 
     @staticmethod
     def _by_subject(members: DataFrame) -> DataFrame:
