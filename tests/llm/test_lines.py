@@ -2,14 +2,16 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import Prose, groups_of, table
-from tierline.llm import SimHash, candidates, dedup_lines
+from tierline.llm import dedup_lines, pieces
 from tierline.llm.edit_distance import within_distance
 from tierline.llm.lines import normalise
+from tierline.llm.recipe import read_table
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -28,15 +30,9 @@ def with_typos(prose: Prose, line: str, count: int) -> str:
     return line
 
 
-def candidate_test(lines: list[str]):
-    """Whether two of the lines share a block and have close sketches."""
-    simhash = SimHash()
-    prints, sketches = (column.to_pylist() for column in simhash.fingerprints(pa.array(lines)))
-    blocks = [{(at, own[at : at + 3]) for at in range(0, len(own), 3)} for own in prints]
-    sketches = np.array(sketches).view(np.uint64)
-    return lambda i, j: bool(blocks[i] & blocks[j]) and (
-        np.bitwise_count(sketches[i] ^ sketches[j]).sum() <= simhash.max_distance
-    )
+def removed_documents(spark, lines: list[str]) -> set[int]:
+    """The positions of the lines that go if each is a document of its own."""
+    return {row.doc_id for row in dedup_lines(table(spark, enumerate(lines))).collect() if row.removed_lines}
 
 
 @settings(max_examples=300, deadline=None)
@@ -53,16 +49,56 @@ def test_normalising_ignores_case_punctuation_and_spacing():
     assert normalise(lines).to_pylist() == ["hello world", "été 2024", "", ""]
 
 
-def test_most_lines_with_one_changed_letter_become_candidates():
+def test_all_lines_with_a_changed_letter_or_word_go(spark):
     prose = Prose(1)
     originals = [prose.text(prose.randint(10, 80)) for _ in range(1000)]
-    is_candidate = candidate_test([*originals, *(f"{line[:30]}x{line[31:]}" for line in originals)])
-    assert sum(is_candidate(line, line + 1000) for line in range(1000)) > 850
-    assert not any(is_candidate(line, line + 1) for line in range(999))
+    originals += [prose.text(prose.randint(20, 200)) for _ in range(300)]
+    # The changes are made up for the test.
+    copies = [f"{line[:30]}x{line[31:]}" for line in originals[:1000]]
+    copies += [prose.edited(line, 1) for line in originals[1000:]]
+    assert removed_documents(spark, originals + copies) == set(range(1300, 2600))
+
+
+@settings(max_examples=150, deadline=None)
+@given(
+    st.lists(st.text("abc é字", min_size=1, max_size=130), min_size=1, max_size=3),
+    st.sampled_from([30, 75, 90, 90, 97, 100]),
+    st.sampled_from([1, 7, 1000]),
+    st.integers(),
+)
+def test_the_search_by_pieces_is_exact(originals, percent, at_once, seed):
+    prose = Prose(seed)
+    lines = sorted({with_typos(prose, line, typos) for line in originals for typos in range(14)} - {""})
+    links = [
+        (i, j)
+        for (i, a), (j, b) in combinations(enumerate(lines), 2)
+        if within_distance(a, b, max(len(a), len(b)) * (100 - percent) // 100)
+    ]
+    everyone = np.arange(len(lines))
+    with pytest.MonkeyPatch.context() as patch:
+        for size in ("_CHARACTERS_AT_ONCE", "_HITS_AT_ONCE", "_CROWD"):
+            patch.setattr(pieces, size, at_once)
+        found = pieces.line_groups(pa.array(lines), everyone, everyone, pieces.EditSimilarity(percent / 100))
+    assert found.tolist() == [min(group) for group in groups_of(range(len(lines)), links).values()]
+
+
+def test_the_documents_lose_the_lines_that_a_comparison_of_all_pairs_finds(spark, data_dirs):
+    docs = read_table(spark, data_dirs["sf0.001"], "documents")
+    lines = {
+        (row.doc_id, line_no): line
+        for row in docs.where("text IS NOT NULL").collect()
+        for line_no, line in enumerate(normalise(pa.array(row.text.split("\n"))).to_pylist())
+        if line
+    }
+    firsts = {line: place for place, line in sorted(lines.items(), reverse=True)}
+    links = [(a, b) for a, b in combinations(firsts, 2) if within_distance(a, b, max(len(a), len(b)) // 10)]
+    stay = {min(map(firsts.get, group)) for group in groups_of(firsts, links).values()}
+    assert len(stay) < len(firsts)
+    assert_same_rows(dedup_lines(docs).selectExpr("doc_id", "explode(removed_lines)"), list(lines.keys() - stay))
 
 
 def test_one_line_of_each_connected_group_stays(spark, monkeypatch):
-    monkeypatch.setattr(candidates, "_BLOCK", 16)
+    monkeypatch.setattr("tierline.llm.lines._TILE_CHARACTERS", 1500)
     prose = Prose(2)
     common = [prose.text(count) for count in (8, 15, 15, 40)]
     docs = [
@@ -71,11 +107,10 @@ def test_one_line_of_each_connected_group_stays(spark, monkeypatch):
     ]
     places = [(doc_id, line_no) for doc_id, lines in enumerate(docs) for line_no in range(len(lines))]
     lines = [" ".join(line.split()) for doc in docs for line in doc]
-    is_candidate = candidate_test(lines)
     links = [
         (i, j)
         for (i, a), (j, b) in combinations(enumerate(lines), 2)
-        if is_candidate(i, j) and within_distance(a, b, max(len(a), len(b)) // 10)
+        if within_distance(a, b, max(len(a), len(b)) // 10)
     ]
     stay = {places[min(group)] for group in groups_of(range(len(lines)), links).values()}
     assert len(stay) < len(set(lines)) - 80

@@ -1,124 +1,46 @@
 """Removing lines that repeat across a corpus, even with small changes.
 
-Normalised lines get a SimHash fingerprint (Charikar, 2002), which is cut into blocks. Fingerprints
-that differ in fewer bits than they have blocks must agree on a whole block, and most that differ a
-little more do too, so a join on blocks finds them (Manku, Jain and Das Sarma, 2007). Edit distance
-then decides, and one occurrence of each connected group stays.
+Similar lines have similar lengths. The distinct normalised lines are therefore cut into bands by
+length, and the lines of a band, its *hosts*, meet all lines that are long enough to be similar and
+not longer, its *guests*. They meet in tiles of bounded size, where ``pieces`` finds every link. One
+occurrence of each connected group stays.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from fractions import Fraction
+from bisect import bisect_left
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierline.llm import batches
-from tierline.llm.batches import to_numpy, whole_text
-from tierline.llm.candidates import Candidates, text_load
-from tierline.llm.components import copy_groups
-from tierline.llm.edit_distance import within_distance
+from tierline.llm.batches import to_numpy
+from tierline.llm.components import connected_components, copy_groups
+from tierline.llm.pieces import EditSimilarity, line_groups
 from tierline.llm.tables import DOCUMENT_KEY, keyed, store
-from tierline.llm.words import (
-    HASH_BASE,
-    digest_strings,
-    join_with_spaces,
-    odd_numbers,
-    plain,
-    split_at_spaces,
-    utf8_bytes,
-)
-from tierline.operators.joins import attach, join_splitting_hot_keys
-
-# The 64-bit words at the head of a fingerprint that serve as its sketch.
-_SKETCH_WORDS = 2
-# Lines are hashed this many bytes at a time, which keeps their features in the processor's cache.
-_BYTES_AT_ONCE = 32_768
-# Votes are counted side by side in a word: up to 15 in each half byte, then up to 255 in each byte.
-_SLOTS, _GROUPS_PER_STRETCH = 15, 17
-_LOW_BITS, _LOW_HALVES = np.uint64(0x1111111111111111), np.uint64(0x0F0F0F0F0F0F0F0F)
-
-
-@dataclass(frozen=True)
-class SimHash:
-    """What makes two lines the same, and how hard they are searched for.
-
-    Lines are compared in lower case, without punctuation and with single spaces. Two are linked if
-    they share a block, their sketches are close, and their edit similarity reaches ``threshold``.
-
-    Attributes:
-        threshold: The least value of 1 - edit distance / length of the longer line.
-        block_bytes: The width of a block. Chance collisions cost one comparison of sketches each;
-            use 4 beyond a billion distinct lines.
-        min_blocks, max_blocks, block_budget: One edit changes more of a short line's bits, so a line
-            of n bytes gets ``block_budget / n`` blocks, within these bounds.
-        max_distance: The most bits in which the first 128 of two fingerprints may differ.
-    """
+from tierline.llm.words import digest_strings, join_with_spaces, plain, split_at_spaces
+from tierline.operators.joins import join_splitting_hot_keys, union_all
+from tierline.sources.tables import small_table
+
+# A tile holds up to about this many characters of hosts. Guests need no index, so it holds more of them.
+_TILE_CHARACTERS, _GUESTS_PER_HOST = 24 << 20, 3
+# Tiles repeat lines, so they are shuffled in passes the size of all distinct lines, or of this many tiles.
+_TILES_PER_PASS = 8
 
-    threshold: float = 0.9
-    block_bytes: int = 3
-    min_blocks: int = 5
-    max_blocks: int = 32
-    block_budget: int = 2000
-    max_distance: int = 26
-    seed: int = 0
-
-    def __post_init__(self):
-        if not (0 < self.threshold <= 1 and 0 < self.min_blocks <= self.max_blocks and self.block_bytes > 0):
-            raise ValueError("threshold must be in (0, 1], and a line needs at least one block of one byte")
-
-    def sign(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Replace each ``text`` by one row per line that has a letter or digit."""
-        split = pc.split_pattern(batch["text"], "\n")
-        offsets, lines = to_numpy(split.offsets), normalise(split.flatten())
-        worded = np.flatnonzero(to_numpy(pc.binary_length(lines)))
-        lines, document = lines.take(worded), batches.owners(offsets)[worded]
-        fingerprints, sketches = self.fingerprints(lines)
-        return (
-            batch.drop_columns("text")
-            .take(document)
-            .append_column("line_no", pa.array(worded - offsets[document], pa.int32()))
-            .append_column("digest", digest_strings(lines))
-            .append_column("fingerprint", fingerprints)
-            .append_column("sketch", sketches)
-        )
 
-    def fingerprints(self, lines: pa.Array) -> tuple[pa.Array, pa.Array]:
-        """For non-empty normalised lines, the bytes of all their blocks, and their sketches."""
-        sizes = to_numpy(pc.binary_length(lines))
-        widths = np.clip(self.block_budget // sizes, self.min_blocks, self.max_blocks) * self.block_bytes
-        words = np.maximum(-(-widths // 8), _SKETCH_WORDS)
-        multipliers = odd_numbers(words.max(initial=_SKETCH_WORDS), self.seed)
-        bits = np.zeros((len(lines), 8 * len(multipliers)), np.uint8)
-        by_size = np.argsort(sizes)
-        # A line has a space on each side, and room for its features in whole groups of slots.
-        padding = pc.binary_repeat(" ", 2 + -(sizes[by_size] + 3) % _SLOTS)
-        data, offsets = utf8_bytes(pc.binary_join_element_wise(" ", lines.take(by_size), padding, ""))
-        for run in batches.runs(sizes[by_size], _BYTES_AT_ONCE):
-            needed, own = words[by_size[run.start]], offsets[run.start : run.stop + 1]
-            features = _distinct_grams(data[own[0] : own[-1]], own - own[0], sizes[by_size[run]])
-            bits[by_size[run], : 8 * needed] = _majority_bits(*features, np.diff(own) // _SLOTS, multipliers[:needed])
-        used = np.arange(bits.shape[1]) < widths[:, None]
-        buffers = [None, pa.py_buffer(batches.offsets_of(widths).astype(np.int32)), pa.py_buffer(bits[used])]
-        sketches = batches.rows_as_lists(bits.view(np.int64)[:, :_SKETCH_WORDS])
-        return pa.Array.from_buffers(pa.binary(), len(lines), buffers), sketches
-
-    def matcher(self, payloads: Sequence[dict]) -> Callable[[int, int], bool]:
-        """A test of whether two of the given ``line`` and ``fingerprint`` records are linked."""
-        edits, length = (1 - Fraction(str(self.threshold))).as_integer_ratio()
-        width = self.block_bytes
-        lines = [payload["line"] for payload in payloads]
-        prints = [payload["fingerprint"] for payload in payloads]
-        blocks = [{(at, own[at : at + width]) for at in range(0, len(own), width)} for own in prints]
-
-        def matches(left: int, right: int) -> bool:
-            limit = max(len(lines[left]), len(lines[right])) * edits // length
-            return not blocks[left].isdisjoint(blocks[right]) and within_distance(lines[left], lines[right], limit)
-
-        return matches
+class _Band(NamedTuple):
+    """The ascending ``lengths`` of some guests, the last of which are hosts too, and the parts of both sides."""
+
+    lengths: list[int]
+    shortest_host: int
+    host_parts: int
+    guest_parts: int
+    characters_sent: int
 
 
 def normalise(lines: pa.Array) -> pa.Array:
@@ -126,48 +48,12 @@ def normalise(lines: pa.Array) -> pa.Array:
     return join_with_spaces(*split_at_spaces(plain(lines)))
 
 
-def _distinct_grams(data: np.ndarray, offsets: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """In each line's slots, a hash for each distinct run of four bytes and otherwise 0; and how many each has."""
-    room = np.diff(offsets)
-    keys = np.repeat(np.arange(len(sizes), dtype=np.uint64) << 32, room)
-    keys[:-3] |= np.ndarray(len(data) - 3, "<u4", data, strides=1)
-    keys[batches.ranges(offsets[:-1] + sizes, room - sizes)] = np.repeat(keys[offsets[:-1]], room - sizes)
-    keys.sort()
-    is_new = batches.firsts(keys)
-    hashes = (keys.astype(np.uint32) * is_new).astype(np.uint64)
-    hashes *= HASH_BASE
-    hashes ^= hashes >> 32
-    return hashes, np.add.reduceat(is_new, offsets[:-1], dtype=np.int32)
-
-
-def _majority_bits(features: np.ndarray, counts: np.ndarray, groups: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
-    """Per line, eight bytes for each multiplier. A bit is set if most of the line's features vote for it."""
-    stretches = -(-groups // _GROUPS_PER_STRETCH)
-    first_stretch = batches.offsets_of(stretches)[:-1]
-    within = _GROUPS_PER_STRETCH * batches.ranges(np.zeros_like(groups), stretches)
-    starts = np.repeat(batches.offsets_of(groups)[:-1], stretches) + within
-    features = features.reshape(-1, _SLOTS).T.copy()
-    hashes, scratch = np.empty_like(features), np.empty_like(features)
-    halves = np.empty((len(multipliers), 4, features.shape[1]), np.uint64)
-    for word, multiplier in enumerate(multipliers):
-        np.multiply(features, multiplier, out=hashes)
-        hashes ^= np.right_shift(hashes, 32, out=scratch)
-        for bit in range(4):
-            np.bitwise_and(hashes, _LOW_BITS, out=scratch).sum(axis=0, out=halves[word, bit])
-            hashes >>= 1
-    widened = np.concatenate([halves & _LOW_HALVES, (halves >> 4) & _LOW_HALVES], axis=1)
-    lanes = np.add.reduceat(widened, starts, axis=2).transpose(2, 0, 1).copy()
-    partial = lanes.view(np.uint8).reshape(len(starts), -1)
-    votes = partial[first_stretch].astype(np.int32)
-    for stretch in range(1, stretches.max()):
-        longer = stretches > stretch
-        votes[longer] += partial[first_stretch[longer] + stretch]
-    return np.packbits(votes > counts[:, None] // 2, axis=1)
-
-
-def dedup_lines(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
+def dedup_lines(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, the remaining ``text``, ``n_lines`` and ``removed_lines``.
 
+    Lines are compared in lower case, without punctuation and with single spaces. Two are linked
+    exactly if 1 - edit distance / length of the longer one reaches ``threshold``.
+
     Lines end at ``\\n`` and are numbered from 0. Of each connected group of linked lines, within and
     across documents, the one with the smallest ``doc_id`` and line number stays; null ids come last,
     and a hash of the text decides between equal ids. Lines are compared whole, however long.
@@ -176,36 +62,19 @@ def dedup_lines(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     are equal in id and text count as one document, and each gets its result. An empty table gives
     no rows, and other columns are ignored.
     """
+    similarity = EditSimilarity(threshold)
     texts = keyed(docs).drop("document")
-    schema = f"{batches.ddl(texts, *DOCUMENT_KEY)}, line_no int, digest binary, fingerprint binary, sketch array<long>"
-    lines = store(batches.map_texts(texts, simhash.sign, schema).withColumn("row", F.monotonically_increasing_id()))
+    links = _links(texts, similarity)
+    schema = f"{batches.ddl(texts, *DOCUMENT_KEY)}, line_no int, digest binary"
+    lines = store(batches.map_texts(texts, _digests, schema).withColumn("row", F.monotonically_increasing_id()))
     place = F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY, "line_no")
     contents = store(
-        lines.groupBy("digest").agg(
-            F.min(place).alias("first"),
-            *map(F.expr, ["min(row) AS id", "count(*) AS copies"]),
-            *(F.first(column).alias(column) for column in ("fingerprint", "sketch")),
-        )
+        lines.groupBy("digest").agg(F.min(place).alias("first"), *map(F.expr, ["min(row) AS id", "count(*) AS copies"]))
     )
-
-    def fetch(wanted: DataFrame, size: int) -> DataFrame:
-        requests = (
-            attach(contents.select("id", "sketch", "fingerprint", "first.*"), wanted, ["id"], size)
-            .groupBy(*DOCUMENT_KEY)
-            .agg(F.collect_list(F.struct(*wanted.columns, "sketch", "fingerprint", "line_no")).alias("requests"))
-        )
-        found = (
-            attach(texts, requests, DOCUMENT_KEY, size)
-            .select("requests", F.explode(F.array(F.split(whole_text(), "\n"))).alias("lines"))
-            .selectExpr("inline(transform(requests, request -> struct(request, lines[request.line_no] AS line)))")
-            .select("request.*", "line")
-            .dropDuplicates(["id"])
-        )
-        payload = F.struct(batches.per_text(normalise, "string", "line").alias("line"), "fingerprint")
-        return found.select(*wanted.columns, "sketch", payload.alias("payload"), text_load("line").alias("load"))
-
-    candidates = Candidates.find(_blocks(contents, simhash.block_bytes), fetch, simhash.max_distance)
-    groups, _ = copy_groups(contents, candidates.components(simhash.matcher), F.col("first"))
+    for end in links.columns:
+        ids = contents.selectExpr(f"digest AS {end}", f"id AS {end}_id")
+        links = store(join_splitting_hot_keys(links, ids, [end]).drop(end))
+    groups, _ = copy_groups(contents, connected_components(links), F.col("first"))
     # Most documents lose a line, so neither of these lookups is small enough to be worth a broadcast.
     removals = store(
         join_splitting_hot_keys(lines, groups, ["digest"], key_rows="copies")
@@ -216,11 +85,98 @@ def dedup_lines(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     return _without_lines(join_splitting_hot_keys(texts, removals, DOCUMENT_KEY, "left"))
 
 
-def _blocks(contents: DataFrame, width: int) -> DataFrame:
-    """One ``bucket`` per distinct line and block of its fingerprint."""
-    return contents.selectExpr("*", f"explode(sequence(1, length(fingerprint), {width})) AS start").selectExpr(
-        f"xxhash64(start, substring(fingerprint, start, {width})) AS bucket", "id", "sketch"
+def _worded_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace each ``text`` by one row per normalised ``line`` that has a letter or digit."""
+    split = pc.split_pattern(batch["text"], "\n")
+    offsets, lines = to_numpy(split.offsets), normalise(split.flatten())
+    worded = np.flatnonzero(to_numpy(pc.binary_length(lines)))
+    document = batches.owners(offsets)[worded]
+    return (
+        batch.drop_columns("text")
+        .take(document)
+        .append_column("line_no", pa.array(worded - offsets[document], pa.int32()))
+        .append_column("line", lines.take(worded))
+    )
+
+
+def _digests(batch: pa.RecordBatch) -> pa.RecordBatch:
+    lines = _worded_lines(batch)
+    return lines.append_column("digest", digest_strings(lines["line"])).drop_columns("line")
+
+
+def _distinct_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
+    lines = pc.unique(_worded_lines(batch)["line"])
+    return pa.record_batch({"length": pc.utf8_length(lines), "line": lines})
+
+
+def _links(texts: DataFrame, similarity: EditSimilarity) -> DataFrame:
+    """Pairs of digests, ``member`` and ``partner``, that connect the same lines as all similar pairs do."""
+    lines = store(batches.map_texts(texts, _distinct_lines, "length int, line string").distinct())
+    # Lines of n characters in all have fewer than sqrt(2n) different lengths.
+    counts = sorted(lines.groupBy("length").count().collect())
+    lengths, sizes = [length for length, _ in counts], [length * count for length, count in counts]
+    bands = list(_bands(lengths, sizes, similarity))
+    link, schema = partial(_tile_links, similarity=similarity), "member binary, partner binary"
+    if not bands:
+        return small_table(texts.sparkSession, [], StructType.fromDDL(schema))
+    budget = max(sum(sizes), _TILES_PER_PASS * _TILE_CHARACTERS)
+    passes = batches.runs(np.array([band.characters_sent for band in bands]), budget)
+    return union_all(store(_tiles(lines, bands[run]).mapInArrow(link, schema)) for run in passes)
+
+
+def _bands(lengths: list[int], sizes: list[int], similarity: EditSimilarity) -> Iterator[_Band]:
+    """Make each of the ascending ``lengths`` that allows an edit a host once. ``sizes`` are their characters."""
+    before = batches.offsets_of(sizes).tolist()
+    start = bisect_left(lengths, 1, key=similarity.edits)
+    while start < len(lengths):
+        shortest, edits = lengths[start], similarity.edits(lengths[start])
+        full = bisect_left(before, before[start] + _TILE_CHARACTERS + 1) - 1
+        end = max(min(bisect_left(lengths, shortest + 2 * edits), full), start + 1)
+        first = bisect_left(lengths, shortest - edits)
+        hosts, guests = before[end] - before[start], before[end] - before[first]
+        host_parts, guest_parts = -(-hosts // _TILE_CHARACTERS), -(-guests // (_GUESTS_PER_HOST * _TILE_CHARACTERS))
+        yield _Band(lengths[first:end], shortest, host_parts, guest_parts, hosts * guest_parts + guests * host_parts)
+        start = end
+
+
+def _tiles(lines: DataFrame, bands: list[_Band]) -> DataFrame:
+    """One partition, a tile, for each part of a band's hosts and each part of its guests."""
+    *firsts, tiles = batches.offsets_of([band.host_parts * band.guest_parts for band in bands]).tolist()
+    routes = small_table(
+        lines.sparkSession,
+        [
+            band._asdict() | {"length": length, "first_tile": first}
+            for band, first in zip(bands, firsts)
+            for length in band.lengths
+        ],
+        StructType.fromDDL("length int, first_tile long, shortest_host long, host_parts long, guest_parts long"),
     )
+    return (
+        lines.join(F.broadcast(routes), "length")
+        .withColumn("own", F.expr("pmod(xxhash64(line), host_parts * guest_parts)"))
+        .withColumn("part", F.expr("explode(sequence(0, host_parts * guest_parts - 1))"))
+        .selectExpr(
+            "CAST(first_tile + part AS int) AS tile",
+            "length >= shortest_host AND own div guest_parts = part div guest_parts AS is_host",
+            "own % guest_parts = part % guest_parts AS is_guest",
+            "line",
+        )
+        .where("is_host OR is_guest")
+        .repartitionById(tiles, F.col("tile"))
+    )
+
+
+def _tile_links(parts: Iterator[pa.RecordBatch], similarity: EditSimilarity) -> Iterator[pa.RecordBatch]:
+    """Link each line of a tile to the first of its group there."""
+    if tile := list(parts):
+        tile = pa.concat_batches(tile)
+        hosts, guests = (np.flatnonzero(to_numpy(tile[role])) for role in ("is_host", "is_guest"))
+        partners = line_groups(tile["line"], hosts, guests, similarity)
+        members = np.flatnonzero(partners != np.arange(len(tile)))
+        digests = [digest_strings(tile["line"].take(rows)) for rows in (members, partners[members])]
+        yield pa.record_batch(digests, ["member", "partner"])
+    del tile
+    batches.release_memory()
 
 
 def _without_lines(docs: DataFrame) -> DataFrame:
