@@ -30,6 +30,12 @@ def with_typos(prose: Prose, line: str, count: int) -> str:
     return line
 
 
+def with_spread_edits(line: str, count: int) -> str:
+    """The line with ``count`` evenly spaced characters replaced by a digit."""
+    places = {len(line) * (2 * edit + 1) // (2 * count) for edit in range(count)}
+    return "".join("7" if place in places else character for place, character in enumerate(line))
+
+
 def removed_documents(spark, lines: list[str]) -> set[int]:
     """The positions of the lines that go if each is a document of its own."""
     return {row.doc_id for row in dedup_lines(table(spark, enumerate(lines))).collect() if row.removed_lines}
@@ -59,6 +65,15 @@ def test_all_lines_with_a_changed_letter_or_word_go(spark):
     assert removed_documents(spark, originals + copies) == set(range(1300, 2600))
 
 
+def test_scattered_edits_link_lines_right_up_to_the_threshold(spark):
+    prose = Prose(4)
+    originals = [prose.text(words) for words in (3, 8, 15, 60, 300) * 40]
+    # The corrupted lines are made up for the test.
+    similar = [with_spread_edits(line, len(line) // 10) for line in originals[:100]]
+    different = [with_spread_edits(line, len(line) // 10 + 1) for line in originals[100:]]
+    assert removed_documents(spark, originals + similar + different) == set(range(200, 300))
+
+
 @settings(max_examples=150, deadline=None)
 @given(
     st.lists(st.text("abc é字", min_size=1, max_size=130), min_size=1, max_size=3),
