@@ -97,6 +97,31 @@ def test_the_search_by_pieces_is_exact(originals, percent, at_once, seed):
     assert found.tolist() == [min(group) for group in groups_of(range(len(lines)), links).values()]
 
 
+def groups_and_votes(monkeypatch, lines: list[str]) -> tuple[list[int], int]:
+    """Each line's group, and how many votes the search has counted on its way there."""
+    counted, join = [], pieces._Search._join
+    monkeypatch.setattr(pieces._Search, "_join", lambda self, votes: counted.append(len(votes)) or join(self, votes))
+    everyone = np.arange(len(lines))
+    return pieces.line_groups(pa.array(lines), everyone, everyone, pieces.EditSimilarity(0.9)).tolist(), sum(counted)
+
+
+def test_lines_that_only_share_their_vocabulary_seldom_meet(monkeypatch):
+    prose = Prose(5)
+    vocabulary = ["".join(prose.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(50)]
+    lines = [" ".join(prose.choices(vocabulary, k=100)) for _ in range(1000)]
+    groups, votes = groups_and_votes(monkeypatch, lines)
+    assert groups == list(range(1000))
+    assert votes < 5 * len(lines)
+
+
+def test_a_repeated_phrase_does_not_multiply_the_votes(monkeypatch):
+    prose = Prose(6)
+    lines = [(prose.text(1000)[:2000] + " so on" * 1000) for _ in range(4)]
+    groups, votes = groups_and_votes(monkeypatch, lines)
+    assert groups == [0, 1, 2, 3]
+    assert votes < sum(map(len, lines))
+
+
 def test_the_documents_lose_the_lines_that_a_comparison_of_all_pairs_finds(spark, data_dirs):
     docs = read_table(spark, data_dirs["sf0.001"], "documents")
     lines = {

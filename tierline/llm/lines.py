@@ -28,7 +28,9 @@ from tierline.operators.joins import join_splitting_hot_keys, union_all
 from tierline.sources.tables import small_table
 
 # A tile holds up to about this many characters of hosts. Guests need no index, so it holds more of them.
-_TILE_CHARACTERS, _GUESTS_PER_HOST = 24 << 20, 3
+_TILE_CHARACTERS, _GUESTS_PER_HOST = 64 << 20, 3
+# Large tiles repeat fewer lines, but they shrink to as little as a quarter to give each core this many.
+_TILES_PER_CORE = 3
 # Tiles repeat lines, so they are shuffled in passes the size of all distinct lines, or of this many tiles.
 _TILES_PER_PASS = 8
 
@@ -115,26 +117,28 @@ def _links(texts: DataFrame, similarity: EditSimilarity) -> DataFrame:
     # Lines of n characters in all have fewer than sqrt(2n) different lengths.
     counts = sorted(lines.groupBy("length").count().collect())
     lengths, sizes = [length for length, _ in counts], [length * count for length, count in counts]
-    bands = list(_bands(lengths, sizes, similarity))
+    share = sum(sizes) // (_TILES_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism)
+    tile = min(max(share, _TILE_CHARACTERS // 4), _TILE_CHARACTERS)
+    bands = list(_bands(lengths, sizes, similarity, tile))
     link, schema = partial(_tile_links, similarity=similarity), "member binary, partner binary"
     if not bands:
         return small_table(texts.sparkSession, [], StructType.fromDDL(schema))
-    budget = max(sum(sizes), _TILES_PER_PASS * _TILE_CHARACTERS)
+    budget = max(sum(sizes), _TILES_PER_PASS * tile)
     passes = batches.runs(np.array([band.characters_sent for band in bands]), budget)
     return union_all(store(_tiles(lines, bands[run]).mapInArrow(link, schema)) for run in passes)
 
 
-def _bands(lengths: list[int], sizes: list[int], similarity: EditSimilarity) -> Iterator[_Band]:
+def _bands(lengths: list[int], sizes: list[int], similarity: EditSimilarity, tile: int) -> Iterator[_Band]:
     """Make each of the ascending ``lengths`` that allows an edit a host once. ``sizes`` are their characters."""
     before = batches.offsets_of(sizes).tolist()
     start = bisect_left(lengths, 1, key=similarity.edits)
     while start < len(lengths):
         shortest, edits = lengths[start], similarity.edits(lengths[start])
-        full = bisect_left(before, before[start] + _TILE_CHARACTERS + 1) - 1
+        full = bisect_left(before, before[start] + tile + 1) - 1
         end = max(min(bisect_left(lengths, shortest + 2 * edits), full), start + 1)
         first = bisect_left(lengths, shortest - edits)
         hosts, guests = before[end] - before[start], before[end] - before[first]
-        host_parts, guest_parts = -(-hosts // _TILE_CHARACTERS), -(-guests // (_GUESTS_PER_HOST * _TILE_CHARACTERS))
+        host_parts, guest_parts = -(-hosts // tile), -(-guests // (_GUESTS_PER_HOST * tile))
         yield _Band(lengths[first:end], shortest, host_parts, guest_parts, hosts * guest_parts + guests * host_parts)
         start = end
 

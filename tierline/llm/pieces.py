@@ -1,29 +1,38 @@
 """Joining all lines of one task that reach an edit similarity, by the pieces that they must share.
 
-A line that allows k edits is cut into more than k pieces. An edit spoils at most one of them, so all
-but k occur unchanged, and near their own place, in every similar line that is not longer (Li, Deng,
-Wang and Feng, 2011). Only pairs that provably lie beyond the threshold are passed over.
+A line that allows k edits is cut into more than k pieces (Li, Deng, Wang and Feng, 2011). Unrelated
+lines share single pieces all the time, so a *key* is a piece together with one half of the next.
+Both keys of an unchanged piece fail only if the next piece takes two edits, so k edits spoil the
+keys of at most k pieces (the pigeonring principle; Qin and Xiao, 2018). Each other piece has a key
+that occurs near its own place in every similar line that is not longer, with the second half moved
+by at most one character. Only pairs that provably lie beyond the threshold are passed over.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tierline.llm.batches import group_bounds, offsets_of, owners, ranges, runs, to_numpy
+from tierline.llm.batches import distinct, firsts, group_bounds, offsets_of, owners, ranges, runs, to_numpy
 from tierline.llm.edit_distance import within_distance
+from tierline.llm.words import code_points
 
 # These sizes steer time and memory, not the result.
-_CHARACTERS_AT_ONCE = 1 << 19
+_CHARACTERS_AT_ONCE = 1 << 16
+_CHUNKS_PER_STEP = 32
 _HITS_AT_ONCE = 1 << 18
 _WIDEST_PIECE = 16
+_MOST_SLOT_BITS = 24
+_PLACE_BITS = 8
 # A lookup with more hits than this may have met a group of near copies.
 _CROWD = 32
 
-_MULTIPLIER = np.uint32(0x9E3779B1)
+_MULTIPLIER, _FRONT_MULTIPLIER, _BACK_MULTIPLIER = np.uint32([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35])
 
 
 @dataclass(frozen=True)
@@ -53,30 +62,72 @@ def line_groups(lines: pa.Array, hosts: np.ndarray, guests: np.ndarray, similari
     if not (len(hosts) and len(guests)):
         return np.arange(len(lines))
     search = _Search(lines, hosts, similarity)
-    for run in runs(search.lengths[guests], _CHARACTERS_AT_ONCE):
+    guests = guests[search.lengths[guests] <= search.longest]
+    for run in runs(search.lengths[guests], _CHUNKS_PER_STEP * _CHARACTERS_AT_ONCE):
         search.receive(guests[run])
     return search.roots(np.arange(len(lines)))
 
 
+class _Windows(NamedTuple):
+    """For each character of some padded lines, the hashes of the piece and of the two halves that start there.
+
+    ``places`` count half characters, with the middles of all lines at the same place. Then k edits
+    move a piece by at most k places, whatever the lengths of the two lines.
+    """
+
+    offsets: np.ndarray
+    places: np.ndarray
+    pieces: np.ndarray
+    fronts: np.ndarray
+    backs: np.ndarray
+
+
+class _BloomFilter:
+    """A blocked Bloom filter: an address picks a word, in which an entry clears a pattern of two bits."""
+
+    def __init__(self, entries: int):
+        self.slot_bits = min(entries.bit_length(), _MOST_SLOT_BITS)
+        self.words = np.full(1 << self.slot_bits, ~np.uint32(0))
+
+    def add(self, addresses: np.ndarray, patterns: np.ndarray) -> None:
+        slots = self._slots(addresses)
+        self.words[slots] &= ~patterns
+        # Of several writes to one word, only the last has counted.
+        lost = np.flatnonzero(self.words.take(slots) & patterns)
+        np.bitwise_and.at(self.words, slots[lost], ~patterns[lost])
+
+    def absent(self, addresses: np.ndarray) -> np.ndarray:
+        """The bits that no entry has at each address."""
+        return self.words.take(self._slots(addresses))
+
+    def _slots(self, addresses: np.ndarray) -> np.ndarray:
+        return (addresses * _MULTIPLIER >> 32 - self.slot_bits).astype(np.intp)
+
+
 class _Search:
-    """The hosts' pieces, sorted by hash and place, and the groups that have been found so far."""
+    """The hosts' keys, sorted by hash and place, and the groups that have been found so far."""
 
     def __init__(self, lines: pa.Array, hosts: np.ndarray, similarity: EditSimilarity):
         self.lines, self.parents = lines, np.arange(len(lines))
         self.lengths = to_numpy(pc.utf8_length(lines)).astype(np.int64)
         lengths, which = np.unique(self.lengths, return_inverse=True)
         self.limits = np.array([similarity.edits(length) for length in lengths.tolist()])[which]
-        # Two pieces to spare rule out most lines that share one by chance.
+        # Two pieces to spare rule out most lines that share a key by chance.
         self.width = int(np.clip((self.lengths // (self.limits + 2))[hosts].min(), 1, _WIDEST_PIECE))
+        self.half = self.width // 2
         self.needed = self.lengths // self.width - self.limits
-        self.shortest, self.most_edits = self.lengths[hosts].min(), int(self.limits[hosts].max())
-        # A Bloom filter of the pieces and their rough places, which spares most lookups.
-        self.slot_bits = min(int((self.lengths[hosts] // self.width).sum()).bit_length() + 4, 26)
-        self.occupied = np.zeros(1 << self.slot_bits, bool)
-        keys = np.concatenate([self._enter(hosts[run]) for run in runs(self.lengths[hosts], _CHARACTERS_AT_ONCE)])
-        self.hosts = np.repeat(hosts.astype(np.int32), self.lengths[hosts] // self.width)[np.argsort(keys)]
-        keys.sort()
-        self.keys = keys
+        self.longest, self.most_edits = int(self.lengths[hosts].max()), int(self.limits[hosts].max())
+        self.place_step = (2 * (self.longest + self.most_edits + self.width) >> _PLACE_BITS) + 1
+        self.hosts = np.repeat(hosts.astype(np.int32), self.lengths[hosts] // self.width)
+        self.piece_bits = len(self.hosts).bit_length()
+        # One word of the first filter rules out all four keys of most windows. The second helps with common pieces.
+        self.by_piece, self.by_key = _BloomFilter(2 * len(self.hosts)), _BloomFilter(len(self.hosts))
+        self.first_pieces = np.searchsorted(self.hosts, np.arange(len(lines) + 1, dtype=np.int32))
+        self.keys = np.empty(2 * len(self.hosts), np.uint64)
+        for run in runs(self.lengths[hosts], _CHARACTERS_AT_ONCE):
+            self._enter(hosts[run])
+        self.keys.sort()
+        self.lonely = self._lonely_pieces()
         self._mark_stretches()
 
     def roots(self, lines: np.ndarray) -> np.ndarray:
@@ -89,101 +140,167 @@ class _Search:
 
     def receive(self, guests: np.ndarray) -> None:
         """Join each guest with all hosts that are similar to it."""
-        guests, places, starts, ends = self._look_up(guests)
+        guests, starts, ends = self._look_up(guests)
         # A guest that joins a group of near copies by one member need not meet all the others.
         crowded = np.flatnonzero(ends - starts > _CROWD)
         for entries in (starts, ends - 1):
-            self._join(self._votes(guests[crowded], places[crowded], entries[crowded]))
+            self._join(guests[crowded] << 32 | self._pieces(entries[crowded]))
         undecided = np.empty(0, np.int64)
-        for run in runs(ends - starts, _HITS_AT_ONCE):
-            if self.idle_hits > len(self.keys):
+        for run in runs(ends - starts, _CHUNKS_PER_STEP * _HITS_AT_ONCE):
+            if self.idle_hits > len(self.hosts):
                 self._mark_stretches()
-            lookups, entries = self._hits(guests[run], starts[run], ends[run])
-            votes = self._votes(guests[run][lookups], places[run][lookups], entries)
-            undecided = self._join(np.concatenate([undecided, votes]))
-            undecided = undecided[undecided >> 32 == guests[run.stop - 1]]
+            for votes in self._votes(guests[run], starts[run], ends[run]):
+                undecided = self._join(np.concatenate([undecided, votes]))
+                undecided = undecided[undecided >> 32 == votes[-1] >> 32]
 
     def _characters(self, lines: np.ndarray) -> np.ndarray:
-        return np.frombuffer("".join(self.lines.take(lines).to_pylist()).encode("utf-32-le"), "<u4")
-
-    def _windows(self, lines: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The line, the place and the hash of every ``step``-th run of ``width`` characters."""
-        characters = self._characters(lines)
-        hashes = np.zeros(max(len(characters) - self.width + 1, 0), np.uint32)
-        for shift in range(self.width):
-            hashes += characters[shift : shift + len(hashes)]
-            hashes *= _MULTIPLIER
-        counts = np.maximum((self.lengths[lines] - self.width) // step + 1, 0)
-        places = ranges(np.zeros_like(counts), counts) * step
-        starts = np.repeat(offsets_of(self.lengths[lines])[:-1], counts)
-        return np.repeat(lines, counts), places, hashes.take(starts + places)
-
-    def _slots(self, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Slots of the Bloom filter. All places to which a piece can move fall into at most two."""
-        cells = places.astype(np.uint32) // np.uint32(self.most_edits + self.most_edits // 2 + 1)
-        return (hashes ^ cells) * _MULTIPLIER >> np.uint32(32 - self.slot_bits)
-
-    def _enter(self, hosts: np.ndarray) -> np.ndarray:
-        """Put the pieces of some hosts into the Bloom filter, and give their keys."""
-        _, places, hashes = self._windows(hosts, self.width)
-        for shift in (-self.most_edits, self.most_edits // 2):
-            self.occupied[self._slots(hashes, np.maximum(places + shift, 0))] = True
-        return _keys(hashes, places)
-
-    def _look_up(self, guests: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The guest and the place of each window that equals pieces nearby, and where those start and end."""
-        guests, places, hashes = self._windows(guests, 1)
-        likely = np.flatnonzero(self.occupied.take(self._slots(hashes, places)))
-        guests, places, hashes = guests[likely], places[likely], hashes[likely]
-        back = np.maximum(self.most_edits - np.maximum(self.shortest - self.lengths[guests], 0), 0) // 2
-        lows, highs = _keys(hashes, np.maximum(places - back, 0)), _keys(hashes, places + self.most_edits + 1)
-        starts, ends = np.zeros((2, len(lows)), np.int64)
-        order = np.argsort(lows)
-        starts[order] = np.searchsorted(self.keys, lows[order])
-        order = order[self.keys.take(starts[order], mode="clip") < highs[order]]
-        ends[order] = np.searchsorted(self.keys, highs[order])
-        found = np.flatnonzero(starts < ends)
-        return guests[found], places[found], starts[found], ends[found]
+        return code_points("".join(self.lines.take(lines).to_pylist()))
+
+    def _windows(self, lines: np.ndarray) -> _Windows:
+        # The same ending for all lines changes no distance, and gives the last piece a next one.
+        padding, sizes = "\0" * self.width, self.lengths[lines] + self.width
+        characters = code_points(padding.join([*self.lines.take(lines).to_pylist(), 3 * padding]))
+        offsets = offsets_of(sizes)
+        count = offsets.item(-1)
+        fronts = np.zeros(len(characters) - self.half, np.uint32)
+        for shift in range(self.half):
+            fronts += characters[shift : shift + len(fronts)]
+            fronts *= _MULTIPLIER
+        backs = ~(fronts + characters[self.half :] if self.width % 2 else fronts) * _MULTIPLIER
+        middles = 2 * offsets[:-1] + self.lengths[lines] - self.longest - self.most_edits
+        places = np.arange(0, 2 * count, 2, np.uint32) - np.repeat(middles.astype(np.uint32), sizes)
+        pieces = fronts[:count] * _FRONT_MULTIPLIER + backs[self.half :][:count] * _BACK_MULTIPLIER
+        return _Windows(offsets, places, pieces, fronts, backs)
+
+    def _cells(self, places: np.ndarray) -> np.ndarray:
+        """Rough places for the Bloom filters. All places to which a piece can move fall into at most two."""
+        return places // (2 * self.most_edits + 1)
+
+    def _keys(self, hashes: np.ndarray, places: np.ndarray, pieces: np.ndarray | int) -> np.ndarray:
+        """Hash, place and piece in one number, so that one sort orders all three."""
+        return (hashes.astype(np.uint64) << _PLACE_BITS | places // self.place_step) << self.piece_bits | pieces
+
+    def _pieces(self, entries: np.ndarray) -> np.ndarray:
+        return self.keys.take(entries).view(np.int64) & (1 << self.piece_bits) - 1
+
+    def _own_pieces(self, lines: np.ndarray, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
+        """The number and the window of each piece of those lines that are hosts."""
+        first = self.first_pieces[lines]
+        counts = self.first_pieces[lines + 1] - first
+        numbers = ranges(first, counts)
+        return numbers, numbers * self.width + np.repeat(windows.offsets[:-1] - first * self.width, counts)
+
+    def _enter(self, hosts: np.ndarray) -> None:
+        """Add the keys of some hosts, and put them into the Bloom filters."""
+        windows = self._windows(hosts)
+        numbers, starts = self._own_pieces(hosts, windows)
+        pieces, places = windows.pieces[starts], windows.places[starts]
+        halves = np.stack([windows.fronts[starts + self.width], windows.backs[starts + self.width + self.half]])
+        hashes = pieces + halves
+        cells = self._cells(np.stack([places - self.most_edits, places + self.most_edits]))
+        self.by_piece.add((pieces + cells).ravel(), np.tile(np.bitwise_or(*_patterns(halves)), 2))
+        self.by_key.add((hashes + cells[:, None]).ravel(), np.tile(_patterns(hashes).ravel(), 2))
+        keys = self._keys(hashes, places, numbers.view(np.uint64))
+        self.keys[2 * numbers[0] :][: keys.size] = keys.ravel()
+
+    def _lonely_pieces(self) -> np.ndarray:
+        """Whether both keys of each piece have no equal one nearby."""
+        lonely = np.ones(len(self.hosts), bool)
+        for run in _chunks(len(self.keys) - 1):
+            gaps = np.diff(self.keys[run[0] : run[-1] + 2] >> self.piece_bits)
+            near = run[gaps <= self.most_edits // self.place_step + 1]
+            lonely[self._pieces(near)] = lonely[self._pieces(near + 1)] = False
+        return lonely
+
+    def _likely_keys(self, guests: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The guest, the hash and the place of each key that passes both Bloom filters."""
+        windows = self._windows(guests)
+        numbers, starts = self._own_pieces(guests, windows)
+        lonely = starts[self.lonely[numbers]]
+        addresses = windows.pieces + self._cells(windows.places)
+        absent, guests = self.by_piece.absent(addresses), np.repeat(guests.astype(np.int32), np.diff(windows.offsets))
+        for halves, gap, moves in ((windows.fronts, 0, [0]), (windows.backs, self.half, [-1, 0, 1])):
+            patterns = _patterns(halves)
+            for move in moves:
+                ahead = self.width + gap + move
+                present = absent & patterns[ahead : ahead + len(absent)] == 0
+                if not move:
+                    # These keys would find nothing but themselves.
+                    present[lonely] = False
+                starts = np.flatnonzero(present)
+                following = halves[ahead:].take(starts)
+                hashes = windows.pieces.take(starts) + following
+                likely = np.flatnonzero(self.by_key.absent(addresses.take(starts) + following) & _patterns(hashes) == 0)
+                yield guests[starts[likely]], hashes[likely], windows.places[starts[likely]]
+
+    def _look_up(self, guests: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ascending guests of the keys that hosts have nearby, and where the entries of those start and end."""
+        chunks = runs(self.lengths[guests], _CHARACTERS_AT_ONCE)
+        likely = [keys for run in chunks for keys in self._likely_keys(guests[run])]
+        guests, hashes, places = map(np.concatenate, zip(*likely))
+        order = _order(hashes)
+        lows = self._keys(hashes, places - self.most_edits, 0)[order]
+        highs = self._keys(hashes, places + self.most_edits, (1 << self.piece_bits) - 1)[order]
+        starts = np.searchsorted(self.keys, lows)
+        found = np.flatnonzero((starts < len(self.keys)) & (self.keys.take(starts, mode="clip") <= highs))
+        guests = guests[order[found]].astype(np.int64) << 32
+        starts = np.sort(guests | starts[found])
+        ends = np.sort(guests | np.searchsorted(self.keys, highs[found], "right"))
+        # A guest that repeats a phrase finds the same entries again and again, so overlapping ranges are merged.
+        opens = np.ones(len(starts), bool)
+        opens[1:] = starts[1:] >= ends[:-1]
+        return starts[opens] >> 32, starts[opens] & 0xFFFFFFFF, ends[np.roll(opens, -1)] & 0xFFFFFFFF
 
     def _mark_stretches(self) -> None:
-        """Note the stretches of sorted pieces that belong to one group. Groups only grow, so they stay valid."""
-        self.stretches, self.idle_hits = group_bounds(self.roots(np.arange(len(self.lines)))[self.hosts]), 0
-
-    def _hits(self, guests: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each lookup's number with each of its pieces. Crowded ones skip the stretches of the guest's own group."""
-        sparse, crowded = np.flatnonzero(ends - starts <= _CROWD), np.flatnonzero(ends - starts > _CROWD)
-        first = np.searchsorted(self.stretches, starts[crowded], "right") - 1
-        counts = np.searchsorted(self.stretches, ends[crowded]) - first
-        crowded, stretch = np.repeat(crowded, counts), ranges(first, counts)
-        apart = self.roots(guests[crowded]) != self.roots(self.hosts[self.stretches[stretch]])
-        crowded, stretch = crowded[apart], stretch[apart]
-        lows = np.concatenate([starts[sparse], np.maximum(starts[crowded], self.stretches[stretch])])
-        sizes = np.concatenate([ends[sparse], np.minimum(ends[crowded], self.stretches[stretch + 1])]) - lows
-        return np.repeat(np.concatenate([sparse, crowded]), sizes), ranges(lows, sizes)
-
-    def _votes(self, guests: np.ndarray, places: np.ndarray, entries: np.ndarray) -> np.ndarray:
-        """Guest and host in one number, for each piece of another group that the allowed edits can move that far."""
-        hosts = self.hosts[entries]
-        surplus, shift = self.lengths[hosts] - self.lengths[guests], self.keys[entries].astype(np.uint32) - places
-        possible = np.flatnonzero((surplus >= 0) & (np.abs(shift) + np.abs(surplus - shift) <= self.limits[hosts]))
-        guests, hosts = guests[possible], hosts[possible]
-        votes = (guests << 32 | hosts)[self.roots(guests) != self.roots(hosts)]
-        self.idle_hits += len(possible) - len(votes)
-        return votes
+        """Note the stretches of sorted keys that belong to one group. Groups only grow, so they stay valid."""
+        groups = self.roots(np.arange(len(self.lines))).astype(np.int32)[self.hosts]
+        starts = [run[firsts(groups.take(self._pieces(run)))].astype(np.uint32) for run in _chunks(len(self.keys))]
+        self.stretches, self.idle_hits = np.concatenate([*starts, np.uint32([len(self.keys)])]), 0
+
+    def _votes(self, guests: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+        """The guest and the piece of each hit in one number, in bounded chunks and in the order of the guests.
+
+        Lookups that are crowded, or in which a line has met itself, skip the stretches of their own group.
+        """
+        skipping = (ends - starts > _CROWD) | (self.hosts[self._pieces(starts)] == guests)
+        first, counts = np.zeros_like(starts), np.ones_like(starts)
+        first[skipping] = np.searchsorted(self.stretches, starts[skipping].astype(np.uint32), "right") - 1
+        counts[skipping] = np.searchsorted(self.stretches, ends[skipping].astype(np.uint32)) - first[skipping]
+        for run in runs(counts, _HITS_AT_ONCE):
+            stretch = ranges(first[run], counts[run])
+            own = np.repeat(np.where(skipping[run], self.roots(guests[run]), -1), counts[run])
+            apart = np.flatnonzero(own != self.roots(self.hosts.take(self._pieces(self.stretches.take(stretch)))))
+            # With fresh marks, no two skipped stretches would follow each other.
+            self.idle_hits += max(len(stretch) - 2 * len(apart) - len(counts[run]), 0)
+            lookups, stretch = run.start + owners(offsets_of(counts[run]))[apart], stretch[apart]
+            lows, highs = np.maximum(starts[lookups], self.stretches[stretch]), ends[lookups]
+            sizes = np.where(skipping[lookups], np.minimum(highs, self.stretches[stretch + 1]), highs) - lows
+            for part in runs(sizes, _HITS_AT_ONCE):
+                voters = np.repeat(guests[lookups[part]] << 32, sizes[part])
+                yield voters | self._pieces(ranges(lows[part], sizes[part]))
 
     def _join(self, votes: np.ndarray) -> np.ndarray:
         """Let the edit distance decide the pairs that have enough votes, and give back the votes of the others."""
-        votes.sort()
-        bounds = group_bounds(votes)
-        guests, hosts = np.divmod(votes[bounds[:-1]], 1 << 32)
-        enough = np.diff(bounds) >= self.needed[hosts]
-        guests, hosts = guests[enough], hosts[enough]
+        votes = distinct(votes)
+        pairs = votes >> 32 << 32 | self.hosts.take(votes & 0xFFFFFFFF)
+        bounds = group_bounds(pairs)
+        pairs, counts = pairs[bounds[:-1]], np.diff(bounds)
+        enough = counts >= self.needed.take(pairs & 0xFFFFFFFF)
+        guests, hosts = np.divmod(pairs[enough], 1 << 32)
+        apart, surplus = self.roots(guests) != self.roots(hosts), self.lengths[hosts] - self.lengths[guests]
+        self.idle_hits += counts[enough][~apart].sum()
+        possible = np.flatnonzero(apart & (surplus >= 0) & (surplus <= self.limits[hosts]))
+        possible = possible[np.argsort(-counts[enough][possible])]
+        self._link(guests[possible], hosts[possible])
+        return votes[np.repeat(~enough, counts)]
+
+    def _link(self, guests: np.ndarray, hosts: np.ndarray) -> None:
+        """Merge the groups of those pairs that are similar. The likeliest pairs come first."""
         alike = self._missing_characters(guests, hosts) <= self.limits[hosts]
         for guest, host in zip(guests[alike].tolist(), hosts[alike].tolist()):
             low, high = sorted((self._root(guest), self._root(host)))
             if low != high and self._are_similar(guest, host):
                 self.parents[high] = low
-        return votes[~enough[owners(bounds)]]
 
     def _missing_characters(self, guests: np.ndarray, hosts: np.ndarray) -> np.ndarray:
         """How many of each host's characters its guest lacks, counted in 32 classes. Each of them costs an edit."""
@@ -204,8 +321,18 @@ class _Search:
         return line
 
 
-def _keys(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return hashes.astype(np.uint64) << 32 | places.astype(np.uint64)
+def _chunks(count: int) -> Iterator[np.ndarray]:
+    return (np.arange(start, min(start + _HITS_AT_ONCE, count)) for start in range(0, count, _HITS_AT_ONCE))
+
+
+def _patterns(hashes: np.ndarray) -> np.ndarray:
+    return 1 << (hashes >> 27) | 1 << (hashes >> 22 & 31)
+
+
+def _order(values: np.ndarray) -> np.ndarray:
+    """The positions that sort 32-bit numbers, found several times faster than by ``np.argsort``."""
+    numbered = values.astype(np.uint64) << 32 | np.arange(len(values), dtype=np.uint64)
+    return np.sort(numbered).view(np.int64) & 0xFFFFFFFF
 
 
 def _keeps_pieces(longer: str, shorter: str, limit: int, width: int) -> bool:

@@ -70,6 +70,11 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(text: str) -> np.ndarray:
+    """The number of each character of a text."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """The 64-bit xxHash of each string."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, to_numpy(strings.cast(pa.binary()))), np.uint64, len(strings))
