@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import Prose, groups_of, table
-from tierline.llm import dedup_lines, pieces
+from tierline.llm import dedup_lines, edit_distance, pieces
 from tierline.llm.edit_distance import within_distance
 from tierline.llm.lines import normalise
 from tierline.llm.recipe import read_table
@@ -50,6 +50,21 @@ def test_the_distance_test_is_exact(line, typos, seed):
     assert not within_distance(line, other, distance - 1)
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 200), st.integers(0, 80)), min_size=1, max_size=5), st.integers())
+def test_the_distance_test_of_many_pairs_is_exact(lengths_and_typos, seed):
+    prose, texts, cases = Prose(seed), [], []
+    for length, typos in lengths_and_typos:
+        line = "".join(prose.choices(prose.choice(["ab", "ab é\0", "aš字😀"]), k=length))
+        pair = sorted([line, with_typos(prose, line, typos)], key=len)
+        distance = levenshtein(*pair)
+        limits = [limit for limit in (distance // 2, distance - 1, distance) if limit >= len(pair[1]) - len(pair[0])]
+        cases += [(len(texts), limit, distance <= limit) for limit in limits]
+        texts += pair
+    shorter, limits, expected = map(np.array, zip(*cases))
+    assert edit_distance.within_distances(pa.array(texts), shorter, shorter + 1, limits).tolist() == expected.tolist()
+
+
 def test_normalising_ignores_case_punctuation_and_spacing():
     lines = pa.array(["  Hello,\tWORLD!\r", "«Été» — 2024…", "***", ""])
     assert normalise(lines).to_pylist() == ["hello world", "été 2024", "", ""]
@@ -122,6 +137,18 @@ def test_a_repeated_phrase_does_not_multiply_the_votes(monkeypatch):
     assert votes < sum(map(len, lines))
 
 
+def test_lines_just_short_of_a_link_are_not_measured_pair_by_pair(monkeypatch):
+    prose, measured, distance = Prose(7), [], edit_distance._distance
+    monkeypatch.setattr(edit_distance, "_distance", lambda *pair: measured.append(pair) or distance(*pair))
+    base = prose.text(100)[:200]
+    # Made-up near copies: each has 16 of its 200 characters replaced, so they lie just too far from each other.
+    changes = [dict.fromkeys(prose.sample(range(200), 16), chr(0x430 + copy)) for copy in range(60)]
+    lines = ["".join(changed.get(place, base[place]) for place in range(200)) for changed in changes]
+    assert groups_and_votes(monkeypatch, lines)[0] == list(range(60))
+    assert len(measured) < len(lines)
+    assert groups_and_votes(monkeypatch, [*lines, base])[0] == [0] * 61
+
+
 def test_the_documents_lose_the_lines_that_a_comparison_of_all_pairs_finds(spark, data_dirs):
     docs = read_table(spark, data_dirs["sf0.001"], "documents")
     lines = {

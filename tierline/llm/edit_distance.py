@@ -1,10 +1,21 @@
-"""An exact test of whether two strings are within a Levenshtein distance, fast when they are alike."""
+"""Exact tests of whether strings are within a Levenshtein distance, for one pair and for many at once."""
+
+from collections.abc import Iterable
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+
+from tierline.llm.batches import runs
+from tierline.llm.words import code_points
 
 _ANCHOR = 8
 # Pieces up to this length are measured exactly rather than split further.
 _SHORT = 24
 # Longer pieces without an anchor are taken to differ throughout.
 _MEASURABLE = 256
+# Pairs are measured side by side up to this many characters, and hopeless ones leave after this many columns.
+_CHARACTERS_AT_ONCE, _COLUMNS_AT_ONCE = 1 << 18, 64
 
 
 def within_distance(a: str, b: str, limit: int) -> bool:
@@ -14,6 +25,73 @@ def within_distance(a: str, b: str, limit: int) -> bool:
     return _upper_bound(a, b, limit) <= limit or _distance(a, b, limit) <= limit
 
 
+def within_distances(texts: pa.Array, shorter: np.ndarray, longer: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """``within_distance`` for pairs of positions in ``texts``, whose lengths differ by no more than their limit."""
+    positions, (shorter, longer) = np.unique(np.stack([shorter, longer]), return_inverse=True)
+    texts = texts.take(positions).to_numpy(zero_copy_only=False)
+    lengths, within = np.fromiter(map(len, texts), np.int64, len(texts)), np.zeros(len(limits), bool)
+    for run in runs(lengths[longer], _CHARACTERS_AT_ONCE):
+        a, b = longer[run], shorter[run]
+        if len(a) == 1:
+            within[run] = within_distance(texts[a.item()], texts[b.item()], limits[run].item())
+        else:
+            within[run] = _within_bands(texts[a], texts[b], lengths[a] - lengths[b], limits[run])
+    return within
+
+
+def _within_bands(longer: np.ndarray, shorter: np.ndarray, surplus: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Fill in only the diagonals of each pair's table that its limit can reach, one bit for each (Hyyrö, 2003)."""
+    lane, columns = (int(limits.max()) + 9) // 8 * 8, max(1, *map(len, shorter))
+    # A band starts this many diagonals above the main one. Equal padding at the ends changes no distance.
+    tops = (limits - surplus) // 2
+    down = _matrix(["\0" * top + text for top, text in zip(tops.tolist(), longer)], columns + lane)
+    across = _matrix(shorter, columns)
+    bits = np.arange(lane)
+    falls, above_end = _packed(bits < tops[:, None]), _packed(bits < (tops + surplus)[:, None])
+    rises, hopeful = falls ^ _packed(bits < lane - 1), np.arange(len(limits))
+    for start in range(0, columns, _COLUMNS_AT_ONCE):
+        end = min(start + _COLUMNS_AT_ONCE, columns)
+        windows = sliding_window_view(down[hopeful, start : end + lane - 1], lane, axis=1).transpose(1, 0, 2)
+        equal = np.equal(windows, across[hopeful, start:end].T[:, :, None], order="C")
+        rises, falls, level_steps = _advance(_packed(equal.reshape(end - start, -1)), rises, falls)
+        tops = tops + (end - start) - level_steps[:, 0]
+        # Values never fall along a diagonal, so the one that ends in the answer bounds it from below.
+        risen, fallen = (np.bitwise_count(steps & above_end).sum(axis=1, dtype=np.int64) for steps in (rises, falls))
+        stay = tops + risen - fallen <= limits[hopeful]
+        hopeful, tops, rises, falls, above_end = (rows[stay] for rows in (hopeful, tops, rises, falls, above_end))
+        if not len(hopeful):
+            break
+    return np.bincount(hopeful, minlength=len(limits)) > 0
+
+
+def _advance(equal: np.ndarray, rises: np.ndarray, falls: np.ndarray) -> list[np.ndarray]:
+    """Move bands on by one column per row of ``equal``, and count how often their top diagonals stay level.
+
+    All bands lie side by side in one integer. Each ends in a spare bit that stops carries.
+    """
+    shape, size = rises.shape, rises.size
+    ones = int.from_bytes((1).to_bytes(shape[1], "little") * shape[0], "little")
+    full, level_steps = (ones << 8 * shape[1] - 1) - ones, 0
+    rises, falls = (int.from_bytes(steps.tobytes(), "little") for steps in (rises, falls))
+    for row in equal:
+        same = int.from_bytes(row.tobytes(), "little")
+        level = ((((same & rises) + rises) ^ rises) | same | falls) & full
+        gains, below = falls | ((level | rises) ^ full), (level >> 1) & full
+        rises, falls = (level & rises) | ((below | gains) ^ full), below & gains
+        level_steps += level & ones
+    return [np.frombuffer(n.to_bytes(size, "little"), np.uint8).reshape(shape) for n in (rises, falls, level_steps)]
+
+
+def _matrix(texts: Iterable[str], width: int) -> np.ndarray:
+    """One row of characters per text, padded with zeros, in the narrowest type that holds them."""
+    characters = code_points("".join([text.ljust(width, "\0") for text in texts]))
+    return characters.astype(np.min_scalar_type(characters.max(initial=0))).reshape(-1, width)
+
+
+def _packed(bits: np.ndarray) -> np.ndarray:
+    return np.packbits(bits, axis=-1, bitorder="little")
+
+
 def _upper_bound(a: str, b: str, limit: int) -> int:
     """The cost of one alignment, found by cutting both strings at pieces they share; or more than ``limit``."""
     if a == b:

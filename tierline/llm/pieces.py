@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tierline.llm.batches import distinct, firsts, group_bounds, offsets_of, owners, ranges, runs, to_numpy
-from tierline.llm.edit_distance import within_distance
+from tierline.llm.edit_distance import within_distances
 from tierline.llm.words import code_points
 
 # These sizes steer time and memory, not the result.
@@ -297,10 +297,16 @@ class _Search:
     def _link(self, guests: np.ndarray, hosts: np.ndarray) -> None:
         """Merge the groups of those pairs that are similar. The likeliest pairs come first."""
         alike = self._missing_characters(guests, hosts) <= self.limits[hosts]
-        for guest, host in zip(guests[alike].tolist(), hosts[alike].tolist()):
-            low, high = sorted((self._root(guest), self._root(host)))
-            if low != high and self._are_similar(guest, host):
+        guests, hosts, quota = guests[alike], hosts[alike], 1
+        while len(guests):
+            # A group mostly joins by its first pair, which spares it the others. If not, it tries more at once.
+            due = _ranks(np.maximum(self.roots(guests), self.roots(hosts))) < quota
+            similar = within_distances(self.lines, guests[due], hosts[due], self.limits[hosts[due]])
+            for guest, host in zip(guests[due][similar].tolist(), hosts[due][similar].tolist()):
+                low, high = sorted((self._root(guest), self._root(host)))
                 self.parents[high] = low
+            waiting = ~due & (self.roots(guests) != self.roots(hosts))
+            guests, hosts, quota = guests[waiting], hosts[waiting], 8 * quota
 
     def _missing_characters(self, guests: np.ndarray, hosts: np.ndarray) -> np.ndarray:
         """How many of each host's characters its guest lacks, counted in 32 classes. Each of them costs an edit."""
@@ -311,10 +317,6 @@ class _Search:
             counts[run] = np.bincount(classes, minlength=counts[run].size).reshape(-1, 32)
         return np.maximum(counts[hosts] - counts[guests], 0).sum(axis=1)
 
-    def _are_similar(self, guest: int, host: int) -> bool:
-        shorter, longer, limit = self.lines[guest].as_py(), self.lines[host].as_py(), self.limits.item(host)
-        return _keeps_pieces(longer, shorter, limit, -(-self.width // 2)) and within_distance(shorter, longer, limit)
-
     def _root(self, line: int) -> int:
         while (parent := self.parents.item(line)) != line:
             self.parents[line], line = self.parents[parent], parent
@@ -335,13 +337,9 @@ def _order(values: np.ndarray) -> np.ndarray:
     return np.sort(numbered).view(np.int64) & 0xFFFFFFFF
 
 
-def _keeps_pieces(longer: str, shorter: str, limit: int, width: int) -> bool:
-    """Whether all but ``limit`` pieces of ``longer`` occur in ``shorter``, as near as that many edits leave them."""
-    surplus = len(longer) - len(shorter)
-    before, after = (limit + surplus) // 2, (limit - surplus) // 2 + width
-    for place in range(0, len(longer) - width + 1, width):
-        if shorter.find(longer[place : place + width], max(place - before, 0), place + after) < 0:
-            limit -= 1
-            if limit < 0:
-                return False
-    return True
+def _ranks(values: np.ndarray) -> np.ndarray:
+    """For each 32-bit number, how many equal ones come before it."""
+    order, ranks = _order(values), np.empty(len(values), np.int64)
+    bounds = group_bounds(values[order])
+    ranks[order] = np.arange(len(values)) - bounds[owners(bounds)]
+    return ranks
