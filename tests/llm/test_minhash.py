@@ -61,6 +61,21 @@ def test_no_link_is_lost_in_crowded_buckets_that_are_split_over_many_tasks(spark
     assert_same_rows(near_duplicate_groups(table(spark, rows), THREE_WORDS), brute_force(rows, 3, 85))
 
 
+def test_the_members_of_a_home_share_one_row_per_bucket():
+    items = [
+        {"home": item // 100, "id": item, "component": 7 if item else 0, "sketch": [item], "buckets": list(range(40))}
+        for item in range(200)
+    ]
+    parties = candidates._parties(pa.RecordBatch.from_pylist([*items, items[0] | {"home": 2, "buckets": []}]))
+    assert parties.drop_columns("party").to_pylist() == [
+        {"bucket": bucket, "home": home, "party_size": 100, "major": 7, "major_size": 99 + home}
+        for home in (0, 1)
+        for bucket in range(40)
+    ]
+    for home, party in zip(parties["home"].to_pylist(), parties["party"].to_pylist()):
+        assert [member["sketch"] for member in party] == [item["sketch"] for item in items if item["home"] == home]
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = odd_corpus()
     docs = table(spark, rows)

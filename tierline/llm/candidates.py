@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierline.llm.batches import group_bounds, lists_as_rows, map_groups, to_numpy
+from tierline.llm.batches import firsts, group_bounds, lists, lists_as_rows, map_groups, to_numpy
 from tierline.llm.components import connected_components, with_component
 from tierline.llm.tables import store, store_counted
 from tierline.operators.joins import attach, join_splitting_hot_keys
@@ -41,6 +41,11 @@ _SPOT_CHECK = 16
 # A home holds about this many bytes of text.
 _HOME_BYTES = 1 << 20
 
+_PARTIES = (
+    "bucket long, home long, party array<struct<id: long, component: long, sketch: array<long>>>,"
+    " party_size long, major long, major_size long"
+)
+
 
 def text_load(text: str) -> Column:
     """The share of a home that a text takes up."""
@@ -112,18 +117,24 @@ class Candidates:
         ``labelled`` are the items with a ``component``; those in the same one need not meet. The
         result is ``None`` if no items must.
         """
-        members = labelled.join(self.buckets, "id").withColumn("bucket", F.explode("buckets"))
-        mixed, size = store_counted(
-            members.groupBy("bucket", "component")
-            .agg(F.expr("count(*) AS part"))
+        members = labelled.join(self.buckets, "id").select("home", "id", "component", "sketch", "buckets")
+        parties = store(map_groups(members, "home", _parties, _PARTIES))
+        # Any component of a bucket may be its core. The largest saves the most work.
+        cores, size = store_counted(
+            parties.groupBy("bucket", "major")
+            .agg(F.expr("sum(major_size) AS part"), F.expr("sum(party_size) AS size"))
             .groupBy("bucket")
-            .agg(*map(F.expr, ["max_by(component, part) AS core", "max(part) AS core_size", "sum(part) AS size"]))
-            .where("size > core_size")
+            .agg(*map(F.expr, ["max_by(major, part) AS core", "max(part) AS part", "sum(size) AS size"]))
+            .where("size > part")
         )
         if not size:
             return None
-        parties = members.groupBy("bucket", "home").agg(F.expr("collect_list(struct(id, component, sketch)) AS party"))
-        blocks = _block_pairs(attach(parties, mixed, ["bucket"], size))
+        mixed = store(
+            attach(parties, cores, ["bucket"], size, key_rows="size")
+            .groupBy("bucket", "core", "size")
+            .agg(F.expr("sum(size(filter(party.component, component -> component = core))) AS core_size"))
+        )
+        blocks = _block_pairs(attach(parties, mixed, ["bucket"], size, key_rows="size"))
         invite = partial(_visits, max_distance=self.max_distance)
         # Two homes meet in many buckets, so their guest lists are merged before any guest becomes a row.
         visits, size = store_counted(
@@ -179,6 +190,32 @@ def _followers(memberships: DataFrame) -> DataFrame:
     )
 
 
+def _parties(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per ``home`` and ``bucket``, with the ``party`` of its members and their commonest component, ``major``.
+
+    Near copies share most of their many buckets, so a home has far fewer parties than memberships.
+    """
+    buckets, items = to_numpy(batch["buckets"].flatten()), to_numpy(pc.list_parent_indices(batch["buckets"]))
+    homes, components = (to_numpy(batch[name])[items] for name in ("home", "component"))
+    order = np.lexsort((components, buckets, homes))
+    buckets, items, homes, components = buckets[order], items[order], homes[order], components[order]
+    opens = firsts(homes) | firsts(buckets)
+    starts, factions = np.flatnonzero(opens), np.flatnonzero(opens | firsts(components))
+    sizes = np.diff(factions, append=len(items))
+    largest = np.lexsort((-sizes, opens[factions].cumsum()))[opens[factions]]
+    members = batch.select(["id", "component", "sketch"]).take(items).to_struct_array()
+    return pa.record_batch(
+        {
+            "bucket": buckets[starts],
+            "home": homes[starts],
+            "party": lists(np.append(starts, len(items)), members),
+            "party_size": np.diff(starts, append=len(items)),
+            "major": components[factions[largest]],
+            "major_size": sizes[largest],
+        }
+    )
+
+
 def _block_pairs(parties: DataFrame) -> DataFrame:
     """Send each ``party``, a home's members in a bucket, to one ``tile`` per pair of blocks.
 
