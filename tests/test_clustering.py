@@ -20,6 +20,7 @@ from tierline.operators.clustering import (
     fit_random,
     fit_repeatable,
     kernels,
+    lloyd,
     optimal_bands,
     refit,
 )
@@ -157,6 +158,20 @@ def test_restarts_on_a_large_group_end_converged_on_all_its_points(spark):
     assert np.allclose(centres, blobs.reshape(5, 120, 2).mean(axis=1))
 
 
+@pytest.mark.parametrize("max_iterations", [25, 300])
+def test_a_large_group_takes_many_iterations_in_each_pass(spark, monkeypatch, max_iterations):
+    cloud, passes, run_pass = np.random.default_rng(5).normal(size=(6000, 3)), [], lloyd.materialise_measured
+    group = group_of(cloud)
+    start = kernels.spread_start(group, 5)[0]
+    assert not np.array_equal(kernels.converge(group, start, 40), kernels.converge(group, start, 41))
+    monkeypatch.setattr(lloyd, "materialise_measured", lambda rows, **sums: passes.append(1) or run_pass(rows, **sums))
+    monkeypatch.setattr(lloyd, "_BLOCK", 1000, raising=False)
+    with session_settings(spark, {TASK_ROWS.key: 2000}):
+        fitted = fit_repeatable(points_from(spark, {1: cloud.tolist()}), max_iterations=max_iterations)
+    assert fitted.rows.first().centres == kernels.converge(group, start, max_iterations).tolist()
+    assert len(passes) <= 12
+
+
 def test_mllib_fits_always_have_five_centres(spark, groups):
     pairs = on_line([1, 3, 30, 34, 80, 84, 150, 154, 242, 246], 2)
     models = fit_mllib(points_from(spark, {None: pairs, 4: groups[4]}), restarts=2).in_score_order()

@@ -1,4 +1,4 @@
-"""NumPy steps for a group whose distinct points fit one task.
+"""NumPy steps for a group whose distinct points fit one task, and for the blocks of a larger one.
 
 A solver takes a :class:`Group` and returns a mapping from fit number to result. This module is sent
 to executors by value, so it must not import anything else from the package.
@@ -16,6 +16,8 @@ FAN_OUT = 8
 COST_TOLERANCE = 1e-12
 # The number of parts that a mass is split into for summing.
 MASS_PARTS = 3
+# Bounds on distances are widened by this factor, which is far more than rounding can change them.
+_SLACK = 1 + 1e-9
 
 
 class Group(NamedTuple):
@@ -56,34 +58,107 @@ def point_costs(group: Group, centres: np.ndarray) -> np.ndarray:
     return group.weights * squared_distances(group.points, centres).min(axis=0)
 
 
-def mass_parts(masses: np.ndarray) -> list[np.ndarray]:
+def mass_parts(masses: np.ndarray, size: int, peak: float) -> list[np.ndarray]:
     """Split numbers into parts that add up without rounding, and so alike in any order (Demmel and Nguyen, 2013).
 
     Adding and subtracting a bound on the whole sum rounds every number to the same coarse grid.
-    What is left over is split again on a finer one.
+    What is left over is split again on a finer one. The whole sum has ``size`` terms, none beyond ``peak``.
     """
-    room, parts = 4.0 * len(masses), []
-    grid = np.abs(masses).max() * room
+    room, parts = 4.0 * size, []
+    grid = peak * room
     for _ in range(MASS_PARTS):
         parts.append(masses + grid - grid)
         masses, grid = masses - parts[-1], grid * room / 2**52
     return parts
 
 
+def _terms(group: Group, size: int, peaks: Iterable[float]) -> list[np.ndarray]:
+    """What each point adds to its cluster: its members, and then the parts of its mass on each axis."""
+    masses = zip(group.points.T * group.weights, peaks)
+    return [group.weights, *(part for axis, peak in masses for part in mass_parts(axis, size, peak))]
+
+
+def _totals(terms: list[np.ndarray], labels: np.ndarray, k: int) -> np.ndarray:
+    return np.array([np.bincount(labels, term, k) for term in terms])
+
+
+def _step(group: Group, terms: list[np.ndarray], centres: np.ndarray, settled: np.ndarray | float = 0.0) -> np.ndarray:
+    """The centres after one iteration. ``settled`` are the totals of further points whose clusters are known."""
+    totals = settled + _totals(terms, squared_distances(group.points, centres).argmin(axis=0), len(centres))
+    sizes, sums = totals[0][:, None], sum(totals[1 + part :: MASS_PARTS] for part in range(MASS_PARTS)).T
+    return np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+
+
 def converge(group: Group, centres: np.ndarray, max_iterations: int) -> np.ndarray:
     """Lloyd's iteration. Ties go to the first centre, and an empty cluster stays where it is."""
-    masses = [mass_parts(axis) for axis in group.points.T * group.weights]
+    terms = _terms(group, len(group.points), np.abs(group.points.T * group.weights).max(axis=1))
     for _ in range(max_iterations):
-        labels = squared_distances(group.points, centres).argmin(axis=0)
-        sizes = np.bincount(labels, group.weights, len(centres))[:, None]
-        sums = np.column_stack([sum(np.bincount(labels, part, len(centres)) for part in axis) for axis in masses])
-        moved = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+        moved = _step(group, terms, centres)
         if np.array_equal(moved, centres):
             break
         centres = moved
     return centres
 
 
+def _unpacked(block: np.ndarray) -> Group:
+    columns = np.asfortranarray(block)
+    return Group(columns[:, :-1], columns[:, -1])
+
+
+def survey_task(border_points: int) -> Callable:
+    """For ``mapInArrow``: split each row's ``block`` of points by how firmly they belong to one of its ``centres``.
+
+    The ``border`` is the block's share of the ``border_points`` that are closest to changing sides. The
+    others are summed up in ``settled``, and stay in their clusters while no centre moves by ``leeway``.
+    """
+
+    def split(block, centres, size, peaks):
+        centres, block = np.array(centres), block.reshape(-1, len(peaks) + 1)
+        group, k = _unpacked(block), len(centres)
+        distances = squared_distances(group.points, centres)
+        nearest = second = np.full(len(block), np.inf)
+        for row in distances:
+            nearest, second = np.minimum(nearest, row), np.minimum(second, np.maximum(nearest, row))
+        leeways = (np.sqrt(second) / _SLACK - np.sqrt(nearest) * _SLACK) / 2
+        share = min(len(block) * border_points // size, len(block) - 1)
+        order, labels = np.argpartition(leeways, share), distances.argmin(axis=0)
+        labels[order[:share]] = k
+        settled = _totals(_terms(group, size, peaks), labels, k + 1)[:, :k]
+        return {"settled": settled.ravel(), "leeway": leeways[order[share]], "border": block[order[:share]].ravel()}
+
+    def survey(batches):
+        for batch in batches:
+            models = batch.select(["centres", "size", "peaks"]).to_pylist()
+            splits = [split(block.values.to_numpy(), **model) for block, model in zip(batch["block"], models)]
+            batch = batch.select([name for name in batch.schema.names if name != "block"])
+            added = pa.RecordBatch.from_pylist(splits)
+            yield pa.record_batch(batch.columns + added.columns, batch.schema.names + added.schema.names)
+
+    return survey
+
+
+def advance_task(keys: Sequence[str]) -> Callable:
+    """For ``applyInArrow``: take as many of a model's ``steps_left`` as the surveys of all its blocks allow."""
+
+    def advance(table):
+        model = table.select(["centres", "steps_left", "size", "peaks"]).slice(0, 1).to_pylist()[0]
+        start = centres = np.array(model["centres"])
+        settled, border = (table[name].combine_chunks().flatten().to_numpy() for name in ("settled", "border"))
+        settled = settled.reshape(table.num_rows, -1, len(centres)).sum(axis=0)
+        border = _unpacked(border.reshape(-1, centres.shape[1] + 1))
+        terms = _terms(border, model["size"], model["peaks"])
+        steps_left, leeway = model["steps_left"], table["leeway"].to_numpy().min()
+        while steps_left:
+            before, centres = centres, _step(border, terms, centres, settled)
+            steps_left = 0 if np.array_equal(before, centres, equal_nan=True) else steps_left - 1
+            if not np.linalg.norm(centres - start, axis=1).max() * _SLACK < leeway:
+                break
+        moved = table.select(keys).slice(0, 1).append_column("centres", pa.array([centres.tolist()]))
+        return moved.append_column("steps_left", pa.array([steps_left], pa.int32()))
+
+    return advance
+
+
 def lloyd(group: Group, starts: Solver, max_iterations: int) -> dict[int, np.ndarray]:
     """The centres that each start converges to."""
     return {fit: converge(group, centres, max_iterations) for fit, centres in starts(group).items()}

@@ -1,68 +1,64 @@
-"""Lloyd's iteration as DataFrame aggregations. It takes exactly the steps of ``kernels.converge``."""
+"""Lloyd's iteration for points spread over the cluster. It takes exactly the steps of ``kernels.converge``."""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.operators.clustering.kernels import MASS_PARTS
-from tierline.operators.clustering.models import CENTRES_IN_ORDER, Models
+from tierline.operators.clustering import kernels
+from tierline.operators.clustering.models import Models
 from tierline.operators.clustering.points import Points
-from tierline.session import TASK_ROWS
+from tierline.operators.joins import attach
+from tierline.session import TASK_ROWS, partitions_for
 from tierline.workspace import materialise, materialise_measured
 
+# Points are packed into rows of about this many.
+_BLOCK = 1 << 13
+
+_MODEL = "fit int, centres array<array<double>>, steps_left int"
+_SURVEY = "size long, peaks array<double>, settled array<double>, leeway double, border array<double>"
+
 
 def converge(points: Points, models: Models, max_iterations: int) -> Models:
-    """Move the centres of every model to the means of their members until none of them moves.
+    """Move the centres of every model that has points to the means of their members until none of them moves.
 
-    One iteration is one pass over the points for all models that still move. The points stay where
-    they are; only the sums per cluster are shuffled. Those sums do not depend on the order of their
-    terms, so a centre rests as soon as its members stay.
+    One pass over the points serves all models that still move, and many iterations of each. It sums
+    up the points that lie deep inside a cluster, and hands a model's task no more than the limit for
+    one task of those nearest to a border. That task iterates until the centres have moved so far that
+    another point could change sides. Sums do not depend on the order of their terms, so a centre
+    rests as soon as its members stay.
     """
-    masses = materialise(_with_mass_parts(points))
-    state = models.rows.withColumn("moving", F.lit(True))
+    blocks = materialise(_blocks(points))
+    survey = kernels.survey_task(TASK_ROWS.of(blocks.sparkSession))
+    state = models.rows.selectExpr(*models.key, "centres", f"{max_iterations} AS steps_left")
     for _ in range(max_iterations):
-        moved = _move_centres(masses, replace(models, rows=state))
-        state, measured = materialise_measured(moved, moving="count_if(moving)")
+        surveys = (
+            attach(blocks, state.where("steps_left > 0"), models.group, models.size)
+            .select(*state.columns, "size", "peaks", "block")
+            .mapInArrow(survey, f"{points.group_schema}, {_MODEL}, {_SURVEY}")
+        )
+        per_model = replace(points, rows=surveys, group=(*points.group, "fit"), groups=models.size)
+        moved = per_model.apply_in_tasks(kernels.advance_task(models.key), f"{points.group_schema}, {_MODEL}")
+        # Without the shuffle, every pass would add its partitions to those of the one before.
+        state = moved.unionByName(state.where("steps_left = 0")).repartition(*models.key)
+        state, measured = materialise_measured(state, moving="count_if(steps_left > 0)")
         if not measured["moving"]:
             break
-    return replace(models, rows=state.drop("moving"))
+    return replace(models, rows=state.drop("steps_left"))
 
 
-def _with_mass_parts(points: Points) -> DataFrame:
-    """Add ``parts``: for one axis after another, the parts that ``kernels.mass_parts`` splits a mass into."""
-    masses = [f"point[{axis}] * members" for axis in range(points.dimensions)]
-    peaks = F.array(*(F.expr(f"max(abs({mass}))") for mass in masses))
-    extents = points.rows.groupBy(*points.group).agg(F.expr("4d * count(*) AS room"), peaks.alias("peaks"))
-    parts = []
-    for axis, rest in enumerate(masses):
-        grid = f"peaks[{axis}] * room"
-        for _ in range(MASS_PARTS):
-            parts.append(f"({rest} + {grid} - {grid})")
-            rest, grid = f"({rest} - {parts[-1]})", f"{grid} * room / {2**52}d"
-    columns = [*points.group, "point", "members", f"array({', '.join(parts)}) AS parts"]
-    return points.with_group_columns(extents).rows.selectExpr(*columns)
+def _blocks(points: Points) -> DataFrame:
+    """Rows with a ``block``: the coordinates and the members of one point after another.
 
-
-def _move_centres(points: DataFrame, models: Models) -> DataFrame:
-    key, axes = [*models.key, "cluster"], range(models.dimensions)
-    assigned = replace(models, rows=models.rows.where("moving")).assign(points)
-    # Every centre joins its own cluster with no weight, so that it stays put if no member joins it.
-    anchors = models.centres().selectExpr(*key, "centre", "0L AS members", "CAST(NULL AS array<double>) AS parts")
-    totals = [" + ".join(f"sum(parts[{axis * MASS_PARTS + part}])" for part in range(MASS_PARTS)) for axis in axes]
-    mean = f"array({', '.join(f'({total}) / sum(members)' for total in totals)})"
-    clusters = (
-        assigned.select(*key, "centre", "members", "parts")
-        .union(anchors)
-        .groupBy(key)
-        .agg(
-            F.expr(f"array({', '.join(f'min(centre[{axis}])' for axis in axes)}) AS old"),
-            F.expr(f"if(sum(members) > 0, {mean}, NULL) AS mean"),
-        )
-        .withColumn("centre", F.expr("coalesce(mean, old)"))
+    The ``size`` of their group and its ``peaks``, the largest mass on each axis, fix how masses are split for summing.
+    """
+    peaks = F.array(*(F.expr(f"max(abs(point[{axis}] * members))") for axis in range(points.dimensions)))
+    extents = points.rows.groupBy(*points.group).agg(F.expr("count(*) AS size"), peaks.alias("peaks"))
+    tasks = partitions_for(points.rows.sparkSession, points.groups * points.largest_group)
+    return (
+        points.with_group_columns(extents)
+        .rows.withColumn("block_no", F.expr(f"pmod(xxhash64(point), ceil(size / {_BLOCK}))"))
+        .repartition(min(tasks, points.groups * -(-points.largest_group // _BLOCK)), *points.group, "block_no")
+        .groupBy(*points.group, "block_no", "size", "peaks")
+        .agg(F.expr("flatten(collect_list(concat(point, array(double(members))))) AS block"))
     )
-    # The centres of a few models need no second shuffle to meet.
-    if models.size * models.k <= TASK_ROWS.of(points.sparkSession):
-        clusters = clusters.coalesce(1)
-    moving = F.expr("any(centre != old) AS moving")
-    return clusters.groupBy(models.key).agg(F.expr(f"{CENTRES_IN_ORDER} AS centres"), moving)

@@ -45,6 +45,11 @@ class Points:
         points = attach(distinct, kept, group, measured["groups"], "semi")
         return cls(points, tuple(group), dimensions, measured["groups"], measured["largest"] or 0)
 
+    @property
+    def group_schema(self) -> str:
+        """The names and types of the ``group`` columns."""
+        return ", ".join(f"`{name}` {self.rows.schema[name].dataType.simpleString()}" for name in self.group)
+
     def with_group_columns(self, per_group: DataFrame, how: str = "inner") -> "Points":
         """Join a table of at most one row per group to every point."""
         return replace(self, rows=attach(self.rows, per_group, self.group, self.groups, how))
@@ -76,12 +81,15 @@ class Points:
 
         Only for points that ``split`` has shown to fit one task per group.
         """
-        keys = [f"`{name}` {self.rows.schema[name].dataType.simpleString()}" for name in self.group]
-        schema = ", ".join([*keys, "fit int", f"{result} {result_type}"])
+        schema = f"{self.group_schema}, fit int, {result} {result_type}"
+        return self.apply_in_tasks(kernels.group_task(self.group, solver, result), schema)
+
+    def apply_in_tasks(self, function: Callable, schema: str) -> DataFrame:
+        """Apply a function to the Arrow table of each group, which must fit one task."""
         # The rows are few and the work on them is not, so they must not be merged into one task.
         tasks = max(1, min(self.groups, self.rows.sparkSession.sparkContext.defaultParallelism))
         # Groups are mostly numbered 1, 2, 3 and so on, which deals them out more evenly than a hash does.
         numbers = [name if self.rows.schema[name].dataType == INT else f"hash({name})" for name in self.group]
         task = f"CAST(pmod({' + '.join(f'coalesce({number}, 0L)' for number in numbers)}, {tasks}) AS int)"
         dealt = self.rows.withColumn("task", F.expr(task)).repartitionById(tasks, "task")
-        return dealt.groupBy("task", *self.group).applyInArrow(kernels.group_task(self.group, solver, result), schema)
+        return dealt.groupBy("task", *self.group).applyInArrow(function, schema)
