@@ -3,37 +3,43 @@
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before kept, and the folder
 of Parquet tables that also holds the labels and the benchmark. All but the last return the columns
 of ``docs`` as they came. Null and empty texts pass the three filters, null ids are carried along,
-and an empty table stays empty.
+and an empty table stays empty. Each stage first frees the memory that earlier ones left on the executors.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.llm import cycling_weights, drop_contaminated, drop_near_duplicates, drop_toxic, mix_sources, recipe
 from tierline.llm.tables import store
+from tierline.session import shrink_executor_heaps
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not, once disguised spellings are undone."""
+    shrink_executor_heaps(spark)
     return drop_toxic(docs, recipe.toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group that is linked by sharing 80% of its five-word shingles, repeated rows included."""
+    shrink_executor_heaps(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold at least half of a benchmark item."""
+    shrink_executor_heaps(spark)
     return drop_contaminated(docs, recipe.read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin each source to its weight. The copies of a document keep its id."""
+    shrink_executor_heaps(spark)
     return mix_sources(docs, cycling_weights(docs, recipe.SOURCE_WEIGHTS))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
     """Write every row to ORC token files, and list each one's place and checksum as read back from them."""
+    shrink_executor_heaps(spark)
     return recipe.export_tokens(docs, path)
 
 

@@ -24,7 +24,8 @@ _CLOSING_PUNCTUATION = r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?]+)$"
 # New words are encoded many at a time, with this between them.
 _DIVIDER = "~"
 _WORDS_AT_ONCE = 256
-_MOST_REMEMBERED = 2_000_000
+# Every chunk of texts is compared with all remembered words, and a word can be of any length.
+_MOST_REMEMBERED, _MOST_REMEMBERED_BYTES = 500_000, 16 << 20
 
 
 class Encoder:
@@ -59,9 +60,9 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, encoding those that are not remembered."""
-        if len(self._words) > _MOST_REMEMBERED:
+        while len(self._words) > _MOST_REMEMBERED or self._words.nbytes + self._ids.nbytes > _MOST_REMEMBERED_BYTES:
             # Frequent words came early, so the older half is the one to keep.
-            self._words, self._ids = self._words[: _MOST_REMEMBERED // 2], self._ids[: _MOST_REMEMBERED // 2]
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
         wanted_as = to_numpy(pc.index_in(self._words, words).fill_null(-1))
         entry = np.full(len(words), -1)
         entry[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)

@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.llm.tables import store
 from tierline.llm.token_files import ids_checksum, read_token_files, write_token_files
 from tierline.llm.toxicity import ToxicityModel, fit_toxicity
 from tierline.workspace import scratch_folder
@@ -51,4 +52,5 @@ def export_tokens(docs: DataFrame, path: str | None = None, tokenizer_dir: str |
     path = path or scratch_folder(docs.sparkSession, "tokens")
     write_token_files(docs, path, Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
     written = read_token_files(docs.sparkSession, path)
-    return written.select("doc_id", "start", "n_tokens", ids_checksum().alias("ids_crc32"))
+    # Storing reads the ids back in small batches, whatever the settings of the job that uses the result.
+    return store(written.select("doc_id", "start", "n_tokens", ids_checksum().alias("ids_crc32")))

@@ -23,9 +23,7 @@ from tierline.llm.encoding import Encoder
 from tierline.llm.tables import keyed, store_counted
 from tierline.operators.joins import attach
 from tierline.operators.ordered import with_preceding_totals
-
-# Larger chunks than usual, since each is compared with all the words that the encoder remembers.
-_CHUNK_BYTES = 4 << 20
+from tierline.session import session_settings
 
 
 @dataclass(frozen=True)
@@ -75,7 +73,7 @@ def write_token_files(
             shared.value["encoder"] = Encoder(shared.value["definition"])
         written = 0
         for batch in sorted_batches:
-            for run in batches.text_runs(batch["text"], _CHUNK_BYTES):
+            for run in batches.text_runs(batch["text"]):
                 ids = _terminated(shared.value["encoder"].encode(batch["text"][run]), end_id)
                 offsets = written + to_numpy(ids.offsets).astype(np.int64)
                 written = offsets[-1]
@@ -86,14 +84,14 @@ def write_token_files(
     # The input partition breaks the remaining ties, so that even a flood of equal rows is split.
     order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
     texts = keyed(docs).drop("document").withColumn("origin", F.spark_partition_id())
-    (
+    tokens = (
         texts.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("doc_id", F.spark_partition_id().alias("shard"), batches.whole_text().alias("text"))
         .mapInArrow(encode, f"{batches.ddl(texts, 'doc_id')}, shard int, offset long, n_tokens long, ids array<int>")
-        .write.options(**layout.options())
-        .orc(f"{path}/tokens")
     )
+    with session_settings(spark, batches.SMALL_BATCHES):
+        tokens.write.options(**layout.options()).orc(f"{path}/tokens")
     _write_shard_index(spark, path)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tierline.llm.batches import per_text, whole_text
 from tierline.llm.deobfuscation import CharacterModel
 from tierline.llm.lexicon import Lexicon, fit_lexicon
-from tierline.llm.tables import store, store_counted
+from tierline.llm.tables import keyed, store, store_counted, without
 from tierline.operators.joins import attach
 
 THRESHOLD = 0.5
@@ -72,4 +72,4 @@ def restore_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with all their columns as they came."""
-    return docs.where(per_text(model.score, "double") < threshold)
+    return without(docs, keyed(docs).where(per_text(model.score, "double") >= threshold))
