@@ -12,6 +12,7 @@ from tierline.llm import dedup_lines, edit_distance, pieces
 from tierline.llm.edit_distance import within_distance
 from tierline.llm.lines import normalise
 from tierline.llm.recipe import read_table
+from tierline.llm.words import plain
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -70,6 +71,12 @@ def test_normalising_ignores_case_punctuation_and_spacing():
     assert normalise(lines).to_pylist() == ["hello world", "été 2024", "", ""]
 
 
+@given(st.lists(st.text("aÉ字 \t\r.—") | st.text(), max_size=5))
+def test_normalised_lines_are_their_words_with_single_spaces(lines):
+    lines = pa.array(["left  out", *lines])[1:]
+    assert normalise(lines).to_pylist() == [" ".join(line.split()) for line in plain(lines).to_pylist()]
+
+
 def test_all_lines_with_a_changed_letter_or_word_go(spark):
     prose = Prose(1)
     originals = [prose.text(prose.randint(10, 80)) for _ in range(1000)]
@@ -129,6 +136,26 @@ def test_lines_that_only_share_their_vocabulary_seldom_meet(monkeypatch):
     assert votes < 5 * len(lines)
 
 
+def test_keys_that_no_other_line_shares_need_no_group_marks():
+    prose = Prose(8)
+    lines = pa.array([prose.text(40) for _ in range(500)])
+    search = pieces._Search(lines, np.arange(len(lines)), pieces.EditSimilarity(0.9))
+    assert len(search.stretches) < len(search.keys) / 100
+
+
+@pytest.mark.parametrize("at_once", [1, 50, 1 << 19])
+def test_only_similar_lines_are_linked_in_steps_of_any_size(monkeypatch, at_once):
+    monkeypatch.setattr(pieces, "_CHARACTERS_AT_ONCE", 300)
+    for size in ("_LOOKUPS_AT_ONCE", "_LOOKUPS_PER_SLICE"):
+        monkeypatch.setattr(pieces, size, at_once)
+    prose = Prose(9)
+    # Made-up lines. In UTF-8, the letters of the two alphabets end in the same bytes.
+    originals = ["".join(prose.choices("бвгде", k=100)) for _ in range(20)]
+    similar = [with_spread_edits(line, 10) for line in originals]
+    different = [line.translate(str.maketrans("бвгде", "αβγδε")) for line in originals]
+    assert groups_and_votes(monkeypatch, originals + similar + different)[0] == [*range(20), *range(20), *range(40, 60)]
+
+
 def test_a_repeated_phrase_does_not_multiply_the_votes(monkeypatch):
     prose = Prose(6)
     lines = [(prose.text(1000)[:2000] + " so on" * 1000) for _ in range(4)]

@@ -23,7 +23,7 @@ from tierline.llm.batches import to_numpy
 from tierline.llm.components import connected_components, copy_groups
 from tierline.llm.pieces import EditSimilarity, line_groups
 from tierline.llm.tables import DOCUMENT_KEY, keyed, store
-from tierline.llm.words import digest_strings, join_with_spaces, plain, split_at_spaces
+from tierline.llm.words import digest_strings, plain, single_spaced
 from tierline.operators.joins import join_splitting_hot_keys, union_all
 from tierline.sources.tables import small_table
 
@@ -47,7 +47,7 @@ class _Band(NamedTuple):
 
 def normalise(lines: pa.Array) -> pa.Array:
     """Lines in lower case, without punctuation, and with single spaces between their words."""
-    return join_with_spaces(*split_at_spaces(plain(lines)))
+    return single_spaced(plain(lines))
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.9) -> DataFrame:

@@ -20,15 +20,17 @@ import pyarrow.compute as pc
 
 from tierline.llm.batches import distinct, firsts, group_bounds, offsets_of, owners, ranges, runs, to_numpy
 from tierline.llm.edit_distance import within_distances
-from tierline.llm.words import code_points
+from tierline.llm.words import utf8_bytes
 
 # These sizes steer time and memory, not the result.
 _CHARACTERS_AT_ONCE = 1 << 16
 _CHUNKS_PER_STEP = 32
 _HITS_AT_ONCE = 1 << 18
+_LOOKUPS_AT_ONCE = 1 << 19
+_LOOKUPS_PER_SLICE = 1 << 9
 _WIDEST_PIECE = 16
 _MOST_SLOT_BITS = 24
-_PLACE_BITS = 8
+_PLACE_BITS, _ZONE_BITS = 8, 4
 # A lookup with more hits than this may have met a group of near copies.
 _CROWD = 32
 
@@ -63,8 +65,8 @@ def line_groups(lines: pa.Array, hosts: np.ndarray, guests: np.ndarray, similari
         return np.arange(len(lines))
     search = _Search(lines, hosts, similarity)
     guests = guests[search.lengths[guests] <= search.longest]
-    for run in runs(search.lengths[guests], _CHUNKS_PER_STEP * _CHARACTERS_AT_ONCE):
-        search.receive(guests[run])
+    for lookups in search.lookups(guests):
+        search.receive(*lookups)
     return search.roots(np.arange(len(lines)))
 
 
@@ -91,14 +93,14 @@ class _BloomFilter:
 
     def add(self, addresses: np.ndarray, patterns: np.ndarray) -> None:
         slots = self._slots(addresses)
-        self.words[slots] &= ~patterns
+        self.words[slots] = self.words.take(slots, mode="wrap") & ~patterns
         # Of several writes to one word, only the last has counted.
         lost = np.flatnonzero(self.words.take(slots) & patterns)
         np.bitwise_and.at(self.words, slots[lost], ~patterns[lost])
 
     def absent(self, addresses: np.ndarray) -> np.ndarray:
         """The bits that no entry has at each address."""
-        return self.words.take(self._slots(addresses))
+        return self.words.take(self._slots(addresses), mode="wrap")
 
     def _slots(self, addresses: np.ndarray) -> np.ndarray:
         return (addresses * _MULTIPLIER >> 32 - self.slot_bits).astype(np.intp)
@@ -120,14 +122,15 @@ class _Search:
         self.place_step = (2 * (self.longest + self.most_edits + self.width) >> _PLACE_BITS) + 1
         self.hosts = np.repeat(hosts.astype(np.int32), self.lengths[hosts] // self.width)
         self.piece_bits = len(self.hosts).bit_length()
-        # One word of the first filter rules out all four keys of most windows. The second helps with common pieces.
-        self.by_piece, self.by_key = _BloomFilter(2 * len(self.hosts)), _BloomFilter(len(self.hosts))
+        # One word of this filter rules out all four keys of most windows. The zones help with common pieces.
+        self.by_piece = _BloomFilter(2 * len(self.hosts))
         self.first_pieces = np.searchsorted(self.hosts, np.arange(len(lines) + 1, dtype=np.int32))
         self.keys = np.empty(2 * len(self.hosts), np.uint64)
         for run in runs(self.lengths[hosts], _CHARACTERS_AT_ONCE):
             self._enter(hosts[run])
         self.keys.sort()
-        self.lonely = self._lonely_pieces()
+        self._mark_zones()
+        self._mark_shared_keys()
         self._mark_stretches()
 
     def roots(self, lines: np.ndarray) -> np.ndarray:
@@ -138,9 +141,19 @@ class _Search:
             self.parents[lines] = roots = self.parents[above]
         return roots
 
-    def receive(self, guests: np.ndarray) -> None:
-        """Join each guest with all hosts that are similar to it."""
-        guests, starts, ends = self._look_up(guests)
+    def lookups(self, guests: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Look up the keys of whole guests, enough at a time to lie close together among those of the hosts."""
+        likely, count = [], 0
+        for run in runs(self.lengths[guests], _CHARACTERS_AT_ONCE):
+            for keys in self._likely_keys(guests[run]):
+                likely.append(keys)
+                count += len(keys[0])
+            if count >= _LOOKUPS_AT_ONCE or run.stop == len(guests):
+                yield self._look_up(*map(np.concatenate, zip(*likely)))
+                likely, count = [], 0
+
+    def receive(self, guests: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Join the guests of some lookups with all hosts that are similar to them."""
         # A guest that joins a group of near copies by one member need not meet all the others.
         crowded = np.flatnonzero(ends - starts > _CROWD)
         for entries in (starts, ends - 1):
@@ -153,13 +166,12 @@ class _Search:
                 undecided = self._join(np.concatenate([undecided, votes]))
                 undecided = undecided[undecided >> 32 == votes[-1] >> 32]
 
-    def _characters(self, lines: np.ndarray) -> np.ndarray:
-        return code_points("".join(self.lines.take(lines).to_pylist()))
-
     def _windows(self, lines: np.ndarray) -> _Windows:
         # The same ending for all lines changes no distance, and gives the last piece a next one.
-        padding, sizes = "\0" * self.width, self.lengths[lines] + self.width
-        characters = code_points(padding.join([*self.lines.take(lines).to_pylist(), 3 * padding]))
+        nothing, padding = (pa.scalar("\0" * size, self.lines.type) for size in (0, self.width))
+        symbols = _symbols(pc.binary_join_element_wise(self.lines.take(lines), nothing, padding))
+        characters = np.concatenate([symbols, np.zeros(3 * self.width, np.uint8)], dtype=np.uint32)
+        sizes = self.lengths[lines] + self.width
         offsets = offsets_of(sizes)
         count = offsets.item(-1)
         fronts = np.zeros(len(characters) - self.half, np.uint32)
@@ -173,7 +185,7 @@ class _Search:
         return _Windows(offsets, places, pieces, fronts, backs)
 
     def _cells(self, places: np.ndarray) -> np.ndarray:
-        """Rough places for the Bloom filters. All places to which a piece can move fall into at most two."""
+        """Rough places for the Bloom filter. All places to which a piece can move fall into at most two."""
         return places // (2 * self.most_edits + 1)
 
     def _keys(self, hashes: np.ndarray, places: np.ndarray, pieces: np.ndarray | int) -> np.ndarray:
@@ -183,6 +195,10 @@ class _Search:
     def _pieces(self, entries: np.ndarray) -> np.ndarray:
         return self.keys.take(entries).view(np.int64) & (1 << self.piece_bits) - 1
 
+    def _owns(self, lines: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        pieces = self._pieces(entries)
+        return (self.first_pieces.take(lines) <= pieces) & (pieces < self.first_pieces[1:].take(lines))
+
     def _own_pieces(self, lines: np.ndarray, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
         """The number and the window of each piece of those lines that are hosts."""
         first = self.first_pieces[lines]
@@ -191,7 +207,7 @@ class _Search:
         return numbers, numbers * self.width + np.repeat(windows.offsets[:-1] - first * self.width, counts)
 
     def _enter(self, hosts: np.ndarray) -> None:
-        """Add the keys of some hosts, and put them into the Bloom filters."""
+        """Add the keys of some hosts, and put them into the Bloom filter."""
         windows = self._windows(hosts)
         numbers, starts = self._own_pieces(hosts, windows)
         pieces, places = windows.pieces[starts], windows.places[starts]
@@ -199,26 +215,50 @@ class _Search:
         hashes = pieces + halves
         cells = self._cells(np.stack([places - self.most_edits, places + self.most_edits]))
         self.by_piece.add((pieces + cells).ravel(), np.tile(np.bitwise_or(*_patterns(halves)), 2))
-        self.by_key.add((hashes + cells[:, None]).ravel(), np.tile(_patterns(hashes).ravel(), 2))
         keys = self._keys(hashes, places, numbers.view(np.uint64))
         self.keys[2 * numbers[0] :][: keys.size] = keys.ravel()
 
-    def _lonely_pieces(self) -> np.ndarray:
-        """Whether both keys of each piece have no equal one nearby."""
-        lonely = np.ones(len(self.hosts), bool)
+    def _mark_zones(self) -> None:
+        """Note for each slot of hashes in which zones of a line, one bit for each, a guest can meet its keys."""
+        self.zone_step = self.place_step << _PLACE_BITS - _ZONE_BITS
+        self.slot_shift = 32 - min(len(self.keys).bit_length() + 1, _MOST_SLOT_BITS)
+        self.zones = np.zeros(1 << 32 - self.slot_shift, np.uint16)
+        places = np.arange(1 << _PLACE_BITS) * self.place_step
+        reach = np.stack([places - self.most_edits, places + self.place_step - 1 + self.most_edits])
+        first, last = np.clip(reach // self.zone_step, 0, (1 << _ZONE_BITS) - 1)
+        reached = ((2 << last) - (1 << first)).astype(np.uint16)
+        for run in _chunks(len(self.keys)):
+            placed = (self.keys[run] >> self.piece_bits).view(np.int64)
+            slots, zones = placed >> _PLACE_BITS + self.slot_shift, reached.take(placed & (1 << _PLACE_BITS) - 1)
+            # Keys of one slot are neighbours, and the last of them gathers the zones of all.
+            gap = 1
+            while (same := slots[gap:] == slots[:-gap]).any():
+                zones[gap:] |= zones[:-gap] * same
+                gap *= 2
+            lasts = group_bounds(slots)[1:] - 1
+            zones[lasts[0]] |= self.zones[slots[0]]
+            self.zones[slots.take(lasts)] = zones.take(lasts)
+
+    def _mark_shared_keys(self) -> None:
+        """Note the keys that one lookup can find together with another, and the pieces that have no such key."""
+        shared = np.zeros(len(self.keys), bool)
         for run in _chunks(len(self.keys) - 1):
-            gaps = np.diff(self.keys[run[0] : run[-1] + 2] >> self.piece_bits)
-            near = run[gaps <= self.most_edits // self.place_step + 1]
-            lonely[self._pieces(near)] = lonely[self._pieces(near + 1)] = False
-        return lonely
+            gaps = np.diff(self.keys[run.start : run.stop + 1] >> self.piece_bits)
+            near = gaps <= 2 * self.most_edits // self.place_step + 1
+            shared[run] |= near
+            shared[1:][run] |= near
+        self.shared, self.lonely = [], np.ones(len(self.hosts), bool)
+        for run in _chunks(len(self.keys)):
+            self.shared.append((run.start + np.flatnonzero(shared[run])).astype(np.uint32))
+            self.lonely[self._pieces(self.shared[-1])] = False
 
     def _likely_keys(self, guests: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The guest, the hash and the place of each key that passes both Bloom filters."""
+        """The guest, the hash and the place of each key that passes the Bloom filter and lies in a marked zone."""
         windows = self._windows(guests)
         numbers, starts = self._own_pieces(guests, windows)
         lonely = starts[self.lonely[numbers]]
-        addresses = windows.pieces + self._cells(windows.places)
-        absent, guests = self.by_piece.absent(addresses), np.repeat(guests.astype(np.int32), np.diff(windows.offsets))
+        absent = self.by_piece.absent(windows.pieces + self._cells(windows.places))
+        guests = np.repeat(guests.astype(np.int32), np.diff(windows.offsets))
         for halves, gap, moves in ((windows.fronts, 0, [0]), (windows.backs, self.half, [-1, 0, 1])):
             patterns = _patterns(halves)
             for move in moves:
@@ -228,33 +268,33 @@ class _Search:
                     # These keys would find nothing but themselves.
                     present[lonely] = False
                 starts = np.flatnonzero(present)
-                following = halves[ahead:].take(starts)
-                hashes = windows.pieces.take(starts) + following
-                likely = np.flatnonzero(self.by_key.absent(addresses.take(starts) + following) & _patterns(hashes) == 0)
-                yield guests[starts[likely]], hashes[likely], windows.places[starts[likely]]
-
-    def _look_up(self, guests: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                hashes, places = windows.pieces.take(starts) + halves[ahead:].take(starts), windows.places.take(starts)
+                zones = self.zones.take(hashes >> self.slot_shift, mode="wrap")
+                likely = np.flatnonzero(zones >> places // self.zone_step & 1 == 1)
+                yield guests.take(starts.take(likely)), hashes.take(likely), places.take(likely)
+
+    def _look_up(
+        self, guests: np.ndarray, hashes: np.ndarray, places: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ascending guests of the keys that hosts have nearby, and where the entries of those start and end."""
-        chunks = runs(self.lengths[guests], _CHARACTERS_AT_ONCE)
-        likely = [keys for run in chunks for keys in self._likely_keys(guests[run])]
-        guests, hashes, places = map(np.concatenate, zip(*likely))
         order = _order(hashes)
-        lows = self._keys(hashes, places - self.most_edits, 0)[order]
-        highs = self._keys(hashes, places + self.most_edits, (1 << self.piece_bits) - 1)[order]
-        starts = np.searchsorted(self.keys, lows)
-        found = np.flatnonzero((starts < len(self.keys)) & (self.keys.take(starts, mode="clip") <= highs))
-        guests = guests[order[found]].astype(np.int64) << 32
-        starts = np.sort(guests | starts[found])
-        ends = np.sort(guests | np.searchsorted(self.keys, highs[found], "right"))
+        guests, hashes, places = guests.take(order), hashes.take(order), places.take(order)
+        lows = self._keys(hashes, places - self.most_edits, 0)
+        highs = self._keys(hashes, places + self.most_edits, (1 << self.piece_bits) - 1)
+        starts, ends = _between(self.keys, lows, highs)
+        found = np.flatnonzero(starts < ends)
+        guests, starts, ends = guests.take(found).astype(np.int64), starts.take(found), ends.take(found)
+        others = (ends - starts > 1) | ~self._owns(guests, starts)
+        starts, ends = (np.sort((guests << 32 | entries)[others]) for entries in (starts, ends))
         # A guest that repeats a phrase finds the same entries again and again, so overlapping ranges are merged.
         opens = np.ones(len(starts), bool)
         opens[1:] = starts[1:] >= ends[:-1]
         return starts[opens] >> 32, starts[opens] & 0xFFFFFFFF, ends[np.roll(opens, -1)] & 0xFFFFFFFF
 
     def _mark_stretches(self) -> None:
-        """Note the stretches of sorted keys that belong to one group. Groups only grow, so they stay valid."""
-        groups = self.roots(np.arange(len(self.lines))).astype(np.int32)[self.hosts]
-        starts = [run[firsts(groups.take(self._pieces(run)))].astype(np.uint32) for run in _chunks(len(self.keys))]
+        """Note the stretches of shared keys that belong to one group. Groups only grow, so they stay valid."""
+        groups = self.roots(np.arange(len(self.lines)))
+        starts = [run[firsts(groups.take(self.hosts.take(self._pieces(run))))] for run in self.shared]
         self.stretches, self.idle_hits = np.concatenate([*starts, np.uint32([len(self.keys)])]), 0
 
     def _votes(self, guests: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
@@ -262,22 +302,24 @@ class _Search:
 
         Lookups that are crowded, or in which a line has met itself, skip the stretches of their own group.
         """
-        skipping = (ends - starts > _CROWD) | (self.hosts[self._pieces(starts)] == guests)
+        skipping, several = ends - starts > _CROWD, np.flatnonzero(ends - starts > 1)
+        skipping[several] |= self._owns(guests[several], starts[several])
         first, counts = np.zeros_like(starts), np.ones_like(starts)
         first[skipping] = np.searchsorted(self.stretches, starts[skipping].astype(np.uint32), "right") - 1
         counts[skipping] = np.searchsorted(self.stretches, ends[skipping].astype(np.uint32)) - first[skipping]
         for run in runs(counts, _HITS_AT_ONCE):
-            stretch = ranges(first[run], counts[run])
-            own = np.repeat(np.where(skipping[run], self.roots(guests[run]), -1), counts[run])
-            apart = np.flatnonzero(own != self.roots(self.hosts.take(self._pieces(self.stretches.take(stretch)))))
+            lookups = run.start + owners(offsets_of(counts[run]))
+            lows, highs, cut = starts.take(lookups), ends.take(lookups), np.flatnonzero(skipping.take(lookups))
+            stretch = ranges(first[run][skipping[run]], counts[run][skipping[run]])
+            own = self.roots(guests[lookups[cut]]) == self.roots(self.hosts[self._pieces(self.stretches[stretch])])
             # With fresh marks, no two skipped stretches would follow each other.
-            self.idle_hits += max(len(stretch) - 2 * len(apart) - len(counts[run]), 0)
-            lookups, stretch = run.start + owners(offsets_of(counts[run]))[apart], stretch[apart]
-            lows, highs = np.maximum(starts[lookups], self.stretches[stretch]), ends[lookups]
-            sizes = np.where(skipping[lookups], np.minimum(highs, self.stretches[stretch + 1]), highs) - lows
+            self.idle_hits += max(2 * own.sum() - len(own) - skipping[run].sum(), 0)
+            lows[cut] = np.maximum(lows[cut], self.stretches[stretch])
+            highs[cut] = np.where(own, lows[cut], np.minimum(highs[cut], self.stretches[stretch + 1]))
+            voters, sizes = guests.take(lookups) << 32, highs - lows
             for part in runs(sizes, _HITS_AT_ONCE):
-                voters = np.repeat(guests[lookups[part]] << 32, sizes[part])
-                yield voters | self._pieces(ranges(lows[part], sizes[part]))
+                if sizes[part].any():
+                    yield np.repeat(voters[part], sizes[part]) | self._pieces(ranges(lows[part], sizes[part]))
 
     def _join(self, votes: np.ndarray) -> np.ndarray:
         """Let the edit distance decide the pairs that have enough votes, and give back the votes of the others."""
@@ -313,7 +355,7 @@ class _Search:
         lines, (guests, hosts) = np.unique(np.stack([guests, hosts]), return_inverse=True)
         counts = np.empty((len(lines), 32), np.int32)
         for run in runs(self.lengths[lines], _CHARACTERS_AT_ONCE):
-            classes = 32 * owners(offsets_of(self.lengths[lines[run]])) + (self._characters(lines[run]) & 31)
+            classes = 32 * owners(offsets_of(self.lengths[lines[run]])) + (_symbols(self.lines.take(lines[run])) & 31)
             counts[run] = np.bincount(classes, minlength=counts[run].size).reshape(-1, 32)
         return np.maximum(counts[hosts] - counts[guests], 0).sum(axis=1)
 
@@ -323,12 +365,39 @@ class _Search:
         return line
 
 
-def _chunks(count: int) -> Iterator[np.ndarray]:
-    return (np.arange(start, min(start + _HITS_AT_ONCE, count)) for start in range(0, count, _HITS_AT_ONCE))
+def _chunks(count: int) -> Iterator[slice]:
+    return (slice(start, min(start + _HITS_AT_ONCE, count)) for start in range(0, count, _HITS_AT_ONCE))
+
+
+def _symbols(lines: pa.Array) -> np.ndarray:
+    """The last byte of each character. Taking different characters for the same brings lines closer, never apart."""
+    data, _ = utf8_bytes(lines)
+    lasts = np.ones(len(data), bool)
+    # As signed numbers, the bytes that continue a character are those below -64.
+    np.greater_equal(data[1:].view(np.int8), -64, out=lasts[:-1])
+    return data if lasts.all() else data[lasts]
+
+
+def _between(keys: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the sorted keys from each low to its high start and end.
+
+    The bounds roughly ascend, so a few at a time need only a slice of the keys that fits the processor's cache.
+    """
+    starts, ends = np.empty((2, len(lows)), np.int64)
+    cuts = np.arange(0, len(lows), _LOOKUPS_PER_SLICE)
+    bottoms = np.searchsorted(keys, np.minimum.reduceat(lows, cuts))
+    tops = np.searchsorted(keys, np.maximum.reduceat(highs, cuts), "right")
+    for cut, bottom, top in zip(cuts.tolist(), bottoms.tolist(), tops.tolist()):
+        run, nearby = slice(cut, cut + _LOOKUPS_PER_SLICE), keys[bottom:top]
+        starts[run] = bottom + nearby.searchsorted(lows[run])
+        ends[run] = bottom + nearby.searchsorted(highs[run], "right")
+    return starts, ends
 
 
 def _patterns(hashes: np.ndarray) -> np.ndarray:
-    return 1 << (hashes >> 27) | 1 << (hashes >> 22 & 31)
+    first, second = hashes >> 27, hashes >> 22
+    second &= 31
+    return np.bitwise_or(np.left_shift(1, first, out=first), np.left_shift(1, second, out=second), out=first)
 
 
 def _order(values: np.ndarray) -> np.ndarray:

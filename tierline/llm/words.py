@@ -17,7 +17,7 @@ HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 # Scripts that are written without spaces, and every other non-ASCII character that is no part of a word.
 _WIDE_SEPARATOR = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7F\pL\pN\pM]"
-_ASCII_SEPARATORS = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
+_ASCII_SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 
 class Words(NamedTuple):
@@ -59,7 +59,19 @@ def join_with_spaces(words: pa.Array, offsets: np.ndarray) -> pa.Array:
 def plain(texts: pa.Array) -> pa.Array:
     """Lower-case texts with spaces for all punctuation, and around each Chinese or Japanese character."""
     data, offsets = utf8_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, r" \1 "))
-    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(_ASCII_SEPARATORS.take(data)))
+    return _from_bytes(data.tobytes().translate(_ASCII_SEPARATORS), offsets)
+
+
+def single_spaced(texts: pa.Array) -> pa.Array:
+    """Texts without spaces at their ends, and with one space for each run of them."""
+    data, offsets = utf8_bytes(pc.ascii_trim(texts, " "))
+    spaces, staying = data == 32, np.ones(len(data), bool)
+    staying[1:] = ~(spaces[1:] & spaces[:-1])
+    return _from_bytes(data[staying], offsets - np.searchsorted(np.flatnonzero(~staying), offsets))
+
+
+def _from_bytes(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
