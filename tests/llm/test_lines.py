@@ -1,4 +1,4 @@
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +10,9 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpora import Prose, groups_of, table
 from tierline.llm import dedup_lines, edit_distance, pieces
 from tierline.llm.edit_distance import within_distance
-from tierline.llm.lines import normalise
+from tierline.llm.lines import _first_copies, _without_hot_copies, normalise
 from tierline.llm.recipe import read_table
-from tierline.llm.words import plain
+from tierline.llm.words import plain, plain_lines
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -77,6 +77,12 @@ def test_normalised_lines_are_their_words_with_single_spaces(lines):
     assert normalise(lines).to_pylist() == [" ".join(line.split()) for line in plain(lines).to_pylist()]
 
 
+def test_the_quick_way_treats_every_character_like_the_slow_one():
+    codes = [*range(0xD800), *range(0xE000, 0x20100)]
+    lines = pa.array([f"Mostly ASCII, but{chr(code)}Not all" for code in codes])
+    assert plain_lines(lines).equals(plain(lines))
+
+
 def test_all_lines_with_a_changed_letter_or_word_go(spark):
     prose = Prose(1)
     originals = [prose.text(prose.randint(10, 80)) for _ in range(1000)]
@@ -119,6 +125,24 @@ def test_the_search_by_pieces_is_exact(originals, percent, at_once, seed):
     assert found.tolist() == [min(group) for group in groups_of(range(len(lines)), links).values()]
 
 
+@pytest.mark.parametrize("percent", [40, 75, 90, 97])
+def test_edits_that_move_pieces_as_far_as_possible_lose_no_link(percent):
+    prose, similarity = Prose(10), pieces.EditSimilarity(percent / 100)
+    for length in (40, 99, 100, 333):
+        edits, lines = similarity.edits(length), []
+        for spacing, insertions, start in product(range(1, 18), (0, edits // 4, edits // 2), (0, 1)):
+            # Made-up lines with evenly spaced edits from one end on, the insertions before or after the deletions.
+            changes = ["7{}"] * insertions + [""] * (edits - insertions)
+            for ordered, direction in product((changes, changes[::-1]), (1, -1)):
+                line = prose.choices("abcdefghijklmnopqrstuvwxyz", k=length)
+                changed = dict(zip(range(start, length, spacing), ordered))
+                copy = [changed.get(place, "{}").format(letter) for place, letter in enumerate(line)]
+                lines += sorted(["".join(line)[::direction], "".join(copy)[::direction]], key=len, reverse=True)
+        for first in range(0, len(lines), 48):
+            groups = pieces.line_groups(pa.array(lines[first:][:48]), np.arange(0, 48, 2), np.arange(48), similarity)
+            assert groups[1::2].tolist() == groups[::2].tolist()
+
+
 def groups_and_votes(monkeypatch, lines: list[str]) -> tuple[list[int], int]:
     """Each line's group, and how many votes the search has counted on its way there."""
     counted, join = [], pieces._Search._join
@@ -136,6 +160,14 @@ def test_lines_that_only_share_their_vocabulary_seldom_meet(monkeypatch):
     assert votes < 5 * len(lines)
 
 
+def test_lines_do_not_meet_by_a_phrase_that_has_moved_further_than_the_pieces_before_it_allow(monkeypatch):
+    prose = Prose(11)
+    # Made-up lines of random letters that share a phrase near their start.
+    phrase, *rests = ("".join(prose.choices("abcdefghijklmnopqrstuvwxyz", k=count)) for count in (40, *[967] * 4))
+    lines = [rest[: 15 * number] + phrase + rest[15 * number :] for number, rest in enumerate(rests)]
+    assert groups_and_votes(monkeypatch, lines) == ([0, 1, 2, 3], 0)
+
+
 def test_keys_that_no_other_line_shares_need_no_group_marks():
     prose = Prose(8)
     lines = pa.array([prose.text(40) for _ in range(500)])
@@ -220,6 +252,54 @@ def test_one_line_of_each_connected_group_stays(spark, monkeypatch):
     assert_same_rows(dedup_lines(table(spark, enumerate(map("\n".join, docs)))), expected)
 
 
+def test_texts_are_normalised_in_one_pass(spark, monkeypatch):
+    frame = type(spark.range(0))
+    inputs, run = [], frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda rows, *rest: inputs.extend(rows.columns) or run(rows, *rest))
+    assert removed_documents(spark, ["a line of some length", "A line of same length!", "another one"]) == {1}
+    assert inputs.count("text") == 1
+
+
+def test_copies_of_similar_lines_form_one_group_across_tiles(spark, monkeypatch, no_shortcuts):
+    monkeypatch.setattr("tierline.llm.lines._TILE_CHARACTERS", 1500)
+    monkeypatch.setattr("tierline.llm.lines._MOST_COPIED", 3)
+    prose = Prose(12)
+    originals = [prose.text(12) for _ in range(6)]
+    # The changes are made up for the test.
+    lines = [(group, with_spread_edits(line, edits)) for group, line in enumerate(originals) for edits in (0, 1, 2)] * 9
+    prose.shuffle(lines)
+    docs = [(len(lines) - number, line) for number, (_, line) in enumerate(lines)]
+    firsts = {group: doc_id for (group, _), (doc_id, _) in zip(lines, docs)}
+    staying = dedup_lines(table(spark, docs)).where("text != ''").select("doc_id")
+    assert_same_rows(staying, [(doc_id,) for doc_id in firsts.values()])
+
+
+def test_many_documents_with_one_id_each_get_their_result(spark, no_shortcuts):
+    rows = [(1, "first"), *[(None, "first\nsecond")] * 20, *[(None, None)] * 20]
+    expected = [(1, "first", 1, []), *[(None, "second", 2, [0])] * 20, *[(None, None, 0, [])] * 20]
+    assert_same_rows(dedup_lines(table(spark, rows)), expected)
+
+
+def test_the_copies_with_the_most_characters_reach_no_tile(spark, monkeypatch):
+    monkeypatch.setattr("tierline.llm.lines._MOST_COPIED", 1)
+    lines = spark.createDataFrame(enumerate("abaabc"), "row long, digest string")
+    copied = spark.createDataFrame([("a", 0, 3, 10), ("b", 1, 2, 50)], ["digest", "id", "copies", "length"])
+    assert_same_rows(_without_hot_copies(lines, copied).select("row"), [(0,), (1,), (2,), (3,), (5,)])
+
+
+def test_copies_do_not_pile_up_in_a_tile(monkeypatch):
+    monkeypatch.setattr("tierline.llm.lines._TILE_CHARACTERS", 100_000)
+    held = []
+
+    def parts():
+        for row in reversed(range(500)):
+            held.append(pa.total_allocated_bytes())
+            yield pa.record_batch({"row": [row], "digest": [bytes([row % 2])], "line": ["ab"[row % 2] * 10_000]})
+
+    assert sorted(pa.concat_batches(_first_copies(parts()))["row"].to_pylist()) == [0, 1]
+    assert max(held) - held[0] < 500_000
+
+
 def test_odd_rows(spark):
     prose = Prose(3)
     long, other = prose.text(20_000), prose.text(20_000)

@@ -20,11 +20,12 @@ from pyspark.sql.types import StructType
 
 from tierline.llm import batches
 from tierline.llm.batches import to_numpy
-from tierline.llm.components import connected_components, copy_groups
+from tierline.llm.components import connected_components, with_component
 from tierline.llm.pieces import EditSimilarity, line_groups
 from tierline.llm.tables import DOCUMENT_KEY, keyed, store
-from tierline.llm.words import digest_strings, plain, single_spaced
-from tierline.operators.joins import join_splitting_hot_keys, union_all
+from tierline.llm.words import digest_strings, plain_lines, single_spaced
+from tierline.operators.joins import join_null_safe, join_splitting_hot_keys, union_all
+from tierline.session import TASK_ROWS, shrink_executor_heaps
 from tierline.sources.tables import small_table
 
 # A tile holds up to about this many characters of hosts. Guests need no index, so it holds more of them.
@@ -33,6 +34,8 @@ _TILE_CHARACTERS, _GUESTS_PER_HOST = 64 << 20, 3
 _TILES_PER_CORE = 3
 # Tiles repeat lines, so they are shuffled in passes the size of all distinct lines, or of this many tiles.
 _TILES_PER_PASS = 8
+# Tiles drop copies themselves, except those of this many lines, which could be too much for one task.
+_MOST_COPIED = 10_000
 
 
 class _Band(NamedTuple):
@@ -47,7 +50,7 @@ class _Band(NamedTuple):
 
 def normalise(lines: pa.Array) -> pa.Array:
     """Lines in lower case, without punctuation, and with single spaces between their words."""
-    return single_spaced(plain(lines))
+    return single_spaced(plain_lines(lines))
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -66,25 +69,12 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
     """
     similarity = EditSimilarity(threshold)
     texts = keyed(docs).drop("document")
-    links = _links(texts, similarity)
-    schema = f"{batches.ddl(texts, *DOCUMENT_KEY)}, line_no int, digest binary"
-    lines = store(batches.map_texts(texts, _digests, schema).withColumn("row", F.monotonically_increasing_id()))
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY, "line_no")
-    contents = store(
-        lines.groupBy("digest").agg(F.min(place).alias("first"), *map(F.expr, ["min(row) AS id", "count(*) AS copies"]))
-    )
-    for end in links.columns:
-        ids = contents.selectExpr(f"digest AS {end}", f"id AS {end}_id")
-        links = store(join_splitting_hot_keys(links, ids, [end]).drop(end))
-    groups, _ = copy_groups(contents, connected_components(links), F.col("first"))
-    # Most documents lose a line, so neither of these lookups is small enough to be worth a broadcast.
-    removals = store(
-        join_splitting_hot_keys(lines, groups, ["digest"], key_rows="copies")
-        .where(place != F.col("group_first"))
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.expr("sort_array(collect_set(line_no)) AS removed_lines"))
-    )
-    return _without_lines(join_splitting_hot_keys(texts, removals, DOCUMENT_KEY, "left"))
+    schema = f"{batches.ddl(texts, *DOCUMENT_KEY)}, line_no int, line string, length int, digest binary"
+    lines = store(batches.map_texts(texts, _worded_lines, schema).withColumn("row", F.monotonically_increasing_id()))
+    measures = map(F.expr, ["min(row) AS id", "count(*) AS copies", "min(length) AS length"])
+    copied = store(lines.groupBy("digest").agg(*measures).where("copies > 1"))
+    removals = store(_removals(lines, _groups(copied, _links(lines, copied, similarity))))
+    return _without_lines(_with_removals(texts, removals))
 
 
 def _worded_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -93,41 +83,67 @@ def _worded_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
     offsets, lines = to_numpy(split.offsets), normalise(split.flatten())
     worded = np.flatnonzero(to_numpy(pc.binary_length(lines)))
     document = batches.owners(offsets)[worded]
+    lines = lines.take(worded)
     return (
         batch.drop_columns("text")
         .take(document)
         .append_column("line_no", pa.array(worded - offsets[document], pa.int32()))
-        .append_column("line", lines.take(worded))
+        .append_column("line", lines)
+        .append_column("length", pc.utf8_length(lines))
+        .append_column("digest", digest_strings(lines))
     )
 
 
-def _digests(batch: pa.RecordBatch) -> pa.RecordBatch:
-    lines = _worded_lines(batch)
-    return lines.append_column("digest", digest_strings(lines["line"])).drop_columns("line")
+def _groups(copied: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``digest``, the ``copies`` and the ``component`` of each line that is copied or linked. All others stay."""
+    ends = links.selectExpr("stack(2, member, member_digest, partner, partner_digest) AS (id, digest)", "1 AS copies")
+    nodes = copied.drop("length").unionByName(ends).groupBy("id", "digest").agg(F.expr("max(copies) AS copies"))
+    return store(with_component(nodes, connected_components(links.select("member", "partner"))).drop("id"))
 
 
-def _distinct_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
-    lines = pc.unique(_worded_lines(batch)["line"])
-    return pa.record_batch({"length": pc.utf8_length(lines), "line": lines})
+def _removals(lines: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``removed_lines`` of each document that has any: those that are in a group, but not its first."""
+    place = [*DOCUMENT_KEY, "line_no"]
+    grouped = join_splitting_hot_keys(lines.select(*place, "digest"), groups, ["digest"], key_rows="copies")
+    members = store(grouped.select(*place, "component"))
+    firsts = members.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), *place)).alias("first"))
+    return (
+        members.select(*place)
+        .unionByName(firsts.select("first.*").selectExpr(*DOCUMENT_KEY, "line_no AS staying"), allowMissingColumns=True)
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.expr("sort_array(array_except(collect_set(line_no), collect_set(staying))) AS removed_lines"))
+        .where("array_size(removed_lines) > 0")
+    )
 
 
-def _links(texts: DataFrame, similarity: EditSimilarity) -> DataFrame:
-    """Pairs of digests, ``member`` and ``partner``, that connect the same lines as all similar pairs do."""
-    lines = store(batches.map_texts(texts, _distinct_lines, "length int, line string").distinct())
+def _links(lines: DataFrame, copied: DataFrame, similarity: EditSimilarity) -> DataFrame:
+    """Pairs of ids, ``member`` and ``partner``, with digests. They connect the same lines as all similar pairs."""
+    once = lines.selectExpr("length", "1 AS count").unionByName(copied.selectExpr("length", "1 - copies AS count"))
     # Lines of n characters in all have fewer than sqrt(2n) different lengths.
-    counts = sorted(lines.groupBy("length").count().collect())
+    counts = sorted(once.groupBy("length").sum("count").collect())
     lengths, sizes = [length for length, _ in counts], [length * count for length, count in counts]
-    share = sum(sizes) // (_TILES_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism)
+    share = sum(sizes) // (_TILES_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism)
     tile = min(max(share, _TILE_CHARACTERS // 4), _TILE_CHARACTERS)
     bands = list(_bands(lengths, sizes, similarity, tile))
-    link, schema = partial(_tile_links, similarity=similarity), "member binary, partner binary"
+    link = partial(_tile_links, similarity=similarity)
+    schema = "member long, member_digest binary, partner long, partner_digest binary"
     if not bands:
-        return small_table(texts.sparkSession, [], StructType.fromDDL(schema))
+        return small_table(lines.sparkSession, [], StructType.fromDDL(schema))
     budget = max(sum(sizes), _TILES_PER_PASS * tile)
     passes = batches.runs(np.array([band.characters_sent for band in bands]), budget)
+    lines = _without_hot_copies(lines, copied)
+    # Tiles take the most memory, and all of it outside the heap.
+    shrink_executor_heaps(lines.sparkSession)
     return union_all(store(_tiles(lines, bands[run]).mapInArrow(link, schema)) for run in passes)
 
 
+def _without_hot_copies(lines: DataFrame, copied: DataFrame) -> DataFrame:
+    """Keep only the first row of the lines whose copies have the most characters."""
+    ranked = copied.orderBy(F.expr("(1 - copies) * length"), "id")
+    hot = F.broadcast(store(ranked.limit(_MOST_COPIED).select("digest", "id")))
+    return lines.join(hot, "digest", "left").where("row = coalesce(id, row)").drop("id")
+
+
 def _bands(lengths: list[int], sizes: list[int], similarity: EditSimilarity, tile: int) -> Iterator[_Band]:
     """Make each of the ascending ``lengths`` that allows an edit a host once. ``sizes`` are their characters."""
     before = batches.offsets_of(sizes).tolist()
@@ -139,7 +155,9 @@ def _bands(lengths: list[int], sizes: list[int], similarity: EditSimilarity, til
         first = bisect_left(lengths, shortest - edits)
         hosts, guests = before[end] - before[start], before[end] - before[first]
         host_parts, guest_parts = -(-hosts // tile), -(-guests // (_GUESTS_PER_HOST * tile))
-        yield _Band(lengths[first:end], shortest, host_parts, guest_parts, hosts * guest_parts + guests * host_parts)
+        # In one of its tiles a host is a guest too.
+        sent = hosts * (guest_parts - 1) + guests * host_parts
+        yield _Band(lengths[first:end], shortest, host_parts, guest_parts, sent)
         start = end
 
 
@@ -157,12 +175,14 @@ def _tiles(lines: DataFrame, bands: list[_Band]) -> DataFrame:
     )
     return (
         lines.join(F.broadcast(routes), "length")
-        .withColumn("own", F.expr("pmod(xxhash64(line), host_parts * guest_parts)"))
+        .withColumn("own", F.expr("pmod(xxhash64(digest), host_parts * guest_parts)"))
         .withColumn("part", F.expr("explode(sequence(0, host_parts * guest_parts - 1))"))
         .selectExpr(
             "CAST(first_tile + part AS int) AS tile",
             "length >= shortest_host AND own div guest_parts = part div guest_parts AS is_host",
             "own % guest_parts = part % guest_parts AS is_guest",
+            "row",
+            "digest",
             "line",
         )
         .where("is_host OR is_guest")
@@ -172,17 +192,43 @@ def _tiles(lines: DataFrame, bands: list[_Band]) -> DataFrame:
 
 def _tile_links(parts: Iterator[pa.RecordBatch], similarity: EditSimilarity) -> Iterator[pa.RecordBatch]:
     """Link each line of a tile to the first of its group there."""
-    if tile := list(parts):
+    if tile := _first_copies(parts):
         tile = pa.concat_batches(tile)
+        batches.release_memory()
         hosts, guests = (np.flatnonzero(to_numpy(tile[role])) for role in ("is_host", "is_guest"))
         partners = line_groups(tile["line"], hosts, guests, similarity)
         members = np.flatnonzero(partners != np.arange(len(tile)))
-        digests = [digest_strings(tile["line"].take(rows)) for rows in (members, partners[members])]
-        yield pa.record_batch(digests, ["member", "partner"])
+        ends = [tile[column].take(rows) for rows in (members, partners[members]) for column in ("row", "digest")]
+        yield pa.record_batch(ends, ["member", "member_digest", "partner", "partner_digest"])
     del tile
     batches.release_memory()
 
 
+def _first_copies(parts: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """The least ``row`` of each line, which is its id. Copies go as they arrive, so that they cannot pile up."""
+    held, fresh = [], 0
+    for part in parts:
+        held.append(part)
+        fresh += part.nbytes
+        if fresh > _TILE_CHARACTERS:
+            held, fresh = _without_copies(held), 0
+    return _without_copies(held) if fresh else held
+
+
+def _without_copies(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    rows = pa.Table.from_batches(parts)
+    ids = rows.select(["digest", "row"]).group_by("digest", use_threads=False).aggregate([("row", "min")])
+    return rows.filter(pc.is_in(rows["row"], ids["row_min"])).to_batches()
+
+
+def _with_removals(texts: DataFrame, removals: DataFrame) -> DataFrame:
+    """Add ``removed_lines`` by a shuffle, since most documents lose a line."""
+    # Counting document keys reads every text, and none of them can be hot unless its id is.
+    if texts.groupBy("doc_id").count().where(f"count > {TASK_ROWS.of(texts.sparkSession)}").isEmpty():
+        return join_null_safe(texts, removals.hint("merge"), DOCUMENT_KEY, "left")
+    return join_splitting_hot_keys(texts, removals, DOCUMENT_KEY, "left")
+
+
 def _without_lines(docs: DataFrame) -> DataFrame:
     staying = "transform(array_except(sequence(0, size(lines) - 1), removed_lines), line_no -> lines[line_no])"
     return docs.withColumn("lines", F.split("text", "\n")).selectExpr(

@@ -4,37 +4,45 @@ A line that allows k edits is cut into more than k pieces (Li, Deng, Wang and Fe
 lines share single pieces all the time, so a *key* is a piece together with one half of the next.
 Both keys of an unchanged piece fail only if the next piece takes two edits, so k edits spoil the
 keys of at most k pieces (the pigeonring principle; Qin and Xiao, 2018). Each other piece has a key
-that occurs near its own place in every similar line that is not longer, with the second half moved
-by at most one character. Only pairs that provably lie beyond the threshold are passed over.
+that occurs in every similar line that is not longer, with the second half moved by at most one
+character. Of m pieces, at least m - k have such a key and also, on either side, no more edits than
+pieces, which limits how far they move. Only pairs that provably lie beyond the threshold are passed over.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tierline.llm.batches import distinct, firsts, group_bounds, offsets_of, owners, ranges, runs, to_numpy
 from tierline.llm.edit_distance import within_distances
-from tierline.llm.words import utf8_bytes
+from tierline.llm.words import bytes_where, utf8_bytes
 
 # These sizes steer time and memory, not the result.
 _CHARACTERS_AT_ONCE = 1 << 16
+_CHUNKS_PER_BLOCK = 64
 _CHUNKS_PER_STEP = 32
-_HITS_AT_ONCE = 1 << 18
+_HITS_AT_ONCE = 1 << 16
 _LOOKUPS_AT_ONCE = 1 << 19
 _LOOKUPS_PER_SLICE = 1 << 9
+_PAIRS_AT_ONCE = 1 << 13
 _WIDEST_PIECE = 16
-_MOST_SLOT_BITS = 24
-_PLACE_BITS, _ZONE_BITS = 8, 4
+_FEWEST_PIECES_PER_CELL, _PIECES_PER_STRIP = 4, 16
+_MOST_WORD_BITS, _MOST_SLOT_BITS = 21, 24
+_ZONES = 16
 # A lookup with more hits than this may have met a group of near copies.
 _CROWD = 32
 
 _MULTIPLIER, _FRONT_MULTIPLIER, _BACK_MULTIPLIER = np.uint32([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35])
+_KEY_MULTIPLIER, *_RUN_MULTIPLIERS = np.uint32([0x27D4EB2F, 0x165667B1, 0xCC9E2D51, 0x1B873593])
 
 
 @dataclass(frozen=True)
@@ -70,67 +78,70 @@ def line_groups(lines: pa.Array, hosts: np.ndarray, guests: np.ndarray, similari
     return search.roots(np.arange(len(lines)))
 
 
-class _Windows(NamedTuple):
-    """For each character of some padded lines, the hashes of the piece and of the two halves that start there.
+class _Strip(NamedTuple):
+    """The characters of some padded lines, one row for each, at some places and as far as keys reach beyond them."""
 
-    ``places`` count half characters, with the middles of all lines at the same place. Then k edits
-    move a piece by at most k places, whatever the lengths of the two lines.
-    """
-
-    offsets: np.ndarray
-    places: np.ndarray
-    pieces: np.ndarray
-    fronts: np.ndarray
-    backs: np.ndarray
+    lines: np.ndarray
+    places: slice
+    characters: np.ndarray
 
 
-class _BloomFilter:
-    """A blocked Bloom filter: an address picks a word, in which an entry clears a pattern of two bits."""
+class _BloomFilters:
+    """A blocked Bloom filter for each cell: a hash picks a word, in which an entry clears a pattern of two bits."""
 
-    def __init__(self, entries: int):
-        self.slot_bits = min(entries.bit_length(), _MOST_SLOT_BITS)
-        self.words = np.full(1 << self.slot_bits, ~np.uint32(0))
+    def __init__(self, entries: list[int]):
+        self.slot_bits = [min(count.bit_length(), _MOST_WORD_BITS) for count in entries]
+        offsets = offsets_of([1 << bits for bits in self.slot_bits])
+        # One large array gets large memory pages, which make scattered reads faster.
+        self.words = np.split(np.full(offsets[-1], ~np.uint32(0)), offsets[1:-1])
 
-    def add(self, addresses: np.ndarray, patterns: np.ndarray) -> None:
-        slots = self._slots(addresses)
-        self.words[slots] = self.words.take(slots, mode="wrap") & ~patterns
+    def add(self, cell: int, hashes: np.ndarray, patterns: np.ndarray) -> None:
+        words, slots = self.words[cell], self._slots(cell, hashes)
+        words[slots] = words.take(slots, mode="wrap") & ~patterns
         # Of several writes to one word, only the last has counted.
-        lost = np.flatnonzero(self.words.take(slots) & patterns)
-        np.bitwise_and.at(self.words, slots[lost], ~patterns[lost])
+        lost = np.flatnonzero(words.take(slots, mode="wrap") & patterns != 0)
+        np.bitwise_and.at(words, slots[lost], ~patterns[lost])
 
-    def absent(self, addresses: np.ndarray) -> np.ndarray:
-        """The bits that no entry has at each address."""
-        return self.words.take(self._slots(addresses), mode="wrap")
+    def absent(self, cell: int, hashes: np.ndarray) -> np.ndarray:
+        """The bits that no entry has in the word of each hash."""
+        return self.words[cell].take(self._slots(cell, hashes), mode="wrap")
 
-    def _slots(self, addresses: np.ndarray) -> np.ndarray:
-        return (addresses * _MULTIPLIER >> 32 - self.slot_bits).astype(np.intp)
+    def _slots(self, cell: int, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 32 - self.slot_bits[cell]).astype(np.intp)
 
 
 class _Search:
-    """The hosts' keys, sorted by hash and place, and the groups that have been found so far."""
+    """The hosts' keys, sorted by hash and piece number, and the groups that have been found so far.
+
+    The places of a line are cut into *cells*, each with a Bloom filter of the keys that can move
+    there. Many lines are read one cell at a time, so that its filter stays in the processor's cache.
+    """
 
     def __init__(self, lines: pa.Array, hosts: np.ndarray, similarity: EditSimilarity):
         self.lines, self.parents = lines, np.arange(len(lines))
         self.lengths = to_numpy(pc.utf8_length(lines)).astype(np.int64)
+        hosts = hosts[_order(self.lengths[hosts])]
         lengths, which = np.unique(self.lengths, return_inverse=True)
         self.limits = np.array([similarity.edits(length) for length in lengths.tolist()])[which]
         # Two pieces to spare rule out most lines that share a key by chance.
         self.width = int(np.clip((self.lengths // (self.limits + 2))[hosts].min(), 1, _WIDEST_PIECE))
         self.half = self.width // 2
         self.needed = self.lengths // self.width - self.limits
-        self.longest, self.most_edits = int(self.lengths[hosts].max()), int(self.limits[hosts].max())
-        self.place_step = (2 * (self.longest + self.most_edits + self.width) >> _PLACE_BITS) + 1
-        self.hosts = np.repeat(hosts.astype(np.int32), self.lengths[hosts] // self.width)
-        self.piece_bits = len(self.hosts).bit_length()
-        # One word of this filter rules out all four keys of most windows. The zones help with common pieces.
-        self.by_piece = _BloomFilter(2 * len(self.hosts))
-        self.first_pieces = np.searchsorted(self.hosts, np.arange(len(lines) + 1, dtype=np.int32))
-        self.keys = np.empty(2 * len(self.hosts), np.uint64)
-        for run in runs(self.lengths[hosts], _CHARACTERS_AT_ONCE):
-            self._enter(hosts[run])
+        self.shortest, self.longest = int(self.lengths[hosts].min()), int(self.lengths[hosts].max())
+        self.most_pieces = self.longest // self.width
+        self.line_bits, self.piece_bits = len(lines).bit_length(), self.most_pieces.bit_length()
+        self.source_bits = self.line_bits + 1
+        self.candidates, self.merges = [], 0
+        self._make_cells(len(hosts), int(self.limits[hosts].max()))
+        self.keys, filled = np.empty(2 * (self.lengths[hosts] // self.width).sum(), np.uint64), 0
+        for block in self._blocks(hosts):
+            for keys in map(self._enter, self._strips(block, 2 * _CHARACTERS_AT_ONCE)):
+                self.keys[filled : filled + len(keys)] = keys
+                filled += len(keys)
         self.keys.sort()
-        self._mark_zones()
+        self._mark_zones(hosts)
         self._mark_shared_keys()
+        self._mark_lonely_keys(hosts)
         self._mark_stretches()
 
     def roots(self, lines: np.ndarray) -> np.ndarray:
@@ -143,198 +154,269 @@ class _Search:
 
     def lookups(self, guests: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Look up the keys of whole guests, enough at a time to lie close together among those of the hosts."""
-        likely, count = [], 0
-        for run in runs(self.lengths[guests], _CHARACTERS_AT_ONCE):
-            for keys in self._likely_keys(guests[run]):
+        for block in self._blocks(guests):
+            found, likely, count = [], [], 0
+            for keys in map(self._likely_keys, self._strips(block, _CHARACTERS_AT_ONCE)):
                 likely.append(keys)
                 count += len(keys[0])
-            if count >= _LOOKUPS_AT_ONCE or run.stop == len(guests):
-                yield self._look_up(*map(np.concatenate, zip(*likely)))
-                likely, count = [], 0
+                if count >= _LOOKUPS_AT_ONCE:
+                    found.append(self._look_up(*map(np.concatenate, zip(*likely))))
+                    likely, count = [], 0
+            if likely:
+                found.append(self._look_up(*map(np.concatenate, zip(*likely))))
+            if found:
+                starts, ends = _merged(*map(np.concatenate, zip(*found))) if len(found) > 1 else found[0]
+                yield starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
 
     def receive(self, guests: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        """Join the guests of some lookups with all hosts that are similar to them."""
+        """Join the ascending guests of some lookups with all hosts that are similar to them."""
         # A guest that joins a group of near copies by one member need not meet all the others.
-        crowded = np.flatnonzero(ends - starts > _CROWD)
-        for entries in (starts, ends - 1):
-            self._join(guests[crowded] << 32 | self._pieces(entries[crowded]))
+        crowded, merges = np.flatnonzero(ends - starts > _CROWD), self.merges
+        self._join(self._as_votes(np.tile(guests[crowded], 2), np.append(starts[crowded], ends[crowded] - 1)))
+        self._link_candidates()
+        if self.merges > merges:
+            self.idle_hits += (ends[crowded] - starts[crowded]).sum()
         undecided = np.empty(0, np.int64)
         for run in runs(ends - starts, _CHUNKS_PER_STEP * _HITS_AT_ONCE):
-            if self.idle_hits > len(self.hosts):
+            if 2 * self.idle_hits > len(self.shared):
                 self._mark_stretches()
             for votes in self._votes(guests[run], starts[run], ends[run]):
                 undecided = self._join(np.concatenate([undecided, votes]))
-                undecided = undecided[undecided >> 32 == votes[-1] >> 32]
-
-    def _windows(self, lines: np.ndarray) -> _Windows:
+            self._link_candidates()
+
+    def _make_cells(self, hosts: int, most_edits: int) -> None:
+        """Note which pieces can move to each place, and make cells so large that no piece reaches more than two."""
+        numbers = np.arange(self.most_pieces)
+        earliest = numbers * self.width - np.minimum(numbers, most_edits)
+        # A guest is not longer than its host, so each insertion needs a deletion too.
+        latest = numbers * self.width + np.minimum(np.minimum(numbers, numbers[::-1]), most_edits // 2)
+        self.first_at = latest.searchsorted(np.arange(self.longest)).astype(np.int32)
+        self.end_at = earliest.searchsorted(np.arange(self.longest), "right").astype(np.int32)
+        self.cell = self.width * max(int((latest - earliest).max()) // self.width + 1, _FEWEST_PIECES_PER_CELL)
+        tops = np.arange(0, self.longest, self.cell)
+        first, end = self.first_at[tops], np.maximum.reduceat(self.end_at, tops)
+        self.cell_pieces = np.column_stack([first, end])
+        # One word of a filter rules out all four keys of most places. The zones help with common pieces.
+        self.by_piece = _BloomFilters((2 * hosts * (end - first)).tolist())
+
+    def _blocks(self, lines: np.ndarray) -> Iterator[np.ndarray]:
+        """The lines in the order of their lengths, a bounded amount at a time."""
+        lines = lines[_order(self.lengths[lines])]
+        return (lines[run] for run in runs(self.lengths[lines], _CHUNKS_PER_BLOCK * _CHARACTERS_AT_ONCE))
+
+    def _strips(self, block: np.ndarray, characters: int) -> Iterator[_Strip]:
+        """Strips of about this many characters, cell by cell. Beyond the end of a line they run into the next one."""
         # The same ending for all lines changes no distance, and gives the last piece a next one.
-        nothing, padding = (pa.scalar("\0" * size, self.lines.type) for size in (0, self.width))
-        symbols = _symbols(pc.binary_join_element_wise(self.lines.take(lines), nothing, padding))
-        characters = np.concatenate([symbols, np.zeros(3 * self.width, np.uint8)], dtype=np.uint32)
-        sizes = self.lengths[lines] + self.width
-        offsets = offsets_of(sizes)
-        count = offsets.item(-1)
-        fronts = np.zeros(len(characters) - self.half, np.uint32)
-        for shift in range(self.half):
-            fronts += characters[shift : shift + len(fronts)]
-            fronts *= _MULTIPLIER
-        backs = ~(fronts + characters[self.half :] if self.width % 2 else fronts) * _MULTIPLIER
-        middles = 2 * offsets[:-1] + self.lengths[lines] - self.longest - self.most_edits
-        places = np.arange(0, 2 * count, 2, np.uint32) - np.repeat(middles.astype(np.uint32), sizes)
-        pieces = fronts[:count] * _FRONT_MULTIPLIER + backs[self.half :][:count] * _BACK_MULTIPLIER
-        return _Windows(offsets, places, pieces, fronts, backs)
-
-    def _cells(self, places: np.ndarray) -> np.ndarray:
-        """Rough places for the Bloom filter. All places to which a piece can move fall into at most two."""
-        return places // (2 * self.most_edits + 1)
-
-    def _keys(self, hashes: np.ndarray, places: np.ndarray, pieces: np.ndarray | int) -> np.ndarray:
-        """Hash, place and piece in one number, so that one sort orders all three."""
-        return (hashes.astype(np.uint64) << _PLACE_BITS | places // self.place_step) << self.piece_bits | pieces
-
-    def _pieces(self, entries: np.ndarray) -> np.ndarray:
-        return self.keys.take(entries).view(np.int64) & (1 << self.piece_bits) - 1
-
-    def _owns(self, lines: np.ndarray, entries: np.ndarray) -> np.ndarray:
-        pieces = self._pieces(entries)
-        return (self.first_pieces.take(lines) <= pieces) & (pieces < self.first_pieces[1:].take(lines))
-
-    def _own_pieces(self, lines: np.ndarray, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
-        """The number and the window of each piece of those lines that are hosts."""
-        first = self.first_pieces[lines]
-        counts = self.first_pieces[lines + 1] - first
-        numbers = ranges(first, counts)
-        return numbers, numbers * self.width + np.repeat(windows.offsets[:-1] - first * self.width, counts)
-
-    def _enter(self, hosts: np.ndarray) -> None:
-        """Add the keys of some hosts, and put them into the Bloom filter."""
-        windows = self._windows(hosts)
-        numbers, starts = self._own_pieces(hosts, windows)
-        pieces, places = windows.pieces[starts], windows.places[starts]
-        halves = np.stack([windows.fronts[starts + self.width], windows.backs[starts + self.width + self.half]])
-        hashes = pieces + halves
-        cells = self._cells(np.stack([places - self.most_edits, places + self.most_edits]))
-        self.by_piece.add((pieces + cells).ravel(), np.tile(np.bitwise_or(*_patterns(halves)), 2))
-        keys = self._keys(hashes, places, numbers.view(np.uint64))
-        self.keys[2 * numbers[0] :][: keys.size] = keys.ravel()
-
-    def _mark_zones(self) -> None:
-        """Note for each slot of hashes in which zones of a line, one bit for each, a guest can meet its keys."""
-        self.zone_step = self.place_step << _PLACE_BITS - _ZONE_BITS
-        self.slot_shift = 32 - min(len(self.keys).bit_length() + 1, _MOST_SLOT_BITS)
-        self.zones = np.zeros(1 << 32 - self.slot_shift, np.uint16)
-        places = np.arange(1 << _PLACE_BITS) * self.place_step
-        reach = np.stack([places - self.most_edits, places + self.place_step - 1 + self.most_edits])
-        first, last = np.clip(reach // self.zone_step, 0, (1 << _ZONE_BITS) - 1)
-        reached = ((2 << last) - (1 << first)).astype(np.uint16)
+        nothing, padding = (pa.scalar("\0" * size, self.lines.type) for size in (0, self.width + 1))
+        symbols = _symbols(pc.binary_join_element_wise(self.lines.take(block), nothing, padding))
+        lengths = self.lengths[block]
+        offsets, end = offsets_of(lengths + self.width + 1)[:-1], lengths.item(-1) - self.width + 1
+        height = self.width * max(characters // (self.width * len(block)), _PIECES_PER_STRIP)
+        for top, bottom in pairwise([*_cuts(end, self.cell, height), end]):
+            windows = sliding_window_view(symbols, bottom - top + 2 * self.width)
+            step = -(-characters // (bottom - top))
+            for first in range(lengths.searchsorted(top + self.width), len(block), step):
+                run = slice(first, first + step)
+                yield _Strip(block[run], slice(top, bottom), windows[offsets[run] + top])
+
+    def _hashes(self, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hashes of the piece and of the two halves that start at each character, with the axes reversed."""
+        characters = characters.T.astype(np.uint32, order="C")
+        fronts = backs = _run_hashes(characters, self.half)
+        if self.width % 2:
+            backs = fronts[: len(characters) - self.half] + characters[self.half :]
+            backs *= _BACK_MULTIPLIER
+        pieces = fronts[: len(backs) - self.half] * _FRONT_MULTIPLIER
+        pieces += backs[self.half :]
+        return pieces, fronts, backs
+
+    def _keys(self, hashes: np.ndarray, numbers: np.ndarray, sources: np.ndarray | int) -> np.ndarray:
+        """Hash, piece number and source in one number, so that one sort orders all. A source is a line and a half."""
+        low_bits = max(self.piece_bits + self.source_bits, 32)
+        keys = (hashes >> low_bits - 32).astype(np.uint64) << low_bits
+        keys |= (numbers.astype(np.int64) << self.source_bits | sources).view(np.uint64)
+        return keys
+
+    def _numbers(self, keys: np.ndarray) -> np.ndarray:
+        return keys.view(np.int64) >> self.source_bits & (1 << self.piece_bits) - 1
+
+    def _hosts(self, keys: np.ndarray) -> np.ndarray:
+        return keys.view(np.int64) >> 1 & (1 << self.line_bits) - 1
+
+    def _as_votes(self, guests: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The guest, the host and the piece number of each hit in one number."""
+        keys = self.keys.take(entries, mode="wrap")
+        return (guests << self.line_bits | self._hosts(keys)) << self.piece_bits | self._numbers(keys)
+
+    def _own_numbers(self, strip: _Strip) -> np.ndarray:
+        """The numbers of the pieces that start in a strip, the first of them at its first place."""
+        return np.arange(strip.places.start, strip.places.stop, self.width) // self.width
+
+    def _enter(self, strip: _Strip) -> np.ndarray:
+        """Put the keys that start in a strip of hosts into the Bloom filters, and return them."""
+        numbers = self._own_numbers(strip)
+        characters = strip.characters[:, : (len(numbers) + 1) * self.width].reshape(len(strip.lines), -1, self.width)
+        pieces, fronts, backs = self._hashes(characters)
+        pieces, halves = pieces[0, :-1], np.stack([fronts[0, 1:], backs[self.half, 1:]])
+        patterns = np.bitwise_or(*_patterns(halves))
+        for cell, (first, end) in enumerate(numbers.searchsorted(self.cell_pieces).tolist()):
+            if first < end:
+                self.by_piece.add(cell, pieces[first:end].ravel(), patterns[first:end].ravel())
+        keys = self._keys(_key_hashes(pieces, halves), numbers[:, None], 2 * strip.lines + np.arange(2)[:, None, None])
+        whole = numbers[:, None] < self.lengths[strip.lines] // self.width
+        return keys.ravel() if whole.all() else keys[np.stack([whole, whole])]
+
+    def _mark_zones(self, hosts: np.ndarray) -> None:
+        """Note for each slot of hashes roughly where its keys lie in their lines, and roughly how long those are.
+
+        Piece numbers and lengths are each cut into *zones*, with one bit for each zone.
+        """
+        self.slot_shift = 32 - min(len(self.keys).bit_length(), _MOST_SLOT_BITS)
+        self.zones = np.zeros(1 << 32 - self.slot_shift, np.uint32)
+        by_number = _zone_bits(np.arange(self.most_pieces))
+        self.zones_at = _zones_between(by_number, self.first_at, self.end_at)
+        lengths, by_host = self.lengths[hosts], np.zeros(len(self.lines), np.uint32)
+        by_host[hosts] = _zone_bits(lengths - self.shortest) << _ZONES
+        first, end = lengths.searchsorted(self.lengths), (lengths - self.limits[hosts]).searchsorted(self.lengths + 1)
+        self.zones_for = _zones_between(by_host[hosts], first, end)
         for run in _chunks(len(self.keys)):
-            placed = (self.keys[run] >> self.piece_bits).view(np.int64)
-            slots, zones = placed >> _PLACE_BITS + self.slot_shift, reached.take(placed & (1 << _PLACE_BITS) - 1)
-            # Keys of one slot are neighbours, and the last of them gathers the zones of all.
-            gap = 1
-            while (same := slots[gap:] == slots[:-gap]).any():
-                zones[gap:] |= zones[:-gap] * same
-                gap *= 2
-            lasts = group_bounds(slots)[1:] - 1
-            zones[lasts[0]] |= self.zones[slots[0]]
-            self.zones[slots.take(lasts)] = zones.take(lasts)
+            keys = self.keys[run]
+            bits = by_number.take(self._numbers(keys), mode="wrap") | by_host.take(self._hosts(keys), mode="wrap")
+            np.bitwise_or.at(self.zones, (keys >> 32 + self.slot_shift).view(np.int64), bits)
 
     def _mark_shared_keys(self) -> None:
-        """Note the keys that one lookup can find together with another, and the pieces that have no such key."""
-        shared = np.zeros(len(self.keys), bool)
+        """Note the keys that one lookup can find together with another, and their hosts."""
+        shared, span = np.zeros(len(self.keys), bool), int((self.end_at - self.first_at).max())
         for run in _chunks(len(self.keys) - 1):
-            gaps = np.diff(self.keys[run.start : run.stop + 1] >> self.piece_bits)
-            near = gaps <= 2 * self.most_edits // self.place_step + 1
+            near = np.diff(self.keys[run.start : run.stop + 1] >> self.source_bits) < span
             shared[run] |= near
             shared[1:][run] |= near
-        self.shared, self.lonely = [], np.ones(len(self.hosts), bool)
-        for run in _chunks(len(self.keys)):
-            self.shared.append((run.start + np.flatnonzero(shared[run])).astype(np.uint32))
-            self.lonely[self._pieces(self.shared[-1])] = False
-
-    def _likely_keys(self, guests: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The guest, the hash and the place of each key that passes the Bloom filter and lies in a marked zone."""
-        windows = self._windows(guests)
-        numbers, starts = self._own_pieces(guests, windows)
-        lonely = starts[self.lonely[numbers]]
-        absent = self.by_piece.absent(windows.pieces + self._cells(windows.places))
-        guests = np.repeat(guests.astype(np.int32), np.diff(windows.offsets))
-        for halves, gap, moves in ((windows.fronts, 0, [0]), (windows.backs, self.half, [-1, 0, 1])):
+        self.shared = np.flatnonzero(shared).astype(np.uint32)
+        self.sharers = np.empty(len(self.shared), np.int32)
+        for run in _chunks(len(self.shared)):
+            self.sharers[run] = self._hosts(self.keys.take(self.shared[run]))
+
+    def _mark_lonely_keys(self, hosts: np.ndarray) -> None:
+        """Note the keys that would find nothing but themselves at their own place, by half, piece and host."""
+        # Hosts are numbered from 1 in the order in which they are read, so a strip finds its marks close together.
+        self.ranks = np.zeros(len(self.lines), np.int64)
+        self.ranks[hosts] = np.arange(1, len(hosts) + 1)
+        self.lonely = np.ones((2, self.most_pieces, len(hosts) + 1), bool)
+        self.lonely[:, :, 0] = False
+        numbers = np.arange(self.most_pieces)
+        first, end = self.first_at[numbers * self.width], self.end_at[numbers * self.width]
+        reach = np.maximum(numbers - first, end - 1 - numbers).view(np.uint64)
+        for run in _chunks(len(self.shared) - 1):
+            keys = self.keys.take(self.shared[run.start : run.stop + 1])
+            gaps, limits = np.diff(keys >> self.source_bits), reach.take(self._numbers(keys))
+            keys = keys.compress(np.append(gaps <= limits[:-1], False) | np.append(False, gaps <= limits[1:]))
+            self.lonely[keys.view(np.int64) & 1, self._numbers(keys), self.ranks.take(self._hosts(keys))] = False
+
+    def _likely_keys(self, strip: _Strip) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The guest, the hash and the place of each key that passes the Bloom filter and lies in marked zones."""
+        top, count = strip.places.start, strip.places.stop - strip.places.start
+        pieces, fronts, backs = self._hashes(strip.characters)
+        absent = self.by_piece.absent(top // self.cell, pieces[:count])
+        marks = self._own_numbers(strip)[:, None] * self.lonely.shape[2] + self.ranks.take(strip.lines)
+        tests = []
+        for halves, gap, moves, lonely in zip((fronts, backs), (0, self.half), ([0], [-1, 0, 1]), self.lonely):
+            halves = halves[self.width + gap + moves[0] :][: count + len(moves) - 1]
             patterns = _patterns(halves)
-            for move in moves:
-                ahead = self.width + gap + move
-                present = absent & patterns[ahead : ahead + len(absent)] == 0
+            for ahead, move in enumerate(moves):
+                present = absent & patterns[ahead : ahead + count] == 0
                 if not move:
                     # These keys would find nothing but themselves.
-                    present[lonely] = False
-                starts = np.flatnonzero(present)
-                hashes, places = windows.pieces.take(starts) + halves[ahead:].take(starts), windows.places.take(starts)
-                zones = self.zones.take(hashes >> self.slot_shift, mode="wrap")
-                likely = np.flatnonzero(zones >> places // self.zone_step & 1 == 1)
-                yield guests.take(starts.take(likely)), hashes.take(likely), places.take(likely)
-
-    def _look_up(
-        self, guests: np.ndarray, hashes: np.ndarray, places: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ascending guests of the keys that hosts have nearby, and where the entries of those start and end."""
-        order = _order(hashes)
-        guests, hashes, places = guests.take(order), hashes.take(order), places.take(order)
-        lows = self._keys(hashes, places - self.most_edits, 0)
-        highs = self._keys(hashes, places + self.most_edits, (1 << self.piece_bits) - 1)
-        starts, ends = _between(self.keys, lows, highs)
-        found = np.flatnonzero(starts < ends)
-        guests, starts, ends = guests.take(found).astype(np.int64), starts.take(found), ends.take(found)
-        others = (ends - starts > 1) | ~self._owns(guests, starts)
-        starts, ends = (np.sort((guests << 32 | entries)[others]) for entries in (starts, ends))
-        # A guest that repeats a phrase finds the same entries again and again, so overlapping ranges are merged.
-        opens = np.ones(len(starts), bool)
-        opens[1:] = starts[1:] >= ends[:-1]
-        return starts[opens] >> 32, starts[opens] & 0xFFFFFFFF, ends[np.roll(opens, -1)] & 0xFFFFFFFF
+                    present[:: self.width] &= ~lonely.take(marks)
+                tests.append((present.ravel(), halves[ahead:].ravel()))
+        # One scan for all four keys is faster than four scans that each find little.
+        some, starts, seconds = reduce(or_, (present for present, _ in tests)).nonzero()[0], [], []
+        for present, halves in tests:
+            starts.append(some.take(present.take(some, mode="wrap").nonzero()[0], mode="wrap"))
+            seconds.append(halves.take(starts[-1], mode="wrap"))
+        starts = np.concatenate(starts)
+        hashes = _key_hashes(pieces.take(starts, mode="wrap"), np.concatenate(seconds))
+        rows = starts // len(strip.lines)
+        zones = self.zones.take((hashes >> self.slot_shift).astype(np.intp), mode="wrap")
+        likely = (zones & self.zones_at[strip.places].take(rows, mode="wrap") != 0).nonzero()[0]
+        columns = (starts - rows * len(strip.lines)).take(likely, mode="wrap")
+        fitting = (zones.take(likely) & self.zones_for[strip.lines].take(columns, mode="wrap") != 0).nonzero()[0]
+        likely = likely.take(fitting)
+        return strip.lines.take(columns.take(fitting)), hashes.take(likely), rows.take(likely) + top
+
+    def _look_up(self, guests: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the entries start and end that hosts have near the keys of guests, with the guest in the upper half."""
+        first, end = self.first_at.take(places, mode="wrap"), self.end_at.take(places, mode="wrap")
+        # The pieces behind a piece limit the edits that make the rests of the two lines equally long.
+        rests = (self.lengths.take(guests, mode="wrap") - places).astype(np.int32)
+        end = np.minimum(end, (self.longest + self.most_pieces + self.width - rests) // (self.width + 1))
+        if self.width > 1:
+            first = np.maximum(first, (self.shortest - self.shortest // self.width - rests) // (self.width - 1) + 1)
+        possible = np.flatnonzero((first < end) & (rests >= self.width))
+        numbered = np.sort(hashes.take(possible, mode="wrap").astype(np.uint64) << 32 | possible.view(np.uint64))
+        hashes, order = numbered >> 32, numbered.view(np.int64) & 0xFFFFFFFF
+        lows = self._keys(hashes, first.take(order, mode="wrap"), 0)
+        highs = lows + ((end - first).take(order, mode="wrap").astype(np.uint64) << self.source_bits) - 1
+        found, starts, ends = _between(self.keys, lows, highs)
+        guests = guests.take(order.take(found, mode="wrap"), mode="wrap") << 32
+        return _merged(guests | starts, guests | ends)
 
     def _mark_stretches(self) -> None:
         """Note the stretches of shared keys that belong to one group. Groups only grow, so they stay valid."""
-        groups = self.roots(np.arange(len(self.lines)))
-        starts = [run[firsts(groups.take(self.hosts.take(self._pieces(run))))] for run in self.shared]
+        groups = self.roots(np.arange(len(self.lines))).astype(np.int32)
+        starts = [self.shared[run][firsts(groups.take(self.sharers[run]))] for run in _chunks(len(self.shared))]
         self.stretches, self.idle_hits = np.concatenate([*starts, np.uint32([len(self.keys)])]), 0
 
     def _votes(self, guests: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
-        """The guest and the piece of each hit in one number, in bounded chunks and in the order of the guests.
+        """The votes of all hits, in bounded chunks and in the order of the guests.
 
-        Lookups that are crowded, or in which a line has met itself, skip the stretches of their own group.
+        Crowded lookups with long stretches skip those of their own group.
         """
-        skipping, several = ends - starts > _CROWD, np.flatnonzero(ends - starts > 1)
-        skipping[several] |= self._owns(guests[several], starts[several])
-        first, counts = np.zeros_like(starts), np.ones_like(starts)
-        first[skipping] = np.searchsorted(self.stretches, starts[skipping].astype(np.uint32), "right") - 1
-        counts[skipping] = np.searchsorted(self.stretches, ends[skipping].astype(np.uint32)) - first[skipping]
+        crowded = np.flatnonzero(ends - starts > _CROWD)
+        first, counts, skipping = np.zeros_like(starts), np.ones_like(starts), np.zeros(len(starts), bool)
+        first[crowded] = np.searchsorted(self.stretches, starts[crowded].astype(np.uint32), "right") - 1
+        stretches = np.searchsorted(self.stretches, ends[crowded].astype(np.uint32)) - first[crowded]
+        skipping[crowded] = 2 * stretches <= ends[crowded] - starts[crowded]
+        counts[skipping] = stretches[skipping[crowded]]
         for run in runs(counts, _HITS_AT_ONCE):
-            lookups = run.start + owners(offsets_of(counts[run]))
-            lows, highs, cut = starts.take(lookups), ends.take(lookups), np.flatnonzero(skipping.take(lookups))
-            stretch = ranges(first[run][skipping[run]], counts[run][skipping[run]])
-            own = self.roots(guests[lookups[cut]]) == self.roots(self.hosts[self._pieces(self.stretches[stretch])])
-            # With fresh marks, no two skipped stretches would follow each other.
-            self.idle_hits += max(2 * own.sum() - len(own) - skipping[run].sum(), 0)
-            lows[cut] = np.maximum(lows[cut], self.stretches[stretch])
-            highs[cut] = np.where(own, lows[cut], np.minimum(highs[cut], self.stretches[stretch + 1]))
-            voters, sizes = guests.take(lookups) << 32, highs - lows
+            voters, lows, highs = guests[run], starts[run], ends[run]
+            if skipping[run].any():
+                lookups = owners(offsets_of(counts[run]))
+                voters, lows, highs = voters.take(lookups), lows.take(lookups), highs.take(lookups)
+                cut = np.flatnonzero(skipping[run].take(lookups))
+                stretch = ranges(first[run][skipping[run]], counts[run][skipping[run]])
+                own = self.roots(voters[cut]) == self.roots(self._hosts(self.keys.take(self.stretches[stretch])))
+                # With fresh marks, no two skipped stretches would follow each other.
+                self.idle_hits += max(2 * own.sum() - len(own) - skipping[run].sum(), 0)
+                lows[cut] = np.maximum(lows[cut], self.stretches[stretch])
+                highs[cut] = np.where(own, lows[cut], np.minimum(highs[cut], self.stretches[stretch + 1]))
+            sizes = highs - lows
             for part in runs(sizes, _HITS_AT_ONCE):
                 if sizes[part].any():
-                    yield np.repeat(voters[part], sizes[part]) | self._pieces(ranges(lows[part], sizes[part]))
+                    yield self._as_votes(np.repeat(voters[part], sizes[part]), ranges(lows[part], sizes[part]))
 
     def _join(self, votes: np.ndarray) -> np.ndarray:
-        """Let the edit distance decide the pairs that have enough votes, and give back the votes of the others."""
+        """Make candidates of the pairs that have enough votes, and give back the last guest's votes for the others."""
         votes = distinct(votes)
-        pairs = votes >> 32 << 32 | self.hosts.take(votes & 0xFFFFFFFF)
+        pairs, line_mask = votes >> self.piece_bits, (1 << self.line_bits) - 1
         bounds = group_bounds(pairs)
-        pairs, counts = pairs[bounds[:-1]], np.diff(bounds)
-        enough = counts >= self.needed.take(pairs & 0xFFFFFFFF)
-        guests, hosts = np.divmod(pairs[enough], 1 << 32)
+        pairs, counts = pairs.take(bounds[:-1]), np.diff(bounds)
+        enough = counts >= self.needed.take(pairs & line_mask)
+        guests, hosts, support = pairs[enough] >> self.line_bits, pairs[enough] & line_mask, counts[enough]
         apart, surplus = self.roots(guests) != self.roots(hosts), self.lengths[hosts] - self.lengths[guests]
-        self.idle_hits += counts[enough][~apart].sum()
-        possible = np.flatnonzero(apart & (surplus >= 0) & (surplus <= self.limits[hosts]))
-        possible = possible[np.argsort(-counts[enough][possible])]
-        self._link(guests[possible], hosts[possible])
-        return votes[np.repeat(~enough, counts)]
+        self.idle_hits += support[~apart & (guests != hosts)].sum()
+        possible = apart & (surplus >= 0) & (surplus <= self.limits[hosts])
+        self.candidates.append(np.column_stack([guests, hosts, support])[possible])
+        if sum(map(len, self.candidates)) >= _PAIRS_AT_ONCE:
+            self._link_candidates()
+        last = pairs.searchsorted(pairs[-1] & ~line_mask) if len(pairs) else 0
+        return votes[bounds[last] :][np.repeat(~enough[last:], counts[last:])]
+
+    def _link_candidates(self) -> None:
+        """Let the edit distance decide the waiting pairs. It takes less time for many at once."""
+        if self.candidates:
+            candidates, self.candidates = np.concatenate(self.candidates), []
+            guests, hosts, _ = candidates[np.argsort(-candidates[:, 2])].T
+            self._link(guests, hosts)
 
     def _link(self, guests: np.ndarray, hosts: np.ndarray) -> None:
         """Merge the groups of those pairs that are similar. The likeliest pairs come first."""
@@ -347,6 +429,7 @@ class _Search:
             for guest, host in zip(guests[due][similar].tolist(), hosts[due][similar].tolist()):
                 low, high = sorted((self._root(guest), self._root(host)))
                 self.parents[high] = low
+            self.merges += similar.sum()
             waiting = ~due & (self.roots(guests) != self.roots(hosts))
             guests, hosts, quota = guests[waiting], hosts[waiting], 8 * quota
 
@@ -369,29 +452,76 @@ def _chunks(count: int) -> Iterator[slice]:
     return (slice(start, min(start + _HITS_AT_ONCE, count)) for start in range(0, count, _HITS_AT_ONCE))
 
 
+def _cuts(end: int, cell: int, height: int) -> Iterator[int]:
+    """The places before ``end`` at which a cell starts, and every ``height`` places within it."""
+    return (place for top in range(0, end, cell) for place in range(top, min(top + cell, end), height))
+
+
+def _run_hashes(characters: np.ndarray, count: int) -> np.ndarray:
+    """The hashes of every ``count`` consecutive rows, put together from runs that double in length."""
+    if not count:
+        return np.zeros_like(characters)
+    hashes, size = characters, 1
+    for multiplier in _RUN_MULTIPLIERS[: (count - 1).bit_length()]:
+        step = min(size, count - size)
+        longer = hashes[:-step] * multiplier
+        longer += hashes[step:]
+        hashes, size = longer, size + step
+    return hashes * _MULTIPLIER
+
+
+def _key_hashes(pieces: np.ndarray, halves: np.ndarray) -> np.ndarray:
+    return pieces * _KEY_MULTIPLIER + halves
+
+
+def _zone_bits(values: np.ndarray) -> np.ndarray:
+    """For each of some values that ascend from 0, the bit of its zone."""
+    return (1 << values * _ZONES // (values[-1] + 1)).astype(np.uint32)
+
+
+def _zones_between(bits: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each range of the ascending ``bits``, all bits from its first to its last."""
+    first, last = bits.take(starts, mode="clip"), bits.take(ends - 1, mode="clip")
+    return (last - first | last) * (starts < ends)
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges in ascending order and without overlaps, which a guest that repeats a phrase finds again and again."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] >= ends[:-1]
+    return starts[opens], ends[np.roll(opens, -1)]
+
+
 def _symbols(lines: pa.Array) -> np.ndarray:
     """The last byte of each character. Taking different characters for the same brings lines closer, never apart."""
     data, _ = utf8_bytes(lines)
     lasts = np.ones(len(data), bool)
     # As signed numbers, the bytes that continue a character are those below -64.
     np.greater_equal(data[1:].view(np.int8), -64, out=lasts[:-1])
-    return data if lasts.all() else data[lasts]
+    return bytes_where(data, lasts)
 
 
-def _between(keys: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the sorted keys from each low to its high start and end.
+def _between(keys: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which ranges from a low to its high hold any of the sorted keys, and where those start and end."""
+    starts = _positions(keys, lows, "left")
+    found = np.flatnonzero((keys.take(starts, mode="clip") <= highs) & (starts < len(keys)))
+    starts, highs = starts.take(found), highs.take(found)
+    ends = starts + 1
+    several = np.flatnonzero(keys.take(ends, mode="clip") <= highs)
+    ends[several] = _positions(keys, highs.take(several), "right")
+    return found, starts, ends
 
-    The bounds roughly ascend, so a few at a time need only a slice of the keys that fits the processor's cache.
-    """
-    starts, ends = np.empty((2, len(lows)), np.int64)
-    cuts = np.arange(0, len(lows), _LOOKUPS_PER_SLICE)
-    bottoms = np.searchsorted(keys, np.minimum.reduceat(lows, cuts))
-    tops = np.searchsorted(keys, np.maximum.reduceat(highs, cuts), "right")
+
+def _positions(keys: np.ndarray, values: np.ndarray, side: str) -> np.ndarray:
+    """``np.searchsorted`` for values that roughly ascend, so that a few at a time need only a slice of the keys."""
+    positions, cuts = np.empty(len(values), np.int64), np.arange(0, len(values), _LOOKUPS_PER_SLICE)
+    bottoms = np.searchsorted(keys, np.minimum.reduceat(values, cuts))
+    tops = np.searchsorted(keys, np.maximum.reduceat(values, cuts), "right")
     for cut, bottom, top in zip(cuts.tolist(), bottoms.tolist(), tops.tolist()):
-        run, nearby = slice(cut, cut + _LOOKUPS_PER_SLICE), keys[bottom:top]
-        starts[run] = bottom + nearby.searchsorted(lows[run])
-        ends[run] = bottom + nearby.searchsorted(highs[run], "right")
-    return starts, ends
+        run = slice(cut, cut + _LOOKUPS_PER_SLICE)
+        positions[run] = bottom + keys[bottom:top].searchsorted(values[run], side)
+    return positions
 
 
 def _patterns(hashes: np.ndarray) -> np.ndarray:

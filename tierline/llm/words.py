@@ -62,12 +62,30 @@ def plain(texts: pa.Array) -> pa.Array:
     return _from_bytes(data.tobytes().translate(_ASCII_SEPARATORS), offsets)
 
 
+def plain_lines(lines: pa.Array) -> pa.Array:
+    """``plain`` for short texts. Those whose characters beyond ASCII all stay as they are skip its slow steps."""
+    data, offsets = utf8_bytes(lines)
+    wide = np.flatnonzero(data > 127)
+    if 4 * len(wide) > len(data):
+        return plain(lines)
+    extracts = _from_bytes(data.take(wide), wide.searchsorted(offsets))
+    slow = pc.or_(pc.not_equal(pc.utf8_lower(extracts), extracts), pc.match_substring_regex(extracts, _WIDE_SEPARATOR))
+    quick = _from_bytes(data.tobytes().translate(_ASCII_SEPARATORS.lower()), offsets)
+    return pc.replace_with_mask(quick, slow, plain(lines.filter(slow)))
+
+
 def single_spaced(texts: pa.Array) -> pa.Array:
     """Texts without spaces at their ends, and with one space for each run of them."""
     data, offsets = utf8_bytes(pc.ascii_trim(texts, " "))
     spaces, staying = data == 32, np.ones(len(data), bool)
     staying[1:] = ~(spaces[1:] & spaces[:-1])
-    return _from_bytes(data[staying], offsets - np.searchsorted(np.flatnonzero(~staying), offsets))
+    return _from_bytes(bytes_where(data, staying), offsets - np.searchsorted(np.flatnonzero(~staying), offsets))
+
+
+def bytes_where(data: np.ndarray, staying: np.ndarray) -> np.ndarray:
+    """``data[staying]``, for which Arrow needs less time when long runs stay."""
+    bits = pa.py_buffer(np.packbits(staying, bitorder="little"))
+    return pa.array(data).filter(pa.Array.from_buffers(pa.bool_(), len(data), [None, bits])).to_numpy()
 
 
 def _from_bytes(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
