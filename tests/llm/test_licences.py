@@ -1,11 +1,12 @@
+import math
 import re
 
 import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import Prose, table
-from tierline.llm import Template, queries, scan_licences
-from tierline.llm.licence_templates import NOTICES
+from tierline.llm import Template, licences, queries, scan_licences
+from tierline.llm.licence_templates import NOTICES, TEMPLATES
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -56,3 +57,35 @@ def test_wording_may_vary_but_key_phrases_and_order_may_not(spark):
     rows = scan_licences(table(spark, enumerate(texts)), templates).orderBy("doc_id").collect()
     assert [[match.label for match in row.matches] for row in rows] == [["demo"], ["demo"], [], [], []]
     assert [row.score for row in rows] == [1, pytest.approx(0.85, abs=0.05), 0, 0, 0]
+
+
+def test_matching_neither_reads_nor_splits_the_texts_again(spark, tmp_path):
+    table(spark, [(1, "under the MIT License")]).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.licence_scan(spark, str(tmp_path))
+    assert not any("documents.parquet" in path for path in result.inputFiles())
+    assert "regexp_extract_all" not in result._jdf.queryExecution().executedPlan().toString()
+    assert result.first().labels == "mit"
+
+
+def test_only_texts_with_all_key_words_of_a_template_keep_an_outline(spark):
+    docs = table(spark, enumerate(["Shared under the MIT License.", "the license of the heron", None]))
+    outlines = licences._outlines(docs, TEMPLATES).select("doc_id", "n_words", "outline")
+    assert_same_rows(outlines, [(0, 5, "- under the mit license"), (1, 5, ""), (2, 0, "")])
+
+
+def test_rows_that_cannot_match_still_count_towards_the_weights_of_words(spark):
+    rows = [(1, "Demo Licence"), (2, "free free"), (2, "free free"), (None, "FREE demo"), (3, None), (4, "")]
+    result = scan_licences(table(spark, rows), [Template("demo", "free [demo licence]")])
+    free, demo, licence = (math.log1p((len(rows) + 1) / (holders + 1)) for holders in (3, 2, 1))
+    score = round((demo + licence) / (free + demo + licence), 6)
+    expected = [(1, 2, score), (2, 2, 0.0), (2, 2, 0.0), (None, 2, 0.0), (3, 0, 0.0), (4, 0, 0.0)]
+    assert_same_rows(result.select("doc_id", "n_words", "score"), expected)
+    assert scan_licences(table(spark, [])).isEmpty()
+
+
+def test_only_ascii_separates_words_and_changes_case(spark):
+    characters = [chr(code) for code in range(256)]
+    texts = [*(f"OK{character}ok" for character in characters), "O\N{KELVIN SIGN} ok", "É OK ok", "é OK ok"]
+    result = scan_licences(table(spark, enumerate(texts)), [Template("plain", "ok ok"), Template("wide", "É ok")])
+    expected = [["plain"] if character.isascii() and not character.isalnum() else [] for character in characters]
+    assert [row.labels for row in result.orderBy("doc_id").collect()] == [*expected, [], ["plain", "wide"], ["plain"]]

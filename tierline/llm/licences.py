licence_scan: split texts into words once, and more cheaply

Symptom: Scanning 0.51 GB of documents for licences took 712 CPU seconds a GB (JVM 704, Python 0, GC 8).
Evidence: Counting words (180 s of JVM CPU) and matching (179 s) each read, lower-cased and split every text. Most of that time went into the word pattern, a negated class of character ranges.
Fix: Split each text once, with the separators listed singly and plain lower() for ASCII texts. A narrow table in the shared folder keeps each document's licence words, with their places where a template could match; word weights, the rare-word index and the key phrases work from it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 968 -> 313 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 39 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8528 -> 1233 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.12 GB, longest task 100 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 435 -> 238 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,9 +1,10 @@
 """Finding licence statements with a positional index of their rarest words, in built-in functions only.
 
-A first pass counts the documents that hold each licence word. The index then maps the words of
-highest inverse document frequency (IDF) to their places in the templates. In the second pass each
-such word in a document proposes where a template starts; the template's other words are checked at
-their relative positions, and its key phrases must be there. The documents are never shuffled.
+One pass over the texts stores each document's licence words, from which the documents that hold each
+word are counted. The index then maps the words of highest inverse document frequency (IDF) to their
+places in the templates. Each such word in a document proposes where a template starts; the template's
+other words are checked at their relative positions, and its key phrases must be there. The documents
+are never shuffled.
 """
 
 import json
@@ -16,14 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.licence_templates import TEMPLATES, Template
-from tierline.llm.tables import once
+from tierline.llm.tables import once, store
 from tierline.llm.words import ascii_lower
 
+# The separators are listed one by one, since Java looks such a class up in a table but tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 # A word of a text whose A-Z are in lower case: a-z, digits and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = f"[^{_SEPARATORS}]+"
 # A mention shows that a licence is spoken of, but not that it applies.
 MENTION_SCORE = 0.5
 
+# Holds the place of a word that is in no template. It is a separator, so it equals no word.
+_OTHER_WORD = "-"
 # A template and its start are packed into one number, which is quick to make distinct. Starts can be negative.
 _PACKING = 2**33
 _ZERO = _PACKING // 2
@@ -47,8 +52,8 @@ def scan_licences(
     null ids and repeated rows get results like any other. An empty table gives no rows, and other
     columns are ignored.
     """
-    split = F.regexp_extract_all(ascii_lower(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
-    idf = _inverse_document_frequencies(docs.select(split.alias("words")), templates)
+    outlines = store(_outlines(docs, templates))
+    idf = _inverse_document_frequencies(outlines, templates)
     described = [_described(template, idf, slack) for template in templates]
     catalogue = _literal(described, _TEMPLATES_DDL)
 
@@ -64,10 +69,10 @@ def scan_licences(
     keyed = F.filter(placements, lambda placement: _has_key_phrases(template_of(placement), _start(placement)))
     measured = F.transform(keyed, lambda placement: _match(template_of(placement), placement))
     similar = F.filter(measured, lambda match: match.similarity >= min_similarity)
-    verified = docs.select("doc_id", once(split).alias("words")).withColumn("verified", once(similar))
+    verified = outlines.withColumn("words", F.split("outline", " ")).withColumn("verified", once(similar))
     scores = F.transform("matches", lambda match: F.when(match.is_mention, MENTION_SCORE).otherwise(match.similarity))
     matches = F.transform(F.filter("verified", is_first_alignment), lambda match: match.dropFields("placement"))
-    return verified.select("doc_id", F.size("words").cast("long").alias("n_words"), matches.alias("matches")).select(
+    return verified.select("doc_id", "n_words", matches.alias("matches")).select(
         "*",
         F.sort_array(F.array_distinct("matches.label")).alias("labels"),
         F.coalesce(F.array_max(scores), F.lit(0.0)).alias("score"),
@@ -82,13 +87,53 @@ def _words(wording: str) -> list[str]:
     return re.findall(WORD, wording.encode().lower().decode())
 
 
-def _inverse_document_frequencies(docs: DataFrame, templates: Sequence[Template]) -> dict[str, float]:
+def _split(text: Column) -> Column:
+    # For a text that is all ASCII, plain lower case is the same and much quicker.
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(ascii_lower(text))
+    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+
+
+def _vocabulary(templates: Sequence[Template]) -> list[str]:
+    return sorted({word for template in templates for word in _words(template.wording)})
+
+
+def _key_phrases(template: Template) -> list[tuple[int, list[str]]]:
+    """The place and the words of each phrase that a match must have."""
+    wording = f"[{template.wording}]" if template.is_mention else template.wording
+    return [(len(_words(wording[: key.start()])), _words(key[0])) for key in re.finditer(r"\[.*?\]", wording)]
+
+
+def _outlines(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """All that the scan needs of each text: ``n_words``, its distinct ``licence_words`` and its ``outline``.
+
+    The outline is the text's words with a placeholder for all but the licence words. It is empty
+    unless the text has every word of some template's key phrases, since nothing can match otherwise.
+    """
+    vocabulary = _vocabulary(templates)
+    key_words = [[word for _, key in _key_phrases(template) for word in key] for template in templates]
+    may_match = F.exists(
+        _literal(key_words, "array<array<string>>"),
+        lambda needed: F.forall(needed, lambda word: F.array_contains("licence_words", word)),
+    )
+    outline = F.array_join(F.transform("words", lambda word: F.when(word.isin(vocabulary), word)), " ", _OTHER_WORD)
+    return (
+        docs.select("doc_id", once(_split(F.coalesce("text", F.lit("")))).alias("words"))
+        .withColumn("licence_words", F.array_intersect("words", _literal(vocabulary, "array<string>")))
+        .select(
+            "doc_id",
+            F.size("words").cast("long").alias("n_words"),
+            "licence_words",
+            F.when(may_match, outline).otherwise("").alias("outline"),
+        )
+    )
+
+
+def _inverse_document_frequencies(outlines: DataFrame, templates: Sequence[Template]) -> dict[str, float]:
     """Of each licence word, over all documents. The result has no more entries than the templates have words."""
-    vocabulary = sorted({word for template in templates for word in _words(template.wording)})
     # Every document also counts for the empty word, which gives their number.
-    present = F.array_append(F.array_intersect("words", _literal(vocabulary, "array<string>")), "")
-    counts = dict(docs.select(F.explode(present).alias("word")).groupBy("word").count().collect())
-    return {word: math.log1p((counts.get("", 0) + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
+    present = F.array_append("licence_words", "")
+    counts = dict(outlines.select(F.explode(present).alias("word")).groupBy("word").count().collect())
+    return {word: math.log1p((counts.get("", 0) + 1) / (counts.get(word, 0) + 1)) for word in _vocabulary(templates)}
 
 
 def _described(template: Template, idf: Mapping[str, float], slack: int) -> dict:
@@ -96,8 +141,7 @@ def _described(template: Template, idf: Mapping[str, float], slack: int) -> dict
     if not words:
         raise ValueError(f"The template of {template.label} has no words")
     total = sum(idf[word] for word in words)
-    wording = f"[{template.wording}]" if template.is_mention else template.wording
-    phrases = [(len(_words(wording[: key.start()])), _words(key[0])) for key in re.finditer(r"\[.*?\]", wording)]
+    phrases = _key_phrases(template)
     return {
         "label": template.label,
         "is_mention": template.is_mention,
