@@ -1,23 +1,27 @@
 """All names, addresses, numbers and credentials here are made up for the test."""
 
 import hashlib
+import math
 import re
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import Prose, own_rows, table
-from tierline.llm import SkipChainTagger, mask_personal_data, queries, skip_chain
+from tierline.llm import SkipChainTagger, find_personal_data, mask_personal_data, pii_tokens, queries, skip_chain
 from tierline.llm.pii import default_tagger
 from tierline.llm.pii_examples import made_up_examples
-from tierline.llm.pii_patterns import PATTERN_KINDS, pattern_spans
+from tierline.llm.pii_patterns import PATTERN_KINDS, may_have_spans, pattern_spans
+from tierline.llm.pii_tokens import Tokens
 
 FILLER = Prose(1).text(2000)
 PIECES = [*"a@.+-_ (é0", "b.c", "1.2", "255", "256", "4111", "1111", "4111111111111111", "+49 30", "12345"]
+TOKEN_PIECES = [*"xXéÉǅ中𝐀7²_-’@=😀 \n\0\u00a0\u0301", ". ", ", ", "Dr", "Quill", "SEÑOR", "İban", "AKIA" + "Z9" * 8]
 
 
 def plain_pattern_spans(text: str) -> list[tuple]:
@@ -50,6 +54,39 @@ def tagged(text: str, tagger: SkipChainTagger | None = None) -> list[tuple[str,
 @given(st.lists(st.sampled_from(PIECES), max_size=25).map("".join))
 def test_linear_patterns_find_what_the_plain_ones_do(text):
     assert list(pattern_spans(text)) == plain_pattern_spans(text)
+    assert may_have_spans(pa.array([text])) == [True] or not plain_pattern_spans(text)
+
+
+def test_the_shortest_spans_are_searched_for_but_everyday_numbers_are_not():
+    shortest = ["a@b.c", "0.0.0.0", "0" * 14, "+" + "0" * 10]
+    assert [span.kind for text in shortest for span in pattern_spans(text)] == list(PATTERN_KINDS)
+    assert all(may_have_spans(pa.array(shortest)))
+    assert not any(may_have_spans(pa.array(["", "version 1.2.3 of 2024-05-17, 3 @ 4.50"])))
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(TOKEN_PIECES) | st.text(max_size=2), max_size=12).map("".join), max_size=6))
+def test_texts_read_as_one_give_the_tokens_that_each_has_alone(texts):
+    places, words, gaps = [], [], []
+    for number, text in enumerate(texts):
+        for match in re.finditer(r"([\W_]*)([^\W_]+)", text):
+            places.append((number, *match.span(2)))
+            gaps.append(match[1])
+            words.append(match[2])
+    tokens = Tokens.of(texts, [[]] * len(texts))
+    assert list(zip(tokens.text, tokens.start, tokens.end)) == places and tokens.word.to_pylist() == words
+    assert list(tokens.shape) == list(pii_tokens._first_fit(pa.array(words, pa.string()), pii_tokens._SHAPES))
+    assert list(tokens.gap) == list(pii_tokens._first_fit(pa.array(gaps, pa.string()), pii_tokens._GAPS))
+
+
+def test_tokens_in_like_surroundings_share_their_features():
+    once, tenfold = (Tokens.of([FILLER] * copies, [[]] * copies) for copies in (1, 10))
+    assert tenfold.features.shape == once.features.shape
+    assert np.array_equal(tenfold.features[:, tenfold.context], np.tile(once.features[:, once.context], 10))
+
+
+def test_every_context_has_a_number_of_its_own():
+    assert math.prod(pii_tokens._CONTEXT.values()) <= np.iinfo(np.int32).max
 
 
 @pytest.mark.parametrize(
@@ -117,3 +154,10 @@ def test_spans_checksums_and_masks_on_odd_rows(spark, tmp_path):
     ]
     assert_same_rows(queries.personal_data(spark, str(tmp_path)), expected)
     assert_same_rows(own_rows(mask_personal_data(docs), docs), [(row[0], masked) for row, *_, masked in cases])
+
+
+@pytest.mark.parametrize("wordy", [[], [(1, "Dr"), (None, "Quill"), (2, "Dr Quill"), (2, "Dr Quill")]])
+def test_rows_without_tokens_or_ids_leave_their_neighbours_alone(spark, wordy):
+    rows = [(None, None), (3, ""), (3, " "), (4, "_ … \0"), *wordy]
+    found = find_personal_data(table(spark, rows).coalesce(1)).selectExpr("doc_id", "size(spans)")
+    assert_same_rows(found, [(doc_id, int(text == "Dr Quill")) for doc_id, text in rows])

personal_data: prepare texts for the tagger without per-word Python work

Symptom: Finding personal data in 0.51 GB of documents took 247 CPU seconds a GB (JVM 17, Python 228, GC 1).
Evidence: The one stage spent 116 of its 126 CPU seconds in Python. Most went into walking every text with Python patterns, making a string of each word and gap, and deriving a stem, ten features and scores for each, although few words come near any evidence.
Fix: Find tokens and pattern hints for a whole chunk with NumPy and Arrow. Form patterns run only on unusual words and gaps, scores once per distinct context, and stems only in texts with a likely mention. Every token is still scored, and the skip-chain model is unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 421 -> 286 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2516 -> 1232 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 66 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 242 -> 255 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tierline.llm.batches import per_text
 from tierline.llm.pii_examples import made_up_examples
-from tierline.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
+from tierline.llm.pii_patterns import PATTERN_KINDS, Span, may_have_spans, pattern_spans
 from tierline.llm.skip_chain import LABELS, SkipChainTagger
 
 KINDS = tuple(dict.fromkeys([*PATTERN_KINDS, *LABELS[1:]]))
@@ -42,8 +42,8 @@ def mask_personal_data(docs: DataFrame, tagger: SkipChainTagger | None = None) -
     return docs.withColumn("text", per_text(partial(_masked_column, tagger=tagger or default_tagger()), "string"))
 
 
-def _spans(texts: list[str], tagger: SkipChainTagger) -> list[list[tuple[Span, bool]]]:
-    patterns = [list(pattern_spans(text)) for text in texts]
+def _spans(texts: list[str], hinted: list[bool], tagger: SkipChainTagger) -> list[list[tuple[Span, bool]]]:
+    patterns = [list(pattern_spans(text)) if hint else [] for text, hint in zip(texts, hinted)]
     return [
         sorted(
             [*((span, True) for span in matched), *((span, False) for span in tagged)],
@@ -54,13 +54,13 @@ def _spans(texts: list[str], tagger: SkipChainTagger) -> list[list[tuple[Span, b
 
 
 def _span_column(texts: pa.Array, tagger: SkipChainTagger) -> pa.Array:
-    found = _spans(texts.to_pylist(), tagger)
+    found = _spans(texts.to_pylist(), may_have_spans(texts), tagger)
     return pa.array([[(*span, by_pattern) for span, by_pattern in spans] for spans in found], _SPANS)
 
 
 def _masked_column(texts: pa.Array, tagger: SkipChainTagger) -> pa.Array:
     originals, masked = texts.to_pylist(), []
-    for text, spans in zip(originals, _spans(originals, tagger)):
+    for text, spans in zip(originals, _spans(originals, may_have_spans(texts), tagger)):
         pieces, done = [], 0
         for (kind, start, end), _ in spans:
             if end > done:

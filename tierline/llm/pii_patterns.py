@@ -4,6 +4,9 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 
 class Span(NamedTuple):
     """A piece of a text, in code points from 0 and without its ``end``."""
@@ -20,10 +23,17 @@ _IP = re.compile(r"[0-9]++((?:\.[0-9]++){3})?")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
+# A part that every e-mail address, IP address, card number and phone number has, in that order.
+_HINTS = r"@[A-Za-z0-9-]+\.|[0-9](\.[0-9]+){3}|[0-9]([ -]?[0-9]){13}|\+[0-9]"
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 
 
+def may_have_spans(texts: pa.Array) -> list[bool]:
+    """Whether ``pattern_spans`` could find anything in each text. Telling that is much quicker than finding it."""
+    return pc.match_substring_regex(texts, _HINTS).to_pylist()
+
+
 def pattern_spans(text: str) -> Iterator[Span]:
     """E-mail addresses, IPv4 addresses, card numbers and international phone numbers.
 

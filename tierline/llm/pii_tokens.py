@@ -1,16 +1,18 @@
 """What the tagger of personal data sees of a text: the form of each token and the words that lead up to it."""
 
 import math
-import re
+import sys
 from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tierline.llm.batches import offsets_of, owners, to_numpy
+from tierline.llm.batches import firsts, offsets_of, owners, ranges, to_numpy
 from tierline.llm.pii_patterns import PATTERN_KINDS, Span
+from tierline.llm.words import code_points
 
 # Words that announce personal data, words that can stand in between, and words that are never a name.
 CUES = {
@@ -40,6 +42,9 @@ _SHAPES = (
     r".{1,5}",
     r".{6,15}",
 )
+# The places of the commonest shapes in that list, and the shape of a character that is no letter or digit.
+_LOWER, _INITIAL, _CAPITALISED = 1, 2, 3
+_NO_TOKEN = -1
 _GAPS = (r" ", r"[-'’]", r"\.", r"[_+/]", r" ?[()] ?", r"\. ", r"[\"']? *[:=] *[\"'(]?", r",\s+", r"@", r"(?s).*\n.*")
 # One entity can go on over the gaps up to this one.
 LAST_INNER_GAP = _GAPS.index(r"\. ")
@@ -65,44 +70,45 @@ _FEATURES = (
 # Each attribute has one more value, for a neighbour beyond the end of the text.
 _FEATURE_SIZES = [math.prod(_VALUES[name] + 1 for name, _ in feature) for feature in _FEATURES]
 FEATURE_COUNT = sum(_FEATURE_SIZES)
+# A token's context is all the attributes that its features read.
+_CONTEXT = {(name, shift): _VALUES[name] + 1 for feature in _FEATURES for name, shift in feature}
 
-_TOKEN = re.compile(r"([^\W_]+)")
 _CUE_WORDS = {word: number for number, words in enumerate(CUES.values()) for word in words.split()}
 
 
 class Tokens(NamedTuple):
-    """The runs of letters and digits in several texts, with one entry per token in each array.
+    """The runs of letters and digits in several texts, with one entry per token in each array but ``features``.
 
     Attributes:
         text: The number of the token's text.
-        stem: Equal for similar tokens, which differ only in case or in digits after a word. It is -1
-            for tokens that are too short or too common to tell anything about their repeats.
-        features: One row per kind of feature, with the number of the one that each token has.
+        context: The token's column of ``features``. Tokens of one form in like surroundings share it.
+        features: One row per kind of feature, with the number of the one that each context has.
     """
 
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    word: pa.Array
     shape: np.ndarray
+    cue: np.ndarray
     gap: np.ndarray
     pattern: np.ndarray
-    stem: np.ndarray
+    context: np.ndarray
     features: np.ndarray
 
     @classmethod
     def of(cls, texts: Sequence[str], patterns: Sequence[Sequence[Span]]) -> "Tokens":
         """Describe ``texts``, given the spans that patterns found in each."""
-        words, gaps, counts = [], [], []
-        for text in texts:
-            pieces = _TOKEN.split(text)
-            gaps += pieces[:-1:2]
-            words += pieces[1::2]
-            counts.append(len(pieces) // 2)
-        words, gaps = (pa.array(pieces, pa.string()).dictionary_encode() for pieces in (words, gaps))
-        offsets, lengths = offsets_of(counts), _each(words, _lengths)
-        text, passed = owners(offsets), offsets_of(lengths + _each(gaps, _lengths))
-        end = passed[1:] - passed[offsets[:-1]][text]
-        start = end - lengths
+        # The texts are read as one, with a space on both sides of each.
+        characters = code_points(" ".join(["", *texts, ""]))
+        origins = 1 + offsets_of([len(text) + 1 for text in texts])
+        start, end, word, shape = _split(characters)
+        offsets = np.searchsorted(start, origins)
+        text, cue = owners(offsets), _cues(word)
+        origin = origins[text]
+        gap = _gaps(characters, np.maximum(origin, np.append(0, end)[:-1]), start)
+        start -= origin
+        end -= origin
 
         pattern = np.zeros(len(text), np.int16)
         for number, spans in enumerate(patterns):
@@ -111,10 +117,16 @@ class Tokens(NamedTuple):
                 pattern[own][overlapping(start[own], end[own], first, last)] = PATTERN_KINDS.index(kind) + 1
                 if kind == "email":
                     pattern[own][overlapping(start[own], end[own], first, texts[number].index("@", first))] = _MAILBOX
-        shape = _each(words, lambda distinct: _first_fit(distinct, _SHAPES))
-        gap = _each(gaps, lambda distinct: _first_fit(distinct, _GAPS))
-        attributes = {"shape": shape, "cue": _each(words, _cues), "gap": gap, "pattern": pattern}
-        return cls(text, start, end, shape, gap, pattern, _each(words, _stems), _features(attributes, text))
+        attributes = {"shape": shape, "cue": cue, "gap": gap, "pattern": pattern}
+        return cls(text, start, end, word, shape, cue, gap, pattern, *_features(attributes, text))
+
+    def telling(self, tokens: np.ndarray) -> np.ndarray:
+        """Whether each of some tokens is long and rare enough to tell anything about its repeats."""
+        return (self.end[tokens] - self.start[tokens] >= 3) & (self.cue[tokens] == len(CUES))
+
+    def stems(self, tokens: np.ndarray) -> np.ndarray:
+        """Numbers that are equal for similar ones of ``tokens``, which differ only in case or digits after a word."""
+        return _each(self.word.take(tokens), _stems)
 
 
 def overlapping(starts: np.ndarray, ends: np.ndarray, start: int, end: int) -> slice:
@@ -122,12 +134,61 @@ def overlapping(starts: np.ndarray, ends: np.ndarray, start: int, end: int) -> s
     return slice(np.searchsorted(ends, start, "right"), np.searchsorted(starts, end))
 
 
-def _each(strings: pa.DictionaryArray, describe: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
-    return describe(strings.dictionary)[to_numpy(strings.indices)]
+@cache
+def _character_shapes() -> np.ndarray:
+    """For each code point, the shape of the token that it is on its own."""
+    characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    alphanumeric = np.strings.isalnum(characters)
+    shapes = np.full(len(characters), _NO_TOKEN, np.int8)
+    shapes[alphanumeric] = _first_fit(pa.array(characters[alphanumeric]), _SHAPES)
+    return shapes
+
+
+def _as_text(characters: np.ndarray) -> pa.Array:
+    """A column that holds the one text with these code points."""
+    return pa.array([str(characters, "utf-32-le")], pa.string())
+
+
+def _split(characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """The start, end, word and shape of each token of a text that has a space at both ends."""
+    character_shapes = _character_shapes()[characters]
+    inside = character_shapes != _NO_TOKEN
+    start, end = np.flatnonzero(firsts(inside))[1:].reshape(-1, 2).T
+    words = _words(characters, inside)
+
+    # Most words go on in lower case, so their first letter decides. Only the others are tried on the patterns.
+    shapes = character_shapes[start]
+    unusual = (shapes != _LOWER) & (shapes != _INITIAL)
+    not_going_on_in_lower_case = np.flatnonzero(inside[:-1] & inside[1:] & (character_shapes[1:] != _LOWER))
+    unusual[np.searchsorted(end, not_going_on_in_lower_case)] = True
+    shapes[(shapes == _INITIAL) & (end - start > 1)] = _CAPITALISED
+    shapes[unusual] = _each(words.filter(unusual), lambda distinct: _first_fit(distinct, _SHAPES))
+    return start, end, words, shapes
+
+
+def _words(characters: np.ndarray, inside: np.ndarray) -> pa.Array:
+    """Turn every character outside the tokens into a space, and split there."""
+    spaced = characters * inside
+    np.maximum(spaced, ord(" "), out=spaced)
+    return pc.ascii_split_whitespace(_as_text(spaced)).flatten()[1:-1]
+
+
+def _gaps(characters: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The kind of each gap. Most are one space, so only the others are cut out and tried on the patterns."""
+    kinds = np.full(len(start), _GAPS.index(" "), np.int16)
+    unusual = np.flatnonzero((end - start != 1) | (characters[start] != ord(" ")))
+    sizes = end[unusual] - start[unusual] + 1
+    cut = characters[ranges(start[unusual], sizes)]
+    # No gap holds a letter, so one can mark their ends.
+    cut[np.cumsum(sizes) - 1] = ord("x")
+    gaps = pc.split_pattern(_as_text(cut), "x").flatten()[:-1]
+    kinds[unusual] = _each(gaps, lambda distinct: _first_fit(distinct, _GAPS))
+    return kinds
 
 
-def _lengths(strings: pa.Array) -> np.ndarray:
-    return to_numpy(pc.utf8_length(strings))
+def _each(strings: pa.Array, describe: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+    encoded = strings.dictionary_encode()
+    return describe(encoded.dictionary)[to_numpy(encoded.indices)]
 
 
 def _first_fit(strings: pa.Array, patterns: Sequence[str]) -> np.ndarray:
@@ -146,20 +207,23 @@ def _cues(words: pa.Array) -> np.ndarray:
 def _stems(words: pa.Array) -> np.ndarray:
     lower = pc.utf8_lower(words)
     trimmed = pc.ascii_rtrim(lower, "0123456789")
-    stems = pc.if_else(pc.utf8_is_alpha(trimmed), trimmed, lower)
-    telling = (_lengths(words) >= 3) & (_cues(words) == len(CUES))
-    return np.where(telling, to_numpy(stems.dictionary_encode().indices), -1)
+    return to_numpy(pc.if_else(pc.utf8_is_alpha(trimmed), trimmed, lower).dictionary_encode().indices)
 
 
-def _features(attributes: dict[str, np.ndarray], text: np.ndarray) -> np.ndarray:
+def _features(attributes: dict[str, np.ndarray], text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each token's context among the distinct ones, and the features of those."""
     padded = np.pad(text, 2, constant_values=-1)
-    features = np.zeros((len(_FEATURES), len(text)), np.int16)
-    for row, feature, first in zip(features, _FEATURES, offsets_of(_FEATURE_SIZES).tolist()):
-        for name, shift in feature:
-            values = attributes[name]
-            if shift:
-                values = np.where(padded[2 + shift :][: len(text)] == text, np.roll(values, -shift), _VALUES[name])
-            row *= _VALUES[name] + 1
-            row += values
-        row += first
-    return features
+    contexts = np.zeros(len(text), np.int32)
+    for (name, shift), size in _CONTEXT.items():
+        values = attributes[name]
+        if shift:
+            values = np.where(padded[2 + shift :][: len(text)] == text, np.roll(values, -shift), _VALUES[name])
+        contexts *= size
+        contexts += values
+    encoded = pa.array(contexts).dictionary_encode()
+    distinct = dict(zip(_CONTEXT, np.unravel_index(to_numpy(encoded.dictionary), list(_CONTEXT.values()))))
+    features = [
+        first + np.ravel_multi_index([distinct[part] for part in feature], [_CONTEXT[part] for part in feature])
+        for feature, first in zip(_FEATURES, offsets_of(_FEATURE_SIZES))
+    ]
+    return to_numpy(encoded.indices), np.array(features)

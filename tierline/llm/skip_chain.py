@@ -10,12 +10,13 @@ equals leaving it out of the graph, which is done for tokens far from any eviden
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from tierline.llm.batches import distinct, firsts
+from tierline.llm.batches import distinct, firsts, ranges
 from tierline.llm.pii_patterns import Span, pattern_spans
 from tierline.llm.pii_tokens import FEATURE_COUNT, GAP_KINDS, LAST_INNER_GAP, SHAPE_KINDS, Tokens, overlapping
 
@@ -80,12 +81,12 @@ class SkipChainTagger:
     def _scores(self, tokens: Tokens) -> np.ndarray:
         """Each token's own log-potential for each label."""
         table = self.unary.astype(np.float32)
-        return sum(table.take(row, axis=0) for row in tokens.features)
+        return sum(table.take(row, axis=0) for row in tokens.features).take(tokens.context, axis=0)
 
     def _graph(self, tokens: Tokens, scores: np.ndarray, nodes: np.ndarray) -> _Graph:
         """The chain over ``nodes``, widened by the repeats of those that it finds likely."""
         chances = 1 - self._marginals(scores, _chain(tokens, nodes))[0][:, 0]
-        likely = (chances > _LEAST_ANCHOR_CHANCE) & (tokens.stem[nodes] >= 0)
+        likely = (chances > _LEAST_ANCHOR_CHANCE) & tokens.telling(nodes)
         anchors, repeats = _repeats(tokens, nodes[likely], chances[likely])
         chain = _chain(tokens, distinct(np.concatenate([nodes, _around(tokens, repeats)])))
         skips = (*np.searchsorted(chain.nodes, [anchors, repeats]), GAP_KINDS + tokens.shape[repeats])
@@ -112,7 +113,7 @@ class SkipChainTagger:
         singles, pairs = self._marginals(scores, graph)
         singles[graph.nodes, truth] -= 1
         pairs[np.arange(len(pairs)), truth[graph.left], truth[graph.right]] -= 1
-        unary = sum(_totals(row, singles, FEATURE_COUNT) for row in tokens.features)
+        unary = sum(_totals(row[tokens.context], singles, FEATURE_COUNT) for row in tokens.features)
         paired = _totals(graph.kinds, pairs.reshape(-1, len(LABELS) ** 2), len(self.pairwise))
         return -unary[:, 1:], -paired.reshape(self.pairwise.shape)[:, 1:, 1:]
 
@@ -129,7 +130,7 @@ def _labelled(examples: Sequence[tuple[str, Sequence[Span]]]) -> tuple[Tokens, n
 
 
 def _best_entity(scores: np.ndarray) -> np.ndarray:
-    return np.maximum.reduce([scores[:, label] for label in range(1, len(LABELS))])
+    return reduce(np.maximum, scores.T[1:])
 
 
 def _around(tokens: Tokens, centres: np.ndarray) -> np.ndarray:
@@ -138,6 +139,12 @@ def _around(tokens: Tokens, centres: np.ndarray) -> np.ndarray:
     return distinct(near[tokens.text[near] == tokens.text[centres, None]])
 
 
+def _in_texts(tokens: Tokens, texts: np.ndarray) -> np.ndarray:
+    """All tokens of some texts."""
+    first, end = np.searchsorted(tokens.text, [texts, texts + 1])
+    return ranges(first, end - first)
+
+
 def _chain(tokens: Tokens, nodes: np.ndarray) -> _Graph:
     left = np.flatnonzero((np.diff(nodes) == 1) & (np.diff(tokens.text[nodes]) == 0))
     return _Graph(nodes, left, left + 1, tokens.gap[nodes[left + 1]])
@@ -150,10 +157,12 @@ def _repeats(tokens: Tokens, mentions: np.ndarray, chances: np.ndarray) -> tuple
     """
     if not len(mentions):
         return mentions, mentions
-    keys = tokens.text << 32 | tokens.stem.astype(np.uint32)
+    others = _in_texts(tokens, distinct(tokens.text[mentions]))
+    others = others[tokens.telling(others)]
+    keys = np.zeros(len(tokens.text), np.int64)
+    keys[others] = tokens.text[others] << 32 | tokens.stems(others)
     ranked = mentions[np.lexsort((-chances, keys[mentions]))]
     anchors = ranked[firsts(keys[ranked])]
-    others = np.flatnonzero(np.isin(tokens.stem, tokens.stem[anchors]))
     nearest = anchors.take(np.searchsorted(keys[anchors], keys[others]), mode="clip")
     similar = (keys[nearest] == keys[others]) & (nearest != others)
     return nearest[similar], others[similar]
