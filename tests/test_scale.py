@@ -63,6 +63,12 @@ def test_the_newest_ranges_are_picked_before_the_shuffle_too(spark, data_dirs, p
     assert re.search(r"dense_rank\(.*\), 2, Partial", plan)
 
 
+def test_spells_take_one_shuffle_and_merge_copies_before_it(spark, data_dirs, plan_of):
+    plan = plan_of(history.tier_spells(spark, data_dirs["sf0.001"]))
+    before, *after = re.split(r"^\(\d+\) Exchange", plan, flags=re.MULTILINE)
+    assert len(after) == 1 and "partial_collect_set" in before and "stack(" not in before
+
+
 @pytest.mark.parametrize(
     "query",
     [

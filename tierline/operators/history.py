tier_spells: shuffle each member's history once

Symptom: Building spells from 11 MB of history (822,081 rows) wrote and read 62.4 MB of shuffle.
Evidence: Every row was doubled into two steps and shuffled by member and step (1,439,813 rows, 46 MB). The tier changes were then shuffled again by member (457,638 rows, 17 MB).
Fix: Gather each member's distinct runs and tiers in one aggregation, which merges copies before the shuffle, and derive the steps after it. The window over the changes reuses that partitioning. Nothing new is broadcast.
Effect: at 1 GB of input CPU 339 -> 328 s, shuffle 0.69 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 117 MB; at 6 GB of input CPU 1258 -> 617 s, shuffle 4.25 -> 1.19 GB, spill 1.75 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 54 -> 19 s, peak JVM execution memory of a task 906 -> 268 MB; with hot keys, at 1 GB of input CPU 314 -> 332 s, shuffle 0.69 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 117 MB.

@@ -3,12 +3,12 @@
 A subject that was appended twice repeats its rows exactly, so every job here counts them once.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.scores import score_extent, tier_head_counts
 from tierline.operators.joins import attach
-from tierline.schemas import MEMBER_TIERS, SUBJECT_MEMBER
+from tierline.schemas import MEMBER, MEMBER_TIERS, SUBJECT_MEMBER
 from tierline.subjects import SUBJECTS
 from tierline.workspace import materialise_counted
 
@@ -106,7 +106,7 @@ def _steps(history: DataFrame) -> DataFrame:
     """One row per member and ``step`` from one of the subject's runs to the next, with the tier at both ends.
 
     A tier is null where the member is absent, and a run is null before the first and after the last.
-    Every history row joins the step into its run and the step out of it, which also merges copies.
+    Every appearance gives the step out of its run, and the step into it unless the run before gave that.
     """
     # This window holds one row per run, however many members there are.
     in_order = Window.partitionBy("classification").orderBy("run_no")
@@ -116,13 +116,37 @@ def _steps(history: DataFrame) -> DataFrame:
         "next_run": F.lead("run_no").over(in_order),
     }
     runs, run_count = materialise_counted(history.select("classification", "run_no").distinct().withColumns(neighbours))
-    both_steps = """stack(2,
+    stayed = "earlier IS NOT NULL AND earlier.classification <=> classification AND earlier.run_no <=> previous_run"
+    stays = "later.classification <=> classification AND later.run_no = next_run"
+    both_steps = f"""stack(2,
         place - 1, previous_run, run_no, NULL, clu_category,
-        place, run_no, next_run, clu_category, NULL
+        place, run_no, next_run, clu_category, if({stays}, later.clu_category, NULL)
     ) AS (step, from_run, to_run, from_tier, to_tier)"""
     return (
-        attach(history, runs, ["classification", "run_no"], run_count)
-        .selectExpr(*SUBJECT_MEMBER, both_steps)
-        .groupBy(*SUBJECT_MEMBER, "step", "from_run", "to_run")
-        .agg(F.expr("max(from_tier) AS from_tier"), F.expr("max(to_tier) AS to_tier"))
+        attach(_appearances(history), runs, ["classification", "run_no"], run_count)
+        .withColumn("first_step", F.expr(f"if({stayed}, place, place - 1)"))
+        .selectExpr(*SUBJECT_MEMBER, "first_step", both_steps)
+        .where("step >= first_step")
+        .drop("first_step")
+    )
+
+
+def _appearances(history: DataFrame) -> DataFrame:
+    """A member's tier in each subject and run, with their ``earlier`` and ``later`` appearance in that order.
+
+    This is the one shuffle by member. Copies are merged before it, so a member's timeline grows only
+    with the number of runs. Should copies disagree on the tier, the highest counts.
+    """
+
+    def is_last_of_its_run(entry: Column, position: Column) -> Column:
+        later = F.get("timeline", position + 1)
+        same_run = entry.classification.eqNullSafe(later.classification) & entry.run_no.eqNullSafe(later.run_no)
+        return later.isNull() | ~same_run
+
+    return (
+        history.groupBy(*MEMBER)
+        .agg(F.expr("sort_array(collect_set(struct(classification, run_no, clu_category))) AS timeline"))
+        .withColumn("timeline", F.filter("timeline", is_last_of_its_run))
+        .selectExpr("*", "posexplode_outer(timeline) AS (pos, entry)")
+        .selectExpr(*MEMBER, "entry.*", "get(timeline, pos - 1) AS earlier", "get(timeline, pos + 1) AS later")
     )
